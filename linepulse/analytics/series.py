@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions import statistics
-from linepulse.functions.columns import all_present
+from linepulse.functions.columns import all_present, evaluated_once
 from linepulse.functions.instants import HOUR, MICROSECOND, MINUTE, micros, period_number, shift
 from linepulse.functions.numbers import finite, is_finite
 from linepulse.operators.kpi import WEIGHT
@@ -61,19 +61,17 @@ def sudden_jumps(events: DataFrame, baseline: int = 30, threshold: float = 4.0)
     own = ("arrival_seq", *DEVICE_SERIES, "edge_ingest_time", "value_num")
     readings = events.where(is_finite("value_num")).select(*own)
     timeline = Timeline.of(readings, DEVICE_SERIES, TIME_ORDER).with_history(baseline)
-    before = timeline.window().rowsBetween(-baseline, -1)
+    # Lagged columns keep the arithmetic in generated code; a sliding frame is several times slower.
+    lags = {f"back_{n}": F.lag("value_num", n).over(timeline.window()) for n in range(1, baseline + 1)}
+    mean = F.expr(" + ".join(lags)) / baseline
+    squares = F.expr(" + ".join(f"pow({name} - baseline_mean, 2)" for name in lags))
     z_score = F.try_divide(F.col("value_num") - F.col("baseline_mean"), "baseline_sd")
+    judged = timeline.rows.withColumns(lags).where(~F.col(BORROWED) & (F.least(*lags) < F.greatest(*lags)))
     return (
-        timeline.rows.withColumns(
-            {
-                "known": F.count("*").over(before),
-                "baseline_mean": F.avg("value_num").over(before),
-                "baseline_sd": F.stddev_samp("value_num").over(before),
-            }
-        )
-        .where(~F.col(BORROWED) & (F.col("known") == baseline))
-        .select(*own, "baseline_mean", "baseline_sd", z_score.alias("z_score"))
-        .where((F.abs("z_score") > threshold) & ~F.isnan("z_score"))
+        evaluated_once(judged, "baseline_mean", mean)
+        .select(*own, "baseline_mean", F.sqrt(squares / (baseline - 1)).alias("baseline_sd"))
+        .withColumn("z_score", z_score)
+        .where(F.nanvl(F.abs("z_score"), F.lit(0.0)) > threshold)
     )
 
 

@@ -20,7 +20,8 @@ from linepulse.sources.bus import open_bus
 from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
-EVENT_IDENTITY = ("dev_eui", "metric", "edge_ingest_time", "f_cnt")
+# The nearly unique time comes first, so that sorting by identity seldom has to compare text.
+EVENT_IDENTITY = ("edge_ingest_time", "dev_eui", "metric", "f_cnt")
 
 _MERGED_EVENT = schemas.layout(schemas.CANONICAL_EVENT, merge_action=schemas.TEXT)
 _READINGS = {

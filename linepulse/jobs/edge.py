@@ -8,34 +8,39 @@ from linepulse.functions.instants import EPOCH, require_instant
 from linepulse.jobs.support import job_label, run_together
 from linepulse.operators import edge_logs
 from linepulse.sinks.files import append_new
+from linepulse.sinks.versioned import VersionedTable
 from linepulse.sources.bus import open_bus
 from linepulse.sources.datasets import read_edge_logs
 from linepulse.storage import Folder
 
 
 def backfill_edge_logs(
-    spark: SparkSession, source: str, destination: str, set_aside: str, cutoff: datetime | str
+    spark: SparkSession, source: str, destination: str, audit: str, cutoff: datetime | str
 ) -> DataFrame:
-    """Publish every log row received at or before ``cutoff`` as a device-keyed envelope.
+    """Publish every log row received at or before a cutoff as a device-keyed envelope.
 
     Args:
         source: A Parquet table of edge logs, or a folder of edge databases.
         destination: The bus that takes each message on its row's own topic.
-        set_aside: The table for rows without a usable time or topic.
+        audit: The folder for the rows ``set_aside`` for lack of a usable time or topic, and for
+            the ``progress`` report.
         cutoff: Usually the instant from which the live sender took over.
 
     Returns:
-        The rows sent, pending and unusable per source file.
+        The report: the rows sent, pending and unusable per source file.
     """
     until = require_instant(cutoff, "the backfill's cutoff")
     logs = edge_logs.with_receive_time(read_edge_logs(spark, source))
     envelopes = edge_logs.build_envelopes(edge_logs.sendable(logs, EPOCH, until))
-    bus, label = open_bus(spark, destination), job_label("edge-backfill", source)
+    progress = edge_logs.replay_progress(logs, until)
+    bus, records = open_bus(spark, destination), Folder(spark, audit)
+    report = VersionedTable(records / "progress", progress.schema)
     run_together(
         spark,
         [
-            lambda: bus.publish(envelopes, label, replace=True),
-            lambda: append_new(edge_logs.unsendable(logs), Folder(spark, set_aside), ["source_file", "id"]),
+            lambda: bus.publish(envelopes, job_label("edge-backfill", source), replace=True),
+            lambda: append_new(edge_logs.unsendable(logs), records / "set_aside", edge_logs.LOG_ROW),
+            lambda: report.commit(progress, "backfill"),
         ],
     )
-    return edge_logs.replay_progress(logs, until)
+    return report.read()

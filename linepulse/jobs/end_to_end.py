@@ -27,13 +27,13 @@ def backfill_everything(
 ) -> DataFrame:
     """Turn edge logs into messages, events, dead letters, KPIs and the four tables.
 
-    The folder ``destination`` receives the bus ``topics``, the warehouse ``tables`` and the log
-    rows that were ``set_aside``. Stored logs have no broker order, so retransmissions are judged
+    The folder ``destination`` receives the bus ``topics``, the warehouse ``tables`` and the edge
+    backfill's ``audit``. Stored logs have no broker order, so retransmissions are judged
     by receive time, file and id. Returns the loaded KPI table.
     """
     root = Folder(spark, destination)
     bus, tables = FolderBus(root / "topics"), FolderWarehouse(root / "tables")
-    backfill_edge_logs(spark, source, bus.folder.path, (root / "set_aside").path, cutoff)
+    backfill_edge_logs(spark, source, bus.folder.path, (root / "audit").path, cutoff)
 
     messages = records.with_origin(bus.read(schemas.RAW_TOPICS), LOG_ORIGIN)
     inspected = validation.inspect_messages(messages, values, carry=LOG_ORIGIN.names)

@@ -15,22 +15,24 @@ from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
 
-def learn_reject_risk(spark: SparkSession, source: str, model: str, until: datetime | str) -> DataFrame:
-    """Train on the archive before ``until``, save at the new path ``model``, and score later units."""
+def learn_reject_risk(spark: SparkSession, source: str, destination: str, until: datetime | str) -> DataFrame:
+    """Train the reject model on the archive before ``until``, save it, and score the later units."""
     until = require_instant(until, "the end of the training period")
     examples = materialize(unit_examples(read_table(spark, source, ARCHIVED_EVENT)), "examples")
-    RejectRiskModel.train(examples, until, model)
+    model = RejectRiskModel.train(examples, until)
+    model.save(destination)
     later = examples.where(F.col("edge_ingest_time") >= until)
-    return RejectRiskModel.load(spark, model).score(later).select("arrival_seq", "rejected", "risk")
+    return model.score(later).select("arrival_seq", "rejected", "risk")
 
 
-def learn_stop_warning(spark: SparkSession, source: str, model: str, until: datetime | str) -> DataFrame:
-    """Train on the archive before ``until``, save at the new path ``model``, and score later reports."""
+def learn_stop_warning(spark: SparkSession, source: str, destination: str, until: datetime | str) -> DataFrame:
+    """Train the stop model on the archive before ``until``, save it, and score the later reports."""
     until = require_instant(until, "the end of the training period")
     examples = materialize(running_examples(read_table(spark, source, ARCHIVED_EVENT)), "examples")
-    StopWarningModel.train(examples, until, model)
+    model = StopWarningModel.train(examples, until)
+    model.save(destination)
     later = examples.where(F.col("edge_ingest_time") >= until)
-    return StopWarningModel.load(spark, model).score(later).select("arrival_seq", "dev_eui", "stops", "risk")
+    return model.score(later).select("arrival_seq", "dev_eui", "stops", "risk")
 
 
 def summarize_uplinks(spark: SparkSession, source: str, destination: str) -> DataFrame:

@@ -1,67 +1,68 @@
-"""What the risk models share: smooth features, and logistic regression on pre-aggregated cells."""
+"""Linear models whose features are SQL expressions, so that scoring stays in generated code."""
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.storage import materialize
+
 # Where the response to each condition may bend: oil in degrees Celsius, humidity in percent.
 OIL_KNOTS = range(120, 210, 10)
 HUMIDITY_KNOTS = range(0, 125, 25)
 
+_PRIOR_WEIGHT = 0.5
+
 
-def tents(value: Column, knots: range) -> list[Column]:
+def tents(column: str, knots: range) -> list[str]:
     """Features that let a linear model draw any broken line through ``knots``.
 
     A value beyond the ends, as from a faulty sensor, counts as that end. Null switches all off.
     """
-    clamped = F.least(F.greatest(value, F.lit(knots[0])), F.lit(knots[-1]))
-    position = F.when(value.isNotNull(), clamped)
-    return [F.greatest(1 - F.abs(position - knot) / knots.step, F.lit(0.0)) for knot in knots]
+    clamped = f"least(greatest({column}, {knots[0]}), {knots[-1]})"
+    return [f"nvl2({column}, greatest(1 - abs({clamped} - {knot}) / {knots.step}, 0), 0)" for knot in knots]
 
 
-def as_vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+def fit_linear(examples: DataFrame, outcome: str, features: Sequence[str]) -> LinearRegressionModel:
+    """Fit a number of about unit size by lightly penalised least squares, in one pass."""
+    table = _training_table(examples.withColumn("count", F.lit(1)), outcome, features, prior=(-1, 1))
+    return LinearRegression(weightCol="weight", solver="normal", regParam=1e-3).fit(table)
 
 
 def fit_logistic(
-    examples: DataFrame, outcome: str, features: Sequence[Column], shrinkage: float
+    examples: DataFrame, outcome: str, features: Sequence[str], shrinkage: float
 ) -> LogisticRegressionModel:
     """Fit the probability of a boolean ``outcome``; ``shrinkage`` is the ridge penalty in examples.
 
     Equal examples are merged into weighted cells first. With inputs of limited resolution, the
     solver then iterates over a small table, however large the archive.
     """
-    cells = examples.groupBy(*examples.columns).count()
-    table = cells.select(as_vector(features).alias("features"), F.col(outcome).cast("double"), "count")
-    table.persist()
-    try:
-        total = table.agg(F.sum("count")).first()[0]
-        if not total:
-            raise ValueError("there are no examples to learn from")
-        estimator = LogisticRegression(
-            labelCol=outcome,
-            weightCol="count",
-            family="binomial",
-            regParam=shrinkage / total,
-            standardization=False,
-            maxIter=30,
-            tol=1e-5,
-        )
-        return estimator.fit(table)
-    finally:
-        table.unpersist()
-
-
-def linear_score(model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[Column]) -> Column:
-    """The model's weighted sum as a plain expression, which scores within generated code."""
-    weights = model.coefficients.toArray().tolist()
-    terms = (weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
-    return sum(terms, F.lit(model.intercept))
-
-
-def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
+    cells = materialize(examples.groupBy(*examples.columns).count(), "cells")
+    table = _training_table(cells, outcome, features, prior=(0, 1))
+    penalty = shrinkage / table.agg(F.sum("weight")).first()[0]
+    return LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5).fit(table)
+
+
+def _training_table(cells: DataFrame, outcome: str, features: Sequence[str], prior: Sequence[int]) -> DataFrame:
+    """Weighted examples, plus a faint ``prior`` that keeps a fit finite on one-sided or no data."""
+    vector = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
+    observed = cells.select(F.col(outcome).cast("double"), vector, F.col("count").cast("double"))
+    neutral = cells.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(map(float, prior)))), F.array_repeat(F.lit(0.0), len(features)), F.lit(_PRIOR_WEIGHT)
+    )
+    table = observed.union(neutral).toDF("label", "features", "weight")
+    return table.withColumn("features", array_to_vector("features"))
+
+
+def linear_score(model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]) -> Column:
+    """The model's weighted sum of the features."""
+    weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * double({feature})" for weight, feature in weighted)) + model.intercept
+
+
+def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+    """The probability that the model gives to its outcome."""
     return 1 / (1 + F.exp(-linear_score(model, features)))

@@ -1,28 +1,34 @@
 """How likely a unit is to miss the weight band, before it is weighed.
 
 Oil and air move a unit's weight, and each scale adds an offset of its own. The model predicts the
-weight from these, and learns how the risk grows with its distance from the middle of the band.
+weight from these and takes the risk from the spread around that prediction. Offsets wander as
+scales are reset or knocked, so the spread widens with the time since a scale was last observed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.instants import DAY, HOUR, elapsed
+from linepulse.functions.numbers import ratio_or_zero
 from linepulse.models import fitting
 from linepulse.operators import kpi, signals
 from linepulse.operators.joins import with_latest_readings
 from linepulse.schemas import LINE, TIME_ORDER
+from linepulse.storage import Folder, materialize
 
-# Scales get recalibrated, so their offset follows recent units; few units move it only a little.
-_OFFSET_HALF_LIFE = DAY
+_CONDITIONS = [*fitting.tents("oil", fitting.OIL_KNOTS), *fitting.tents("humidity", fitting.HUMIDITY_KNOTS)]
+
+# A scale's offset follows its recent units, and few units move it only a little.
+_OFFSET_HALF_LIFE = 6 * HOUR
 _OFFSET_PRIOR_UNITS = 3
+_LEAST_VARIANCE = 1e-4
 
 
 def unit_examples(events: DataFrame, rules: kpi.KpiRules = kpi.STANDARD_RULES) -> DataFrame:
@@ -41,62 +47,123 @@ def unit_examples(events: DataFrame, rules: kpi.KpiRules = kpi.STANDARD_RULES) -
         F.col("oil.value").alias("oil"),
         F.col("air.value").alias("humidity"),
         (~rules.in_band).alias("rejected"),
-        F.when(F.abs(deviation) <= 3, deviation).alias("deviation"),
+        F.when(rules.is_plausible, deviation).alias("deviation"),
     )
 
 
+@dataclass(frozen=True)
+class Uncertainty:
+    """What a predicted deviation leaves open. All but the last are variances.
+
+    Attributes:
+        noise: Of units around the prediction.
+        drift_per_day: Added for each day since the scale was last observed.
+        unknown_scale: Added for a scale that was never observed.
+        unknown_oil: Added when the line has no recent oil temperature.
+        misreading_share: The share of weighings that are grossly wrong in any conditions.
+    """
+
+    noise: float
+    drift_per_day: float
+    unknown_scale: float
+    unknown_oil: float
+    misreading_share: float
+
+
 @dataclass(frozen=True)
 class RejectRiskModel:
-    """The effect of conditions on weight, the scales' offsets, and the curve from there to risk."""
+    """The effect of conditions on weight, the scales' offsets, and the remaining uncertainty."""
 
     conditions: LinearRegressionModel
     offsets: DataFrame
-    curve: LogisticRegressionModel
+    uncertainty: Uncertainty
 
     @classmethod
-    def train(cls, examples: DataFrame, until: datetime, path: str) -> None:
-        """Learn from the ``unit_examples`` before ``until``, and save the model at a new ``path``."""
+    def train(cls, examples: DataFrame, until: datetime) -> RejectRiskModel:
+        """Learn from the ``unit_examples`` before ``until``, in two passes over them."""
         past = examples.where(F.col("edge_ingest_time") < until)
-        measured = past.where(F.col("deviation").isNotNull())
-        regression = LinearRegression(labelCol="deviation", solver="normal", regParam=1e-3)
-        conditions = regression.fit(measured.withColumn("features", fitting.as_vector(_conditions())))
-        conditions.save(f"{path}/conditions")
-
-        residual = F.col("deviation") - fitting.linear_score(conditions, _conditions())
-        recency = F.pow(0.5, elapsed("edge_ingest_time", F.lit(until), _OFFSET_HALF_LIFE))
-        offset = F.sum(recency * residual) / (F.sum(recency) + _OFFSET_PRIOR_UNITS)
-        measured.groupBy("dev_eui").agg(offset.alias("offset")).write.parquet(f"{path}/offsets")
-
-        offsets = examples.sparkSession.read.parquet(f"{path}/offsets")
-        outcomes = _with_distance(past, conditions, offsets).select("distance", "blind", "rejected")
-        fitting.fit_logistic(outcomes, "rejected", _curve(), shrinkage=0.1).save(f"{path}/curve")
+        conditions = fitting.fit_linear(past.where(F.col("deviation").isNotNull()), "deviation", _CONDITIONS)
+        predicted = past.withColumn("effect", fitting.linear_score(conditions, _CONDITIONS))
+        scale_days = materialize(_summarize_scale_days(predicted, until), "scale-days")
+        offset = F.sum("recent_residual") / (F.sum("recent_units") + _OFFSET_PRIOR_UNITS)
+        offsets = scale_days.groupBy("dev_eui").agg(offset.alias("offset"), F.max("as_of").alias("as_of"))
+        return cls(conditions, offsets, _estimate_uncertainty(scale_days))
+
+    def save(self, path: str) -> None:
+        """Store the model in a folder that does not exist yet."""
+        self.conditions.save(f"{path}/conditions")
+        self.offsets.write.parquet(f"{path}/offsets")
+        Folder(self.offsets.sparkSession, path).remember("uncertainty", json.dumps(asdict(self.uncertainty)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RejectRiskModel:
+        """The model that ``save`` stored."""
         return cls(
             LinearRegressionModel.load(f"{path}/conditions"),
             spark.read.parquet(f"{path}/offsets"),
-            LogisticRegressionModel.load(f"{path}/curve"),
+            Uncertainty(**json.loads(Folder(spark, path).recall("uncertainty"))),
         )
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add ``risk``. Only an example's scale and conditions are used, never its weight."""
-        distances = _with_distance(examples, self.conditions, self.offsets)
-        return distances.select(*examples.columns, fitting.probability(self.curve, _curve()).alias("risk"))
-
-
-def _conditions() -> list[Column]:
-    oil = fitting.tents(F.col("oil"), fitting.OIL_KNOTS)
-    return [*oil, *fitting.tents(F.col("humidity"), fitting.HUMIDITY_KNOTS)]
-
+        """Add ``risk``. Only an example's scale, time and conditions are used, never its weight."""
+        doubt = self.uncertainty
+        expected = fitting.linear_score(self.conditions, _CONDITIONS) + F.coalesce("offset", F.lit(0.0))
+        drift = doubt.drift_per_day * F.abs(elapsed("as_of", "edge_ingest_time", DAY))
+        spread = F.sqrt(
+            F.coalesce(drift, F.lit(doubt.unknown_scale))
+            + F.when(F.col("oil").isNull(), doubt.unknown_oil).otherwise(0.0)
+            + max(doubt.noise, _LEAST_VARIANCE)
+        )
+        in_band = _normal_share_below((1 - expected) / spread) - _normal_share_below((-1 - expected) / spread)
+        risk = 1 - in_band * (1 - doubt.misreading_share)
+        return examples.join(self.offsets, "dev_eui", "left").select(*examples.columns, risk.alias("risk"))
+
+
+def _summarize_scale_days(predicted: DataFrame, until: datetime) -> DataFrame:
+    """What the conditions leave unexplained, per scale and 24 hours counted back from ``until``."""
+    age, residual = elapsed("edge_ingest_time", F.lit(until), DAY), F.col("deviation") - F.col("effect")
+    recency = F.when(residual.isNotNull(), F.pow(0.5, age * (DAY / _OFFSET_HALF_LIFE)))
+    return predicted.groupBy("dev_eui", F.ceil(-age).alias("day")).agg(
+        F.count("*").alias("weighings"),
+        F.count(residual).alias("units"),
+        F.avg(residual).alias("level"),
+        (F.var_pop(residual) * F.count(residual)).alias("squares"),
+        F.var_pop("effect").alias("effect_variance"),
+        F.sum(recency * residual).alias("recent_residual"),
+        F.sum(recency).alias("recent_units"),
+        F.max("edge_ingest_time").alias("as_of"),
+    )
 
-def _curve() -> list[Column]:
-    return [F.col("distance"), F.col("blind")]
 
+def _estimate_uncertainty(scale_days: DataFrame) -> Uncertainty:
+    """Method-of-moments estimates, taking each scale's level for a random walk.
 
-def _with_distance(examples: DataFrame, conditions: LinearRegressionModel, offsets: DataFrame) -> DataFrame:
-    """Add how far off the weight is expected to be, and whether that was guessed ``blind`` to oil."""
-    expected = fitting.linear_score(conditions, _conditions()) + F.coalesce("offset", F.lit(0.0))
-    distance = F.rint(F.abs(expected) * 1000) / 1000
-    joined = examples.join(offsets, "dev_eui", "left")
-    return joined.withColumns({"distance": distance, "blind": F.col("oil").isNull()})
+    Two daily means ``d`` days apart differ by ``d - 1/3`` days of drift plus their sampling noise.
+    A step counts for more when both days are well measured, but no scale can outvote the others.
+    """
+    by_day = Window.partitionBy("dev_eui").orderBy("day")
+    sampling = F.try_divide(F.lit(1), "units") + F.try_divide(F.lit(1), F.lag("units").over(by_day))
+    steps = scale_days.withColumns(
+        {
+            "step": F.col("level") - F.lag("level").over(by_day),
+            "span": F.col("day") - F.lag("day").over(by_day) - 1 / 3,
+            "sampling": sampling,
+        }
+    )
+    trust = F.pow(F.col("sampling") + 0.1, -2)
+    noise = ratio_or_zero(F.sum("squares"), F.sum("units") - F.count("level"))
+    drift = F.sum(trust * F.pow("step", 2)) - noise * F.sum(trust * F.col("sampling"))
+    estimates = {
+        "noise": noise,
+        "drift_per_day": ratio_or_zero(drift, F.sum(trust * F.col("span"))),
+        "unknown_scale": F.avg(F.pow("level", 2)),
+        "unknown_oil": F.avg("effect_variance"),
+        "misreading_share": (F.sum("weighings") - F.sum("units") + 0.5) / (F.sum("weighings") + 1),
+    }
+    found = steps.agg(*(F.greatest(value, F.lit(0.0)).alias(name) for name, value in estimates.items()))
+    return Uncertainty(**found.first().asDict())
+
+
+def _normal_share_below(deviate: Column) -> Column:
+    """The logistic stand-in for the normal distribution; its heavier tails suit real scales."""
+    return 1 / (1 + F.exp(-1.702 * deviate))

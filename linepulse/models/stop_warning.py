@@ -24,6 +24,8 @@ from linepulse.storage import materialize
 
 _SLOT = 30 * MINUTE
 _HABIT_KEY = ["dev_eui", "slot"]
+# The habit is scaled up so that the penalty holds it back less than the many oil features.
+_FEATURES = [*fitting.tents("oil", fitting.OIL_KNOTS), "4 * habit", "4 * habit * habit"]
 
 
 def running_examples(events: DataFrame) -> DataFrame:
@@ -49,17 +51,21 @@ class StopWarningModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, until: datetime, path: str) -> None:
-        """Learn from examples whose outcome was known before ``until``; save at a new ``path``."""
+    def train(cls, examples: DataFrame, until: datetime) -> StopWarningModel:
+        """Learn from the ``running_examples`` whose outcome was known before ``until``."""
         past = examples.where(F.col("known_at") < until)
-        record = past.groupBy(*_HABIT_KEY).agg(F.count("*").alias("seen"), F.count_if("stops").alias("stopped"))
-        record.write.parquet(f"{path}/habits")
+        counts = F.count("*").alias("seen"), F.count_if("stops").alias("stopped")
+        habits = materialize(past.groupBy(*_HABIT_KEY).agg(*counts), "habits")
 
         # An example is taken out of its own record, which would otherwise give its outcome away.
-        joined = past.join(examples.sparkSession.read.parquet(f"{path}/habits"), _HABIT_KEY)
         habit = _habit(F.col("stopped") - F.col("stops").cast("long"), F.col("seen") - 1)
-        outcomes = joined.select("oil", habit.alias("habit"), "stops")
-        fitting.fit_logistic(outcomes, "stops", _features(), shrinkage=1.0).save(f"{path}/regression")
+        outcomes = past.join(habits, _HABIT_KEY).select("oil", habit.alias("habit"), "stops")
+        return cls(habits, fitting.fit_logistic(outcomes, "stops", _FEATURES, shrinkage=1.0))
+
+    def save(self, path: str) -> None:
+        """Store the model in a folder that does not exist yet."""
+        self.habits.write.parquet(f"{path}/habits")
+        self.regression.save(f"{path}/regression")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StopWarningModel:
@@ -70,15 +76,10 @@ class StopWarningModel:
         return (
             examples.join(self.habits, _HABIT_KEY, "left")
             .withColumn("habit", F.coalesce(_habit(F.col("stopped"), F.col("seen")), F.lit(0.0)))
-            .select(*examples.columns, fitting.probability(self.regression, _features()).alias("risk"))
+            .select(*examples.columns, fitting.probability(self.regression, _FEATURES).alias("risk"))
         )
 
 
 def _habit(stopped: Column, seen: Column) -> Column:
     """The share of stops in whole percent, damped where there is little to go on."""
     return F.rint(100 * stopped / (seen + 1)) / 100
-
-
-def _features() -> list[Column]:
-    habit = F.col("habit")
-    return [*fitting.tents(F.col("oil"), fitting.OIL_KNOTS), 4 * habit, 4 * habit * habit]

@@ -99,7 +99,7 @@ def _units_with_conditions(events: DataFrame, rules: kpi.KpiRules) -> DataFrame:
         "dev_eui",
         utc_date("edge_ingest_time").alias("kpi_date"),
         (~rules.in_band).alias("rejected"),
-        F.when(F.abs(weight - rules.target) <= 1.5 * (rules.high - rules.low), weight).alias("weight"),
+        F.when(rules.is_plausible, weight).alias("weight"),
         *(F.col(name)["value"].alias(name) for name in _PLAUSIBLE_CHANGE),
         F.coalesce("machine_stop.value", F.lit(0.0)).alias("machine_stop"),
     )

@@ -6,32 +6,52 @@ work is done: every row lands in exactly one block, wherever the cuts fall.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CUTS = "_cuts"
 
 MIN_BLOCK_ROWS_SETTING = "spark.linepulse.minBlockRows"
 _MIN_BLOCK_ROWS = 50_000
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 6
 _SAMPLES_PER_BLOCK = 24
 
 
-def block_size(spark: SparkSession, total_rows: int) -> int:
-    """Rows per block: a quarter of an average shuffle task, but not so few that cutting is waste.
+def min_block_rows(rows: DataFrame) -> int:
+    """The size below which cutting a key costs more than it saves."""
+    return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
 
-    The number of blocks, and with it everything that is kept per block, is therefore bounded by
-    ``spark.sql.shuffle.partitions`` and does not grow with the data.
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], place: Column) -> pa.Table | None:
+    """The keys that exceed a block, each with its sorted ``CUTS``; None if there is no such key.
+
+    A block is a fixed fraction of an average shuffle task. The number of cuts, and with it all
+    that is kept per block, is therefore bounded by ``spark.sql.shuffle.partitions`` and does not
+    grow with the data. The rows are read once.
     """
-    floor = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, total_rows // (tasks * _BLOCKS_PER_TASK))
+    smallest = min_block_rows(rows)
+    stride = min(smallest, _SAMPLES_PER_BLOCK)
+    most_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _BLOCKS_PER_TASK
+    sample = rows.select(*keys, place.alias(CUTS)).sample(stride / smallest, seed=0).persist()
+    try:
+        sampled = sample.count()
+        if sampled <= stride:
+            return None
+        bounded = sample.sample(min(1.0, most_blocks * stride / sampled), seed=1 << 32)
+        hot_keys = _every_nth(bounded, keys, stride).toArrow()
+    finally:
+        sample.unpersist()
+    return hot_keys if hot_keys.num_rows else None
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], place: Column, size: int) -> DataFrame:
-    """For each key with more than about ``size`` rows, the sorted places where blocks begin."""
+def find_cuts(rows: DataFrame, place: Column, size: int) -> pa.Table:
+    """The sorted ``CUTS`` that divide all rows into blocks of about ``size``, in at most one row."""
     stride = min(size, _SAMPLES_PER_BLOCK)
-    sample = rows.select(*keys, place.alias(CUTS)).sample(stride / size, seed=0)
+    return _every_nth(rows.select(place.alias(CUTS)).sample(stride / size, seed=0), [], stride).toArrow()
+
+
+def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     places = F.sort_array(F.collect_list(CUTS))
     cuts = F.filter(places, lambda _, index: (index > 0) & (index % stride == 0))
     return sample.groupBy(*keys).agg(cuts.alias(CUTS)).where(F.size(CUTS) > 0)

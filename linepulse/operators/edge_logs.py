@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.functions.columns import evaluated_once
 from linepulse.functions.instants import EPOCH, parse_instant
 from linepulse.functions.uplinks import device_key
 from linepulse.operators.records import outgoing
@@ -12,14 +13,15 @@ from linepulse.operators.scans import earlier_max
 from linepulse.operators.timeline import Timeline
 from linepulse.schemas import LONG, ROUTING, TEXT, TIME, layout
 
-# What identifies a log row, in the order in which rows are sent.
+# What identifies a log row, and the order in which rows are sent.
+LOG_ROW = ("source_file", "id")
 LOG_ORIGIN = layout(received_at=TIME, source_file=TEXT, id=LONG)
 
 
 def with_receive_time(logs: DataFrame) -> DataFrame:
     """Turn ``received_at`` into a timestamp, null if unreadable, and keep its ``received_text``."""
-    text = F.col("received_at")
-    return logs.withColumns({"received_at": parse_instant(text), "received_text": text})
+    stored = logs.withColumnRenamed("received_at", "received_text")
+    return evaluated_once(stored, "received_at", parse_instant(F.col("received_text")))
 
 
 def obstacle() -> Column:

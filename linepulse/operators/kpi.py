@@ -62,6 +62,12 @@ class KpiRules:
         """Whether ``value_num`` is an acceptable unit weight; false for NaN, null for null."""
         return F.col("value_num").between(self.low, self.high)
 
+    @property
+    def is_plausible(self) -> Column:
+        """Whether ``value_num`` can be one unit at all: at most a band's width outside the band."""
+        width = self.high - self.low
+        return F.col("value_num").between(self.low - width, self.high + width)
+
 
 STANDARD_RULES = KpiRules()
 

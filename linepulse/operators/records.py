@@ -74,25 +74,23 @@ def decode_records(
     Absent, null and unknown members and empty times are no faults.
     """
     members = ", ".join(f"{_wire_name(name)} string" for name in schema.names)
-    record = F.col("_record")
+    record, values = F.col("_record"), F.col("_values")
     texts = {name: record[_wire_name(name)] for name in schema.names}
-    values = {field.name: _convert(texts[field.name], field.dataType) for field in schema}
+    typed = [field for field in schema if field.dataType != schemas.TEXT]
+    converted = F.struct(*(_convert(texts[f.name], f.dataType).alias(f.name) for f in typed))
 
-    fault = F.when(F.col("msg_value").isNull(), "no value").when(
-        record.isNull() | record[UNREAD].isNotNull(), "not a JSON object"
-    )
-    for field in schema:
-        if field.dataType != schemas.TEXT and field.name not in optional:
+    fault = F.when(F.col("msg_value").isNull(), "no value")
+    fault = fault.when(record.isNull() | record[UNREAD].isNotNull(), "not a JSON object")
+    for field in typed:
+        if field.name not in optional:
             text = texts[field.name]
             stated = text != "" if field.dataType == schemas.TIME else text.isNotNull()
-            fault = fault.when(stated & F.col(field.name).isNull(), f"bad {_wire_name(field.name)}")
+            fault = fault.when(stated & values[field.name].isNull(), f"bad {_wire_name(field.name)}")
 
-    return (
-        evaluated_once(messages, "_record", read_members(F.col("msg_value"), members))
-        .withColumns(values)
-        .withColumn("fault", fault)
-        .drop("_record")
-    )
+    parsed = evaluated_once(messages, "_record", read_members(F.col("msg_value"), members))
+    fields = texts | {field.name: values[field.name] for field in typed}
+    decoded = evaluated_once(parsed, "_values", converted).withColumns({**fields, "fault": fault})
+    return decoded.drop("_record", "_values")
 
 
 def require_fields(decoded: DataFrame, names: Sequence[str]) -> DataFrame:

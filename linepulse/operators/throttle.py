@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.columns import all_present
 from linepulse.functions.instants import MICROSECOND, period_number
+from linepulse.operators.blocks import min_block_rows
 from linepulse.operators.scans import earlier_max, latest
 from linepulse.operators.timeline import BLOCK, BORROWED, Timeline
 from linepulse.schemas import BOOLEAN, layout
 from linepulse.storage import materialize
 
 _CLOCK = "_clock"
+# A task that may hold a block of whole rows may hold this many times as many bare clocks.
+_CLOCKS_PER_ROW = 10
 
 
 @dataclass(frozen=True)
@@ -144,10 +147,20 @@ def _opening_anchors(timeline: Timeline, hold: int) -> DataFrame:
 
 
 def _accepted_clocks(contenders: DataFrame, keys: Sequence[str], hold: int) -> DataFrame:
-    """Follow "first clock more than ``hold`` later" from each key's least clock.
+    """Follow "first clock more than ``hold`` later" from each key's least clock."""
+    if contenders.count() > min_block_rows(contenders) * _CLOCKS_PER_ROW:
+        return _follow_by_doubling(contenders, keys, hold)
 
-    The hops double in length with every pass, so a chain of n anchors takes log2(n) joins.
-    """
+    def extend(chain: Column, clock: Column) -> Column:
+        is_repeat = clock - F.try_element_at(chain, F.lit(-1)) <= hold
+        return F.when(is_repeat, chain).otherwise(F.array_append(chain, clock))
+
+    chain = F.aggregate(F.sort_array(F.collect_list(_CLOCK)), F.array().cast("array<long>"), extend)
+    return contenders.groupBy(*keys).agg(F.explode(chain).alias(_CLOCK))
+
+
+def _follow_by_doubling(contenders: DataFrame, keys: Sequence[str], hold: int) -> DataFrame:
+    """For more clocks than a task should hold: hops double each pass, so n anchors take log2(n)."""
     node = [*keys, _CLOCK]
     reached = contenders.groupBy(*keys).agg(F.min(_CLOCK).alias(_CLOCK))
     hops = materialize(_single_hops(contenders, keys, hold), "hops")

@@ -5,7 +5,7 @@ key into consecutive blocks and runs the window per block. What a block needs fr
 pre-aggregated to one row per block and joined back. Keys of ordinary size stay whole, and a
 table without hot keys gets exactly the plain window.
 
-Only per-block tables are broadcast; ``blocks.block_size`` bounds their length.
+Only per-block tables are broadcast; ``blocks.find_hot_keys`` bounds their length.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import CUTS, block_size, find_cuts, with_cuts_passed
+from linepulse.operators.blocks import CUTS, find_hot_keys, with_cuts_passed
 from linepulse.operators.scans import Scan
 from linepulse.storage import materialize
 
@@ -47,15 +47,11 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find the hot keys and cut them into blocks.
 
-        This reads the key and order columns twice, so costly input should be materialized first.
+        This reads the key and order columns, so costly input should be materialized first.
         """
         whole = cls(rows, tuple(keys), tuple(order))
-        total = rows.count()
-        size = block_size(rows.sparkSession, total)
-        if total <= size:
-            return whole
-        hot_keys = find_cuts(rows, keys, whole.place, size).toArrow()
-        return whole._cut_at(hot_keys) if hot_keys.num_rows else whole
+        hot_keys = find_hot_keys(rows, keys, whole.place)
+        return whole if hot_keys is None else whole._cut_at(hot_keys)
 
     def _cut_at(self, hot_keys: pa.Table) -> Timeline:
         """Number the blocks of all hot keys consecutively; every other row gets block -1."""

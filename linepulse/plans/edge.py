@@ -10,6 +10,7 @@ from linepulse.functions.instants import EPOCH
 from linepulse.jobs.edge import backfill_edge_logs
 from linepulse.jobs.end_to_end import backfill_everything
 from linepulse.operators import edge_logs, parsing
+from linepulse.operators.edge_logs import LOG_ROW
 from linepulse.operators.kpi import KPI_COLUMNS
 from linepulse.plans.trial import Trial
 from linepulse.schemas import ROUTING
@@ -20,8 +21,6 @@ LIVE_START = datetime(2025, 3, 17, tzinfo=UTC)
 BACKFILL_CUTOFF = datetime(2025, 3, 19, tzinfo=UTC)
 REBUILD_CUTOFF = datetime(2025, 3, 20, tzinfo=UTC)
 
-_LOG_ROW = ("source_file", "id")
-
 
 def edge_backfill_job(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
     """Replay the edge logs up to a cutoff as envelope messages, and read those back."""
@@ -47,7 +46,7 @@ def end_to_end_backfill_job(spark: SparkSession, data_dir: str, cutoff: datetime
 def page_edge_logs(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
     """The earliest page of every edge log file."""
     page = edge_logs.page_logs(_timed_logs(spark, data_dir), EPOCH, cutoff)
-    return page.select(*_LOG_ROW, "page_rank", "received_at", "topic", "payload")
+    return page.select(*LOG_ROW, "page_rank", "received_at", "topic", "payload")
 
 
 def replay_progress(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
@@ -63,13 +62,13 @@ def cursor_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device, counter, device time and frame text of every log row, or why they cannot be read."""
     fields = ("event_time", "dev_eui", "device_name", "f_cnt", "frame_text")
-    return parsing.blank_failures(_uplinks(spark, data_dir), fields).select(*_LOG_ROW, "error", *fields)
+    return parsing.blank_failures(_uplinks(spark, data_dir), fields).select(*LOG_ROW, "error", *fields)
 
 
 def decode_sensor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery, temperature and humidity of every log row that carries a frame."""
     frames = parsing.decode_frames(_uplinks(spark, data_dir).where(F.col("frame_text").isNotNull()))
-    return frames.select(*_LOG_ROW, "battery_mv", "battery_status", "temperature", "humidity")
+    return frames.select(*LOG_ROW, "battery_mv", "battery_status", "temperature", "humidity")
 
 
 def extract_metric_values(
@@ -77,7 +76,7 @@ def extract_metric_values(
 ) -> DataFrame:
     """The value of every log row, from its frame or from the payload path mapped to its metric."""
     readings = parsing.select_metric_value(parsing.decode_frames(_uplinks(spark, data_dir)), values)
-    return readings.select(*_LOG_ROW, "metric", "value_num", "value_bool")
+    return readings.select(*LOG_ROW, "metric", "value_num", "value_bool")
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

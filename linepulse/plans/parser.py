@@ -36,7 +36,7 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run parser, KPI service and loader together, and return the last loaded value of each KPI."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.output, trial.set_aside, trial.progress)
-    trial.replay_messages("raw_messages", lambda session: start_all_stages(session, *places)[-1])
+    trial.replay_messages("raw_messages", lambda session: start_all_stages(session, *places))
     return kpi.final_values(open_warehouse(spark, trial.output).read(KPI_WITH_WINDOW))
 
 

@@ -1,18 +1,18 @@
 """A place to run a job or service over stored tables without touching production outputs."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.session import derived_session
+from linepulse.schemas import ARCHIVED_EVENT
+from linepulse.session import streaming_session
 from linepulse.sources import replay
 from linepulse.sources.bus import FolderBus
-from linepulse.sources.datasets import DATASETS, dataset_path, read_dataset, stream_table
+from linepulse.sources.datasets import dataset_path, read_dataset, stream_table
 from linepulse.storage import scratch_folder
-from linepulse.streaming.runtime import Progress
-
-_MIN_STATE_PARTITIONS = 8
+from linepulse.streaming.runtime import Progress, Started, run_through
 
 
 class Trial:
@@ -22,51 +22,38 @@ class Trial:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark, "trial")
-        self.inbox = self.path("inbox")
-        self.topics = self.path("topics")
-        self.output = self.path("output")
-        self.set_aside = self.path("set_aside")
-        self.progress = Progress(self.path("checkpoint"))
-
-    def path(self, name: str) -> str:
-        return (self.folder / name).path
+        self.inbox = (self.folder / "inbox").path
+        self.topics = (self.folder / "topics").path
+        self.output = (self.folder / "output").path
+        self.set_aside = (self.folder / "set_aside").path
+        self.progress = Progress((self.folder / "checkpoint").path, every=timedelta(0))
 
     def source(self, dataset: str) -> str:
+        """The location of an input table."""
         return dataset_path(self.data_dir, dataset)
 
     def published(self, *topics: str) -> DataFrame:
         """The messages that the run put on ``topics``, by default on any."""
         return FolderBus((self.folder / "topics").create()).read(topics or None)
 
-    def replay(
-        self, dataset: str, order: Sequence[str], start: Callable[[SparkSession], StreamingQuery]
-    ) -> None:
-        """Feed a table through ``inbox``; the service is started anew for every delivery."""
-        rows, inbox = read_dataset(self.spark, self.data_dir, dataset), self.folder / "inbox"
-        session = self._streaming_session()
-        for _ in replay.deliver(rows, order, inbox):
-            start(session).awaitTermination()
+    def replay(self, dataset: str, order: Sequence[str], start: Callable[[SparkSession], Started]) -> None:
+        """Feed a table, in ``order``, through ``inbox`` to the service that ``start`` starts."""
+        session = streaming_session(self.spark)
+        rows = read_dataset(session, self.data_dir, dataset)
+        run_through(replay.deliver(rows, order, self.folder / "inbox"), lambda: start(session))
 
-    def replay_messages(self, dataset: str, start: Callable[[SparkSession], StreamingQuery]) -> None:
+    def replay_messages(self, dataset: str, start: Callable[[SparkSession], Started]) -> None:
         """``replay`` messages in arrival order, with ``inbox`` as their bus."""
-        messages, inbox = read_dataset(self.spark, self.data_dir, dataset), self.folder / "inbox"
-        session = self._streaming_session()
-        for _ in replay.deliver_messages(messages, inbox):
-            start(session).awaitTermination()
+        session = streaming_session(self.spark)
+        messages = read_dataset(session, self.data_dir, dataset)
+        run_through(replay.deliver_messages(messages, self.folder / "inbox"), lambda: start(session))
 
     def replay_archive(
         self, order: Sequence[str], start: Callable[[DataFrame, str, Progress], StreamingQuery]
     ) -> None:
-        """``replay`` the event archive into a service that writes to ``output``."""
+        """``replay`` the event archive into a monitor that writes to ``output``."""
 
         def start_on_inbox(session: SparkSession) -> StreamingQuery:
-            events = stream_table(session, self.inbox, DATASETS["canonical_events"])
-            return start(events, self.output, self.progress)
+            return start(stream_table(session, self.inbox, ARCHIVED_EVENT), self.output, self.progress)
 
         self.replay("canonical_events", order, start_on_inbox)
-
-    def _streaming_session(self) -> SparkSession:
-        """Every state partition is committed in every batch, so more than one per core is waste."""
-        cores = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        partitions = min(cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return derived_session(self.spark, {"spark.sql.shuffle.partitions": str(partitions)})

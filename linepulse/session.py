@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and private sessions for jobs that need own settings."""
+"""Spark sessions with the settings that suit the jobs. No result depends on these settings."""
 
 from collections.abc import Mapping
 
@@ -15,6 +15,18 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site per column slows down building the wide parser plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+STREAMING_SETTINGS = {
+    # The parser never forgets a counter, so state belongs on disk, checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merge a busy line's sessions in each task, before they are shuffled to that line's state.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch touches few output partitions, which can be written without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+_MIN_STATE_PARTITIONS = 8
 
 
 def get_session(name: str = "linepulse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,13 +35,15 @@ def get_session(name: str = "linepulse", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``; the caller's session stays as it is."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    for name, value in settings.items():
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` with ``STREAMING_SETTINGS`` wherever the caller has not chosen a value.
+
+    Every state partition is committed in every batch, so the copy has at most one per core.
+    """
+    session, chosen = spark.newSession(), spark.conf.getAll
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    partitions = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = STREAMING_SETTINGS | chosen | {"spark.sql.shuffle.partitions": str(partitions)}
+    for name, value in wanted.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session

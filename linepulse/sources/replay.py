@@ -1,4 +1,4 @@
-"""Running a streaming job over stored history, in the order in which it happened."""
+"""Stored history as a stream, in the order in which it happened."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -22,20 +22,17 @@ def deliver(
     order: Sequence[str],
     inbox: Folder,
     subfolders: Sequence[str] = (),
-    min_deliveries: int = MIN_DELIVERIES,
     max_rows: int = MAX_DELIVERY_ROWS,
 ) -> Iterator[int]:
     """Move all ``rows``, unchanged, into ``inbox`` in consecutive slices; yields after each.
 
-    The caller lets its job catch up between deliveries, so no micro-batch holds more than about
-    ``max_rows`` rows and none holds a row that is due after one of a later batch. The slices are
-    written in one pass without a shuffle, and each appears at once by a rename.
+    A slice has at most about ``max_rows`` rows. All slices are written in one pass without a
+    shuffle, and each then appears at once by a rename.
     """
     spark, total = rows.sparkSession, rows.count()
-    deliveries = max(min_deliveries, math.ceil(total / max_rows))
+    deliveries = max(MIN_DELIVERIES, math.ceil(total / max_rows))
     place = F.struct(*order)
-    size = max(1, math.ceil(total / deliveries))
-    cuts = spark.createDataFrame(find_cuts(rows, [], place, size).toArrow())
+    cuts = spark.createDataFrame(find_cuts(rows, place, size=max(1, math.ceil(total / deliveries))))
     sliced = with_cuts_passed(rows, _DELIVERY, cuts.scalar(), place, deliveries - 1)
     sliced = sliced.withColumn(_DELIVERY, F.least(_DELIVERY, F.lit(deliveries - 1)))
     waiting = scratch_folder(spark, "replay")
@@ -49,8 +46,6 @@ def deliver(
         yield number
 
 
-def deliver_messages(
-    messages: DataFrame, inbox: Folder, min_deliveries: int = MIN_DELIVERIES
-) -> Iterator[int]:
+def deliver_messages(messages: DataFrame, inbox: Folder) -> Iterator[int]:
     """``deliver`` messages in arrival order, so that ``inbox`` can be opened as a bus."""
-    return deliver(with_route(messages), ARRIVAL_ORDER, inbox, [ROUTE], min_deliveries)
+    return deliver(with_route(messages), ARRIVAL_ORDER, inbox, [ROUTE])

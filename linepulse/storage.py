@@ -85,8 +85,12 @@ class Folder:
             finally:
                 stream.close()
 
+        (self / name).fill_once(write)
+        return self.recall(name)
+
+    def recall(self, name: str) -> str:
+        """The text stored under ``name`` by ``remember``."""
         note = self / name
-        note.fill_once(write)
         stream = note._file_system.open(note._location)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -20,7 +20,7 @@ def start_edge_sender(
     spark: SparkSession,
     source: str,
     destination: str,
-    set_aside: str,
+    audit: str,
     progress: Progress,
     start: datetime | str | None = None,
 ) -> StreamingQuery:
@@ -29,7 +29,7 @@ def start_edge_sender(
     Args:
         source: A folder of edge databases, or of Parquet files with edge logs.
         destination: The bus that takes each message on its row's own topic.
-        set_aside: The table for rows without a usable time or topic.
+        audit: The folder for the rows ``set_aside`` for lack of a usable time or topic.
         progress: The checkpoint and pace.
         start: By default the first launch, which the checkpoint remembers, so that rows logged
             during an outage are still sent. Earlier rows are the backfill's.
@@ -37,7 +37,7 @@ def start_edge_sender(
     if start is None:
         start = progress.notes(spark).remember("first-launch", datetime.now(UTC).isoformat())
     after = require_instant(start, "the start time")
-    bus, rejects = open_bus(spark, destination), Folder(spark, set_aside)
+    bus, rejects = open_bus(spark, destination), Folder(spark, audit) / "set_aside"
 
     def send(batch: DataFrame, label: str) -> None:
         with computed_once(batch) as logs:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -15,6 +15,7 @@ from linepulse.functions.instants import interval_text
 from linepulse.storage import Folder
 
 BatchHandler = Callable[[DataFrame, str], None]
+Started = StreamingQuery | Sequence[StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,39 @@ class Progress:
         return writer.trigger(processingTime=interval_text(self.every))
 
 
+@contextmanager
+def running(started: Started) -> Iterator[Sequence[StreamingQuery]]:
+    """A service, or a chain of them, as a list whose members are all stopped on leaving."""
+    chain = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        yield chain
+    finally:
+        for stage in chain:
+            stage.stop()
+
+
+def run_through(deliveries: Iterator[int], start: Callable[[], Started]) -> None:
+    """Let a service, or a chain of them, work off a replay with one micro-batch per delivery.
+
+    It is stopped after the first delivery and started again, so a replay shows early whether it
+    resumes from its checkpoint.
+    """
+    next(deliveries)
+    for further in ((), deliveries):
+        with running(start()) as (first, *later):
+            first.processAllAvailable()
+            for _ in further:
+                first.processAllAvailable()
+            for stage in later:
+                stage.processAllAvailable()
+
+
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch while several outputs are written from it."""
     batch.persist()
     try:
-        batch.count()
+        batch.write.format("noop").mode("append").save()
         yield batch
     finally:
         batch.unpersist()

@@ -1,10 +1,20 @@
-"""The anchored repeat rule of ``operators.throttle`` on a stream, with anchors in Spark's state."""
+"""The anchored repeat rule of ``operators.throttle`` on a stream, with anchors in Spark's state.
+
+Three choices keep it cheap and exact:
+
+- Counter keys are nearly all distinct, and a Python call for each would dominate the cost. If the
+  last key is an integer, each page of 512 neighbouring values (slots) shares one state entry.
+- Only a *contender*, a row whose clock exceeds those of all earlier rows of its key, can be
+  accepted. Rows are thinned to contenders before the shuffle and again as they are gathered, so
+  however a key floods, a task holds at most one row for each tick that the micro-batch spans.
+- Rows travel through pandas as JSON, which keeps null apart from NaN and any date intact.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +22,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegralType
 
 from linepulse.functions.columns import evaluated_once
-from linepulse.functions.instants import EPOCH, MILLISECOND, interval_text, micros
+from linepulse.functions.instants import interval_text, micros
 from linepulse.functions.json_text import from_wire, to_wire
 from linepulse.operators.throttle import RepeatRule
-from linepulse.schemas import TIME
+from linepulse.schemas import TEXT, TIME
 
 _PAGE_BITS = 9
+_BYPASS = "bypass-"
 _BYPASS_GROUPS = 64
 _STATE = "slots array<long>, anchors array<long>"
 
@@ -25,87 +36,112 @@ _STATE = "slots array<long>, anchors array<long>"
 def drop_repeats(
     stream: DataFrame, rule: RepeatRule, order: Sequence[str], overdue_after: timedelta | None = None
 ) -> DataFrame:
-    """The rows that ``rule`` accepts, or does not apply to, judged by the non-null ``order``.
+    """The rows that ``rule`` accepts, or does not apply to.
 
-    Anchors are kept for ever by default, and no row is dropped for being late. With
-    ``overdue_after``, a row that far behind the stream's latest time may be dropped unjudged,
-    and an anchor is forgotten once only such rows could repeat it.
-
-    Counter keys are nearly all distinct, and a Python call for each would dominate the cost. So
-    if the last key is an integer, each page of 512 neighbouring values shares one state entry.
-    Rows travel through pandas as JSON, which keeps null apart from NaN and any date intact. What
-    one task sees of a key is bounded by the source's limit on the size of a micro-batch.
+    ``order`` names non-null text, integer or timestamp columns. Anchors are kept for ever by
+    default, and no row is dropped for being late. With ``overdue_after``, a row that far behind
+    the stream's latest time may be dropped unjudged, and an anchor is forgotten once only such
+    rows could repeat it.
     """
-    *leading, last = map(F.col, rule.keys)
-    page, slot = last, F.lit(0)
-    if isinstance(stream.schema[rule.keys[-1]].dataType, IntegralType):
-        page, slot = F.shiftright(last, _PAGE_BITS), last
-    bypass_group = F.pmod(F.hash(*order), F.lit(_BYPASS_GROUPS)).cast("string")
-    ranks = {f"rank_{index}": _sortable(stream, name) for index, name in enumerate(order)}
-    columns = {
-        "group": F.when(rule.applies, to_wire(F.struct(*leading, page))).otherwise(bypass_group),
-        "judged": rule.applies,
-        "slot": F.coalesce(slot, F.lit(0)).cast("long"),
-        "clock": F.coalesce(rule.clock, F.lit(0)),
-        "row": to_wire(F.struct(*stream.columns)),
-        **ranks,
-    }
+    packed = _pack(stream, rule, order)
+    contenders = packed.mapInPandas(_thin_out, packed.schema)
     timeout = GroupStateTimeout.NoTimeout
-    if overdue_after is None:
-        packed = stream.select(*(value.alias(name) for name, value in columns.items()))
-    else:
-        # Spark's first watermark is the epoch, and it drops rows that are not after it.
-        columns["seen"] = F.greatest(F.col(rule.time), F.lit(EPOCH + MILLISECOND))
-        packed = stream.select(*(value.alias(name) for name, value in columns.items()))
-        packed = packed.withWatermark("seen", interval_text(overdue_after))
+    if overdue_after is not None:
+        # The watermark counts whole milliseconds from the epoch and drops rows that are not past
+        # it. The last instant of a row's tick, and at least 1, errs on the side of judging it.
+        seen = F.timestamp_micros(F.greatest((F.col("clock") + 1) * micros(rule.tick) - 1, F.lit(1)))
+        contenders = contenders.withColumn("seen", seen).withWatermark("seen", interval_text(overdue_after))
         timeout = GroupStateTimeout.EventTimeTimeout
 
-    judge = _PageJudge(tuple(ranks), rule.hold_ticks, micros(rule.tick), overdue_after is not None)
-    kept = packed.groupBy("group").applyInPandasWithState(judge.run, "row string", _STATE, "append", timeout)
+    judge = _PageJudge(rule.hold_ticks, micros(rule.tick), forgets=overdue_after is not None)
+    kept = contenders.groupBy("page").applyInPandasWithState(judge.run, "row string", _STATE, "append", timeout)
     return evaluated_once(kept, "_row", from_wire("row", stream.schema)).select("_row.*")
 
 
-def _sortable(stream: DataFrame, name: str) -> Column:
-    return F.unix_micros(name) if stream.schema[name].dataType == TIME else F.col(name)
+def _pack(stream: DataFrame, rule: RepeatRule, order: Sequence[str]) -> DataFrame:
+    """Rows as their ``page`` and an ``_Entry``; those that bypass the rule get stateless pages."""
+    *leading, last = map(F.col, rule.keys)
+    page, slot = last, F.lit(0)
+    if isinstance(stream.schema[rule.keys[-1]].dataType, IntegralType):
+        page, slot = F.shiftright(last, _PAGE_BITS), last
+    bypass = F.concat(F.lit(_BYPASS), F.pmod(F.hash(*order), F.lit(_BYPASS_GROUPS)).cast("string"))
+    return stream.select(
+        F.when(rule.applies, to_wire(F.struct(*leading, page.alias("page")))).otherwise(bypass).alias("page"),
+        F.concat_ws(".", *(_sortable_hex(stream, name) for name in order)).alias("rank"),
+        F.coalesce(slot, F.lit(0)).cast("long").alias("slot"),
+        F.coalesce(rule.clock, F.lit(0)).alias("clock"),
+        to_wire(F.struct(*stream.columns)).alias("row"),
+    )
+
+
+def _sortable_hex(stream: DataFrame, name: str) -> Column:
+    """A column as text that sorts in the same order."""
+    kind = stream.schema[name].dataType
+    if kind == TEXT:
+        return F.hex(name)
+    number = F.unix_micros(name) if kind == TIME else F.col(name).cast("long")
+    return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+
+class _Entry(NamedTuple):
+    rank: str
+    slot: int
+    clock: int
+    row: str
+
+
+def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the contenders of each batch, and every row that bypasses the rule."""
+    for batch in batches:
+        rows = batch.sort_values("rank")
+        leads = rows["clock"] == rows.groupby(["page", "slot"], sort=False)["clock"].cummax()
+        is_first = ~rows.duplicated(["page", "slot", "clock"])
+        yield rows[(leads & is_first) | rows["page"].str.startswith(_BYPASS)]
+
+
+def _accept(entries: Iterable[_Entry], anchors: dict[int, int], hold: int) -> list[_Entry]:
+    """Apply the rule in order and move ``anchors`` along. A hold of 0 accepts the contenders."""
+    accepted = []
+    for entry in sorted(entries):
+        if entry.slot not in anchors or entry.clock - anchors[entry.slot] > hold:
+            anchors[entry.slot] = entry.clock
+            accepted.append(entry)
+    return accepted
 
 
 @dataclass(frozen=True)
 class _PageJudge:
     """Applies the rule to one state entry and its rows of a micro-batch."""
 
-    ranks: tuple[str, ...]
     hold: int
     tick_micros: int
     forgets: bool
 
-    def run(self, _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def run(self, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0].startswith(_BYPASS):
+            yield from (chunk[["row"]] for chunk in chunks)
+            return
+
         anchors = dict(zip(*state.get, strict=True)) if state.exists else {}
         if not state.hasTimedOut:
-            rows = pd.concat(chunks, ignore_index=True)
-            texts = rows["row"].to_numpy()
-            yield pd.DataFrame({"row": texts[self._accept(rows, anchors)] if rows["judged"].iat[0] else texts})
+            contenders: list[_Entry] = []
+            for chunk in chunks:
+                contenders.extend(map(_Entry, *(chunk[name].tolist() for name in _Entry._fields)))
+                contenders = _accept(contenders, {}, hold=0)
+            yield pd.DataFrame({"row": [entry.row for entry in _accept(contenders, anchors, self.hold)]})
+        self._save(anchors, state)
+
+    def _save(self, anchors: dict[int, int], state: GroupState) -> None:
+        """Store the live anchors; a timer clears the page if no further row comes for it."""
         if self.forgets:
-            anchors = self._unexpired(anchors, state.getCurrentWatermarkMs())
-        if anchors:
-            state.update((list(anchors), list(anchors.values())))
-            if self.forgets:
-                state.setTimeoutTimestamp(self._expiry_ms(min(anchors.values())))
-        elif state.exists:
+            watermark = state.getCurrentWatermarkMs()
+            anchors = {slot: at for slot, at in anchors.items() if self._expiry_ms(at) >= watermark}
+        if not anchors:
             state.remove()
-
-    def _accept(self, rows: pd.DataFrame, anchors: dict[int, int]) -> list[int]:
-        """The positions of the accepted rows; moves ``anchors`` along."""
-        slots, clocks = rows["slot"].tolist(), rows["clock"].tolist()
-        accepted = []
-        for index in np.lexsort([rows[name].to_numpy() for name in reversed(self.ranks)]).tolist():
-            anchor = anchors.get(slots[index])
-            if anchor is None or clocks[index] - anchor > self.hold:
-                anchors[slots[index]] = clocks[index]
-                accepted.append(index)
-        return accepted
-
-    def _unexpired(self, anchors: dict[int, int], watermark_ms: int) -> dict[int, int]:
-        return {slot: at for slot, at in anchors.items() if self._expiry_ms(at) >= watermark_ms}
+            return
+        state.update((list(anchors), list(anchors.values())))
+        if self.forgets:
+            state.setTimeoutTimestamp(self._expiry_ms(max(anchors.values())))
 
     def _expiry_ms(self, anchor: int) -> int:
         """The last millisecond in which a row can repeat ``anchor``; timers must be positive."""

@@ -47,4 +47,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+    expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "the data gives this query nothing to find"
+    assert_same_table(result.toArrow(), expected)
