@@ -33,6 +33,28 @@ def state_intervals(events: DataFrame) -> DataFrame:
     )
 
 
+def reliability(events: DataFrame, planned_from: timedelta = 4 * HOUR) -> DataFrame:
+    """Each machine's mean running time between failures, and mean time to repair, in hours.
+
+    A stop of at least ``planned_from`` is taken for a break between shifts, not for a failure.
+    The interval that a machine is still in does not count.
+    """
+    hours, running = F.col("duration_s") / (HOUR / SECOND), F.col("running")
+    is_failure = ~running & (hours < planned_from / HOUR)
+    return (
+        state_intervals(events)
+        .where(F.col("ended_at").isNotNull())
+        .groupBy("dev_eui")
+        .agg(
+            F.sum(F.when(running, hours).otherwise(0.0)).alias("running_hours"),
+            F.count_if(~running & ~is_failure).alias("planned_stops"),
+            F.count_if(is_failure).alias("failures"),
+            F.avg(F.when(is_failure, hours)).alias("mttr_hours"),
+        )
+        .withColumn("mtbf_hours", F.try_divide("running_hours", "failures"))
+    )
+
+
 def output_per_interval(
     events: DataFrame, machine: str = signals.FRYER, rules: KpiRules = STANDARD_RULES
 ) -> DataFrame:

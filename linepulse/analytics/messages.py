@@ -40,6 +40,26 @@ def lost_readings(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> Da
     )
 
 
+def stuck_counters(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> DataFrame:
+    """The counter values under which the rule dropped new readings, not retransmissions.
+
+    A retransmission repeats its uplink's device time. A dropped message whose device time differs
+    from its anchor's is a new reading from a device whose counter stands still.
+    """
+    is_new_reading = ~F.col("accepted") & (F.col("event_time") != F.col("anchor_event_time"))
+    return (
+        _judged(messages, rule, "event_time")
+        .where(is_new_reading)
+        .groupBy(*rule.keys)
+        .agg(
+            F.count("*").alias("dropped_messages"),
+            F.count_distinct("event_time").alias("dropped_readings"),
+            F.min(rule.time).alias("first_drop_at"),
+            F.max(rule.time).alias("last_drop_at"),
+        )
+    )
+
+
 def _judged(messages: DataFrame, rule: RepeatRule, *recall: str) -> DataFrame:
     uplinks = validation.inspect_messages(messages).where(rule.applies)
     stored = materialize(uplinks.select(*ARRIVAL_ORDER, *rule.keys, rule.time, *recall), "uplinks")

@@ -1,11 +1,15 @@
-"""Which JSON paths and types each kind of device sends, to spot format drift."""
+"""What the uplinks hold beyond the fields that the parser reads."""
 
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linepulse.functions.columns import all_present, evaluated_once
+from linepulse.functions.json_text import is_malformed, read_members
+from linepulse.functions.numbers import is_finite, parse_number
+
 # Both patterns advance token by token (\G), so they never take part of a string for syntax. The
 # group holds everything up to the next string value, or up to the next number.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -16,6 +20,30 @@ _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool
 _TYPED_PATHS = "array<struct<json_path: string, json_type: string>>"
 
 
+def link_quality(logs: DataFrame, weak_below_dbm: float = -100) -> DataFrame:
+    """How strongly each gateway hears each device, from the uplinks' ``rxInfo``.
+
+    ``gain_db`` is how much better the device's best gateway hears it on average.
+    """
+    members = "deviceInfo struct<devEui: string>, rxInfo array<struct<gatewayId: string, rssi: string>>"
+    uplinks = evaluated_once(logs, "uplink", read_members(F.col("payload"), members))
+    rssi, mean = F.col("rssi"), F.col("mean_rssi")
+    return (
+        uplinks.where(~is_malformed(F.col("uplink")))
+        .select(F.col("uplink.deviceInfo.devEui").alias("dev_eui"), F.inline("uplink.rxInfo"))
+        .select("dev_eui", F.col("gatewayId").alias("gateway_id"), parse_number(rssi).alias("rssi"))
+        .where(all_present("dev_eui", "gateway_id") & is_finite(rssi))
+        .groupBy("dev_eui", "gateway_id")
+        .agg(
+            F.count("*").alias("receptions"),
+            F.count_if(rssi < weak_below_dbm).alias("weak_receptions"),
+            F.min(rssi).alias("min_rssi"),
+            F.avg(rssi).alias("mean_rssi"),
+        )
+        .withColumn("gain_db", F.max(mean).over(Window.partitionBy("dev_eui")) - mean)
+    )
+
+
 def profile_payloads(logs: DataFrame) -> DataFrame:
     """Per device type, path and JSON type: in how many ``payloads`` and ``source_files`` it occurs.
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepulse.analytics.payloads import profile_payloads
+from linepulse.analytics.payloads import link_quality, profile_payloads
 from linepulse.functions.instants import EPOCH
 from linepulse.jobs.edge import backfill_edge_logs
 from linepulse.jobs.end_to_end import backfill_everything
@@ -14,7 +14,7 @@ from linepulse.operators.edge_logs import LOG_ROW
 from linepulse.operators.kpi import KPI_COLUMNS
 from linepulse.plans.trial import Trial
 from linepulse.schemas import ROUTING
-from linepulse.sources.datasets import read_dataset
+from linepulse.sources.datasets import read_dataset, read_for_parsing
 from linepulse.streaming.edge import start_edge_sender
 
 LIVE_START = datetime(2025, 3, 17, tzinfo=UTC)
@@ -81,7 +81,12 @@ def extract_metric_values(
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and types that each device type sends."""
-    return profile_payloads(read_dataset(spark, data_dir, "raw_logs"))
+    return profile_payloads(read_for_parsing(spark, data_dir, "raw_logs"))
+
+
+def gateway_link_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal strength between each device and each gateway that hears it."""
+    return link_quality(read_for_parsing(spark, data_dir, "raw_logs"))
 
 
 def _timed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +94,7 @@ def _timed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_uplinks(read_dataset(spark, data_dir, "raw_logs"))
+    return parsing.parse_uplinks(read_for_parsing(spark, data_dir, "raw_logs"))
 
 
 def _opened(envelopes: DataFrame) -> DataFrame:

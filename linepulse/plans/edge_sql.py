@@ -65,6 +65,16 @@ SELECT source_file, id, metric, coalesce(value_num, stated_number) AS value_num,
     CASE WHEN metric = 'RUNNING' AND stated IN ('true', 'false') THEN stated = 'true' END AS value_bool
 FROM {_UPLINKS}"""
 
+LINK_QUALITY = f"""
+WITH receptions AS (
+    SELECT dev_eui, heard ->> 'gatewayId' AS gateway_id, {sql.number("(heard ->> 'rssi')")} AS rssi
+    FROM (SELECT dev_eui, unnest(json_extract({sql.as_json("payload")}, '$.rxInfo[*]')) AS heard
+          FROM {_UPLINKS} WHERE dev_eui IS NOT NULL))
+SELECT dev_eui, gateway_id, count(*) AS receptions, count(*) FILTER (rssi < -100) AS weak_receptions,
+    min(rssi) AS min_rssi, avg(rssi) AS mean_rssi,
+    max(mean_rssi) OVER (PARTITION BY dev_eui) - mean_rssi AS gain_db
+FROM receptions WHERE gateway_id IS NOT NULL AND isfinite(rssi) GROUP BY dev_eui, gateway_id"""
+
 PAYLOAD_PATHS = f"""
 WITH RECURSIVE nodes AS (
     SELECT source_file, id, device_type, '$' AS json_path, doc::JSON AS node

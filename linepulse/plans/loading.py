@@ -10,7 +10,7 @@ from linepulse.jobs import archive
 from linepulse.operators import records
 from linepulse.plans.trial import Trial
 from linepulse.sinks import warehouse
-from linepulse.sources.datasets import read_dataset
+from linepulse.sources.datasets import read_for_parsing
 from linepulse.streaming.loader import start_loader
 
 _LOADED_ROW = (
@@ -35,7 +35,7 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_canonical_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decodable records of the parsed topic as a typed event table."""
-    decoded = records.decode_canonical(read_dataset(spark, data_dir, "ingest_messages"))
+    decoded = records.decode_canonical(read_for_parsing(spark, data_dir, "ingest_messages"))
     return records.sound_records(decoded).select(*schemas.POSITION, *schemas.CANONICAL_FIELDS)
 
 

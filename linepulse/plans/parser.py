@@ -8,7 +8,7 @@ from linepulse.operators import kpi, parsing, records, validation
 from linepulse.plans.trial import Trial
 from linepulse.schemas import ARRIVAL, CANONICAL_FIELDS, PARSED_TOPIC, POSITION, ROUTING
 from linepulse.sinks.warehouse import KPI_WITH_WINDOW, open_warehouse
-from linepulse.sources.datasets import read_dataset
+from linepulse.sources.datasets import read_dataset, read_for_parsing
 from linepulse.storage import Folder
 from linepulse.streaming.end_to_end import start_all_stages
 from linepulse.streaming.parser import ACCEPTED_UPLINK, start_bounded_dedup, start_parser
@@ -67,6 +67,11 @@ def dedup_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.lost_readings(_raw_messages(spark, data_dir))
 
 
+def stuck_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose frame counter stands still, so that new readings are dropped as repeats."""
+    return messages.stuck_counters(_raw_messages(spark, data_dir))
+
+
 def message_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw message, per sender and day."""
     return messages.account_for_messages(_raw_messages(spark, data_dir))
@@ -79,7 +84,7 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that flood a raw topic, with estimated message counts."""
-    return messages.heavy_senders(_raw_messages(spark, data_dir))
+    return messages.heavy_senders(read_dataset(spark, data_dir, "raw_messages"))
 
 
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +102,8 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters by day and underlying cause."""
-    return messages.triage_dead_letters(read_dataset(spark, data_dir, "dead_letters"))
+    return messages.triage_dead_letters(read_for_parsing(spark, data_dir, "dead_letters"))
 
 
 def _raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "raw_messages")
+    return read_for_parsing(spark, data_dir, "raw_messages")

@@ -32,6 +32,11 @@ SELECT {POSITION}, dev_eui, f_cnt, metric, edge_ingest_time,
 FROM {_OUTCOMES}
 WHERE outcome = 'duplicates' AND metric IS NOT NULL AND metric IS DISTINCT FROM anchor_metric"""
 
+STUCK_COUNTERS = f"""
+SELECT dev_eui, f_cnt, count(*) AS dropped_messages, count(DISTINCT event_time) AS dropped_readings,
+    min(edge_ingest_time) AS first_drop_at, max(edge_ingest_time) AS last_drop_at
+FROM {_OUTCOMES} WHERE outcome = 'duplicates' AND event_time <> anchor_event_time GROUP BY ALL"""
+
 OUTCOMES_PER_SENDER = f"""
 SELECT topic, m.msg_key, {sql.utc_date("m.msg_time")} AS event_date, count(*) AS messages,
     count(*) FILTER (outcome IS NULL) AS ignored,

@@ -31,6 +31,11 @@ def machine_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.state_intervals(read_archive(spark, data_dir))
 
 
+def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each machine runs between failures, and how long a repair takes."""
+    return lines.reliability(read_archive(spark, data_dir))
+
+
 def output_per_machine_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packed weight and rejects during each running or stopped interval of a line's fryer."""
     return lines.output_per_interval(read_archive(spark, data_dir))

@@ -63,6 +63,14 @@ SELECT dev_eui, run_no AS interval_no, max(tenant_id) FILTER (opens) AS tenant_i
     (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s, count(*) AS readings
 FROM {sql.runs(_STATES, "dev_eui", "value_bool")} GROUP BY dev_eui, run_no, value_bool"""
 
+RELIABILITY = f"""
+SELECT dev_eui, coalesce(sum(duration_s / 3600) FILTER (running), 0) AS running_hours,
+    count(*) FILTER (NOT running AND duration_s >= 14400) AS planned_stops,
+    count(*) FILTER (NOT running AND duration_s < 14400) AS failures,
+    avg(duration_s / 3600) FILTER (NOT running AND duration_s < 14400) AS mttr_hours,
+    running_hours / nullif(failures, 0) AS mtbf_hours
+FROM ({STATE_INTERVALS}) WHERE ended_at IS NOT NULL GROUP BY dev_eui"""
+
 OUTPUT_PER_INTERVAL = f"""
 WITH i AS (
     SELECT dev_eui, interval_no, tenant_id, line_id, running, started_at, ended_at

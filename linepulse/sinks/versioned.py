@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from linepulse.storage import Folder, no_rows
 
 _DAY = "day"
+_DIGITS = 10
 _KEPT_SNAPSHOTS = 3
 
 
@@ -38,7 +39,7 @@ class VersionedTable:
 
     def has(self, label: str) -> bool:
         """Whether a version was committed under ``label``."""
-        return bool(self.folder.glob(f"v*-{label}"))
+        return self.folder.count(f"v{'?' * _DIGITS}-{label}") > 0
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that ``rows`` fall on; the calendar bounds their number."""
@@ -65,7 +66,7 @@ class VersionedTable:
             if journal is not None:
                 self._write(journal, draft / "journal")
 
-        version = self.folder / f"v{self.version + 1:010d}-{label}"
+        version = self.folder / f"v{self.version + 1:0{_DIGITS}d}-{label}"
         version.fill_once(write)
         if self.day is None:
             self._retire_own_snapshots(version)

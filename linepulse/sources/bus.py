@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.json_text import to_wire
 from linepulse.schemas import MESSAGE
-from linepulse.sources.datasets import stream_table
+from linepulse.sources.datasets import on_all_cores, stream_table
 from linepulse.storage import Folder
 
 KAFKA_PREFIX = "kafka://"
@@ -73,11 +73,12 @@ class FolderBus:
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        if topics is None:
-            return reader.parquet(self.folder.path)
-        routes = self._routes(topics)
-        files = self.folder / routes if self.folder.glob(routes) else self.folder
-        return reader.parquet(files.path).where(F.col("topic").isin(*topics))
+        if topics and self.folder.count(self._routes(topics)):
+            messages = reader.parquet((self.folder / self._routes(topics)).path)
+        else:
+            messages = reader.parquet(self.folder.path)
+        wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
+        return on_all_cores(wanted, self.folder.path)
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         return stream_table(self.folder.spark, (self.folder / self._routes(topics)).path, MESSAGE)
@@ -100,7 +101,7 @@ class FolderBus:
         still follows its origins. A batch's offsets start above those of all batches before it.
         """
         numbers = self.folder / "_batch_numbers"
-        batch_number = int(numbers.remember(label, str(len(numbers.glob("*")))))
+        batch_number = int(numbers.remember(label, str(numbers.count("*"))))
         order = [ROUTE, "topic", "msg_key", "origin"]
         row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**_OFFSET_BITS - 1)
         return (

@@ -1,5 +1,8 @@
 """The stored Parquet tables, read with their declared schemas."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,6 +11,7 @@ from linepulse.sources import edge_databases
 from linepulse.storage import Folder
 
 SQLITE_PREFIX = "sqlite:"
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 # The tables of a data folder; each is stored as ``<name>.parquet``.
 DATASETS = {
@@ -30,6 +34,22 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, dataset_path(data_dir, name), DATASETS[name])
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_dataset``, for work that costs far more per row than reading it does."""
+    return on_all_cores(read_dataset(spark, data_dir, name), dataset_path(data_dir, name))
+
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it is too small for Spark to give every core a part.
+
+    Compressed JSON is tiny for the work that parsing it takes. Larger inputs are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (math.ceil(size / _LEAST_SPLIT_BYTES) for size in Folder(rows.sparkSession, path).file_sizes())
+    is_ample = any(2 * total > cores for total in accumulate(splits))
+    return rows if is_ample else rows.repartition(cores)
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event archive of a data folder."""
     return read_dataset(spark, data_dir, "canonical_events")
@@ -62,4 +82,4 @@ def stream_edge_logs(spark: SparkSession, location: str) -> DataFrame:
 def _holds_databases(spark: SparkSession, location: str) -> bool:
     if location.startswith(SQLITE_PREFIX):
         return True
-    return bool(Folder(spark, location).glob(f"*{edge_databases.SUFFIX}"))
+    return Folder(spark, location).count(f"*{edge_databases.SUFFIX}") > 0

@@ -30,14 +30,14 @@ from pyspark.sql.types import StructType
 from linepulse.schemas import EDGE_LOG
 
 SUFFIX = ".sqlite"
-TASK_BYTES = 64 * 2**20
+TASK_BYTES = 32 * 2**20
 
 _TEXT_COLUMNS = [name for name in EDGE_LOG.names if name not in ("id", "source_file")]
 _SELECT_RANGE = (
     f"SELECT id, {', '.join(f'CAST({name} AS TEXT)' for name in _TEXT_COLUMNS)} "
     "FROM raw_logs WHERE id BETWEEN ? AND ?"
 )
-_OPEN_COST_BYTES = 4 * 2**20
+_OPEN_COST_BYTES = 2**20
 _FETCH_ROWS = 8192
 _PROBE_THREADS = 16
 
@@ -143,28 +143,32 @@ class _Scan(_DatabaseFolder, DataSourceReader):
 
 
 class _Tail(_DatabaseFolder, DataSourceStreamReader):
+    """An offset maps each file's name to the last id read. A file that is away keeps its entry."""
+
     def __init__(self, options: Mapping[str, str]):
         super().__init__(options)
-        self.positions: dict[str, int] = {}
+        self.offered: dict[str, int] = {}
+        self.consumed: dict[str, int] = {}
 
     def initialOffset(self) -> dict[str, int]:
         return {}
 
     def latestOffset(self) -> dict[str, int]:
-        # A position never moves back, and a file that is briefly away keeps its own.
-        for stored in self.contents():
-            name = stored.file.name
-            self.positions[name] = max(stored.last, self.positions.get(name, stored.last))
-        return dict(sorted(self.positions.items()))
+        self.offered |= {stored.file.name: stored.last for stored in self.contents()}
+        return dict(sorted((self.consumed | self.offered).items()))
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
-        unread = []
-        for stored in self.contents():
-            name = stored.file.name
-            first = max(stored.first, start[name] + 1) if name in start else stored.first
-            if name in end and first <= end[name]:
-                unread.append(stored.part(first, end[name]))
-        return self.tasks(unread)
+        self.consumed |= start
+        grown = end.items() - self.consumed.items()
+        return self.tasks(self._unread(name, last) for name, last in sorted(grown))
+
+    def _unread(self, name: str, last: int) -> IdRange:
+        """The new rows of one file. A lost or replaced file is an error, never a silent gap."""
+        stored, done = _probe(self.folder / name), self.consumed.get(name)
+        if stored is None or (done is not None and last < done):
+            raise RuntimeError(f"the ids in {name} went back; give a new database a new name")
+        first = stored.first if done is None else max(stored.first, done + 1)
+        return stored.part(min(first, last), last)
 
 
 class EdgeDatabases(DataSource):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +48,23 @@ class Folder:
 
     def glob(self, pattern: str) -> list[Folder]:
         """The entries below this folder that match ``pattern``, sorted by path."""
-        found = self._file_system.globStatus((self / pattern)._location) or []
-        return [Folder(self.spark, path) for path in sorted(s.getPath().toString() for s in found)]
+        paths = sorted(status.getPath().toString() for status in self._matches(pattern))
+        return [Folder(self.spark, path) for path in paths]
+
+    def count(self, pattern: str) -> int:
+        """How many entries below this folder match ``pattern``."""
+        return len(self._matches(pattern))
+
+    def file_sizes(self) -> Iterator[int]:
+        """The sizes of the data files at or below this path, listed only as far as they are read."""
+        files = self._file_system.listFiles(self._location, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield file.getLen()
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus((self / pattern)._location) or []
 
     def move_to(self, target: Folder) -> None:
         """Rename this entry, creating the target's parents."""

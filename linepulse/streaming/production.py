@@ -6,7 +6,7 @@ order by the grace period; later ones are dropped.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,17 +35,35 @@ REJECT_WITH_OIL = layout(
 
 RUN_PAUSE = 30 * MINUTE
 
+# Spark's watermark starts at the epoch and drops whatever is not after it, such as the events of
+# an edge whose clock was never set. So watermarks follow a clock that is 2,000 years ahead.
+_CLOCK_LEAD = timedelta(days=730_485)
+
+
+def _with_clock(events: DataFrame, delay: timedelta) -> DataFrame:
+    """Add the watermarked ``clock``, behind which an event may be by ``delay``."""
+    timed = events.withColumn("clock", shift("edge_ingest_time", _CLOCK_LEAD))
+    return timed.withWatermark("clock", interval_text(delay))
+
+
+def _clock_window(size: timedelta) -> Column:
+    """Tumbling windows on ``clock`` that are aligned to the epoch in real time."""
+    return F.window("clock", interval_text(size), startTime=interval_text(_CLOCK_LEAD % size))
+
+
+def _real_time(clock: str) -> Column:
+    return shift(clock, -_CLOCK_LEAD)
+
 
 def start_daily_close(
     events: DataFrame, destination: str, progress: Progress, rules: kpi.KpiRules = kpi.STANDARD_RULES
 ) -> StreamingQuery:
     """Append each line's final KPIs once, when any line's weighing has passed the day's grace."""
     tallies = (
-        kpi.weighings(events, rules)
-        .withWatermark("edge_ingest_time", interval_text(rules.grace))
-        .groupBy(F.window("edge_ingest_time", interval_text(rules.window)), *LINE, "kpi_type")
+        _with_clock(kpi.weighings(events, rules), rules.grace)
+        .groupBy(_clock_window(rules.window), *LINE, "kpi_type")
         .agg(*kpi.tally_sums())
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window_start", _real_time("window.start"))
     )
     return progress.append_to(kpi.with_kpi_values(tallies, rules).select(*CLOSED_WINDOW.names), destination)
 
@@ -104,9 +122,8 @@ def start_production_runs(
 ) -> StreamingQuery:
     """Append a line's production run once its packing has paused for longer than ``pause``."""
     sessions = (
-        events.where(kpi.is_weighing(kpi.PACK_SCALE))
-        .withWatermark("edge_ingest_time", interval_text(rules.grace))
-        .groupBy(F.session_window("edge_ingest_time", interval_text(pause)), *LINE)
+        _with_clock(events.where(kpi.is_weighing(kpi.PACK_SCALE)), rules.grace)
+        .groupBy(F.session_window("clock", interval_text(pause)), *LINE)
         .agg(F.count("*").alias("count"), F.sum("value_num").alias("sum"))
     )
     return progress.append_to(_as_runs(sessions, pause), destination)
@@ -125,8 +142,8 @@ def _as_runs(sessions: DataFrame, pause: timedelta) -> DataFrame:
     """Sessions, under the column names that Spark's state uses too, as production runs."""
     return sessions.select(
         *LINE,
-        F.col("session_window.start").alias("started_at"),
-        shift("session_window.end", -pause).alias("ended_at"),
+        _real_time("session_window.start").alias("started_at"),
+        shift(_real_time("session_window.end"), -pause).alias("ended_at"),
         F.col("count").alias("packs"),
         F.coalesce("sum", F.lit(0.0)).alias("total_weight"),
     )
@@ -145,33 +162,32 @@ def start_rejects_with_oil(
     A reject without any gets one row with null oil columns. Both sides are also keyed by time
     slot and salt, which divides a busy line among tasks and confines each search to one slot.
     """
-    time, grace = F.col("edge_ingest_time"), interval_text(rules.grace)
+    time = F.col("edge_ingest_time")
     slot = period_number(time, look_back)
-    rejects = events.where(kpi.is_weighing(kpi.UNIT_SCALE) & ~rules.in_band).select(
+    is_reject = kpi.is_weighing(kpi.UNIT_SCALE) & ~rules.in_band
+    is_oil = (F.col("metric") == OIL_TEMP) & is_finite("value_num")
+    rejects = _with_clock(events.where(is_reject), rules.grace).select(
         *LINE,
         slot.alias("slot"),
         F.pmod(F.hash("arrival_seq"), F.lit(salts)).alias("salt"),
+        "clock",
         F.col("arrival_seq").alias("reject_seq"),
         time.alias("reject_time"),
         F.col("value_num").alias("reject_value"),
     )
-    oil = (
-        events.where((F.col("metric") == OIL_TEMP) & is_finite("value_num"))
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .select(
-            *LINE,
-            "slot",
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-            F.col("arrival_seq").alias("oil_seq"),
-            time.alias("oil_time"),
-            F.col("value_num").alias("oil_value"),
-        )
+    oil = _with_clock(events.where(is_oil), rules.grace).select(
+        *LINE,
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        "clock",
+        F.col("arrival_seq").alias("oil_seq"),
+        time.alias("oil_time"),
+        F.col("value_num").alias("oil_value"),
     )
-    rejects = rejects.withWatermark("reject_time", grace).alias("reject")
-    oil = oil.withWatermark("oil_time", grace).alias("oil")
     same_key = [F.col(f"reject.{name}") == F.col(f"oil.{name}") for name in (*LINE, "slot", "salt")]
-    in_time = F.col("oil_time").between(F.col("reject_time") - F.lit(look_back), F.col("reject_time"))
-    matches = rejects.join(oil, [*same_key, in_time], "left_outer")
+    rejected_at = F.col("reject.clock")
+    in_time = F.col("oil.clock").between(rejected_at - F.lit(look_back), rejected_at)
+    matches = rejects.alias("reject").join(oil.alias("oil"), [*same_key, in_time], "left_outer")
     columns = [f"reject.{name}" if name in LINE else name for name in REJECT_WITH_OIL.names]
     return progress.append_to(matches.select(*columns), destination)
 
@@ -182,5 +198,5 @@ def read_rejects_with_oil(spark: SparkSession, destination: str, progress: Progr
     waiting = progress.saved_state(spark, joinSide="left")
     if waiting is None:
         return appended
-    unmatched = waiting.drop("slot", "salt").join(appended.select("reject_seq"), "reject_seq", "left_anti")
-    return appended.unionByName(unmatched, allowMissingColumns=True)
+    unmatched = waiting.join(appended.select("reject_seq"), "reject_seq", "left_anti")
+    return appended.unionByName(unmatched, allowMissingColumns=True).select(*appended.columns)

@@ -41,7 +41,7 @@ class Progress:
 
     def saved_state(self, spark: SparkSession, **options: str) -> DataFrame | None:
         """The rows in the service's state store after its last batch; None before the first."""
-        if not Folder(spark, self.checkpoint).glob("commits/[0-9]*"):
+        if not Folder(spark, self.checkpoint).count("commits/[0-9]*"):
             return None
         return spark.read.format("statestore").options(**options).load(self.checkpoint).select("value.*")
 

@@ -33,11 +33,13 @@ SQL_OF = {
     edge.decode_sensor_frames: edge_sql.FRAME_READINGS,
     edge.extract_metric_values: edge_sql.METRIC_VALUES,
     edge.payload_schema_profile: edge_sql.PAYLOAD_PATHS,
+    edge.gateway_link_quality: edge_sql.LINK_QUALITY,
     parser.normalize_backfill_job: parser_sql.PUBLISHED_EVENTS,
     parser.normalize_stream_job: parser_sql.PUBLISHED_EVENTS,
     parser.end_to_end_stream_job: parser_sql.LIVE_KPIS_FROM_MESSAGES,
     parser.dedup_retransmissions: parser_sql.RETRANSMISSION_VERDICTS,
     parser.dedup_lost_readings: parser_sql.LOST_READINGS,
+    parser.stuck_counter_audit: parser_sql.STUCK_COUNTERS,
     parser.message_accounting: parser_sql.OUTCOMES_PER_SENDER,
     parser.delivery_latency: parser_sql.DELIVERY_DELAYS,
     parser.route_dead_letters: parser_sql.DEAD_LETTERS,
@@ -76,6 +78,7 @@ SQL_OF = {
     process.weight_smoothing_chart: process_sql.SMOOTHED_WEIGHTS,
     process.weight_change_points: process_sql.WEIGHT_SEGMENTS,
     process.machine_state_intervals: process_sql.STATE_INTERVALS,
+    process.machine_reliability: process_sql.RELIABILITY,
     process.output_per_machine_run: process_sql.OUTPUT_PER_INTERVAL,
     process.weighings_with_conditions: process_sql.TRACED_CONDITIONS,
     process.line_daily_scorecard: process_sql.DAILY_SCORECARD,

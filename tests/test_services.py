@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linepulse import schemas
+from linepulse.functions.instants import EPOCH
 from linepulse.operators import kpi, records
 from linepulse.sinks import warehouse
 from linepulse.sources.bus import FolderBus
@@ -140,7 +141,7 @@ def test_a_reject_meets_the_oil_of_both_ends_of_its_half_hour(spark, folder):
         return event(time, metric="OIL_TEMP", value_num=170.0)
 
     monitor = Monitor(folder, production.start_rejects_with_oil)
-    monitor.feed(unit(at(0), 1.0), oil(at(10, microseconds=-1)), oil(at(10)), unit(at(40), 16.0))
+    monitor.feed(unit(EPOCH, 1.0), oil(at(10, microseconds=-1)), oil(at(10)), unit(at(40), 16.0))
     monitor.feed(oil(at(40)), unit(at(40), 14.0), unit(at(41), 1.0, line_id=None), unit(at(71), 1.0))
     matches = production.read_rejects_with_oil(spark, monitor.output.path, monitor.progress)
     assert rows_of(matches, "reject_seq", "oil_seq") == [(0, None), (3, 2), (3, 4), (6, None), (7, None)]
