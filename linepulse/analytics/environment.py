@@ -44,13 +44,16 @@ def excursions(events: DataFrame, bands: Mapping[str, tuple[float, float]] = ALL
         )
         for name, (low, high) in bands.items()
     ]
+    direction = F.when(F.col("side") == "LOW", -1).otherwise(1)
     readings = (
         events.where(is_environment())
         .select("dev_eui", *TIME_ORDER, F.inline(F.array(*quantities)))
         .where(is_finite("value"))
+        .withColumn("outward", direction * F.col("value"))
+    )
+    runs = find_runs(
+        readings, ["dev_eui", "quantity"], ["side"], from_first=["arrival_seq"], greatest=["outward"]
     )
-    peak = F.when(F.col("side") == "LOW", F.min("value")).otherwise(F.max("value")).alias("peak_value")
-    runs = find_runs(readings, ["dev_eui", "quantity"], ["side"], ["arrival_seq"], [peak])
     return runs.where(F.col("side").isNotNull()).select(
         "quantity",
         F.col("arrival_seq").alias("first_seq"),
@@ -59,5 +62,5 @@ def excursions(events: DataFrame, bands: Mapping[str, tuple[float, float]] = ALL
         "started_at",
         "ended_at",
         F.col("events").alias("readings"),
-        "peak_value",
+        (direction * F.col("outward")).alias("peak_value"),
     )

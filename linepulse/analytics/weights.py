@@ -93,8 +93,8 @@ def weight_segments(
     weights = _unit_weights(events).select("dev_eui", *TIME_ORDER, "weight", F.lit(0).alias("segment"))
     timeline = Timeline.of(weights, ["dev_eui"], TIME_ORDER)
     deviation = F.col("weight") - rules.target
-    for level in range(depth):
-        timeline = _split_segments(timeline.settled() if level else timeline, deviation, min_side, min_shift)
+    for _ in range(depth):
+        timeline = _split_segments(timeline.settled(), deviation, min_side, min_shift)
     number = F.row_number().over(Window.partitionBy("dev_eui").orderBy("segment"))
     return (
         timeline.rows.groupBy("dev_eui", "segment")

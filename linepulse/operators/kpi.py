@@ -178,3 +178,10 @@ def is_late(rules: KpiRules = STANDARD_RULES) -> Column:
     """Whether a row of ``with_stream_time`` arrived after its window and grace had passed."""
     closed_at = shift("window_start", rules.window + rules.grace)
     return F.coalesce(F.col("stream_time") >= closed_at, F.lit(False))
+
+
+def drop_late(
+    weighed: DataFrame, rules: KpiRules = STANDARD_RULES, order: Sequence[str] = ("arrival_seq",)
+) -> DataFrame:
+    """The ``weighings`` that arrived while their window was still open."""
+    return with_stream_time(weighed, order).where(~is_late(rules)).drop("stream_time")

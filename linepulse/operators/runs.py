@@ -1,8 +1,9 @@
 """Runs: stretches of consecutive events in which a state does not change."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.operators.scans import following, previous, running_sum
@@ -15,26 +16,42 @@ def find_runs(
     keys: Sequence[str],
     state: Sequence[str],
     from_first: Sequence[str] = (),
-    aggregates: Sequence[Column] = (),
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per maximal run of a key's events, in time order, that agree in ``state``.
 
-    Columns: the keys, ``run_no`` from 1, the state, ``started_at``, ``ended_at`` (the start of
-    the next run, or null), the number of ``events``, the ``from_first`` columns of the run's
-    first event, and ``aggregates`` over the run.
+    Each block of the timeline is first reduced to fragments of runs. Only those are then joined
+    up across blocks, so the events are shuffled once.
+
+    Returns:
+        The keys, ``run_no`` from 1, the state, ``started_at``, the number of ``events``, the
+        ``from_first`` columns of the run's first event, the run's maximum of the ``greatest``
+        columns, and ``ended_at``: the start of the next run, or null.
     """
     current, opens = F.struct(*state), F.col("_opens")
-    numbered = (
-        Timeline.of(events, keys, TIME_ORDER)
-        .annotate(_before=previous(current), _next_time=following("edge_ingest_time"))
-        .with_columns(_opens=~current.eqNullSafe(F.col("_before")))
-        .annotate(run_no=running_sum(opens.cast("long")))
-    )
-    is_followed = F.count("_next_time") == F.count("*")
-    return numbered.rows.groupBy(*keys, "run_no", *state).agg(
-        F.min("edge_ingest_time").alias("started_at"),
-        F.when(is_followed, F.max("_next_time")).alias("ended_at"),
-        F.count("*").alias("events"),
+    before, numbering = previous(current), running_sum(opens.cast("long"))
+    summary = [
+        F.min("started_at").alias("started_at"),
+        F.sum("events").alias("events"),
         *(F.max(F.when(opens, F.col(name))).alias(name) for name in from_first),
-        *aggregates,
+        *(F.max(name).alias(name) for name in greatest),
+    ]
+
+    timeline = Timeline.of(events, keys, TIME_ORDER)
+    fragments = (
+        timeline.rows.withColumns({"started_at": F.col("edge_ingest_time"), "events": F.lit(1)})
+        .withColumn("_opens", ~current.eqNullSafe(before.inside(timeline.window())))
+        .withColumn("_fragment", numbering.inside(timeline.window()))
+        .groupBy(*timeline.unit, "_fragment", *state)
+        .agg(*summary)
+    )
+    is_followed = F.count("_next_start") == F.count("*")
+    return (
+        replace(timeline, rows=fragments, order=("_fragment",))
+        .settled()
+        .annotate(_before=before, _next_start=following("started_at"))
+        .with_columns(_opens=~current.eqNullSafe(F.col("_before")))
+        .annotate(run_no=numbering)
+        .rows.groupBy(*keys, "run_no", *state)
+        .agg(*summary, F.when(is_followed, F.max("_next_start")).alias("ended_at"))
     )

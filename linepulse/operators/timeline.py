@@ -83,7 +83,7 @@ class Timeline:
     @property
     def unit(self) -> tuple[str, ...]:
         """The columns that group rows into pieces small enough for one task."""
-        return (*self.keys, BLOCK) if self.is_cut else self.keys
+        return (*self.keys, BLOCK, _HOT) if self.is_cut else self.keys
 
     @property
     def is_hot(self) -> Column:

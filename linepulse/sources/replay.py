@@ -12,7 +12,7 @@ from linepulse.sources.bus import ROUTE, with_route
 from linepulse.storage import Folder, scratch_folder
 
 MIN_DELIVERIES = 3
-MAX_DELIVERY_ROWS = 5_000_000
+ROWS_PER_CORE = 1_000_000
 
 _DELIVERY = "delivery"
 
@@ -22,14 +22,16 @@ def deliver(
     order: Sequence[str],
     inbox: Folder,
     subfolders: Sequence[str] = (),
-    max_rows: int = MAX_DELIVERY_ROWS,
+    max_rows: int | None = None,
 ) -> Iterator[int]:
     """Move all ``rows``, unchanged, into ``inbox`` in consecutive slices; yields after each.
 
-    A slice has at most about ``max_rows`` rows. All slices are written in one pass without a
-    shuffle, and each then appears at once by a rename.
+    A slice has at most about ``max_rows`` rows, by default ``ROWS_PER_CORE`` for each core of the
+    cluster. All slices are written in one pass without a shuffle, and each then appears at once by
+    a rename.
     """
     spark, total = rows.sparkSession, rows.count()
+    max_rows = max_rows or ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     deliveries = max(MIN_DELIVERIES, math.ceil(total / max_rows))
     place = F.struct(*order)
     cuts = spark.createDataFrame(find_cuts(rows, place, size=max(1, math.ceil(total / deliveries))))

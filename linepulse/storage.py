@@ -130,12 +130,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="linepulse-"))
-    return Folder(spark, context.getCheckpointDir()) / f"{purpose}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp())
+        shared = context.getCheckpointDir()
+    application = Folder(spark, shared) / f"linepulse-{context.applicationId}"
+    return application / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

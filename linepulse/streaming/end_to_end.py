@@ -1,5 +1,7 @@
 """Parser, KPI service and loader as one application."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,8 +42,11 @@ def start_all_stages(
         ),
     ]
     queries = []
-    for start in stages:
-        queries.append(start())
-        if progress.every is None:
-            queries[-1].awaitTermination()
+    with ExitStack() as if_one_fails:
+        for start in stages:
+            queries.append(start())
+            if_one_fails.callback(queries[-1].stop)
+            if progress.every is None:
+                queries[-1].awaitTermination()
+        if_one_fails.pop_all()
     return queries

@@ -83,8 +83,7 @@ def _advance(open_windows: DataFrame, events: DataFrame, rules: kpi.KpiRules) ->
     queue = open_windows.drop("changed").unionByName(fresh, allowMissingColumns=True)
     queue = queue.withColumn("age", -F.unix_micros("window_start"))
     return (
-        kpi.with_stream_time(queue, order=["arrival", "age"])
-        .where(~kpi.is_late(rules))
+        kpi.drop_late(queue, rules, order=["arrival", "age"])
         .groupBy(*kpi.KPI_GROUP.names)
         .agg(
             *kpi.tally_sums(),
