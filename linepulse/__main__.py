@@ -1,4 +1,4 @@
-"""``python -m linepulse``, or ``spark-submit linepulse/__main__.py`` with the package on the path."""
+"""The entry point for ``python -m linepulse`` and for ``spark-submit``."""
 
 from linepulse.cli import main
 

@@ -18,7 +18,13 @@ from linepulse.schemas import DOUBLE, INT, LONG, TEXT, layout
 from linepulse.storage import materialize
 
 _BASELINE = layout(
-    dev_eui=TEXT, metric=TEXT, kept=LONG, removed=LONG, rounds=INT, mean_value=DOUBLE, sd_value=DOUBLE
+    dev_eui=TEXT,
+    metric=TEXT,
+    kept=LONG,
+    removed=LONG,
+    rounds=INT,
+    mean_value=DOUBLE,
+    sd_value=DOUBLE,
 )
 
 
@@ -33,11 +39,12 @@ def clipped_baselines(events: DataFrame, deviations: float = 3.0) -> DataFrame:
     histogram = materialize(readings.groupBy(*readings.columns).count(), "histogram")
     timeline = Timeline.of(histogram, DEVICE_SERIES, ["value_num"])
     compact = timeline.where(~timeline.is_hot).result()
-    baselines = apply_per_group(compact, DEVICE_SERIES, partial(_clip_histogram, deviations), _BASELINE)
+    clip = partial(_clip_histogram, deviations)
+    baselines = apply_per_group(compact, DEVICE_SERIES, clip, _BASELINE)
     if not timeline.is_cut:
         return baselines
     large = readings.join(F.broadcast(timeline.blocks), list(DEVICE_SERIES), "left_semi")
-    return baselines.unionByName(_clip_by_aggregation(materialize(large, "large-series"), deviations))
+    return baselines.unionByName(_clip_by_aggregation(materialize(large, "series"), deviations))
 
 
 def _clip_histogram(deviations: float, series: pa.Table) -> pa.Table:
@@ -51,38 +58,43 @@ def _clip_histogram(deviations: float, series: pa.Table) -> pa.Table:
         if not outlying.any():
             break
         values, counts, passes = values[~outlying], counts[~outlying], passes + 1
-    row = [*(series[name][0].as_py() for name in DEVICE_SERIES), kept, total - kept, passes, mean, sd]
+    key = [series[name][0].as_py() for name in DEVICE_SERIES]
+    row = [*key, kept, total - kept, passes, mean, sd]
     return pa.table([[value] for value in row], names=_BASELINE.names)
 
 
 def _clip_by_aggregation(readings: DataFrame, deviations: float) -> DataFrame:
     """Narrow each series' kept range with one aggregation per pass.
 
-    The limits have one row per hot key of a timeline, which bounds what is broadcast.
+    The state has one row per hot key of a timeline, which bounds what is fetched and broadcast.
     """
-    spark, value = readings.sparkSession, F.col("value_num")
-    reach = deviations * F.col("sd_value")
+    value, reach = F.col("value_num"), deviations * F.col("sd_value")
     low, high = F.col("mean_value") - reach, F.col("mean_value") + reach
-    shrinks = F.coalesce((F.col("least") < low) | (F.col("greatest") > high), F.lit(False))
-    kept = readings.withColumns({"rounds": F.lit(0), "total": F.lit(None).cast("long")})
+    remaining = readings.withColumns({"rounds": F.lit(0), "total": F.lit(None).cast("long")})
     while True:
-        summary = kept.groupBy(*DEVICE_SERIES, "rounds", "total").agg(
-            F.count("*").alias("kept"),
-            statistics.mean(value).alias("mean_value"),
-            statistics.sample_sd(value).alias("sd_value"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
+        summary = (
+            remaining.groupBy(*DEVICE_SERIES, "rounds", "total")
+            .agg(
+                F.count("*").alias("kept"),
+                statistics.mean(value).alias("mean_value"),
+                statistics.sample_sd(value).alias("sd_value"),
+                F.min(value).alias("least"),
+                F.max(value).alias("greatest"),
+            )
+            .withColumn("total", F.coalesce("total", "kept"))
+            .withColumn("shrinks", (F.col("least") < low) | (F.col("greatest") > high))
+            .toArrow()
         )
-        found = summary.withColumns({"total": F.coalesce("total", "kept"), "shrinks": shrinks}).toArrow()
-        state = spark.createDataFrame(found)
-        if not pc.any(found["shrinks"]).as_py():
-            return state.withColumn("removed", F.col("total") - F.col("kept")).select(*_BASELINE.names)
+        state = readings.sparkSession.createDataFrame(summary)
+        if not pc.any(summary["shrinks"]).as_py():
+            removed = F.col("total") - F.col("kept")
+            return state.withColumn("removed", removed).select(*_BASELINE.names)
         limits = state.select(
             *DEVICE_SERIES,
             "total",
-            (F.col("rounds") + F.col("shrinks").cast("int")).alias("rounds"),
+            (F.col("rounds") + F.when(F.col("shrinks"), 1).otherwise(0)).alias("rounds"),
             F.greatest("least", low).alias("low"),
             F.least("greatest", high).alias("high"),
         )
         limited = readings.join(F.broadcast(limits), list(DEVICE_SERIES))
-        kept = limited.where(value.between(F.col("low"), F.col("high")))
+        remaining = limited.where(value.between(F.col("low"), F.col("high")))

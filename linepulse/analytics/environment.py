@@ -34,7 +34,9 @@ def hourly_air(events: DataFrame) -> DataFrame:
     )
 
 
-def excursions(events: DataFrame, bands: Mapping[str, tuple[float, float]] = ALLOWED_BANDS) -> DataFrame:
+def excursions(
+    events: DataFrame, bands: Mapping[str, tuple[float, float]] = ALLOWED_BANDS
+) -> DataFrame:
     """The episodes in which a sensor stayed on one side outside a band, with their peak."""
     quantities = [
         F.struct(
@@ -52,7 +54,11 @@ def excursions(events: DataFrame, bands: Mapping[str, tuple[float, float]] = ALL
         .withColumn("outward", direction * F.col("value"))
     )
     runs = find_runs(
-        readings, ["dev_eui", "quantity"], ["side"], from_first=["arrival_seq"], greatest=["outward"]
+        readings,
+        ["dev_eui", "quantity"],
+        ["side"],
+        from_first=["arrival_seq"],
+        greatest=["outward"],
     )
     return runs.where(F.col("side").isNotNull()).select(
         "quantity",

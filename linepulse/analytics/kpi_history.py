@@ -16,7 +16,10 @@ def closing_values(snapshots: DataFrame, series: Sequence[str] = KPI_SERIES) ->
     """Each series' last snapshot of every day, the greatest among ties, and how many it had."""
     return (
         snapshots.groupBy(*series, utc_date("snapshot_time").alias("kpi_date"))
-        .agg(F.max(F.struct("snapshot_time", "value_num")).alias("last"), F.count("*").alias("snapshots"))
+        .agg(
+            F.max(F.struct("snapshot_time", "value_num")).alias("last"),
+            F.count("*").alias("snapshots"),
+        )
         .select(*series, "kpi_date", "last.*", "snapshots")
     )
 
@@ -59,6 +62,13 @@ def reconcile(snapshots: DataFrame, events: DataFrame, tolerance: float = 1e-6)
     return (
         reports.unionByName(recomputed.select(*key, "value_num"), allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.max("report")["value_num"].alias("reported_value"), F.max("value_num").alias("actual"))
-        .select(*key, reported, F.coalesce(actual, reported).alias("value_num"), action.alias("merge_action"))
+        .agg(
+            F.max("report")["value_num"].alias("reported_value"), F.max("value_num").alias("actual")
+        )
+        .select(
+            *key,
+            reported,
+            F.coalesce(actual, reported).alias("value_num"),
+            action.alias("merge_action"),
+        )
     )

@@ -77,7 +77,9 @@ def worst_lines(
         .withColumn("yield_ratio", (units - F.col("underweight") - F.col("overweight")) / units)
         .withColumn("yield_rank", F.row_number().over(worst_first))
         .where(F.col("yield_rank") <= top)
-        .select("kpi_date", "yield_rank", *LINE, "units", "underweight", "overweight", "yield_ratio")
+        .select(
+            "kpi_date", "yield_rank", *LINE, "units", "underweight", "overweight", "yield_ratio"
+        )
     )
 
 
@@ -89,7 +91,9 @@ def dropped_as_late(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> Data
 
 
 def grace_period_impact(
-    events: DataFrame, grace_minutes: Sequence[int] = (2, 60, 1440), rules: KpiRules = STANDARD_RULES
+    events: DataFrame,
+    grace_minutes: Sequence[int] = (2, 60, 1440),
+    rules: KpiRules = STANDARD_RULES,
 ) -> DataFrame:
     """Each KPI as the live service would report it under several graces, and in full.
 

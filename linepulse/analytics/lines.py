@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.analytics.kpi_reports import output_figures
-from linepulse.functions.instants import DAY, HOUR, SECOND, elapsed, micros, period_start, shift, utc_date
+from linepulse.functions.instants import (
+    DAY,
+    HOUR,
+    SECOND,
+    elapsed,
+    micros,
+    period_start,
+    shift,
+    utc_date,
+)
 from linepulse.operators import kpi, signals
 from linepulse.operators.joins import sum_over_intervals, with_latest_readings
 from linepulse.operators.kpi import STANDARD_RULES, KpiRules
@@ -63,14 +72,17 @@ def output_per_interval(
     intervals = state_intervals(events).where(F.col("device_type") == machine).select(*shown)
     measures = ("total_weight", "ok_count", "reject_count")
     weighed = kpi.weighings(events, rules).select(*LINE, *TIME_ORDER, *measures)
-    summed = sum_over_intervals(materialize(intervals, "intervals"), weighed, LINE, "edge_ingest_time", measures)
+    summed = sum_over_intervals(
+        materialize(intervals, "intervals"), weighed, LINE, "edge_ingest_time", measures
+    )
     return summed.select(*shown, *output_figures())
 
 
 def trace_conditions(events: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
     """Every unit weighing with the oil temperature and humidity last measured on its line."""
     readings = {"oil": signals.oil_temperature(), "air": signals.air("humidity")}
-    return with_latest_readings(events, LINE, kpi.is_weighing(kpi.UNIT_SCALE), readings, max_age).select(
+    is_unit = kpi.is_weighing(kpi.UNIT_SCALE)
+    return with_latest_readings(events, LINE, is_unit, readings, max_age).select(
         "arrival_seq",
         *LINE,
         "edge_ingest_time",
@@ -106,7 +118,9 @@ def daily_scorecard(
     states = (
         Timeline.of(events.where(signals.is_machine_state()), ["dev_eui"], TIME_ORDER)
         .annotate(next_report=following(time))
-        .rows.select(*line_day, held.alias("observed"), F.when(F.col("value_bool"), held).alias("running"))
+        .rows.select(
+            *line_day, held.alias("observed"), F.when(F.col("value_bool"), held).alias("running")
+        )
     )
 
     sums = [F.sum(name).alias(name) for name in ("total_weight", "ok_count", "reject_count")]

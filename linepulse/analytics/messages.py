@@ -25,7 +25,9 @@ def retransmission_verdicts(messages: DataFrame, rule: RepeatRule = RETRANSMISSI
 
 def lost_readings(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> DataFrame:
     """Readings dropped as repeats of a message that carried another metric, or none."""
-    is_other_reading = F.col("metric").isNotNull() & ~F.col("metric").eqNullSafe(F.col("anchor_metric"))
+    is_other_reading = (
+        F.col("metric").isNotNull() & ~F.col("metric").eqNullSafe(F.col("anchor_metric"))
+    )
     return (
         _judged(messages, rule, "metric")
         .where(~F.col("accepted") & is_other_reading)
@@ -77,10 +79,11 @@ def account_for_messages(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS
         .otherwise("published")
     )
     sender_day = ["topic", "msg_key", utc_date("msg_time").alias("event_date")]
-    handled = validation.mark_retransmissions(needed, rule).select(*sender_day, outcome.alias("outcome"))
+    handled = validation.mark_retransmissions(needed, rule)
     foreign = messages.where(~F.col("topic").isin(*RAW_TOPICS))
     return (
-        handled.unionByName(foreign.select(*sender_day, F.lit("ignored").alias("outcome")))
+        handled.select(*sender_day, outcome.alias("outcome"))
+        .unionByName(foreign.select(*sender_day, F.lit("ignored").alias("outcome")))
         .groupBy("topic", "msg_key", "event_date")
         .agg(
             F.count("*").alias("messages"),

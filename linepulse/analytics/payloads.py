@@ -25,7 +25,9 @@ def link_quality(logs: DataFrame, weak_below_dbm: float = -100) -> DataFrame:
 
     ``gain_db`` is how much better the device's best gateway hears it on average.
     """
-    members = "deviceInfo struct<devEui: string>, rxInfo array<struct<gatewayId: string, rssi: string>>"
+    members = (
+        "deviceInfo struct<devEui: string>, rxInfo array<struct<gatewayId: string, rssi: string>>"
+    )
     uplinks = evaluated_once(logs, "uplink", read_members(F.col("payload"), members))
     rssi, mean = F.col("rssi"), F.col("mean_rssi")
     return (
@@ -58,7 +60,9 @@ def profile_payloads(logs: DataFrame) -> DataFrame:
         .count()
         .select("*", F.inline(F.pandas_udf(_paths_of_shapes, _TYPED_PATHS)("shape")))
         .groupBy("device_type", "json_path", "json_type")
-        .agg(F.sum("count").alias("payloads"), F.count_distinct("source_file").alias("source_files"))
+        .agg(
+            F.sum("count").alias("payloads"), F.count_distinct("source_file").alias("source_files")
+        )
     )
 
 

@@ -17,7 +17,7 @@ DEVICE_SERIES = ("dev_eui", "metric")
 
 
 def catalog(events: DataFrame) -> DataFrame:
-    """Every series with its devices, lifetime, completeness and range; misspelt ones stand apart."""
+    """Every series with its devices, lifetime, completeness and value range."""
     return events.groupBy(*ROUTING).agg(
         F.count("*").alias("events"),
         F.count_distinct("dev_eui").alias("devices"),
@@ -31,7 +31,9 @@ def catalog(events: DataFrame) -> DataFrame:
     )
 
 
-def resample(events: DataFrame, step: timedelta = 15 * MINUTE, max_age: timedelta = HOUR) -> DataFrame:
+def resample(
+    events: DataFrame, step: timedelta = 15 * MINUTE, max_age: timedelta = HOUR
+) -> DataFrame:
     """Sensor readings on a regular grid, each carried forward for less than ``max_age``.
 
     Only the latest reading before a grid time can ever show, so each series is first reduced to
@@ -62,11 +64,13 @@ def sudden_jumps(events: DataFrame, baseline: int = 30, threshold: float = 4.0)
     readings = events.where(is_finite("value_num")).select(*own)
     timeline = Timeline.of(readings, DEVICE_SERIES, TIME_ORDER).with_history(baseline)
     # Lagged columns keep the arithmetic in generated code; a sliding frame is several times slower.
-    lags = {f"back_{n}": F.lag("value_num", n).over(timeline.window()) for n in range(1, baseline + 1)}
+    in_order = timeline.window()
+    lags = {f"back_{n}": F.lag("value_num", n).over(in_order) for n in range(1, baseline + 1)}
     mean = F.expr(" + ".join(lags)) / baseline
     squares = F.expr(" + ".join(f"pow({name} - baseline_mean, 2)" for name in lags))
     z_score = F.try_divide(F.col("value_num") - F.col("baseline_mean"), "baseline_sd")
-    judged = timeline.rows.withColumns(lags).where(~F.col(BORROWED) & (F.least(*lags) < F.greatest(*lags)))
+    varies = F.least(*lags) < F.greatest(*lags)
+    judged = timeline.rows.withColumns(lags).where(~F.col(BORROWED) & varies)
     return (
         evaluated_once(judged, "baseline_mean", mean)
         .select(*own, "baseline_mean", F.sqrt(squares / (baseline - 1)).alias("baseline_sd"))
@@ -97,6 +101,9 @@ def signal_correlations(events: DataFrame, min_hours: int = 12) -> DataFrame:
         first.join(second, [*LINE, "hour"])
         .where(F.col("signal_a") < F.col("signal_b"))
         .groupBy(*LINE, "signal_a", "signal_b")
-        .agg(F.count("*").alias("shared_hours"), statistics.correlation("a", "b").alias("correlation"))
+        .agg(
+            F.count("*").alias("shared_hours"),
+            statistics.correlation("a", "b").alias("correlation"),
+        )
         .where(F.col("shared_hours") >= min_hours)
     )

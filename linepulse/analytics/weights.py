@@ -45,17 +45,22 @@ def process_capability(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> D
 
 
 def weight_quantiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The 1st, 50th and 99th weight percentile per line and kind of scale, from mergeable sketches."""
+    """The 1st, 50th and 99th weight percentile per line and kind of scale, from sketches."""
     shares = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     sketch = F.percentile_approx("value_num", list(shares.values()), math.ceil(1 / rank_error))
     return (
         events.where(is_weighing() & is_finite("value_num"))
         .groupBy(*LINE, "device_type")
-        .agg(F.count("*").alias("weighings"), *(sketch[i].alias(name) for i, name in enumerate(shares)))
+        .agg(
+            F.count("*").alias("weighings"),
+            *(sketch[i].alias(name) for i, name in enumerate(shares)),
+        )
     )
 
 
-def smoothed_weights(events: DataFrame, alpha: float = 0.2, rules: KpiRules = STANDARD_RULES) -> DataFrame:
+def smoothed_weights(
+    events: DataFrame, alpha: float = 0.2, rules: KpiRules = STANDARD_RULES
+) -> DataFrame:
     """Each unit scale's exponentially smoothed weight, starting from the middle of the band.
 
     The recurrence runs per block of a timeline. A block of a very busy scale warms up on so many
@@ -75,7 +80,9 @@ def smoothed_weights(events: DataFrame, alpha: float = 0.2, rules: KpiRules = ST
 
     warm_up = math.ceil(_FORGOTTEN_DIGITS / -math.log10(1 - alpha))
     timeline = Timeline.of(weights, ["dev_eui"], TIME_ORDER).with_history(warm_up)
-    return apply_per_group(timeline.rows, timeline.unit, smooth, layout(weights.schema, smoothed=DOUBLE))
+    return apply_per_group(
+        timeline.rows, timeline.unit, smooth, layout(weights.schema, smoothed=DOUBLE)
+    )
 
 
 def weight_segments(
@@ -90,7 +97,9 @@ def weight_segments(
     ``depth`` times over, every segment is split at the cut that explains most of its variance,
     if that leaves ``min_side`` weights on each side and means more than ``min_shift`` apart.
     """
-    weights = _unit_weights(events).select("dev_eui", *TIME_ORDER, "weight", F.lit(0).alias("segment"))
+    weights = _unit_weights(events).select(
+        "dev_eui", *TIME_ORDER, "weight", F.lit(0).alias("segment")
+    )
     timeline = Timeline.of(weights, ["dev_eui"], TIME_ORDER)
     deviation = F.col("weight") - rules.target
     for _ in range(depth):
@@ -109,7 +118,9 @@ def weight_segments(
     )
 
 
-def _split_segments(timeline: Timeline, deviation: Column, min_side: int, min_shift: float) -> Timeline:
+def _split_segments(
+    timeline: Timeline, deviation: Column, min_side: int, min_shift: float
+) -> Timeline:
     """Rate the cut after every weight from running sums, and number the two sides 2s and 2s + 1."""
     sums = {
         "left": running_sum(F.lit(1)),
@@ -118,7 +129,9 @@ def _split_segments(timeline: Timeline, deviation: Column, min_side: int, min_sh
         "whole_sum": overall(F.sum, deviation),
     }
     left, right = F.col("left"), F.col("size") - F.col("left")
-    gap = F.abs(F.col("left_sum") / left - F.try_divide(F.col("whole_sum") - F.col("left_sum"), right))
+    gap = F.abs(
+        F.col("left_sum") / left - F.try_divide(F.col("whole_sum") - F.col("left_sum"), right)
+    )
     log_gain = F.log(left.cast("double") * right) + 2 * F.log(gap)
     cut = F.struct(F.rint(log_gain * 10**_TIE_DIGITS), (-left).alias("earliness"), gap.alias("gap"))
     allowed_cut = F.when(F.least(left, right) >= min_side, cut)

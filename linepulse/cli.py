@@ -81,7 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="linepulse", description="Factory telemetry on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        prog="linepulse", description="Factory telemetry on Apache Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, modes in COMMANDS.items():
         texts = {mode: inspect.getdoc(function) for mode, function in modes.items()}
@@ -105,7 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
     for name, command in commands.choices.items():
         if name == "query" or "backfill" in COMMANDS[name]:
-            command.add_argument("--output", help="a new Parquet folder for the result; else it is shown")
+            command.add_argument(
+                "--output", help="a new Parquet folder for the result; else it is shown"
+            )
     return parser
 
 
@@ -124,16 +128,24 @@ def _add_options(command: argparse.ArgumentParser, functions: Iterable[Callable]
             command.add_argument(_flag(name), action="store_true")
     if "progress" in parameters:
         command.add_argument("--checkpoint", metavar="LOCATION", help="where progress is saved")
-        command.add_argument("--every", type=seconds, default="5", metavar="SECONDS", help="the pace")
+        command.add_argument(
+            "--every", type=seconds, default="5", metavar="SECONDS", help="the pace"
+        )
         command.add_argument("--once", action="store_true", help="stop when caught up")
     if "rules" in parameters:
-        command.add_argument("--window", type=seconds, default=STANDARD_RULES.window, metavar="SECONDS")
-        command.add_argument("--grace", type=seconds, default=STANDARD_RULES.grace, metavar="SECONDS")
+        command.add_argument(
+            "--window", type=seconds, default=STANDARD_RULES.window, metavar="SECONDS"
+        )
+        command.add_argument(
+            "--grace", type=seconds, default=STANDARD_RULES.grace, metavar="SECONDS"
+        )
         command.add_argument("--low", type=float, default=STANDARD_RULES.low, metavar="GRAMS")
         command.add_argument("--high", type=float, default=STANDARD_RULES.high, metavar="GRAMS")
     if "values" in parameters:
         for kind in ("--number", "--boolean"):
-            command.add_argument(kind, nargs=2, action="append", default=[], metavar=("METRIC", "JSON_PATH"))
+            command.add_argument(
+                kind, nargs=2, action="append", default=[], metavar=("METRIC", "JSON_PATH")
+            )
 
 
 def instant(text: str) -> datetime:
@@ -155,14 +167,18 @@ def _settings(function: Callable, options: argparse.Namespace) -> dict[str, obje
         given["values"] = PayloadValues(dict(options.number), dict(options.boolean))
 
     settings = {name: given[name] for name in parameters if given.get(name) not in (None, "")}
-    required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+    required = [
+        name for name, parameter in parameters.items() if parameter.default is parameter.empty
+    ]
     if missing := [_flag(name) for name in required if name not in settings]:
         raise ValueError(f"{', '.join(missing)} must be given")
     return settings
 
 
 def _parameters(function: Callable) -> dict[str, inspect.Parameter]:
-    return {name: p for name, p in inspect.signature(function).parameters.items() if name != "spark"}
+    return {
+        name: p for name, p in inspect.signature(function).parameters.items() if name != "spark"
+    }
 
 
 def _flag(parameter: str) -> str:

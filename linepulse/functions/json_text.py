@@ -29,7 +29,8 @@ def is_malformed(parsed: Column) -> Column:
     Null text, blank text and valid JSON of another shape are not. The second parse that tells
     them apart runs only on the rare rows that did not fit.
     """
-    return F.when(parsed[UNREAD].isNull(), False).otherwise(F.try_parse_json(parsed[UNREAD]).isNull())
+    unread = parsed[UNREAD]
+    return F.when(unread.isNull(), False).otherwise(F.try_parse_json(unread).isNull())
 
 
 def to_wire(record: Column | str) -> Column:

@@ -24,9 +24,9 @@ EVENT_IDENTITY = ("dev_eui", "metric", "edge_ingest_time", "f_cnt")
 
 _MERGED_EVENT = schemas.layout(schemas.CANONICAL_EVENT, merge_action=schemas.TEXT)
 _READINGS = {
-    warehouse.SENSOR_ENV: ("temperature",),
-    warehouse.SENSOR_SCALE: ("weight",),
-    warehouse.MACHINE: ("value", "value_bool"),
+    schemas.SENSOR_ENV: ("temperature",),
+    schemas.SENSOR_SCALE: ("weight",),
+    schemas.MACHINE: ("value", "value_bool"),
 }
 
 
@@ -50,7 +50,9 @@ def quarantine_undecodable(spark: SparkSession, source: str, destination: str) -
 def load_raw_tables(events: DataFrame, tables: warehouse.Warehouse) -> None:
     """Replace the events' days in the environment, scale and machine tables."""
     routed = route_by_process(events)
-    run_together(events.sparkSession, [partial(tables.replace_days, *load) for load in routed.items()])
+    run_together(
+        events.sparkSession, [partial(tables.replace_days, *load) for load in routed.items()]
+    )
 
 
 def rebuild_tables(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -119,7 +121,9 @@ def merge_into_archive(
     arrival = F.struct(*schemas.ARRIVAL_ORDER).alias("arrival")
     incoming = records.sound_records(decoded).select(*schemas.CANONICAL_FIELDS, arrival)
     days = stored.days_of(incoming)
-    contenders = stored.read(days).drop("merge_action").unionByName(incoming, allowMissingColumns=True)
+    contenders = (
+        stored.read(days).drop("merge_action").unionByName(incoming, allowMissingColumns=True)
+    )
     action = (
         F.when(F.count("arrival") == 0, "KEPT")
         .when(F.count("arrival") == F.count("*"), "INSERTED")

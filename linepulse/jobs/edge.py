@@ -32,6 +32,7 @@ def backfill_edge_logs(
     until = require_instant(cutoff, "the backfill's cutoff")
     logs = edge_logs.with_receive_time(read_edge_logs(spark, source))
     envelopes = edge_logs.build_envelopes(edge_logs.sendable(logs, EPOCH, until))
+    unusable = edge_logs.unsendable(logs)
     progress = edge_logs.replay_progress(logs, until)
     bus, records = open_bus(spark, destination), Folder(spark, audit)
     report = VersionedTable(records / "progress", progress.schema)
@@ -39,7 +40,7 @@ def backfill_edge_logs(
         spark,
         [
             lambda: bus.publish(envelopes, job_label("edge-backfill", source), replace=True),
-            lambda: append_new(edge_logs.unsendable(logs), records / "set_aside", edge_logs.LOG_ROW),
+            lambda: append_new(unusable, records / "set_aside", edge_logs.LOG_ROW),
             lambda: report.commit(progress, "backfill"),
         ],
     )

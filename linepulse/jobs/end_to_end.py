@@ -12,7 +12,7 @@ from linepulse.jobs.support import run_together
 from linepulse.operators import kpi, records, validation
 from linepulse.operators.edge_logs import LOG_ORIGIN
 from linepulse.operators.parsing import SCALES_AND_MACHINES, PayloadValues
-from linepulse.sinks.warehouse import KPI_WITH_WINDOW, FolderWarehouse
+from linepulse.sinks.warehouse import FolderWarehouse
 from linepulse.sources.bus import FolderBus
 from linepulse.storage import Folder, materialize
 
@@ -40,14 +40,15 @@ def backfill_everything(
     survivors = validation.drop_retransmissions(inspected, order=LOG_ORIGIN.names)
     survivors = materialize(survivors, "survivors")
     events = validation.valid_events(survivors)
-    updates = materialize(kpi.to_kpi_events(kpi.window_kpis(events, rules), datetime.now(UTC)), "kpis")
+    kpis = materialize(kpi.window_kpis(events, rules), "kpis")
+    updates = kpi.to_kpi_events(kpis, datetime.now(UTC))
     run_together(
         spark,
         [
             lambda: publish_outcomes(survivors, bus, bus, "normalize", replace=True),
             lambda: bus.publish(records.kpi_messages(updates), "kpis", replace=True),
             lambda: load_raw_tables(events, tables),
-            lambda: tables.replace_days(KPI_WITH_WINDOW, updates),
+            lambda: tables.replace_days(schemas.KPI_WITH_WINDOW, updates),
         ],
     )
-    return tables.read(KPI_WITH_WINDOW)
+    return tables.read(schemas.KPI_WITH_WINDOW)

@@ -18,7 +18,9 @@ from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
 # A stored KPI keeps its tally, so that new weighings add to it without the archive.
-_DAILY_KPI = layout(kpi.KPI_GROUP, kpi.TALLY, old_value=DOUBLE, value_num=DOUBLE, new_weighings=LONG)
+_DAILY_KPI = layout(
+    kpi.KPI_GROUP, kpi.TALLY, old_value=DOUBLE, value_num=DOUBLE, new_weighings=LONG
+)
 _APPLIED_MESSAGE = pick(schemas.MESSAGE, *schemas.POSITION)
 RESTATED_KPI = layout(
     tenant_id=TEXT,
@@ -63,35 +65,40 @@ def refresh_daily_kpis(spark: SparkSession, archive: str, source: str, table: st
     """
     stored = daily_kpi_table(spark, table)
     if stored.version == 0:
-        tallies = kpi.merge_tallies(kpi.weighings(read_table(spark, archive, schemas.CANONICAL_EVENT)))
-        value, nothing = kpi.kpi_value(), F.lit(0).cast("long")
-        first = tallies.withColumns({"old_value": value, "value_num": value, "new_weighings": nothing})
-        stored.commit(first, "archive")
+        events = read_table(spark, archive, schemas.CANONICAL_EVENT)
+        stored.commit(_first_daily_kpis(events), "archive")
 
     decoded = records.decode_canonical(open_bus(spark, source).read([schemas.PARSED_TOPIC]))
-    weighed = kpi.weighings(records.timed_events(decoded))
-    offered = materialize(
-        weighed.select(*schemas.POSITION, *kpi.KPI_GROUP.names, *kpi.TALLY.names), "weighings"
-    )
+    needed = [*schemas.POSITION, *kpi.KPI_GROUP.names, *kpi.TALLY.names]
+    offered = materialize(kpi.weighings(records.timed_events(decoded)).select(*needed), "weighings")
     applied = stored.journal(_APPLIED_MESSAGE, stored.days_of(offered))
     fresh = offered.join(applied, list(schemas.POSITION), "left_anti")
     if days := stored.days_of(fresh):
-        additions = fresh.drop(*schemas.POSITION).withColumn("new_weighings", F.col("weighings"))
-        merged = (
-            stored.read(days)
-            .unionByName(additions, allowMissingColumns=True)
-            .groupBy(*kpi.KPI_GROUP.names)
-            .agg(
-                *kpi.tally_sums(),
-                F.max("old_value").alias("old_value"),
-                F.sum("new_weighings").alias("new_weighings"),
-            )
-            .withColumn("value_num", kpi.kpi_value())
-        )
-        stored.commit(merged, "refresh", journal=fresh.select(*schemas.POSITION, "window_start"))
+        positions = fresh.select(*schemas.POSITION, "window_start")
+        stored.commit(_add_weighings(stored.read(days), fresh), "refresh", journal=positions)
     return stored.read()
 
 
+def _first_daily_kpis(events: DataFrame) -> DataFrame:
+    value, none = kpi.kpi_value(), F.lit(0).cast("long")
+    tallies = kpi.merge_tallies(kpi.weighings(events))
+    return tallies.withColumns({"old_value": value, "value_num": value, "new_weighings": none})
+
+
+def _add_weighings(daily_kpis: DataFrame, weighed: DataFrame) -> DataFrame:
+    additions = weighed.withColumn("new_weighings", F.col("weighings"))
+    return (
+        daily_kpis.unionByName(additions, allowMissingColumns=True)
+        .groupBy(*kpi.KPI_GROUP.names)
+        .agg(
+            *kpi.tally_sums(),
+            F.max("old_value").alias("old_value"),
+            F.sum("new_weighings").alias("new_weighings"),
+        )
+        .withColumn("value_num", kpi.kpi_value())
+    )
+
+
 def compact_kpi_history(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Store each day's closing KPI values, replacing those days, and return the stored table."""
     closing = closing_values(read_table(spark, source, schemas.KPI_SNAPSHOT))

@@ -15,8 +15,10 @@ from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
 
-def learn_reject_risk(spark: SparkSession, source: str, destination: str, until: datetime | str) -> DataFrame:
-    """Train the reject model on the archive before ``until``, save it, and score the later units."""
+def learn_reject_risk(
+    spark: SparkSession, source: str, destination: str, until: datetime | str
+) -> DataFrame:
+    """Train the reject model on events before ``until``, save it, and score later units."""
     until = require_instant(until, "the end of the training period")
     examples = materialize(unit_examples(read_table(spark, source, ARCHIVED_EVENT)), "examples")
     model = RejectRiskModel.train(examples, until)
@@ -25,8 +27,10 @@ def learn_reject_risk(spark: SparkSession, source: str, destination: str, until:
     return model.score(later).select("arrival_seq", "rejected", "risk")
 
 
-def learn_stop_warning(spark: SparkSession, source: str, destination: str, until: datetime | str) -> DataFrame:
-    """Train the stop model on the archive before ``until``, save it, and score the later reports."""
+def learn_stop_warning(
+    spark: SparkSession, source: str, destination: str, until: datetime | str
+) -> DataFrame:
+    """Train the stop model on events before ``until``, save it, and score later reports."""
     until = require_instant(until, "the end of the training period")
     examples = materialize(running_examples(read_table(spark, source, ARCHIVED_EVENT)), "examples")
     model = StopWarningModel.train(examples, until)
@@ -37,6 +41,7 @@ def learn_stop_warning(spark: SparkSession, source: str, destination: str, until
 
 def summarize_uplinks(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Store the archive's daily sketches, and estimate distinct counts from all stored days."""
-    sketches, table = uplink_sketches(read_table(spark, source, ARCHIVED_EVENT)), Folder(spark, destination)
+    sketches = uplink_sketches(read_table(spark, source, ARCHIVED_EVENT))
+    table = Folder(spark, destination)
     replace_partitions(sketches.hint("rebalance", "event_date"), table, "event_date")
     return estimate_distinct(table.read(sketches.schema))

@@ -71,7 +71,9 @@ def backfill_dead_letters(spark: SparkSession, source: str, destination: str) ->
     """
     rule = validation.RETRANSMISSIONS
     inspected = validation.inspect_messages(open_bus(spark, source).read(schemas.RAW_TOPICS))
-    needed = inspected.select(*schemas.ARRIVAL_ORDER, *rule.keys, rule.time, "msg_key", "reason", "raw")
+    needed = inspected.select(
+        *schemas.ARRIVAL_ORDER, *rule.keys, rule.time, "msg_key", "reason", "raw"
+    )
     rejected = validation.dead_letters(validation.drop_retransmissions(needed), datetime.now(UTC))
     letters = materialize(rejected, "dead-letters")
     label = f"{job_label('normalize', source)}-dead-letters"
@@ -79,7 +81,9 @@ def backfill_dead_letters(spark: SparkSession, source: str, destination: str) ->
     return letters
 
 
-def redrive_dead_letters(spark: SparkSession, source: str, destination: str, store: str) -> DataFrame:
+def redrive_dead_letters(
+    spark: SparkSession, source: str, destination: str, store: str
+) -> DataFrame:
     """Recover the events in dead letters that failed only on a timestamp.
 
     A time without a zone is taken as UTC, and a device time that is still unreadable is left
@@ -123,9 +127,10 @@ def unrecovered_letters(spark: SparkSession, store: str) -> VersionedTable:
 def _publish_new(recovered: DataFrame, bus: Bus, store: Folder) -> None:
     """Publish, then record. A crash in between repeats the label, which replaces that batch."""
     ledger = store / "published"
-    number = len(ledger.glob("run=*"))
+    number = ledger.count("run=*")
     digested = recovered.withColumn("digest", F.sha2("raw", 256))
     fresh = digested.join(ledger.read(_PUBLISHED_TEXT), "digest", "left_anti")
     messages = records.canonical_messages(fresh, "dev_eui", ["edge_ingest_time", "digest"])
     bus.publish(messages, f"{job_label('redrive', store.path)}-{number}", replace=True)
-    (ledger / f"run={number}").fill_once(lambda draft: fresh.select("digest").write.parquet(draft.path))
+    entry = ledger / f"run={number}"
+    entry.fill_once(lambda draft: fresh.select("digest").write.parquet(draft.path))

@@ -21,7 +21,11 @@ def activity_profiles(events: DataFrame, min_weighings: int = 20) -> DataFrame:
     return (
         events.where(is_weighing())
         .where(all_present(*LINE))
-        .groupBy(*LINE, utc_date("edge_ingest_time").alias("kpi_date"), utc_hour("edge_ingest_time").alias("hour"))
+        .groupBy(
+            *LINE,
+            utc_date("edge_ingest_time").alias("kpi_date"),
+            utc_hour("edge_ingest_time").alias("hour"),
+        )
         .count()
         .groupBy(*LINE, "kpi_date")
         .agg(F.sum(count).alias("weighings"), F.array(*shares).alias("profile"))

@@ -23,12 +23,17 @@ def tents(column: str, knots: range) -> list[str]:
     A value beyond the ends, as from a faulty sensor, counts as that end. Null switches all off.
     """
     clamped = f"least(greatest({column}, {knots[0]}), {knots[-1]})"
-    return [f"nvl2({column}, greatest(1 - abs({clamped} - {knot}) / {knots.step}, 0), 0)" for knot in knots]
+    return [
+        f"nvl2({column}, greatest(1 - abs({clamped} - {knot}) / {knots.step}, 0), 0)"
+        for knot in knots
+    ]
 
 
 def fit_linear(examples: DataFrame, outcome: str, features: Sequence[str]) -> LinearRegressionModel:
     """Fit a number of about unit size by lightly penalised least squares, in one pass."""
-    table = _training_table(examples.withColumn("count", F.lit(1)), outcome, features, prior=(-1, 1))
+    table = _training_table(
+        examples.withColumn("count", F.lit(1)), outcome, features, prior=(-1, 1)
+    )
     return LinearRegression(weightCol="weight", solver="normal", regParam=1e-3).fit(table)
 
 
@@ -43,24 +48,32 @@ def fit_logistic(
     cells = materialize(examples.groupBy(*examples.columns).count(), "cells")
     table = _training_table(cells, outcome, features, prior=(0, 1))
     penalty = shrinkage / table.agg(F.sum("weight")).first()[0]
-    return LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5).fit(table)
+    regression = LogisticRegression(weightCol="weight", standardization=False, tol=1e-5)
+    return regression.setRegParam(penalty).fit(table)
 
 
-def _training_table(cells: DataFrame, outcome: str, features: Sequence[str], prior: Sequence[int]) -> DataFrame:
+def _training_table(
+    cells: DataFrame, outcome: str, features: Sequence[str], prior: Sequence[int]
+) -> DataFrame:
     """Weighted examples, plus a faint ``prior`` that keeps a fit finite on one-sided or no data."""
     vector = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
     observed = cells.select(F.col(outcome).cast("double"), vector, F.col("count").cast("double"))
     neutral = cells.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(map(float, prior)))), F.array_repeat(F.lit(0.0), len(features)), F.lit(_PRIOR_WEIGHT)
+        F.explode(F.lit(list(map(float, prior)))),
+        F.array_repeat(F.lit(0.0), len(features)),
+        F.lit(_PRIOR_WEIGHT),
     )
     table = observed.union(neutral).toDF("label", "features", "weight")
     return table.withColumn("features", array_to_vector("features"))
 
 
-def linear_score(model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]) -> Column:
+def linear_score(
+    model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]
+) -> Column:
     """The model's weighted sum of the features."""
     weighted = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return F.expr(" + ".join(f"{weight!r}D * double({feature})" for weight, feature in weighted)) + model.intercept
+    terms = [f"{weight!r}D * double({feature})" for weight, feature in weighted]
+    return F.expr(" + ".join(terms)) + model.intercept
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.columns import all_present
-from linepulse.functions.instants import DAY, HOUR, micros
+from linepulse.functions.instants import DAY, EPOCH, HOUR, micros, period_number, shift
 from linepulse.functions.numbers import finite, floor_divide, is_finite
 from linepulse.operators.kpi import PACK_SCALE, is_weighing
 from linepulse.schemas import LINE
@@ -14,48 +14,49 @@ from linepulse.schemas import LINE
 _HOURS = DAY // HOUR
 
 
-def forecast_hourly_output(events: DataFrame, start: datetime, half_life: timedelta = 7 * DAY) -> DataFrame:
+def forecast_hourly_output(
+    events: DataFrame, start: datetime, half_life: timedelta = 7 * DAY
+) -> DataFrame:
     """The forecast and the actual weight of the 24 hours from ``start``, per line seen before it.
 
     Lines follow shift plans, so the forecast is the line's usual number of packs at that hour
     times its usual pack weight, with recent days counting more. The number is the median of a
     Poisson count at the usual rate, since the median has the least absolute error.
     """
-    hours_ahead = floor_divide(F.unix_micros("edge_ingest_time") - F.unix_micros(F.lit(start)), micros(HOUR))
-    decay = 0.5 ** (DAY / half_life)
-    age, weight = F.col("days_back"), F.col("value_num")
+    decay, line = 0.5 ** (DAY / half_life), Window.partitionBy(*LINE)
+    counted_days = (1 - F.pow(decay, "days_known")) / (1 - decay)
+    median_packs = F.floor(F.col("packs") / counted_days + 1 / 3)
+    pack_weight = F.try_divide(F.sum("weight").over(line), F.sum("packs").over(line))
+    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR) + micros(start - EPOCH))
+    return _history_by_hour(events, start, decay).select(
+        *LINE,
+        hour_start.alias("hour_start"),
+        F.coalesce("actual", F.lit(0.0)).alias("actual_weight"),
+        F.greatest(finite(median_packs * pack_weight), F.lit(0.0)).alias("forecast_weight"),
+    )
+
+
+def _history_by_hour(events: DataFrame, start: datetime, decay: float) -> DataFrame:
+    """For all 24 hours of each known line: decayed ``packs`` and ``weight``, and the ``actual``."""
+    time, weight, age = F.col("edge_ingest_time"), F.col("value_num"), F.col("days_back")
+    hours_ahead = period_number(shift(time, EPOCH - start), HOUR)
     influence = F.when(age > 0, F.pow(decay, age - 1))
-    observed = (
-        events.where(is_weighing(PACK_SCALE) & is_finite(weight) & (F.col("edge_ingest_time") < start + DAY))
-        .where(all_present(*LINE))
+    figures = F.struct(
+        F.sum(influence).alias("packs"),
+        F.sum(influence * weight).alias("weight"),
+        F.sum(F.when(age == 0, weight)).alias("actual"),
+    )
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "figures")))
+    return (
+        events.where(is_weighing(PACK_SCALE) & is_finite(weight) & all_present(*LINE))
+        .where(time < start + DAY)
         .withColumn("days_back", -floor_divide(hours_ahead, _HOURS))
         .groupBy(*LINE, F.pmod(hours_ahead, F.lit(_HOURS)).alias("hour"))
-        .agg(
-            F.struct(
-                F.sum(influence).alias("packs"),
-                F.sum(influence * weight).alias("weight"),
-                F.sum(F.when(age == 0, weight)).alias("actual"),
-            ).alias("figures"),
-            F.max(age).alias("days_known"),
-        )
-    )
-    all_hours = (
-        observed.groupBy(*LINE)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour", "figures"))).alias("by_hour"),
-            F.max("days_known").alias("days_known"),
-        )
+        .agg(figures.alias("figures"), F.max(age).alias("days_known"))
+        .groupBy(*LINE)
+        .agg(by_hour.alias("by_hour"), F.max("days_known").alias("days_known"))
         .where(F.col("days_known") > 0)
         .withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_HOURS - 1))))
         .withColumn("figures", F.try_element_at("by_hour", "hour"))
-    )
-
-    line = Window.partitionBy(*LINE)
-    rate = F.col("figures.packs") * (1 - decay) / (1 - F.pow(decay, "days_known"))
-    pack_weight = F.try_divide(F.sum("figures.weight").over(line), F.sum("figures.packs").over(line))
-    return all_hours.select(
-        *LINE,
-        F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("hour") * micros(HOUR)).alias("hour_start"),
-        F.coalesce("figures.actual", F.lit(0.0)).alias("actual_weight"),
-        F.greatest(finite(F.floor(rate + 1 / 3) * pack_weight), F.lit(0.0)).alias("forecast_weight"),
+        .select(*LINE, "days_known", "hour", "figures.*")
     )

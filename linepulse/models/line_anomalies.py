@@ -74,7 +74,9 @@ def _score_line(hours: pa.Table) -> pa.Table:
     centre = np.nanmean(typical, axis=0)
     floors = np.array([NOISE_FLOORS[name] for name in names])
     scale = np.hypot(np.nanstd(typical, axis=0), floors)
-    mean, covariance = _fit_gaussian((typical - centre) / scale, seen, (floors / scale) ** 2 + _RIDGE)
+    mean, covariance = _fit_gaussian(
+        (typical - centre) / scale, seen, (floors / scale) ** 2 + _RIDGE
+    )
 
     deviations = np.where(seen, np.clip((values - centre) / scale - mean, -1e12, 1e12), 0.0)
     precision = _precision_of_seen(covariance, seen)
@@ -90,7 +92,9 @@ def _score_line(hours: pa.Table) -> pa.Table:
     return scored.append_column("leading_signal", pa.array(leading, pa.string()))
 
 
-def _fit_gaussian(values: np.ndarray, seen: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_gaussian(
+    values: np.ndarray, seen: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Mean and covariance by expectation-maximisation, which uses incomplete hours too."""
     mean, covariance = np.zeros(len(noise)), np.eye(len(noise))
     for _ in range(_FIT_PASSES):

@@ -19,11 +19,14 @@ from linepulse.functions.instants import DAY, HOUR, elapsed
 from linepulse.functions.numbers import ratio_or_zero
 from linepulse.models import fitting
 from linepulse.operators import kpi, signals
-from linepulse.operators.joins import with_latest_readings
+from linepulse.operators.joins import look_up, with_latest_readings
 from linepulse.schemas import LINE, TIME_ORDER
 from linepulse.storage import Folder, materialize
 
-_CONDITIONS = [*fitting.tents("oil", fitting.OIL_KNOTS), *fitting.tents("humidity", fitting.HUMIDITY_KNOTS)]
+_CONDITIONS = [
+    *fitting.tents("oil", fitting.OIL_KNOTS),
+    *fitting.tents("humidity", fitting.HUMIDITY_KNOTS),
+]
 
 # A scale's offset follows its recent units, and few units move it only a little.
 _OFFSET_HALF_LIFE = 6 * HOUR
@@ -82,18 +85,21 @@ class RejectRiskModel:
     def train(cls, examples: DataFrame, until: datetime) -> RejectRiskModel:
         """Learn from the ``unit_examples`` before ``until``, in two passes over them."""
         past = examples.where(F.col("edge_ingest_time") < until)
-        conditions = fitting.fit_linear(past.where(F.col("deviation").isNotNull()), "deviation", _CONDITIONS)
+        measured = past.where(F.col("deviation").isNotNull())
+        conditions = fitting.fit_linear(measured, "deviation", _CONDITIONS)
         predicted = past.withColumn("effect", fitting.linear_score(conditions, _CONDITIONS))
         scale_days = materialize(_summarize_scale_days(predicted, until), "scale-days")
         offset = F.sum("recent_residual") / (F.sum("recent_units") + _OFFSET_PRIOR_UNITS)
-        offsets = scale_days.groupBy("dev_eui").agg(offset.alias("offset"), F.max("as_of").alias("as_of"))
+        latest = offset.alias("offset"), F.max("as_of").alias("as_of")
+        offsets = materialize(scale_days.groupBy("dev_eui").agg(*latest), "offsets")
         return cls(conditions, offsets, _estimate_uncertainty(scale_days))
 
     def save(self, path: str) -> None:
         """Store the model in a folder that does not exist yet."""
         self.conditions.save(f"{path}/conditions")
         self.offsets.write.parquet(f"{path}/offsets")
-        Folder(self.offsets.sparkSession, path).remember("uncertainty", json.dumps(asdict(self.uncertainty)))
+        folder = Folder(self.offsets.sparkSession, path)
+        folder.remember("uncertainty", json.dumps(asdict(self.uncertainty)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RejectRiskModel:
@@ -107,21 +113,25 @@ class RejectRiskModel:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``risk``. Only an example's scale, time and conditions are used, never its weight."""
         doubt = self.uncertainty
-        expected = fitting.linear_score(self.conditions, _CONDITIONS) + F.coalesce("offset", F.lit(0.0))
+        effect = fitting.linear_score(self.conditions, _CONDITIONS)
+        expected = effect + F.coalesce("offset", F.lit(0.0))
         drift = doubt.drift_per_day * F.abs(elapsed("as_of", "edge_ingest_time", DAY))
         spread = F.sqrt(
             F.coalesce(drift, F.lit(doubt.unknown_scale))
             + F.when(F.col("oil").isNull(), doubt.unknown_oil).otherwise(0.0)
             + max(doubt.noise, _LEAST_VARIANCE)
         )
-        in_band = _normal_share_below((1 - expected) / spread) - _normal_share_below((-1 - expected) / spread)
+        too_light = _normal_share_below((-1 - expected) / spread)
+        in_band = _normal_share_below((1 - expected) / spread) - too_light
         risk = 1 - in_band * (1 - doubt.misreading_share)
-        return examples.join(self.offsets, "dev_eui", "left").select(*examples.columns, risk.alias("risk"))
+        with_offsets = look_up(examples, self.offsets, ["dev_eui"], spread_by="arrival_seq")
+        return with_offsets.select(*examples.columns, risk.alias("risk"))
 
 
 def _summarize_scale_days(predicted: DataFrame, until: datetime) -> DataFrame:
     """What the conditions leave unexplained, per scale and 24 hours counted back from ``until``."""
-    age, residual = elapsed("edge_ingest_time", F.lit(until), DAY), F.col("deviation") - F.col("effect")
+    age = elapsed("edge_ingest_time", F.lit(until), DAY)
+    residual = F.col("deviation") - F.col("effect")
     recency = F.when(residual.isNotNull(), F.pow(0.5, age * (DAY / _OFFSET_HALF_LIFE)))
     return predicted.groupBy("dev_eui", F.ceil(-age).alias("day")).agg(
         F.count("*").alias("weighings"),
@@ -160,7 +170,9 @@ def _estimate_uncertainty(scale_days: DataFrame) -> Uncertainty:
         "unknown_oil": F.avg("effect_variance"),
         "misreading_share": (F.sum("weighings") - F.sum("units") + 0.5) / (F.sum("weighings") + 1),
     }
-    found = steps.agg(*(F.greatest(value, F.lit(0.0)).alias(name) for name, value in estimates.items()))
+    found = steps.agg(
+        *(F.greatest(value, F.lit(0.0)).alias(name) for name, value in estimates.items())
+    )
     return Uncertainty(**found.first().asDict())
 
 

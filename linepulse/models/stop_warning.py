@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.instants import DAY, HOUR, MINUTE, period_number
 from linepulse.models import fitting
 from linepulse.operators import signals
-from linepulse.operators.joins import with_latest_readings
+from linepulse.operators.joins import look_up, with_latest_readings
 from linepulse.operators.scans import following
 from linepulse.operators.timeline import Timeline
 from linepulse.schemas import LINE, TIME_ORDER
@@ -29,7 +29,7 @@ _FEATURES = [*fitting.tents("oil", fitting.OIL_KNOTS), "4 * habit", "4 * habit *
 
 
 def running_examples(events: DataFrame) -> DataFrame:
-    """Every running report that has a successor, with what was known then and whether it ``stops``."""
+    """Every running report that has a successor: what was known then, and whether it ``stops``."""
     readings = {"oil": signals.oil_temperature()}
     reports = with_latest_readings(
         events, LINE, signals.is_machine_state(), readings, max_age=3 * HOUR, strictly_before=True
@@ -39,7 +39,14 @@ def running_examples(events: DataFrame) -> DataFrame:
         Timeline.of(materialize(reports, "reports"), ["dev_eui"], TIME_ORDER)
         .annotate(still_runs=following("value_bool"), known_at=following("edge_ingest_time"))
         .rows.where(F.col("value_bool") & F.col("known_at").isNotNull())
-        .select("dev_eui", *TIME_ORDER, "oil", "known_at", slot.alias("slot"), (~F.col("still_runs")).alias("stops"))
+        .select(
+            "dev_eui",
+            *TIME_ORDER,
+            "oil",
+            "known_at",
+            slot.alias("slot"),
+            (~F.col("still_runs")).alias("stops"),
+        )
     )
 
 
@@ -59,7 +66,8 @@ class StopWarningModel:
 
         # An example is taken out of its own record, which would otherwise give its outcome away.
         habit = _habit(F.col("stopped") - F.col("stops").cast("long"), F.col("seen") - 1)
-        outcomes = past.join(habits, _HABIT_KEY).select("oil", habit.alias("habit"), "stops")
+        with_habits = look_up(past, habits, _HABIT_KEY, spread_by="arrival_seq")
+        outcomes = with_habits.select("oil", habit.alias("habit"), "stops")
         return cls(habits, fitting.fit_logistic(outcomes, "stops", _FEATURES, shrinkage=1.0))
 
     def save(self, path: str) -> None:
@@ -69,14 +77,18 @@ class StopWarningModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> StopWarningModel:
-        return cls(spark.read.parquet(f"{path}/habits"), LogisticRegressionModel.load(f"{path}/regression"))
+        """The model that ``save`` stored."""
+        return cls(
+            spark.read.parquet(f"{path}/habits"), LogisticRegressionModel.load(f"{path}/regression")
+        )
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add ``risk``; a machine without a record is judged by the oil alone."""
+        risk = fitting.probability(self.regression, _FEATURES)
         return (
-            examples.join(self.habits, _HABIT_KEY, "left")
+            look_up(examples, self.habits, _HABIT_KEY, spread_by="arrival_seq")
             .withColumn("habit", F.coalesce(_habit(F.col("stopped"), F.col("seen")), F.lit(0.0)))
-            .select(*examples.columns, fitting.probability(self.regression, _FEATURES).alias("risk"))
+            .select(*examples.columns, risk.alias("risk"))
         )
 
 

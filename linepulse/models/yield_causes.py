@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.columns import all_present
 from linepulse.functions.instants import HOUR, utc_date
 from linepulse.operators import kpi, signals
-from linepulse.operators.joins import with_latest_readings
+from linepulse.operators.joins import look_up, with_latest_readings
 from linepulse.schemas import LINE
 from linepulse.storage import materialize
 
@@ -37,38 +37,51 @@ def explain_poor_days(
     ``rejects_explained`` is negative for a cause that happened to offset another.
     ``mean_effect_g`` says whether the cause made the rejected units light or heavy.
     """
-    units = materialize(_units_with_conditions(events, rules), "units")
-    changes = _with_changes(units)
+    changes = _with_changes(materialize(_units_with_conditions(events, rules), "units"))
     scale_days = materialize(_scale_day_moments(changes), "scale-days")
+    poor = materialize(_poor_scale_days(scale_days, poor_below, min_units, rules), "poor-days")
 
-    day = Window.partitionBy(*_LINE_DAY)
-    is_poor = F.sum("accepted").over(day) < poor_below * F.sum("weighed").over(day)
-    slopes, means = F.col("slopes"), F.col("means")
-    explained = sum(slopes[index] * means[index] for index in range(len(_CONDITIONS)))
-    poor_scale_days = (
-        scale_days.withColumn("is_poor", is_poor & (F.sum("weighed").over(day) >= min_units))
-        .where("is_poor")
-        .join(_line_slopes(scale_days), list(LINE))
-        .select(*_LINE_DAY, "dev_eui", slopes, (F.col("mean_weight") - explained - rules.target).alias("shift"))
-    )
-
-    effects = {name: slopes[index] * F.col(name) for index, name in enumerate(_CONDITIONS)}
+    effects = {name: F.col("slopes")[index] * F.col(name) for index, name in enumerate(_CONDITIONS)}
     effects["scale_shift"] = F.col("shift")
     findings = [_finding(name, effect, rules) for name, effect in effects.items()]
     misread = F.count_if(F.col("weight").isNull())
     findings.append(_as_finding("misreading", misread, F.lit(None).cast("double")))
-    strongest_first = day.orderBy(F.desc("rejects_explained"), F.desc(F.abs("mean_effect_g")), "cause")
+
+    units, explained = F.col("units"), F.col("rejects_explained")
+    strength = explained.desc(), F.abs("mean_effect_g").desc(), "cause"
+    strongest_first = Window.partitionBy(*_LINE_DAY).orderBy(*strength)
     return (
-        changes.join(poor_scale_days, [*_LINE_DAY, "dev_eui"])
+        look_up(changes, poor, [*_LINE_DAY, "dev_eui"], spread_by="arrival_seq")
+        .where(F.col("slopes").isNotNull())
         .groupBy(*_LINE_DAY)
-        .agg(F.count("*").alias("units"), F.count_if("rejected").alias("rejects"), F.array(*findings).alias("found"))
-        .withColumn("yield_ratio", 1 - F.col("rejects") / F.col("units"))
+        .agg(
+            F.count("*").alias("units"),
+            F.count_if("rejected").alias("rejects"),
+            F.array(*findings).alias("found"),
+        )
+        .withColumn("yield_ratio", 1 - F.col("rejects") / units)
         .select(*_LINE_DAY, "units", "rejects", "yield_ratio", F.inline("found"))
-        .withColumn("yield_without", F.col("yield_ratio") + F.col("rejects_explained") / F.col("units"))
+        .withColumn("yield_without", F.col("yield_ratio") + explained / units)
         .withColumn("cause_rank", F.row_number().over(strongest_first))
     )
 
 
+def _poor_scale_days(
+    scale_days: DataFrame, poor_below: float, min_units: int, rules: kpi.KpiRules
+) -> DataFrame:
+    """The scales of each poor day, with their line's ``slopes`` and their own ``shift``."""
+    day = Window.partitionBy(*_LINE_DAY)
+    weighed, accepted = F.sum("weighed").over(day), F.sum("accepted").over(day)
+    slopes, means = F.col("slopes"), F.col("means")
+    expected = rules.target + sum(slopes[index] * means[index] for index in range(len(_CONDITIONS)))
+    return (
+        scale_days.withColumn("is_poor", (weighed >= min_units) & (accepted / weighed < poor_below))
+        .where("is_poor")
+        .join(_line_slopes(scale_days), list(LINE))
+        .select(*_LINE_DAY, "dev_eui", slopes, (F.col("mean_weight") - expected).alias("shift"))
+    )
+
+
 def _finding(cause: str, effect: Column, rules: kpi.KpiRules) -> Column:
     """A day's rejects less those it would have had without ``effect``; misreadings aside."""
     is_real_reject = F.col("rejected") & F.col("weight").isNotNull()
@@ -79,7 +92,9 @@ def _finding(cause: str, effect: Column, rules: kpi.KpiRules) -> Column:
 
 def _as_finding(cause: str, explained: Column, mean_effect: Column) -> Column:
     return F.struct(
-        F.lit(cause).alias("cause"), explained.alias("rejects_explained"), mean_effect.alias("mean_effect_g")
+        F.lit(cause).alias("cause"),
+        explained.alias("rejects_explained"),
+        mean_effect.alias("mean_effect_g"),
     )
 
 
@@ -94,9 +109,11 @@ def _units_with_conditions(events: DataFrame, rules: kpi.KpiRules) -> DataFrame:
     }
     weight = F.col("value_num")
     is_unit = kpi.is_weighing(kpi.UNIT_SCALE) & weight.isNotNull()
-    return with_latest_readings(events.where(all_present(*LINE)), LINE, is_unit, readings, 3 * HOUR).select(
+    on_known_lines = events.where(all_present(*LINE))
+    return with_latest_readings(on_known_lines, LINE, is_unit, readings, 3 * HOUR).select(
         *LINE,
         "dev_eui",
+        "arrival_seq",
         utc_date("edge_ingest_time").alias("kpi_date"),
         (~rules.in_band).alias("rejected"),
         F.when(rules.is_plausible, weight).alias("weight"),
@@ -115,7 +132,8 @@ def _with_changes(units: DataFrame) -> DataFrame:
     for name, limit in _PLAUSIBLE_CHANGE.items():
         change = F.col(name) - F.col(f"usual_{name}")
         changes[name] = F.when(F.abs(change) <= limit, change).otherwise(0.0)
-    return units.join(materialize(usual, "usual"), state).withColumns(changes).select(*units.columns)
+    with_usual = look_up(units, materialize(usual, "usual"), state, spread_by="arrival_seq")
+    return with_usual.withColumns(changes).select(*units.columns)
 
 
 def _scale_day_moments(changes: DataFrame) -> DataFrame:
@@ -136,8 +154,12 @@ def _line_slopes(scale_days: DataFrame) -> DataFrame:
     """Per line, the grams that one unit of each condition adds, from its normal equations."""
     size = len(_CONDITIONS) * (len(_CONDITIONS) + 1)
     sums = [F.coalesce(F.sum(F.col("products")[index]), F.lit(0.0)) for index in range(size)]
-    systems = scale_days.groupBy(*LINE).agg(F.array(*sums).alias("system"), F.sum("weighed").alias("units"))
-    return systems.select(*LINE, F.pandas_udf(_solve, "array<double>")("system", "units").alias("slopes"))
+    solve = F.pandas_udf(_solve, "array<double>")
+    return (
+        scale_days.groupBy(*LINE)
+        .agg(F.array(*sums).alias("system"), F.sum("weighed").alias("units"))
+        .select(*LINE, solve("system", "units").alias("slopes"))
+    )
 
 
 def _solve(systems: pd.Series, units: pd.Series) -> pd.Series:

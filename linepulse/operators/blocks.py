@@ -46,9 +46,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], place: Column) -> pa.Tab
 
 
 def find_cuts(rows: DataFrame, place: Column, size: int) -> pa.Table:
-    """The sorted ``CUTS`` that divide all rows into blocks of about ``size``, in at most one row."""
+    """One row, or none, with the ``CUTS`` that divide all rows into blocks of about ``size``."""
     stride = min(size, _SAMPLES_PER_BLOCK)
-    return _every_nth(rows.select(place.alias(CUTS)).sample(stride / size, seed=0), [], stride).toArrow()
+    sample = rows.select(place.alias(CUTS)).sample(stride / size, seed=0)
+    return _every_nth(sample, [], stride).toArrow()
 
 
 def _every_nth(sample: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:

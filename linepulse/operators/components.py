@@ -51,5 +51,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("least"))
+    nodes = (
+        _both_ways(links).groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("least"))
+    )
     return nodes.where((F.col("least") < F.col("a")) & (F.col("links") > 1)).isEmpty()

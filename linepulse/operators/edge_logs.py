@@ -83,7 +83,9 @@ def replay_progress(logs: DataFrame, cutoff: datetime) -> DataFrame:
     """Per file: the rows a backfill to ``cutoff`` sends, leaves for later and cannot use."""
     time = F.col("usable_at")
     return (
-        logs.select("source_file", F.when(obstacle().isNull(), F.col("received_at")).alias("usable_at"))
+        logs.select(
+            "source_file", F.when(obstacle().isNull(), F.col("received_at")).alias("usable_at")
+        )
         .groupBy("source_file")
         .agg(
             F.count_if(time <= cutoff).alias("sent_rows"),

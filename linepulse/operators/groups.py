@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 
 
 def apply_per_group(
-    rows: DataFrame, keys: Sequence[str], routine: Callable[[pa.Table], pa.Table], schema: StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    routine: Callable[[pa.Table], pa.Table],
+    schema: StructType,
 ) -> DataFrame:
     """Replace each group, whose size the caller has bounded, by what ``routine`` makes of it.
 
@@ -17,4 +20,6 @@ def apply_per_group(
     zone but takes them back only in UTC.
     """
     expected = to_arrow_schema(schema.toNullable())
-    return rows.groupBy(*keys).applyInArrow(lambda group: routine(group).cast(expected), schema.toNullable())
+    return rows.groupBy(*keys).applyInArrow(
+        lambda group: routine(group).cast(expected), schema.toNullable()
+    )

@@ -1,7 +1,7 @@
-"""Joins over time that Spark has no operator for: as-of and by interval.
+"""Joins that stay balanced when one key is very busy: lookups, as-of and by interval.
 
-They merge both sides into one timeline per key instead of pairing rows, so their
-work is linear in the input even where one line is very busy.
+The two joins over time merge both sides into one timeline per key instead of pairing rows, so
+their work is linear in the input.
 """
 
 import math
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linepulse.functions.columns import all_present
 from linepulse.functions.instants import shift
 from linepulse.functions.numbers import is_finite
+from linepulse.operators.blocks import min_block_rows
 from linepulse.operators.scans import latest, running_sum
 from linepulse.operators.timeline import Timeline
 from linepulse.schemas import DOUBLE
@@ -26,6 +27,18 @@ _EXACT = "decimal(25, 15)"
 _END_OF_TIME = 2**63 - 1
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a stored ``table`` that has one narrow row per key.
+
+    A table no longer than a block is broadcast. Otherwise the rows of each hot key are cut into
+    blocks along the unique column ``spread_by``, and only those keys' entries are repeated.
+    """
+    if table.count() <= min_block_rows(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    timeline = Timeline.of(rows, keys, [spread_by])
+    return timeline.join(table).result()
+
+
 def with_latest_readings(
     events: DataFrame,
     keys: Sequence[str],
@@ -47,7 +60,11 @@ def with_latest_readings(
     # An event may both provide a reading and ask for one; it then plays each role in its own row.
     roles = F.array(F.when(all_present(*keys) & provides, False), F.when(wanted, True))
     asks = F.col("_asks")
-    rows = events.where(wanted | provides).withColumn("_asks", F.explode(roles)).where(asks.isNotNull())
+    rows = (
+        events.where(wanted | provides)
+        .withColumn("_asks", F.explode(roles))
+        .where(asks.isNotNull())
+    )
     scans = {
         f"_{name}": latest(
             F.when(~asks & value.isNotNull(), F.struct(value.alias("value"), time.alias("time")))

@@ -95,13 +95,13 @@ def tally_sums() -> list[Column]:
 
 
 def yield_ratio(prefix: str = "") -> Column:
-    """The share of acceptable units, or 0, in the tally whose column names start with ``prefix``."""
+    """The share of acceptable units, or 0, in the tally whose columns start with ``prefix``."""
     ok, rejected = F.col(f"{prefix}ok_count"), F.col(f"{prefix}reject_count")
     return ratio_or_zero(ok, ok + rejected)
 
 
 def kpi_value(prefix: str = "") -> Column:
-    """The value for the row's ``kpi_type`` of the tally whose column names start with ``prefix``."""
+    """The value for the row's ``kpi_type`` of the tally whose columns start with ``prefix``."""
     is_production = F.col("kpi_type") == PRODUCTION
     return F.when(is_production, F.col(f"{prefix}total_weight")).otherwise(yield_ratio(prefix))
 
@@ -124,7 +124,9 @@ def with_kpi_values(tallies: DataFrame, rules: KpiRules = STANDARD_RULES) -> Dat
     """Add ``window_end``, ``kpi_key`` and ``value_num`` to tallies."""
     kpi_key = F.when(F.col("kpi_type") == PRODUCTION, PRODUCTION_KEY).otherwise(YIELD_KEY)
     window_end = shift("window_start", rules.window)
-    return tallies.withColumns({"window_end": window_end, "kpi_key": kpi_key, "value_num": kpi_value()})
+    return tallies.withColumns(
+        {"window_end": window_end, "kpi_key": kpi_key, "value_num": kpi_value()}
+    )
 
 
 def window_kpis(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> DataFrame:

@@ -68,14 +68,16 @@ def parse_envelopes(messages: DataFrame, assume_utc: bool = False) -> DataFrame:
     rows = _with_members(rows, text, _ENVELOPE_MEMBERS, "BAD_ENVELOPE")
     envelope = F.col("_members")
     rows = rows.withColumns({name: envelope[name] for name in (*ROUTING, "payload")})
-    rows = _with_time(rows, "edge_ingest_time", envelope["received_at"], "BAD_RECEIVED_AT", assume_utc)
+    rows = _with_time(
+        rows, "edge_ingest_time", envelope["received_at"], "BAD_RECEIVED_AT", assume_utc
+    )
     return rows.drop("_members")
 
 
 def parse_uplinks(rows: DataFrame, assume_utc: bool = False) -> DataFrame:
-    """Add ``event_time``, ``dev_eui``, ``device_name``, ``f_cnt`` and ``frame_text`` from ``payload``.
+    """Add ``event_time``, ``dev_eui``, ``device_name``, ``f_cnt`` and ``frame_text``.
 
-    The time is ``eventTime`` if that member exists, even as null, and otherwise ``time``.
+    The time is the ``payload``'s ``eventTime`` if that exists, even as null, and else its ``time``.
     Faults: ``BAD_PAYLOAD``, ``BAD_EVENT_TIME``.
     """
     rows = _with_members(rows, F.col("payload"), _UPLINK_MEMBERS, "BAD_PAYLOAD")

@@ -85,7 +85,9 @@ def decode_records(
         if field.name not in optional:
             text = texts[field.name]
             stated = text != "" if field.dataType == schemas.TIME else text.isNotNull()
-            fault = fault.when(stated & values[field.name].isNull(), f"bad {_wire_name(field.name)}")
+            fault = fault.when(
+                stated & values[field.name].isNull(), f"bad {_wire_name(field.name)}"
+            )
 
     parsed = evaluated_once(messages, "_record", read_members(F.col("msg_value"), members))
     fields = texts | {field.name: values[field.name] for field in typed}

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rollup(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Sequence[Column]) -> DataFrame:
+def rollup(
+    rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Sequence[Column]
+) -> DataFrame:
     """Aggregate by each set of columns in ``grains``, and name that set in ``grain``.
 
     The name tells a column that lies outside the grain from one that is null in the data.
@@ -14,7 +16,9 @@ def rollup(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Seq
     columns = list(dict.fromkeys(column for grain in grains.values() for column in grain))
     names = []
     for name, grain in grains.items():
-        left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
+        left_out = sum(
+            1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain
+        )
         names.append(F.when(F.grouping_id() == left_out, name))
     grouped = rows.groupingSets([list(grain) for grain in grains.values()], *columns)
     return grouped.agg(F.coalesce(*names).alias("grain"), *aggregates)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.operators.signals import ENVIRONMENT
-from linepulse.sinks.warehouse import MACHINE, SENSOR_ENV, SENSOR_SCALE, Table
+from linepulse.schemas import MACHINE, SENSOR_ENV, SENSOR_SCALE, Table
 
 # The process step whose events go to the scale table.
 QUALITY_CONTROL = "QC"
@@ -23,4 +23,6 @@ def route_by_process(events: DataFrame) -> dict[Table, DataFrame]:
         MACHINE: ~is_environment & ~is_quality_control,
     }
     named = events.withColumns({"weight": F.col("value_num"), "value": F.col("value_num")})
-    return {table: named.where(member).select(*table.schema.names) for table, member in members.items()}
+    return {
+        table: named.where(member).select(*table.schema.names) for table, member in members.items()
+    }

@@ -71,7 +71,8 @@ def judge_repeats(
     batches, so no key has to fit in memory. A hot key is cut into blocks that each start from a
     copy of the anchor in force at that point.
     """
-    timeline = Timeline.of(rows.where(rule.applies).withColumn(_CLOCK, rule.clock), rule.keys, order)
+    clocked = rows.where(rule.applies).withColumn(_CLOCK, rule.clock)
+    timeline = Timeline.of(clocked, rule.keys, order)
     queue = timeline.rows.withColumn(BORROWED, F.lit(False))
     if timeline.is_cut:
         anchors = _opening_anchors(timeline, rule.hold_ticks)

@@ -27,6 +27,7 @@ BLOCK = "_block"
 BORROWED = "_borrowed"
 _HOT = "_hot"
 _FIRST_BLOCK = "_first_block"
+_WHOLE = -1
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Timeline:
         return whole if hot_keys is None else whole._cut_at(hot_keys)
 
     def _cut_at(self, hot_keys: pa.Table) -> Timeline:
-        """Number the blocks of all hot keys consecutively; every other row gets block -1."""
+        """Number the blocks of all hot keys consecutively; all other keys stay whole."""
         counts = pc.list_value_length(hot_keys[CUTS]).to_numpy() + 1
         firsts = pa.array(np.cumsum(counts) - counts, pa.int32())
         cuts = self.rows.sparkSession.createDataFrame(hot_keys.append_column(_FIRST_BLOCK, firsts))
@@ -65,7 +66,7 @@ class Timeline:
         rows = with_cuts_passed(joined, BLOCK, F.col(CUTS), self.place, int(counts.max())).select(
             *self.rows.columns,
             first.isNotNull().alias(_HOT),
-            (F.coalesce(first, F.lit(-1)) + F.col(BLOCK)).alias(BLOCK),
+            (F.coalesce(first, F.lit(_WHOLE)) + F.col(BLOCK)).alias(BLOCK),
         )
         numbers = F.explode(F.sequence(first, first + F.size(CUTS)))
         return replace(self, rows=rows, blocks=cuts.select(*self.keys, numbers.alias(BLOCK)))
@@ -99,14 +100,24 @@ class Timeline:
         return self.rows.drop(BLOCK, _HOT)
 
     def where(self, condition: Column) -> Timeline:
+        """Some of the rows, in the same blocks."""
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Timeline:
+        """The rows with columns added or replaced."""
         return replace(self, rows=self.rows.withColumns(columns))
 
     def drop(self, *columns: str) -> Timeline:
+        """The rows without some columns."""
         return replace(self, rows=self.rows.drop(*columns))
 
+    def join(self, table: DataFrame) -> Timeline:
+        """Left-join a table on the keys; each block of a hot key gets a copy of its match."""
+        if self.is_cut:
+            copies = F.broadcast(self.blocks.withColumn(_HOT, F.lit(True)))
+            table = table.join(copies, list(self.keys), "left").fillna({BLOCK: _WHOLE, _HOT: False})
+        return replace(self, rows=self.rows.join(table, list(self.unit), "left"))
+
     def settled(self) -> Timeline:
         """Cut the lineage, which doubles with each ``annotate`` once there are blocks."""
         return replace(self, rows=materialize(self.rows, "timeline")) if self.is_cut else self
@@ -132,7 +143,8 @@ class Timeline:
             .select(BLOCK, *within, *outside)
         )
         combined = {
-            name: scan.combine(F.col(name), F.col(f"_outside_{name}")) for name, scan in scans.items()
+            name: scan.combine(F.col(name), F.col(f"_outside_{name}"))
+            for name, scan in scans.items()
         }
         rows = self.rows.withColumns(inside).join(F.broadcast(inherited), [BLOCK, *within], "left")
         return replace(self, rows=rows.withColumns(combined).drop(*outside))

@@ -81,4 +81,6 @@ def valid_events(inspected: DataFrame) -> DataFrame:
 def dead_letters(inspected: DataFrame, now: datetime) -> DataFrame:
     """The rejected messages, stamped with the time of their rejection."""
     rejected = inspected.where(F.col("reason").isNotNull())
-    return rejected.select(*ARRIVAL_ORDER, "msg_key", "reason", "raw", F.lit(now).alias("occurred_at"))
+    return rejected.select(
+        *ARRIVAL_ORDER, "msg_key", "reason", "raw", F.lit(now).alias("occurred_at")
+    )

@@ -43,7 +43,9 @@ def bad_instant(text: str) -> str:
 
 
 def bad_json(text: str) -> str:
-    return rf"coalesce(NOT json_valid({text}) AND NOT regexp_full_match({text}, '[ \t\r\n]*'), false)"
+    return (
+        rf"coalesce(NOT json_valid({text}) AND NOT regexp_full_match({text}, '[ \t\r\n]*'), false)"
+    )
 
 
 def as_json(text: str) -> str:
@@ -64,14 +66,19 @@ def utc_floor(unit: str, time: str) -> str:
 
 def same_line(left: str, right: str) -> str:
     """A join condition under which null ids match each other."""
-    return " AND ".join(f"{left}.{id} IS NOT DISTINCT FROM {right}.{id}" for id in ("tenant_id", "line_id"))
+    return " AND ".join(
+        f"{left}.{id} IS NOT DISTINCT FROM {right}.{id}" for id in ("tenant_id", "line_id")
+    )
 
 
 def envelopes(messages: str) -> str:
-    members = ", ".join(f"doc ->> '$.{name}' AS {name}" for name in f"{ROUTING}, payload".split(", "))
+    members = ", ".join(
+        f"doc ->> '$.{name}' AS {name}" for name in f"{ROUTING}, payload".split(", ")
+    )
     return f"""(
     SELECT *, {instant("received_text")} AS edge_ingest_time,
-        msg_value IS NULL OR {bad_json("msg_value")} OR {bad_instant("received_text")} AS bad_envelope
+        msg_value IS NULL OR {bad_json("msg_value")} OR {bad_instant("received_text")}
+            AS bad_envelope
     FROM (SELECT * EXCLUDE (doc), doc ->> '$.received_at' AS received_text, {members}
           FROM (SELECT *, {as_json("msg_value")} AS doc FROM {messages})))"""
 
@@ -97,7 +104,8 @@ def uplinks(rows: str) -> str:
         FROM members),
     frames AS (
         SELECT *, ('0x' || digits[1:4])::INT % 16384 AS battery_mv,
-            ['ULTRA_LOW', 'LOW', 'OK', 'GOOD'][('0x' || digits[1:4])::INT // 16384 + 1] AS battery_status,
+            ['ULTRA_LOW', 'LOW', 'OK', 'GOOD'][('0x' || digits[1:4])::INT // 16384 + 1]
+                AS battery_status,
             ((('0x' || digits[5:8])::INT + 32768) % 65536 - 32768) / 100 AS temperature,
             ('0x' || digits[9:12])::INT / 10 AS humidity
         FROM bytes)
@@ -113,7 +121,7 @@ def uplinks(rows: str) -> str:
 
 
 def throttled(rows: str, keys: str, order: str, clock: str, hold: int) -> str:
-    """Rows with ``accepted``, and the times and metric of their anchor, judged one after another."""
+    """Rows with ``accepted``, and the times and metric of their anchor, judged one by one."""
     return f"""(
     WITH RECURSIVE turns AS MATERIALIZED (
         SELECT *, {clock} AS clock, dense_rank() OVER (ORDER BY {keys}) AS series,
@@ -135,6 +143,7 @@ def throttled(rows: str, keys: str, order: str, clock: str, hold: int) -> str:
 def outcomes(parsed: str, order: str) -> str:
     """Parsed messages, each with its ``outcome`` under the parser's rules."""
     counted = "(SELECT * FROM checked WHERE counted)"
+    millisecond = "floor(epoch_us(edge_ingest_time) / 1000)"
     return f"""(
     WITH checked AS MATERIALIZED (
         SELECT *, bad_envelope OR bad_uplink AS failed,
@@ -142,9 +151,10 @@ def outcomes(parsed: str, order: str) -> str:
                 AND edge_ingest_time IS NOT NULL AS counted
         FROM {parsed})
     SELECT *, CASE WHEN failed THEN 'parse_failed' WHEN NOT accepted THEN 'duplicates'
-                   WHEN edge_ingest_time IS NULL OR dev_eui IS NULL OR metric IS NULL THEN 'null_events'
+                   WHEN edge_ingest_time IS NULL OR dev_eui IS NULL OR metric IS NULL
+                       THEN 'null_events'
                    ELSE 'published' END AS outcome
-    FROM (SELECT * FROM {throttled(counted, "dev_eui, f_cnt", order, "floor(epoch_us(edge_ingest_time) / 1000)", 1_800_000)}
+    FROM (SELECT * FROM {throttled(counted, "dev_eui, f_cnt", order, millisecond, 1_800_000)}
           UNION ALL BY NAME SELECT * FROM checked WHERE NOT counted))"""
 
 
@@ -174,13 +184,12 @@ def is_late(grace_minutes: str = "2") -> str:
 
 def kpi_value(scope: str = "") -> str:
     """The KPI as an aggregate; ``scope`` is a FILTER or OVER clause."""
-    return (
-        f"coalesce(if(kpi_type = 'production', sum(value_num) {scope}, avg(({IN_BAND})::INT) {scope}), 0)"
-    )
+    total, share = f"sum(value_num) {scope}", f"avg(({IN_BAND})::INT) {scope}"
+    return f"coalesce(if(kpi_type = 'production', {total}, {share}), 0)"
 
 
 def records(topic: str, fields: dict[str, str]) -> str:
-    """The ingest messages of a topic with their typed ``fields`` and whether they are ``decodable``."""
+    """A topic's messages with their typed ``fields`` and whether they are ``decodable``."""
     values, checks = [], ["coalesce(json_type(doc) = 'OBJECT', false)"]
     for name, kind in fields.items():
         member = name[0] + name.title().replace("_", "")[1:]
@@ -192,7 +201,8 @@ def records(topic: str, fields: dict[str, str]) -> str:
     return f"""(
     SELECT *, {" AND ".join(checks)} AS decodable
     FROM (SELECT *, {", ".join(values)}
-          FROM (SELECT *, {as_json("msg_value")} AS doc FROM ingest_messages WHERE topic = '{topic}')))"""
+          FROM (SELECT *, {as_json("msg_value")} AS doc
+          FROM ingest_messages WHERE topic = '{topic}')))"""
 
 
 CANONICAL_RECORDS = records(

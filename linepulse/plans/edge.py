@@ -22,34 +22,50 @@ BACKFILL_CUTOFF = datetime(2025, 3, 19, tzinfo=UTC)
 REBUILD_CUTOFF = datetime(2025, 3, 20, tzinfo=UTC)
 
 
-def edge_backfill_job(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
+def edge_backfill_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF
+) -> DataFrame:
     """Replay the edge logs up to a cutoff as envelope messages, and read those back."""
     trial = Trial(spark, data_dir)
     backfill_edge_logs(spark, trial.source("raw_logs"), trial.topics, trial.set_aside, cutoff)
     return _opened(trial.published())
 
 
-def edge_realtime_job(spark: SparkSession, data_dir: str, start: datetime = LIVE_START) -> DataFrame:
+def edge_realtime_job(
+    spark: SparkSession, data_dir: str, start: datetime = LIVE_START
+) -> DataFrame:
     """Follow the edge logs from a start time, across restarts, and read the envelopes back."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.set_aside, trial.progress)
-    trial.replay("raw_logs", ["id", "source_file"], lambda session: start_edge_sender(session, *places, start))
+    trial.replay(
+        "raw_logs",
+        ["id", "source_file"],
+        lambda session: start_edge_sender(session, *places, start),
+    )
     return _opened(trial.published())
 
 
-def end_to_end_backfill_job(spark: SparkSession, data_dir: str, cutoff: datetime = REBUILD_CUTOFF) -> DataFrame:
+def end_to_end_backfill_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = REBUILD_CUTOFF
+) -> DataFrame:
     """Rebuild all topics and tables from the edge logs, and return the loaded KPI table."""
     trial = Trial(spark, data_dir)
-    return backfill_everything(spark, trial.source("raw_logs"), trial.output, cutoff).select(*KPI_COLUMNS)
+    return backfill_everything(spark, trial.source("raw_logs"), trial.output, cutoff).select(
+        *KPI_COLUMNS
+    )
 
 
-def page_edge_logs(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
+def page_edge_logs(
+    spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF
+) -> DataFrame:
     """The earliest page of every edge log file."""
     page = edge_logs.page_logs(_timed_logs(spark, data_dir), EPOCH, cutoff)
     return page.select(*LOG_ROW, "page_rank", "received_at", "topic", "payload")
 
 
-def replay_progress(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
+def replay_progress(
+    spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF
+) -> DataFrame:
     """Per edge file, what a backfill sends, where it ends and what it leaves behind."""
     return edge_logs.replay_progress(_timed_logs(spark, data_dir), cutoff)
 
@@ -62,7 +78,9 @@ def cursor_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device, counter, device time and frame text of every log row, or why they cannot be read."""
     fields = ("event_time", "dev_eui", "device_name", "f_cnt", "frame_text")
-    return parsing.blank_failures(_uplinks(spark, data_dir), fields).select(*LOG_ROW, "error", *fields)
+    return parsing.blank_failures(_uplinks(spark, data_dir), fields).select(
+        *LOG_ROW, "error", *fields
+    )
 
 
 def decode_sensor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +117,6 @@ def _uplinks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _opened(envelopes: DataFrame) -> DataFrame:
     received_at = F.col("edge_ingest_time").alias("received_at")
-    return parsing.parse_envelopes(envelopes).select("topic", "msg_key", received_at, *ROUTING, "payload")
+    return parsing.parse_envelopes(envelopes).select(
+        "topic", "msg_key", received_at, *ROUTING, "payload"
+    )

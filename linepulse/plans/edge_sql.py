@@ -18,7 +18,8 @@ LIVE_ENVELOPES = f"{_ENVELOPES} AND received_at > TIMESTAMPTZ '2025-03-17 00:00:
 
 _SENT = f"""(
     SELECT *, received_at AS edge_ingest_time, false AS bad_envelope FROM {_LOGS}
-    WHERE {ON_RAW_TOPIC} AND {_AFTER_EPOCH} AND received_at <= TIMESTAMPTZ '2025-03-20 00:00:00Z')"""
+    WHERE {ON_RAW_TOPIC} AND {_AFTER_EPOCH}
+        AND received_at <= TIMESTAMPTZ '2025-03-20 00:00:00Z')"""
 _EVENTS = f"""(
     SELECT * REPLACE (stated_number AS value_num)
     FROM {sql.outcomes(sql.uplinks(_SENT), "received_at, source_file, id")}
@@ -62,7 +63,8 @@ FROM {_UPLINKS} WHERE frame_text IS NOT NULL"""
 
 METRIC_VALUES = f"""
 SELECT source_file, id, metric, coalesce(value_num, stated_number) AS value_num,
-    CASE WHEN metric = 'RUNNING' AND stated IN ('true', 'false') THEN stated = 'true' END AS value_bool
+    CASE WHEN metric = 'RUNNING' AND stated IN ('true', 'false')
+        THEN stated = 'true' END AS value_bool
 FROM {_UPLINKS}"""
 
 LINK_QUALITY = f"""
@@ -70,7 +72,8 @@ WITH receptions AS (
     SELECT dev_eui, heard ->> 'gatewayId' AS gateway_id, {sql.number("(heard ->> 'rssi')")} AS rssi
     FROM (SELECT dev_eui, unnest(json_extract({sql.as_json("payload")}, '$.rxInfo[*]')) AS heard
           FROM {_UPLINKS} WHERE dev_eui IS NOT NULL))
-SELECT dev_eui, gateway_id, count(*) AS receptions, count(*) FILTER (rssi < -100) AS weak_receptions,
+SELECT dev_eui, gateway_id, count(*) AS receptions,
+    count(*) FILTER (rssi < -100) AS weak_receptions,
     min(rssi) AS min_rssi, avg(rssi) AS mean_rssi,
     max(mean_rssi) OVER (PARTITION BY dev_eui) - mean_rssi AS gain_db
 FROM receptions WHERE gateway_id IS NOT NULL AND isfinite(rssi) GROUP BY dev_eui, gateway_id"""

@@ -17,7 +17,8 @@ FROM canonical_events GROUP BY ALL"""
 
 QUARTER_HOUR_GRID = """
 SELECT dev_eui, metric, grid_time, value_num, edge_ingest_time AS observed_at
-FROM (SELECT *, to_timestamp((epoch_us(edge_ingest_time) // 900000000 + unnest(range(6))) * 900) AS grid_time
+FROM (SELECT *, to_timestamp((epoch_us(edge_ingest_time) // 900000000 + unnest(range(6))) * 900)
+    AS grid_time
       FROM canonical_events WHERE isfinite(value_num) AND metric <> 'WEIGHT')
 WHERE edge_ingest_time <= grid_time AND edge_ingest_time > grid_time - INTERVAL 60 MINUTE
 QUALIFY row_number() OVER (
@@ -71,7 +72,8 @@ FROM canonical_events WHERE process = 'ENV' GROUP BY ALL"""
 
 EXCURSIONS = f"""
 WITH air AS (
-    SELECT *, CASE WHEN reading < low THEN 'LOW' WHEN reading > high THEN 'HIGH' ELSE 'IN' END AS side
+    SELECT *, CASE WHEN reading < low THEN 'LOW' WHEN reading > high THEN 'HIGH'
+        ELSE 'IN' END AS side
     FROM (SELECT *, 'temperature' AS quantity, temperature AS reading, 18 AS low, 32 AS high
           FROM canonical_events
           UNION ALL SELECT *, 'humidity', humidity, 30, 70 FROM canonical_events)
@@ -84,7 +86,8 @@ FROM {sql.runs("air", "dev_eui, quantity", "side")}
 GROUP BY dev_eui, quantity, run_no, side QUALIFY side <> 'IN'"""
 
 CLOCK_DRIFT = """
-SELECT dev_eui, count(*) FILTER (is_set) AS timed_events, count(*) FILTER (NOT is_set) AS unset_events,
+SELECT dev_eui, count(*) FILTER (is_set) AS timed_events,
+    count(*) FILTER (NOT is_set) AS unset_events,
     median(offset_s) FILTER (is_set) AS median_offset_s,
     CASE WHEN count(DISTINCT edge_ingest_time) FILTER (is_set) > 1
          THEN regr_slope(offset_s, epoch_us(edge_ingest_time)) FILTER (is_set) * 86400e6
@@ -141,4 +144,5 @@ EXACT_DISTINCT_UPLINKS = f"""
 SELECT ['TENANT_DAY', 'TENANT', NULL, 'ALL'][grouping(tenant_id, event_date) + 1] AS grain,
     tenant_id, event_date, count(*) AS events, count(DISTINCT dev_eui) AS devices,
     count(DISTINCT (dev_eui, f_cnt)) FILTER (f_cnt IS NOT NULL) AS uplinks
-FROM (SELECT *, {_DATE} AS event_date FROM canonical_events) GROUP BY ROLLUP (tenant_id, event_date)"""
+FROM (SELECT *, {_DATE} AS event_date FROM canonical_events)
+GROUP BY ROLLUP (tenant_id, event_date)"""

@@ -29,7 +29,13 @@ def kpi_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's current KPI values, from upserting the update stream over the stored history."""
     trial = Trial(spark, data_dir)
-    places = (trial.source("kpi_snapshots"), trial.inbox, trial.output, trial.set_aside, trial.progress)
+    places = (
+        trial.source("kpi_snapshots"),
+        trial.inbox,
+        trial.output,
+        trial.set_aside,
+        trial.progress,
+    )
     trial.replay_messages("ingest_messages", lambda session: start_current_kpis(session, *places))
     current = current_kpi_table(spark, trial.output).read()
     return current.select(*kpi_history.KPI_SERIES, "snapshot_time", "value_num")

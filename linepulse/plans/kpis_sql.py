@@ -1,7 +1,14 @@
 """DuckDB SQL for the results of ``plans.kpis``."""
 
 from linepulse.plans import common_sql as sql
-from linepulse.plans.common_sql import ARRIVAL, IN_BAND, IS_UNIT, IS_WEIGHING, KPI_GROUP, OUTPUT_FIGURES
+from linepulse.plans.common_sql import (
+    ARRIVAL,
+    IN_BAND,
+    IS_UNIT,
+    IS_WEIGHING,
+    KPI_GROUP,
+    OUTPUT_FIGURES,
+)
 
 _WEIGHINGS = sql.weighings("canonical_events")
 _LIVE_WEIGHINGS = sql.weighings(sql.TIMED_RECORDS, ARRIVAL)
@@ -24,7 +31,8 @@ SELECT {_SERIES}, max(snapshot_time) AS snapshot_time, {_NEWEST_VALUE} AS value_
 FROM (SELECT {_SERIES}, snapshot_time, value_num FROM kpi_snapshots
       UNION ALL
       SELECT {_SERIES}, snapshot_time, value_num FROM {sql.KPI_RECORDS}
-      WHERE decodable AND snapshot_time IS NOT NULL AND kpi_type IS NOT NULL AND kpi_key IS NOT NULL)
+      WHERE decodable AND snapshot_time IS NOT NULL
+          AND kpi_type IS NOT NULL AND kpi_key IS NOT NULL)
 GROUP BY {_SERIES}"""
 
 REFRESHED_KPIS = f"""
@@ -51,9 +59,11 @@ SELECT coalesce(r.tenant_id, a.tenant_id) AS tenant_id, coalesce(r.line_id, a.li
     coalesce(r.kpi_date, a.kpi_date) AS kpi_date, coalesce(r.kpi_type, a.kpi_type) AS kpi_type,
     reported_value, coalesce(a.value_num, reported_value) AS value_num,
     CASE WHEN a.value_num IS NULL THEN 'KEPT' WHEN reported_value IS NULL THEN 'INSERTED'
-         WHEN a.value_num = reported_value OR abs(a.value_num - reported_value) <= 1e-6 THEN 'CONFIRMED'
+         WHEN a.value_num = reported_value OR abs(a.value_num - reported_value) <= 1e-6
+             THEN 'CONFIRMED'
          ELSE 'CORRECTED' END AS merge_action
-FROM r FULL JOIN a ON {sql.same_line("r", "a")} AND r.kpi_date = a.kpi_date AND r.kpi_type = a.kpi_type"""
+FROM r FULL JOIN a
+    ON {sql.same_line("r", "a")} AND r.kpi_date = a.kpi_date AND r.kpi_type = a.kpi_type"""
 
 RUNNING_KPIS = f"""
 SELECT arrival_seq, tenant_id, line_id, window_start, kpi_type, kpi_key,
@@ -61,7 +71,8 @@ SELECT arrival_seq, tenant_id, line_id, window_start, kpi_type, kpi_key,
 FROM {_WEIGHINGS} WINDOW so_far AS (PARTITION BY {KPI_GROUP} ORDER BY arrival_seq)"""
 
 LATE_WEIGHINGS = f"""
-SELECT arrival_seq, tenant_id, line_id, device_type, edge_ingest_time, value_num, window_end, stream_time
+SELECT arrival_seq, tenant_id, line_id, device_type, edge_ingest_time, value_num,
+    window_end, stream_time
 FROM {_WEIGHINGS} WHERE {sql.is_late()}"""
 
 GRACE_PERIOD_IMPACT = f"""
@@ -92,13 +103,15 @@ GROUP BY ALL"""
 WORST_LINES = f"""
 WITH days AS (
     SELECT {_DATE} AS kpi_date, tenant_id, line_id, count(*) AS units,
-        count(*) FILTER (value_num < 13) AS underweight, count(*) FILTER (value_num > 15) AS overweight,
+        count(*) FILTER (value_num < 13) AS underweight,
+        count(*) FILTER (value_num > 15) AS overweight,
         count(*) FILTER ({IN_BAND}) / count(*) AS yield_ratio
     FROM canonical_events
     WHERE {IS_UNIT} AND value_num IS NOT NULL AND tenant_id IS NOT NULL AND line_id IS NOT NULL
     GROUP BY ALL HAVING units >= 20)
 SELECT kpi_date,
-    (row_number() OVER (PARTITION BY kpi_date ORDER BY yield_ratio, tenant_id, line_id))::INT AS yield_rank,
+    (row_number() OVER (PARTITION BY kpi_date ORDER BY yield_ratio, tenant_id, line_id))::INT
+        AS yield_rank,
     * EXCLUDE (kpi_date)
 FROM days QUALIFY yield_rank <= 5"""
 

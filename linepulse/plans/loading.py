@@ -27,10 +27,19 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trial.replay_messages("ingest_messages", lambda session: start_loader(session, *places))
     tables = warehouse.open_warehouse(spark, trial.output)
     contents = [
-        tables.read(table).withColumnRenamed("value", "value_num").withColumn("target", F.lit(table.name))
-        for table in (warehouse.SENSOR_ENV, warehouse.SENSOR_SCALE, warehouse.MACHINE, warehouse.KPI)
+        tables.read(table)
+        .withColumnRenamed("value", "value_num")
+        .withColumn("target", F.lit(table.name))
+        for table in (
+            schemas.SENSOR_ENV,
+            schemas.SENSOR_SCALE,
+            schemas.MACHINE,
+            schemas.KPI,
+        )
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contents).select(*_LOADED_ROW)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contents).select(
+        *_LOADED_ROW
+    )
 
 
 def decode_canonical_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +60,9 @@ def encode_canonical_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the records that the loader cannot decode, with their positions."""
     trial = Trial(spark, data_dir)
-    return archive.quarantine_undecodable(spark, trial.source("ingest_messages"), trial.output).drop("msg_time")
+    return archive.quarantine_undecodable(
+        spark, trial.source("ingest_messages"), trial.output
+    ).drop("msg_time")
 
 
 def rebuild_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

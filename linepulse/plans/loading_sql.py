@@ -1,9 +1,18 @@
 """DuckDB SQL for the results of ``plans.loading``."""
 
 from linepulse.plans import common_sql as sql
-from linepulse.plans.common_sql import ARRIVAL, CANONICAL, CANONICAL_RECORDS, KPI_RECORDS, POSITION, ROUTING
+from linepulse.plans.common_sql import (
+    ARRIVAL,
+    CANONICAL,
+    CANONICAL_RECORDS,
+    KPI_RECORDS,
+    POSITION,
+    ROUTING,
+)
 
-_TARGET = "CASE process WHEN 'ENV' THEN 'sensor_env' WHEN 'QC' THEN 'sensor_scale' ELSE 'machine' END"
+_TARGET = (
+    "CASE process WHEN 'ENV' THEN 'sensor_env' WHEN 'QC' THEN 'sensor_scale' ELSE 'machine' END"
+)
 _SHARED = f"target, event_time, edge_ingest_time, {ROUTING}, dev_eui, device_name, source_id"
 
 LOADED_ROWS = f"""
@@ -33,7 +42,8 @@ TABLE_CONTENTS = f"""
 SELECT target, {sql.utc_date("edge_ingest_time")} AS event_date, count(*) AS loaded_rows,
     count(*) FILTER (CASE target WHEN 'sensor_env' THEN temperature IS NOT NULL
                                  WHEN 'sensor_scale' THEN value_num IS NOT NULL
-                                 ELSE value_num IS NOT NULL OR value_bool IS NOT NULL END) AS valued_rows,
+                                 ELSE value_num IS NOT NULL OR value_bool IS NOT NULL END)
+                                     AS valued_rows,
     count(DISTINCT dev_eui) AS devices,
     min(edge_ingest_time) AS first_time, max(edge_ingest_time) AS last_time
 FROM (SELECT *, {_TARGET} AS target FROM canonical_events) GROUP BY ALL"""

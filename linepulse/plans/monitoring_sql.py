@@ -25,7 +25,8 @@ WITH packs AS (
     FROM canonical_events WHERE {IS_PACK})
 SELECT tenant_id, line_id, min(edge_ingest_time) AS started_at, max(edge_ingest_time) AS ended_at,
     count(*) AS packs, coalesce(sum(value_num), 0) AS total_weight
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY tenant_id, line_id ORDER BY {TIME_ORDER}) AS run_no
+FROM (SELECT *, sum(opens::INT)
+    OVER (PARTITION BY tenant_id, line_id ORDER BY {TIME_ORDER}) AS run_no
       FROM packs)
 GROUP BY tenant_id, line_id, run_no"""
 
@@ -38,7 +39,9 @@ LEFT JOIN (SELECT * FROM canonical_events WHERE metric = 'OIL_TEMP' AND isfinite
     ON r.tenant_id = o.tenant_id AND r.line_id = o.line_id
     AND o.edge_ingest_time BETWEEN r.edge_ingest_time - INTERVAL 30 MINUTE AND r.edge_ingest_time"""
 
-_IS_LATEST = "row_number() OVER (PARTITION BY dev_eui ORDER BY edge_ingest_time DESC, arrival_seq DESC) = 1"
+_IS_LATEST = (
+    "row_number() OVER (PARTITION BY dev_eui ORDER BY edge_ingest_time DESC, arrival_seq DESC) = 1"
+)
 
 DEVICE_STATES = f"""
 WITH spans AS (
@@ -46,7 +49,8 @@ WITH spans AS (
         count(*) AS events
     FROM canonical_events GROUP BY dev_eui),
 places AS (
-    SELECT dev_eui, tenant_id, line_id, device_name, f_cnt FROM canonical_events QUALIFY {_IS_LATEST}),
+    SELECT dev_eui, tenant_id, line_id, device_name, f_cnt
+    FROM canonical_events QUALIFY {_IS_LATEST}),
 batteries AS (
     SELECT dev_eui, battery_mv, battery_status, edge_ingest_time AS battery_at
     FROM canonical_events WHERE battery_mv IS NOT NULL QUALIFY {_IS_LATEST})
@@ -54,7 +58,8 @@ SELECT * FROM spans JOIN places USING (dev_eui) LEFT JOIN batteries USING (dev_e
 
 SILENCES = """
 WITH sightings AS (
-    SELECT DISTINCT dev_eui, edge_ingest_time AS last_seen FROM canonical_events WHERE metric <> 'WEIGHT')
+    SELECT DISTINCT dev_eui, edge_ingest_time AS last_seen
+    FROM canonical_events WHERE metric <> 'WEIGHT')
 SELECT dev_eui, last_seen, last_seen + INTERVAL 2 HOUR AS alert_at,
     lead(last_seen) OVER (PARTITION BY dev_eui ORDER BY last_seen) AS resumed_at
 FROM sightings QUALIFY coalesce(resumed_at, max(last_seen) OVER ()) > alert_at"""

@@ -6,8 +6,15 @@ from linepulse.analytics import messages
 from linepulse.jobs import normalize
 from linepulse.operators import kpi, parsing, records, validation
 from linepulse.plans.trial import Trial
-from linepulse.schemas import ARRIVAL, CANONICAL_FIELDS, PARSED_TOPIC, POSITION, ROUTING
-from linepulse.sinks.warehouse import KPI_WITH_WINDOW, open_warehouse
+from linepulse.schemas import (
+    ARRIVAL,
+    CANONICAL_FIELDS,
+    KPI_WITH_WINDOW,
+    PARSED_TOPIC,
+    POSITION,
+    ROUTING,
+)
+from linepulse.sinks.warehouse import open_warehouse
 from linepulse.sources.datasets import read_dataset, read_for_parsing
 from linepulse.storage import Folder
 from linepulse.streaming.end_to_end import start_all_stages
@@ -17,9 +24,11 @@ _PUBLISHED_EVENT = (*POSITION, "msg_key", *CANONICAL_FIELDS)
 
 
 def normalize_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw topics into canonical events and dead letters in one batch; return the events."""
+    """Turn the raw topics into events and dead letters in one batch; return the events."""
     trial = Trial(spark, data_dir)
-    survivors = normalize.backfill_events(spark, trial.source("raw_messages"), trial.topics, trial.topics)
+    survivors = normalize.backfill_events(
+        spark, trial.source("raw_messages"), trial.topics, trial.topics
+    )
     return validation.valid_events(survivors).select(*_PUBLISHED_EVENT)
 
 
@@ -97,7 +106,9 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the events recovered from dead letters that failed on a timestamp."""
     trial = Trial(spark, data_dir)
-    return normalize.redrive_dead_letters(spark, trial.source("dead_letters"), trial.topics, trial.output)
+    return normalize.redrive_dead_letters(
+        spark, trial.source("dead_letters"), trial.topics, trial.output
+    )
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,39 @@
 """DuckDB SQL for the results of ``plans.parser``."""
 
 from linepulse.plans import common_sql as sql
-from linepulse.plans.common_sql import ARRIVAL, CANONICAL, KPI_GROUP, ON_RAW_TOPIC, POSITION, ROUTING
+from linepulse.plans.common_sql import (
+    ARRIVAL,
+    CANONICAL,
+    KPI_GROUP,
+    ON_RAW_TOPIC,
+    POSITION,
+    ROUTING,
+)
 
 _ENVELOPES = sql.envelopes(f"(SELECT * FROM raw_messages WHERE {ON_RAW_TOPIC})")
 _OUTCOMES = sql.outcomes(sql.uplinks(_ENVELOPES), ARRIVAL)
 _LETTERS = sql.uplinks(sql.envelopes("(SELECT *, raw AS msg_value FROM dead_letters)"))
 
-PUBLISHED_EVENTS = f"SELECT {POSITION}, msg_key, {CANONICAL} FROM {_OUTCOMES} WHERE outcome = 'published'"
+PUBLISHED_EVENTS = (
+    f"SELECT {POSITION}, msg_key, {CANONICAL} FROM {_OUTCOMES} WHERE outcome = 'published'"
+)
 
-_WEIGHED = f"(SELECT * REPLACE (stated_number AS value_num) FROM {_OUTCOMES} WHERE outcome = 'published')"
+_WEIGHED = (
+    f"(SELECT * REPLACE (stated_number AS value_num) FROM {_OUTCOMES} WHERE outcome = 'published')"
+)
 
 LIVE_KPIS_FROM_MESSAGES = f"""
 SELECT {KPI_GROUP}, {sql.kpi_value()} AS value_num
 FROM {sql.weighings(_WEIGHED, ARRIVAL)} WHERE NOT {sql.is_late()} GROUP BY {KPI_GROUP}"""
 
-_MEMBERS = ", ".join(f"if(bad_envelope, NULL, {name}) AS {name}" for name in f"{ROUTING}, payload".split(", "))
+_MEMBERS = ", ".join(
+    f"if(bad_envelope, NULL, {name}) AS {name}" for name in f"{ROUTING}, payload".split(", ")
+)
 
 ENVELOPE_FIELDS = f"""
 SELECT {POSITION}, if(bad_envelope, 'PARSE_FAILED', NULL) AS error, edge_ingest_time,
-    {sql.utc_floor("millisecond", "coalesce(edge_ingest_time, msg_time)")} AS stream_time, {_MEMBERS}
+    {sql.utc_floor("millisecond", "coalesce(edge_ingest_time, msg_time)")} AS stream_time,
+    {_MEMBERS}
 FROM {_ENVELOPES}"""
 
 RETRANSMISSION_VERDICTS = f"""

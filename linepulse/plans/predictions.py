@@ -16,19 +16,25 @@ TRAINING_END = datetime(2025, 3, 8, tzinfo=UTC)
 FORECAST_DAY = datetime(2025, 3, 9, tzinfo=UTC)
 
 
-def reject_risk_model(spark: SparkSession, data_dir: str, until: datetime = TRAINING_END) -> DataFrame:
+def reject_risk_model(
+    spark: SparkSession, data_dir: str, until: datetime = TRAINING_END
+) -> DataFrame:
     """Learn how likely a unit is to miss the weight band, and score the later units."""
     trial = Trial(spark, data_dir)
     return learning.learn_reject_risk(spark, trial.source("canonical_events"), trial.output, until)
 
 
-def machine_stop_early_warning(spark: SparkSession, data_dir: str, until: datetime = TRAINING_END) -> DataFrame:
+def machine_stop_early_warning(
+    spark: SparkSession, data_dir: str, until: datetime = TRAINING_END
+) -> DataFrame:
     """Learn what precedes a machine stop, and score the later running reports."""
     trial = Trial(spark, data_dir)
     return learning.learn_stop_warning(spark, trial.source("canonical_events"), trial.output, until)
 
 
-def production_forecast(spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY) -> DataFrame:
+def production_forecast(
+    spark: SparkSession, data_dir: str, day: datetime = FORECAST_DAY
+) -> DataFrame:
     """Each line's forecast packed weight for every hour of a day, beside the actual weight."""
     return forecast_hourly_output(read_archive(spark, data_dir), day)
 

@@ -1,10 +1,19 @@
 """DuckDB SQL for the results of ``plans.process``."""
 
 from linepulse.plans import common_sql as sql
-from linepulse.plans.common_sql import IN_BAND, IS_PACK, IS_UNIT, IS_WEIGHING, OUTPUT_FIGURES, TIME_ORDER
+from linepulse.plans.common_sql import (
+    IN_BAND,
+    IS_PACK,
+    IS_UNIT,
+    IS_WEIGHING,
+    OUTPUT_FIGURES,
+    TIME_ORDER,
+)
 
 _DATE = sql.utc_date("edge_ingest_time")
-_UNITS = f"(SELECT *, value_num AS weight FROM canonical_events WHERE {IS_UNIT} AND isfinite(value_num))"
+_UNITS = (
+    f"(SELECT *, value_num AS weight FROM canonical_events WHERE {IS_UNIT} AND isfinite(value_num))"
+)
 _STATES = "(SELECT * FROM canonical_events WHERE metric = 'RUNNING' AND value_bool IS NOT NULL)"
 
 PROCESS_CAPABILITY = f"""
@@ -53,7 +62,8 @@ WEIGHT_SEGMENTS = f"""
 SELECT dev_eui, (row_number() OVER (PARTITION BY dev_eui ORDER BY segment))::INT AS segment_no,
     min(edge_ingest_time) AS started_at, max(edge_ingest_time) AS ended_at,
     count(*) AS weighings, avg(weight) AS mean_weight
-FROM {_split(_split(_split(f"(SELECT *, 0 AS segment FROM {_UNITS})")))} GROUP BY dev_eui, segment"""
+FROM {_split(_split(_split(f"(SELECT *, 0 AS segment FROM {_UNITS})")))}
+GROUP BY dev_eui, segment"""
 
 STATE_INTERVALS = f"""
 SELECT dev_eui, run_no AS interval_no, max(tenant_id) FILTER (opens) AS tenant_id,
@@ -83,12 +93,13 @@ GROUP BY ALL"""
 
 
 def _latest(readings: str, value: str) -> str:
-    """For each unit weighing, the ``value`` and time of the latest of the ``readings`` before it."""
+    """For each unit weighing, the ``value`` and time of the last of the ``readings`` before."""
     return f"""(
     SELECT w.arrival_seq, r.{value} AS reading, r.edge_ingest_time AS read_at
     FROM units w JOIN (SELECT * FROM canonical_events WHERE {readings} AND isfinite({value})) r
         ON w.tenant_id = r.tenant_id AND w.line_id = r.line_id
-        AND r.edge_ingest_time BETWEEN w.edge_ingest_time - INTERVAL 60 MINUTE AND w.edge_ingest_time
+        AND r.edge_ingest_time
+            BETWEEN w.edge_ingest_time - INTERVAL 60 MINUTE AND w.edge_ingest_time
     QUALIFY row_number() OVER (
         PARTITION BY w.arrival_seq ORDER BY r.edge_ingest_time DESC, r.arrival_seq DESC) = 1)"""
 
@@ -96,7 +107,8 @@ def _latest(readings: str, value: str) -> str:
 TRACED_CONDITIONS = f"""
 WITH units AS (SELECT * FROM canonical_events WHERE {IS_UNIT})
 SELECT arrival_seq, tenant_id, line_id, edge_ingest_time, value_num AS weight,
-    oil.reading AS oil_temp, oil.read_at AS oil_time, air.reading AS humidity, air.read_at AS humidity_time
+    oil.reading AS oil_temp, oil.read_at AS oil_time,
+    air.reading AS humidity, air.read_at AS humidity_time
 FROM units
 LEFT JOIN {_latest("metric = 'OIL_TEMP'", "value_num")} oil USING (arrival_seq)
 LEFT JOIN {_latest("process = 'ENV'", "humidity")} air USING (arrival_seq)"""
@@ -113,7 +125,8 @@ SELECT tenant_id, line_id, {_DATE} AS kpi_date,
     sum(coalesce(value_num, 0)) FILTER ({IS_PACK}) AS total_weight,
     CASE WHEN bool_or({IS_UNIT})
          THEN coalesce(avg(({IN_BAND})::INT) FILTER ({IS_UNIT}), 0) END AS yield_ratio,
-    coalesce(sum(held_s), 0) AS observed_s, coalesce(sum(held_s) FILTER (value_bool), 0) AS running_s,
+    coalesce(sum(held_s), 0) AS observed_s,
+    coalesce(sum(held_s) FILTER (value_bool), 0) AS running_s,
     running_s / nullif(observed_s, 0) AS availability,
     avg(temperature) FILTER (process = 'ENV' AND isfinite(temperature)) AS mean_temperature
 FROM canonical_events LEFT JOIN held USING (arrival_seq) GROUP BY tenant_id, line_id, kpi_date"""

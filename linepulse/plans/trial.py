@@ -36,7 +36,9 @@ class Trial:
         """The messages that the run put on ``topics``, by default on any."""
         return FolderBus((self.folder / "topics").create()).read(topics or None)
 
-    def replay(self, dataset: str, order: Sequence[str], start: Callable[[SparkSession], Started]) -> None:
+    def replay(
+        self, dataset: str, order: Sequence[str], start: Callable[[SparkSession], Started]
+    ) -> None:
         """Feed a table, in ``order``, through ``inbox`` to the service that ``start`` starts."""
         session = streaming_session(self.spark)
         rows = read_dataset(session, self.data_dir, dataset)
@@ -46,7 +48,9 @@ class Trial:
         """``replay`` messages in arrival order, with ``inbox`` as their bus."""
         session = streaming_session(self.spark)
         messages = read_dataset(session, self.data_dir, dataset)
-        run_through(replay.deliver_messages(messages, self.folder / "inbox"), lambda: start(session))
+        run_through(
+            replay.deliver_messages(messages, self.folder / "inbox"), lambda: start(session)
+        )
 
     def replay_archive(
         self, order: Sequence[str], start: Callable[[DataFrame, str, Progress], StreamingQuery]
@@ -54,6 +58,8 @@ class Trial:
         """``replay`` the event archive into a monitor that writes to ``output``."""
 
         def start_on_inbox(session: SparkSession) -> StreamingQuery:
-            return start(stream_table(session, self.inbox, ARCHIVED_EVENT), self.output, self.progress)
+            return start(
+                stream_table(session, self.inbox, ARCHIVED_EVENT), self.output, self.progress
+            )
 
         self.replay("canonical_events", order, start_on_inbox)

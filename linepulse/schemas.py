@@ -1,5 +1,7 @@
 """Topic names and record layouts shared by every stage. Nothing is ever inferred from data."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -102,3 +104,26 @@ KPI_EVENT = layout(KPI_SNAPSHOT, layout(value_text=TEXT, value_bool=BOOLEAN), KP
 QUARANTINED_MESSAGE = layout(
     pick(MESSAGE, *POSITION, "msg_time", "msg_key", "msg_value"), reason=TEXT
 )
+
+
+@dataclass(frozen=True)
+class Table:
+    """A warehouse table: its database schema, name, columns, and the time that dates a row."""
+
+    namespace: str
+    name: str
+    schema: T.StructType
+    time: str
+
+
+def _event_table(name: str, *readings: str) -> Table:
+    available = layout(CANONICAL_EVENT, weight=DOUBLE, value=DOUBLE)
+    shared = ("event_time", "edge_ingest_time", *ROUTING, "dev_eui", "device_name")
+    return Table("raw", name, pick(available, *shared, *readings, "source_id"), "edge_ingest_time")
+
+
+SENSOR_ENV = _event_table("sensor_env", "temperature", "humidity", "battery_mv", "battery_status")
+SENSOR_SCALE = _event_table("sensor_scale", "weight")
+MACHINE = _event_table("machine", "value", "value_bool")
+KPI = Table("derived", "kpi", KPI_SNAPSHOT, "snapshot_time")
+KPI_WITH_WINDOW = Table("derived", "kpi", layout(KPI_SNAPSHOT, KPI_WINDOW), "window_start")

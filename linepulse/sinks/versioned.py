@@ -71,7 +71,9 @@ class VersionedTable:
         if self.day is None:
             self._retire_own_snapshots(version)
 
-    def merge_once(self, rows: DataFrame, label: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    def merge_once(
+        self, rows: DataFrame, label: str, reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Commit what ``reduce`` makes of the stored and the new rows, unless ``label`` is done."""
         if not self.has(label):
             self.commit(reduce(self.read().unionByName(rows.select(*self.schema.names))), label)

@@ -2,43 +2,18 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from linepulse.functions.instants import DAY, period_start, shift, utc_date
-from linepulse.schemas import CANONICAL_EVENT, DOUBLE, KPI_SNAPSHOT, KPI_WINDOW, ROUTING, layout, pick
+from linepulse.schemas import TEXT, Table, layout
 from linepulse.sinks.files import append_once, replace_partitions
 from linepulse.storage import Folder, no_rows
 
 EVENT_DATE = "event_date"
 
 
-@dataclass(frozen=True)
-class Table:
-    """A warehouse table: its database schema, name, columns, and the time that dates a row."""
-
-    namespace: str
-    name: str
-    schema: StructType
-    time: str
-
-
-def _event_table(name: str, *readings: str) -> Table:
-    available = layout(CANONICAL_EVENT, weight=DOUBLE, value=DOUBLE)
-    shared = ("event_time", "edge_ingest_time", *ROUTING, "dev_eui", "device_name")
-    return Table("raw", name, pick(available, *shared, *readings, "source_id"), "edge_ingest_time")
-
-
-SENSOR_ENV = _event_table("sensor_env", "temperature", "humidity", "battery_mv", "battery_status")
-SENSOR_SCALE = _event_table("sensor_scale", "weight")
-MACHINE = _event_table("machine", "value", "value_bool")
-KPI = Table("derived", "kpi", KPI_SNAPSHOT, "snapshot_time")
-KPI_WITH_WINDOW = Table("derived", "kpi", layout(KPI_SNAPSHOT, KPI_WINDOW), "window_start")
-
-
 class Warehouse(Protocol):
     """A place that holds ``Table``s."""
 
@@ -96,8 +71,8 @@ class DatabaseWarehouse:
 
     def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
         ledger = self._name(table, "_batches")
-        labels = self.spark.range(0).selectExpr("'' AS label").write
-        labels.option("createTableColumnTypes", "label VARCHAR(255)").jdbc(self.url, ledger, "append")
+        label_type = {"createTableColumnTypes": "label VARCHAR(255)"}
+        no_rows(self.spark, layout(label=TEXT)).write.jdbc(self.url, ledger, "append", label_type)
         with self._transaction() as execute:
             done = execute(f'SELECT count(*) FROM {ledger} WHERE "label" = ?', label)
         if not done:

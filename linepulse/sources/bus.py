@@ -138,7 +138,8 @@ class KafkaBus:
         return from_kafka_rows(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        options = _KAFKA_READER | _KAFKA_BATCH_LIMIT | self.options | {"subscribe": ",".join(topics)}
+        chosen = {"subscribe": ",".join(topics)}
+        options = _KAFKA_READER | _KAFKA_BATCH_LIMIT | self.options | chosen
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, label: str, replace: bool = False) -> None:

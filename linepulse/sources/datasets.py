@@ -45,8 +45,9 @@ def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     Compressed JSON is tiny for the work that parsing it takes. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (math.ceil(size / _LEAST_SPLIT_BYTES) for size in Folder(rows.sparkSession, path).file_sizes())
-    is_ample = any(2 * total > cores for total in accumulate(splits))
+    sizes = Folder(rows.sparkSession, path).file_sizes()
+    splits_so_far = accumulate(math.ceil(size / _LEAST_SPLIT_BYTES) for size in sizes)
+    is_ample = any(splits > cores / 2 for splits in splits_so_far)
     return rows if is_ample else rows.repartition(cores)
 
 

@@ -51,7 +51,9 @@ def scan(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> Data
 def tail(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The rows of ``scan`` as a stream that also picks up new rows and new databases."""
     spark.dataSource.register(EdgeDatabases)
-    return spark.readStream.format(EdgeDatabases.name()).option("taskBytes", task_bytes).load(folder)
+    return (
+        spark.readStream.format(EdgeDatabases.name()).option("taskBytes", task_bytes).load(folder)
+    )
 
 
 def mounted_path(location: str) -> Path:

@@ -56,7 +56,7 @@ class Folder:
         return len(self._matches(pattern))
 
     def file_sizes(self) -> Iterator[int]:
-        """The sizes of the data files at or below this path, listed only as far as they are read."""
+        """The sizes of the data files at or below this path, listed lazily."""
         files = self._file_system.listFiles(self._location, True)
         while files.hasNext():
             file = files.next()
@@ -91,7 +91,7 @@ class Folder:
         self._file_system.delete(self._location, True)
 
     def remember(self, name: str, value: str) -> str:
-        """The text first stored under ``name`` in this folder; stores ``value`` if there is none."""
+        """The text first stored under ``name`` here; stores ``value`` if there is none."""
 
         def write(draft: Folder) -> None:
             stream = draft._file_system.create(draft._location)
@@ -121,7 +121,8 @@ class Folder:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -18,7 +18,13 @@ from linepulse.streaming.throttle import drop_repeats
 
 LOW_BATTERY_STATES = ("LOW", "ULTRA_LOW")
 BATTERY_ALERT = pick(
-    ARCHIVED_EVENT, "arrival_seq", "dev_eui", "battery_status", "battery_mv", "edge_ingest_time", *LINE
+    ARCHIVED_EVENT,
+    "arrival_seq",
+    "dev_eui",
+    "battery_status",
+    "battery_mv",
+    "edge_ingest_time",
+    *LINE,
 )
 SILENCE_ALERT = layout(dev_eui=TEXT, last_seen=TIME, alert_at=TIME, resumed_at=TIME)
 
@@ -30,7 +36,8 @@ def start_battery_alerts(
     events: DataFrame, destination: str, progress: Progress, repeat_after: timedelta = DAY
 ) -> StreamingQuery:
     """Append an alert per device and low battery state, at most one in ``repeat_after``."""
-    low = events.where(F.col("battery_status").isin(*LOW_BATTERY_STATES)).select(*BATTERY_ALERT.names)
+    is_low = F.col("battery_status").isin(*LOW_BATTERY_STATES)
+    low = events.where(is_low).select(*BATTERY_ALERT.names)
     rule = RepeatRule(("dev_eui", "battery_status"), hold=repeat_after)
     return progress.append_to(drop_repeats(low, rule, ["arrival_seq"]), destination)
 
@@ -55,8 +62,10 @@ def start_silence_alerts(
             is_open, seen = F.col("resumed_at").isNull(), F.col("last_seen")
             is_silent = F.coalesce("resumed_at", now) > F.col("alert_at")
             is_news = ~is_open | ~seen.eqNullSafe(F.col("alerted_for"))
-            append_once(pauses.where(is_silent & is_news).select(*SILENCE_ALERT.names), alerts, label)
-            watched.commit(pauses.where(is_open).withColumn("alerted_for", F.when(is_silent, seen)), label)
+            notices = pauses.where(is_silent & is_news).select(*SILENCE_ALERT.names)
+            devices = pauses.where(is_open).withColumn("alerted_for", F.when(is_silent, seen))
+            append_once(notices, alerts, label)
+            watched.commit(devices, label)
 
     sightings = events.where(F.col("metric") != WEIGHT).select("dev_eui", "edge_ingest_time")
     return progress.for_each_batch(sightings, "silence", check)
@@ -91,4 +100,5 @@ def _pauses(watched: DataFrame, sightings: DataFrame, limit: timedelta) -> DataF
 def read_silence_alerts(spark: SparkSession, destination: str) -> DataFrame:
     """One row per silence; ``resumed_at`` is null while it lasts."""
     notices = Folder(spark, destination).read(SILENCE_ALERT)
-    return notices.groupBy("dev_eui", "last_seen", "alert_at").agg(F.max("resumed_at").alias("resumed_at"))
+    silences = notices.groupBy("dev_eui", "last_seen", "alert_at")
+    return silences.agg(F.max("resumed_at").alias("resumed_at"))

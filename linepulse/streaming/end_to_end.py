@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.operators.kpi import STANDARD_RULES, KpiRules
 from linepulse.operators.parsing import SCALES_AND_MACHINES, PayloadValues
-from linepulse.sinks.warehouse import KPI_WITH_WINDOW
+from linepulse.schemas import KPI_WITH_WINDOW
 from linepulse.streaming.kpi_service import start_kpi_service
 from linepulse.streaming.loader import start_loader
 from linepulse.streaming.parser import start_parser
@@ -36,9 +36,16 @@ def start_all_stages(
     """
     stages = [
         lambda: start_parser(spark, source, bus, bus, progress.stage("parser"), values),
-        lambda: start_kpi_service(spark, bus, bus, f"{quarantine}/kpi", progress.stage("kpi"), rules),
+        lambda: start_kpi_service(
+            spark, bus, bus, f"{quarantine}/kpi", progress.stage("kpi"), rules
+        ),
         lambda: start_loader(
-            spark, bus, destination, f"{quarantine}/loader", progress.stage("loader"), KPI_WITH_WINDOW
+            spark,
+            bus,
+            destination,
+            f"{quarantine}/loader",
+            progress.stage("loader"),
+            KPI_WITH_WINDOW,
         ),
     ]
     queries = []

@@ -66,7 +66,8 @@ def start_kpi_service(
             )
 
     decoded = records.decode_canonical(open_bus(spark, source).stream([schemas.PARSED_TOPIC]))
-    relevant = records.without_sound_text(decoded).where(F.col("fault").isNotNull() | kpi.is_weighing())
+    is_relevant = F.col("fault").isNotNull() | kpi.is_weighing()
+    relevant = records.without_sound_text(decoded).where(is_relevant)
     needed = relevant.select(*schemas.MESSAGE.names, *_WEIGHING_FIELDS, "fault")
     return progress.for_each_batch(needed, "kpi", handle)
 

@@ -21,7 +21,9 @@ from linepulse.storage import Folder
 from linepulse.streaming.runtime import Progress, computed_once
 
 # Each part starts with the time and arrival of the event that it came from, so the greatest wins.
-_SIGHTING = layout(last_seen=TIME, last_seq=LONG, tenant_id=TEXT, line_id=TEXT, device_name=TEXT, f_cnt=INT)
+_SIGHTING = layout(
+    last_seen=TIME, last_seq=LONG, tenant_id=TEXT, line_id=TEXT, device_name=TEXT, f_cnt=INT
+)
 _BATTERY = layout(battery_at=TIME, battery_seq=LONG, battery_mv=INT, battery_status=TEXT)
 _DEVICE = layout(layout(dev_eui=TEXT, first_seen=TIME, events=LONG), _SIGHTING, _BATTERY)
 
@@ -32,7 +34,12 @@ def current_kpi_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_current_kpis(
-    spark: SparkSession, history: str, source: str, destination: str, quarantine: str, progress: Progress
+    spark: SparkSession,
+    history: str,
+    source: str,
+    destination: str,
+    quarantine: str,
+    progress: Progress,
 ) -> StreamingQuery:
     """Keep ``current_kpi_table`` up to date; a late or repeated update never replaces a newer one.
 
@@ -88,7 +95,9 @@ def start_device_state(events: DataFrame, destination: str, progress: Progress)
     ).select(*_DEVICE.names)
     table = device_table(events.sparkSession, destination)
     return progress.for_each_batch(
-        states_of_one_event, "devices", lambda batch, label: table.merge_once(batch, label, _merge_states)
+        states_of_one_event,
+        "devices",
+        lambda batch, label: table.merge_once(batch, label, _merge_states),
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from linepulse.jobs.support import run_together
 from linepulse.operators import records
 from linepulse.operators.routing import route_by_process
-from linepulse.schemas import KPI_TOPIC, PARSED_TOPIC
+from linepulse.schemas import KPI, KPI_TOPIC, PARSED_TOPIC, Table
 from linepulse.sinks.files import append_once
-from linepulse.sinks.warehouse import KPI, Table, open_warehouse
+from linepulse.sinks.warehouse import open_warehouse
 from linepulse.sources.bus import open_bus
 from linepulse.storage import Folder
 from linepulse.streaming.runtime import Progress, computed_once
@@ -53,7 +53,9 @@ def start_loader(
             sound = records.sound_records(decoded)
             routed = route_by_process(sound.where(F.col("topic") == PARSED_TOPIC))
             routed[kpi_table] = sound.where(F.col("topic") == KPI_TOPIC)
-            writes = [partial(tables.append_once, table, rows, label) for table, rows in routed.items()]
+            writes = [
+                partial(tables.append_once, table, rows, label) for table, rows in routed.items()
+            ]
             writes.append(partial(append_once, records.failed_records(decoded), set_aside, label))
             run_together(spark, [partial(_retrying, write, retry_pauses_s) for write in writes])
 

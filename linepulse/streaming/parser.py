@@ -10,7 +10,15 @@ from linepulse.operators.kpi import STANDARD_RULES
 from linepulse.operators.parsing import FRAMES_ONLY, PayloadValues
 from linepulse.operators.throttle import RepeatRule
 from linepulse.operators.validation import RETRANSMISSIONS, inspect_messages
-from linepulse.schemas import ARRIVAL, ARRIVAL_ORDER, CANONICAL_EVENT, POSITION, RAW_TOPICS, layout, pick
+from linepulse.schemas import (
+    ARRIVAL,
+    ARRIVAL_ORDER,
+    CANONICAL_EVENT,
+    POSITION,
+    RAW_TOPICS,
+    layout,
+    pick,
+)
 from linepulse.sources.bus import open_bus
 from linepulse.streaming.runtime import Progress, computed_once
 from linepulse.streaming.throttle import drop_repeats
@@ -18,7 +26,9 @@ from linepulse.streaming.throttle import drop_repeats
 # A message this far behind the stream could no longer count towards a live KPI.
 OVERDUE_AFTER = STANDARD_RULES.window + STANDARD_RULES.grace
 
-ACCEPTED_UPLINK = pick(layout(ARRIVAL, CANONICAL_EVENT), *POSITION, "dev_eui", "f_cnt", "edge_ingest_time")
+ACCEPTED_UPLINK = pick(
+    layout(ARRIVAL, CANONICAL_EVENT), *POSITION, "dev_eui", "f_cnt", "edge_ingest_time"
+)
 
 
 def start_parser(

@@ -56,7 +56,10 @@ def _real_time(clock: str) -> Column:
 
 
 def start_daily_close(
-    events: DataFrame, destination: str, progress: Progress, rules: kpi.KpiRules = kpi.STANDARD_RULES
+    events: DataFrame,
+    destination: str,
+    progress: Progress,
+    rules: kpi.KpiRules = kpi.STANDARD_RULES,
 ) -> StreamingQuery:
     """Append each line's final KPIs once, when any line's weighing has passed the day's grace."""
     tallies = (
@@ -65,7 +68,9 @@ def start_daily_close(
         .agg(*kpi.tally_sums())
         .withColumn("window_start", _real_time("window.start"))
     )
-    return progress.append_to(kpi.with_kpi_values(tallies, rules).select(*CLOSED_WINDOW.names), destination)
+    return progress.append_to(
+        kpi.with_kpi_values(tallies, rules).select(*CLOSED_WINDOW.names), destination
+    )
 
 
 def start_sliding_yield(
@@ -101,7 +106,10 @@ def start_sliding_yield(
     )
     table = Folder(events.sparkSession, destination)
     return progress.for_each_batch(
-        updates, "sliding-yield", lambda batch, label: append_once(batch, table, label), mode="update"
+        updates,
+        "sliding-yield",
+        lambda batch, label: append_once(batch, table, label),
+        mode="update",
     )
 
 

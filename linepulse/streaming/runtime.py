@@ -43,7 +43,12 @@ class Progress:
         """The rows in the service's state store after its last batch; None before the first."""
         if not Folder(spark, self.checkpoint).count("commits/[0-9]*"):
             return None
-        return spark.read.format("statestore").options(**options).load(self.checkpoint).select("value.*")
+        return (
+            spark.read.format("statestore")
+            .options(**options)
+            .load(self.checkpoint)
+            .select("value.*")
+        )
 
     def for_each_batch(
         self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append"

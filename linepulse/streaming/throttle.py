@@ -6,7 +6,7 @@ Three choices keep it cheap and exact:
   last key is an integer, each page of 512 neighbouring values (slots) shares one state entry.
 - Only a *contender*, a row whose clock exceeds those of all earlier rows of its key, can be
   accepted. Rows are thinned to contenders before the shuffle and again as they are gathered, so
-  however a key floods, a task holds at most one row for each tick that the micro-batch spans.
+  what a task holds of a flooding key is bounded by the ticks that the micro-batch spans.
 - Rows travel through pandas as JSON, which keeps null apart from NaN and any date intact.
 """
 
@@ -34,7 +34,10 @@ _STATE = "slots array<long>, anchors array<long>"
 
 
 def drop_repeats(
-    stream: DataFrame, rule: RepeatRule, order: Sequence[str], overdue_after: timedelta | None = None
+    stream: DataFrame,
+    rule: RepeatRule,
+    order: Sequence[str],
+    overdue_after: timedelta | None = None,
 ) -> DataFrame:
     """The rows that ``rule`` accepts, or does not apply to.
 
@@ -49,12 +52,15 @@ def drop_repeats(
     if overdue_after is not None:
         # The watermark counts whole milliseconds from the epoch and drops rows that are not past
         # it. The last instant of a row's tick, and at least 1, errs on the side of judging it.
-        seen = F.timestamp_micros(F.greatest((F.col("clock") + 1) * micros(rule.tick) - 1, F.lit(1)))
-        contenders = contenders.withColumn("seen", seen).withWatermark("seen", interval_text(overdue_after))
+        tick_end = (F.col("clock") + 1) * micros(rule.tick) - 1
+        timed = contenders.withColumn("seen", F.timestamp_micros(F.greatest(tick_end, F.lit(1))))
+        contenders = timed.withWatermark("seen", interval_text(overdue_after))
         timeout = GroupStateTimeout.EventTimeTimeout
 
     judge = _PageJudge(rule.hold_ticks, micros(rule.tick), forgets=overdue_after is not None)
-    kept = contenders.groupBy("page").applyInPandasWithState(judge.run, "row string", _STATE, "append", timeout)
+    kept = contenders.groupBy("page").applyInPandasWithState(
+        judge.run, "row string", _STATE, "append", timeout
+    )
     return evaluated_once(kept, "_row", from_wire("row", stream.schema)).select("_row.*")
 
 
@@ -64,9 +70,10 @@ def _pack(stream: DataFrame, rule: RepeatRule, order: Sequence[str]) -> DataFram
     page, slot = last, F.lit(0)
     if isinstance(stream.schema[rule.keys[-1]].dataType, IntegralType):
         page, slot = F.shiftright(last, _PAGE_BITS), last
+    page_key = to_wire(F.struct(*leading, page.alias("page")))
     bypass = F.concat(F.lit(_BYPASS), F.pmod(F.hash(*order), F.lit(_BYPASS_GROUPS)).cast("string"))
     return stream.select(
-        F.when(rule.applies, to_wire(F.struct(*leading, page.alias("page")))).otherwise(bypass).alias("page"),
+        F.when(rule.applies, page_key).otherwise(bypass).alias("page"),
         F.concat_ws(".", *(_sortable_hex(stream, name) for name in order)).alias("rank"),
         F.coalesce(slot, F.lit(0)).cast("long").alias("slot"),
         F.coalesce(rule.clock, F.lit(0)).alias("clock"),
@@ -109,6 +116,18 @@ def _accept(entries: Iterable[_Entry], anchors: dict[int, int], hold: int) -> li
     return accepted
 
 
+def _gather(chunks: Iterable[pd.DataFrame]) -> list[_Entry]:
+    """A page's entries, thinned to contenders whenever their number has doubled."""
+    entries: list[_Entry] = []
+    thinned = 0
+    for chunk in chunks:
+        if len(entries) > 2 * thinned:
+            entries = _accept(entries, {}, hold=0)
+            thinned = len(entries)
+        entries.extend(map(_Entry, *(chunk[name].tolist() for name in _Entry._fields)))
+    return entries
+
+
 @dataclass(frozen=True)
 class _PageJudge:
     """Applies the rule to one state entry and its rows of a micro-batch."""
@@ -117,18 +136,17 @@ class _PageJudge:
     tick_micros: int
     forgets: bool
 
-    def run(self, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def run(
+        self, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         if key[0].startswith(_BYPASS):
             yield from (chunk[["row"]] for chunk in chunks)
             return
 
         anchors = dict(zip(*state.get, strict=True)) if state.exists else {}
         if not state.hasTimedOut:
-            contenders: list[_Entry] = []
-            for chunk in chunks:
-                contenders.extend(map(_Entry, *(chunk[name].tolist() for name in _Entry._fields)))
-                contenders = _accept(contenders, {}, hold=0)
-            yield pd.DataFrame({"row": [entry.row for entry in _accept(contenders, anchors, self.hold)]})
+            accepted = _accept(_gather(chunks), anchors, self.hold)
+            yield pd.DataFrame({"row": [entry.row for entry in accepted]})
         self._save(anchors, state)
 
     def _save(self, anchors: dict[int, int], state: GroupState) -> None:

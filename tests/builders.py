@@ -34,12 +34,20 @@ def rows_of(result: DataFrame, *columns: str) -> list:
 
 
 def event(time: datetime, **fields: object) -> dict:
-    usual = {"tenant_id": "F1", "line_id": "L1", "dev_eui": "a1", "metric": "TEMP", "source_id": "s"}
+    usual = {
+        "tenant_id": "F1",
+        "line_id": "L1",
+        "dev_eui": "a1",
+        "metric": "TEMP",
+        "source_id": "s",
+    }
     return {**usual, "edge_ingest_time": time, **fields}
 
 
 def pack(time: datetime, weight: float | None, **fields: object) -> dict:
-    return event(time, **{"metric": "WEIGHT", "device_type": "PACK_SCALE", "value_num": weight, **fields})
+    return event(
+        time, **{"metric": "WEIGHT", "device_type": "PACK_SCALE", "value_num": weight, **fields}
+    )
 
 
 def unit(time: datetime, weight: float | None, **fields: object) -> dict:
@@ -86,7 +94,10 @@ def record(fields: dict) -> str:
 
 
 def messages(
-    spark: SparkSession, values: Iterable[str | None], topic: str = "sensor.env.raw", first_offset: int = 0
+    spark: SparkSession,
+    values: Iterable[str | None],
+    topic: str = "sensor.env.raw",
+    first_offset: int = 0,
 ) -> DataFrame:
     """Messages that arrived in the order given."""
     place = {"topic": topic, "msg_partition": 0, "msg_key": "k"}
@@ -99,7 +110,11 @@ def messages(
 
 def log_row(row_id: int, received_at: datetime | str | None, **fields: object) -> dict:
     text = received_at.isoformat() if isinstance(received_at, datetime) else received_at
-    usual = {"topic": "sensor.env.raw", "metric": "TEMP", "payload": json.dumps(uplink(fCnt=row_id))}
+    usual = {
+        "topic": "sensor.env.raw",
+        "metric": "TEMP",
+        "payload": json.dumps(uplink(fCnt=row_id)),
+    }
     return {"id": row_id, "received_at": text, "source_file": "a.sqlite", **usual, **fields}
 
 
@@ -112,5 +127,7 @@ def stored(rows: DataFrame, target: Folder) -> str:
 def post(batch: DataFrame, bus: Folder) -> str:
     """Add messages to a folder bus as they are, and return its path."""
     target = bus / f"batch=test-{len(bus.glob('batch=*'))}"
-    target.fill_once(lambda draft: with_route(batch).coalesce(1).write.partitionBy(ROUTE).parquet(draft.path))
+    target.fill_once(
+        lambda draft: with_route(batch).coalesce(1).write.partitionBy(ROUTE).parquet(draft.path)
+    )
     return bus.path

@@ -27,7 +27,10 @@ def plain_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(range(len(columns)), key=lambda i: pa.types.is_floating(columns[i].type))
 
     def key(row: tuple) -> list[tuple]:
-        return [(0,) if row[i] is None else (2,) if row[i] != row[i] else (1, row[i]) for i in exact_first]
+        return [
+            (0,) if row[i] is None else (2,) if row[i] != row[i] else (1, row[i])
+            for i in exact_first
+        ]
 
     return sorted(zip(*(column.to_pylist() for column in columns), strict=True), key=key)
 

@@ -46,7 +46,10 @@ def test_any_topic_name_survives_and_readers_get_only_theirs(spark, folder):
 def test_a_kafka_address_carries_connector_options(spark):
     bus = open_bus(spark, "kafka://one:9092,two:9092?kafka.security.protocol=SSL")
     assert isinstance(bus, KafkaBus)
-    assert bus.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
+    assert bus.options == {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.security.protocol": "SSL",
+    }
 
 
 def test_kafka_rows_keep_order_and_origin(spark):
@@ -55,16 +58,26 @@ def test_kafka_rows_keep_order_and_origin(spark):
     assert [row.value for row in sent.collect()] == texts
 
     as_consumed = {name: F.col(name).cast("binary") for name in ("key", "value")}
-    as_consumed |= {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.now()}
+    as_consumed |= {
+        "partition": F.lit(0),
+        "offset": F.monotonically_increasing_id(),
+        "timestamp": F.now(),
+    }
     received = from_kafka_rows(sent.withColumns(as_consumed))
     assert received.schema.toNullable() == MESSAGE
-    assert rows_of(received, "msg_key", "msg_value", "origin") == [("k", text, text) for text in sorted(texts)]
+    assert rows_of(received, "msg_key", "msg_value", "origin") == [
+        ("k", text, text) for text in sorted(texts)
+    ]
 
 
 @pytest.mark.parametrize("count", [0, 1, 600])
 def test_a_replay_delivers_every_row_once_and_in_order_even_when_times_tie(spark, folder, count):
     events = archive(spark, [event(at(-seq // 250)) for seq in range(count)])
-    assert len(list(replay.deliver(events, TIME_ORDER, folder, max_rows=100))) == max(3, count // 100)
-    deliveries = [rows_of(batch.read(ARCHIVED_EVENT), *TIME_ORDER) for batch in folder.glob("batch=*")]
+    assert len(list(replay.deliver(events, TIME_ORDER, folder, max_rows=100))) == max(
+        3, count // 100
+    )
+    deliveries = [
+        rows_of(batch.read(ARCHIVED_EVENT), *TIME_ORDER) for batch in folder.glob("batch=*")
+    ]
     assert [row for delivery in deliveries for row in delivery] == rows_of(events, *TIME_ORDER)
     assert all(len(delivery) < 250 for delivery in deliveries)

@@ -8,7 +8,18 @@ from linepulse import schemas
 from linepulse.cli import COMMANDS, build_parser, main
 from linepulse.sources.bus import FolderBus
 from linepulse.streaming.live_tables import device_table
-from tests.builders import archive, at, envelope, event, messages, post, rows_of, stored, unit, uplink
+from tests.builders import (
+    archive,
+    at,
+    envelope,
+    event,
+    messages,
+    post,
+    rows_of,
+    stored,
+    unit,
+    uplink,
+)
 
 EDGE = ["edge", "--source", "logs", "--destination", "bus", "--audit", "audit"]
 
@@ -31,7 +42,10 @@ def test_stages_default_to_realtime():
         ([*EDGE, "--mode", "sometimes"], "invalid choice"),
         ([*EDGE, "--mode", "backfill"], "--cutoff must be given"),
         ([*EDGE, "--mode", "backfill", "--cutoff", "2024-01-01"], "invalid instant"),
-        (["kpi", "--mode", "backfill", "--source", "a", "--destination", "b", "--low", "20"], "band"),
+        (
+            ["kpi", "--mode", "backfill", "--source", "a", "--destination", "b", "--low", "20"],
+            "band",
+        ),
         (["query", "no_such_query", "data"], "invalid choice"),
     ],
 )
@@ -42,23 +56,49 @@ def test_bad_settings_are_refused(arguments, complaint, capsys):
 
 
 def test_a_batch_job_takes_its_rules_from_the_options(spark, folder):
-    source, output = stored(archive(spark, [unit(at(90), 20.0)]), folder / "archive"), (folder / "out").path
+    source, output = stored(archive(spark, [unit(at(90), 20.0)]), folder / "archive"), (
+        folder / "out"
+    ).path
     places = ["--source", source, "--destination", (folder / "bus").path, "--output", output]
     main(["kpi", "--mode", "backfill", *places, "--window", "3600", "--low", "19", "--high", "21"])
     assert rows_of(spark.read.parquet(output), "window_start", "value_num") == [(at(60), 1.0)]
 
 
 def test_a_service_takes_its_payload_mapping_from_the_options(spark, folder):
-    bus = post(messages(spark, [envelope(body=uplink(grams=13.5), metric="WEIGHT")]), folder / "bus")
-    places = ["--source", bus, "--events-to", bus, "--dead-letters-to", bus, "--checkpoint", folder.path]
+    bus = post(
+        messages(spark, [envelope(body=uplink(grams=13.5), metric="WEIGHT")]), folder / "bus"
+    )
+    places = [
+        "--source",
+        bus,
+        "--events-to",
+        bus,
+        "--dead-letters-to",
+        bus,
+        "--checkpoint",
+        folder.path,
+    ]
     main(["parse", *places, "--once", "--number", "WEIGHT", "$.grams"])
     [value] = rows_of(FolderBus(folder / "bus").read([schemas.PARSED_TOPIC]), "msg_value")
     assert json.loads(value)["valueNum"] == 13.5
 
 
 def test_a_monitor_follows_a_folder_of_events(spark, folder):
-    source, table = stored(archive(spark, [event(at(0)), event(at(1))]), folder / "events"), folder / "devices"
-    main(["device-state", "--events", source, "--destination", table.path, "--checkpoint", folder.path, "--once"])
+    source, table = stored(
+        archive(spark, [event(at(0)), event(at(1))]), folder / "events"
+    ), folder / "devices"
+    main(
+        [
+            "device-state",
+            "--events",
+            source,
+            "--destination",
+            table.path,
+            "--checkpoint",
+            folder.path,
+            "--once",
+        ]
+    )
     assert rows_of(device_table(spark, table.path).read(), "last_seen", "events") == [(at(1), 2)]
 
 

@@ -21,14 +21,20 @@ COLUMNS = EDGE_LOG.names[:-1]
 def insert(file, rows):
     file.parent.mkdir(parents=True, exist_ok=True)
     with closing(sqlite3.connect(file)) as database, database:
-        database.execute(f"CREATE TABLE IF NOT EXISTS raw_logs (id INTEGER PRIMARY KEY, {', '.join(COLUMNS[1:])})")
+        untyped = ", ".join(COLUMNS[1:])
+        database.execute(f"CREATE TABLE IF NOT EXISTS raw_logs (id INTEGER PRIMARY KEY, {untyped})")
         values = [[row.get(name) for name in COLUMNS] for row in rows]
-        database.executemany(f"INSERT INTO raw_logs VALUES ({', '.join('?' * len(COLUMNS))})", values)
+        database.executemany(
+            f"INSERT INTO raw_logs VALUES ({', '.join('?' * len(COLUMNS))})", values
+        )
 
 
 def test_only_databases_directly_in_the_folder_are_read_and_none_is_changed(spark, tmp_path):
     # The payload that is not UTF-8 is made up for the test.
-    odd = [log_row(1, "pending", line_id=7, payload=b"\xff"), log_row(2, None, line_id=" 동쪽 ", payload=None)]
+    odd = [
+        log_row(1, "pending", line_id=7, payload=b"\xff"),
+        log_row(2, None, line_id=" 동쪽 ", payload=None),
+    ]
     for name in ("a #1?.sqlite", "b.db", "sub/c.sqlite", "folder.sqlite/d.sqlite"):
         insert(tmp_path / name, odd)
     insert(tmp_path / "empty.sqlite", [])
@@ -71,7 +77,12 @@ def test_the_tail_misses_no_late_row_and_reads_no_row_twice(spark, tmp_path):
     insert(databases / "b.sqlite", [log_row(1, "pending")])
     start_log_collector(spark, str(databases), table, progress).awaitTermination()
 
-    expected = [("a.sqlite", 1, at(10)), ("a.sqlite", 5, at(10)), ("a.sqlite", 6, at(10)), ("a.sqlite", 9, at(0))]
+    expected = [
+        ("a.sqlite", 1, at(10)),
+        ("a.sqlite", 5, at(10)),
+        ("a.sqlite", 6, at(10)),
+        ("a.sqlite", 9, at(0)),
+    ]
     found = rows_of(spark.read.parquet(table), "source_file", "id", "received_at")
     assert found == [*expected, ("b.sqlite", 1, None)]
 

@@ -9,7 +9,8 @@ from tests.comparison import plain_rows, run_sql
 
 def test_weight_quantiles_are_within_their_rank_error(spark, data_dir):
     exact = f"""
-        SELECT tenant_id, line_id, device_type, list(value_num ORDER BY value_num) FROM canonical_events
+        SELECT tenant_id, line_id, device_type, list(value_num ORDER BY value_num)
+        FROM canonical_events
         WHERE {IS_WEIGHING} AND isfinite(value_num) GROUP BY ALL"""
     found = plain_rows(process.approx_weight_quantiles(spark, data_dir).toArrow())
     for row, (*group, weights) in zip(found, plain_rows(run_sql(exact, data_dir)), strict=True):
@@ -31,14 +32,21 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_a_device_counts_once_across_days_even_if_its_id_is_empty(spark):
     events = archive(spark, [event(at(days=day), dev_eui="", tenant_id=None) for day in range(3)])
     totals = estimate_distinct(uplink_sketches(events)).where("grain <> 'TENANT_DAY'")
-    assert rows_of(totals, "grain", "events", "devices", "uplinks") == [("ALL", 3, 1, 0), ("TENANT", 3, 1, 0)]
+    assert rows_of(totals, "grain", "events", "devices", "uplinks") == [
+        ("ALL", 3, 1, 0),
+        ("TENANT", 3, 1, 0),
+    ]
 
 
 def test_heavy_senders_are_found_and_light_ones_left_out(spark, data_dir):
     exact = f"""
-        SELECT topic, msg_key, count(*), (sum(count(*)) OVER (PARTITION BY topic))::BIGINT FROM raw_messages
+        SELECT topic, msg_key, count(*), (sum(count(*)) OVER (PARTITION BY topic))::BIGINT
+        FROM raw_messages
         WHERE {ON_RAW_TOPIC} AND msg_key IS NOT NULL GROUP BY topic, msg_key"""
-    found = {row[:2]: row[2:] for row in plain_rows(parser.approx_heavy_senders(spark, data_dir).toArrow())}
+    found = {
+        row[:2]: row[2:]
+        for row in plain_rows(parser.approx_heavy_senders(spark, data_dir).toArrow())
+    }
     assert found
     for topic, key, count, total in plain_rows(run_sql(exact, data_dir)):
         if (topic, key) in found:
@@ -51,11 +59,14 @@ def test_heavy_senders_are_found_and_light_ones_left_out(spark, data_dir):
 
 def test_bounded_dedup_is_exact_up_to_each_keys_first_overdue_message(spark, data_dir):
     verdicts = f"""
-        SELECT {POSITION}, accepted, bool_or(overdue) OVER (PARTITION BY dev_eui, f_cnt ORDER BY {ARRIVAL})
+        SELECT {POSITION}, accepted,
+            bool_or(overdue) OVER (PARTITION BY dev_eui, f_cnt ORDER BY {ARRIVAL})
         FROM (SELECT *, edge_ingest_time + INTERVAL 1442 MINUTE
                   <= max(edge_ingest_time) OVER (ORDER BY {ARRIVAL}) AS overdue
               FROM ({parser_sql.RETRANSMISSION_VERDICTS}) JOIN raw_messages USING ({POSITION}))"""
-    kept = [row[:3] for row in plain_rows(parser.stream_dedup_bounded_state(spark, data_dir).toArrow())]
+    kept = [
+        row[:3] for row in plain_rows(parser.stream_dedup_bounded_state(spark, data_dir).toArrow())
+    ]
     judged = plain_rows(run_sql(verdicts, data_dir))
     undecided = {row[:3] for row in judged if row[4]}
     assert len(set(kept)) == len(kept)

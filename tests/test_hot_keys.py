@@ -42,7 +42,9 @@ def odd_event(chance, step):
     value = chance.gauss(14 + step // 300 % 2, 0.3)
     return event(
         time,
-        event_time=chance.choice([None, at(days=-9000), *[time + (at(chance.random()) - at(0))] * 8]),
+        event_time=chance.choice(
+            [None, at(days=-9000), *[time + (at(chance.random()) - at(0))] * 8]
+        ),
         line_id=chance.choice(["L1"] * 8 + ["L2", None]),
         dev_eui=f"{device_type}-{chance.choice([0] * 12 + list(range(1, 5)))}",
         device_name=chance.choice([device_type, device_type, "", None]),

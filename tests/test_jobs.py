@@ -13,7 +13,19 @@ from linepulse.jobs.end_to_end import backfill_everything
 from linepulse.sinks import warehouse
 from linepulse.sources.bus import FolderBus
 from tests import builders
-from tests.builders import at, envelope, event, log_row, messages, pack, record, rows_of, stored, table, uplink
+from tests.builders import (
+    at,
+    envelope,
+    event,
+    log_row,
+    messages,
+    pack,
+    record,
+    rows_of,
+    stored,
+    table,
+    uplink,
+)
 
 
 def published(folder, topic):
@@ -34,23 +46,40 @@ def test_a_backfill_needs_a_valid_cutoff(spark, folder, cutoff):
 
 
 def test_the_edge_backfill_sends_in_time_order_and_accounts_for_every_row(spark, folder):
-    rows = [log_row(1, at(10)), log_row(2, at(5), payload="{cut"), log_row(3, at(10, microseconds=1))]
+    rows = [
+        log_row(1, at(10)),
+        log_row(2, at(5), payload="{cut"),
+        log_row(3, at(10, microseconds=1)),
+    ]
     rows += [log_row(4, "pending"), log_row(5, "1970-01-01T00:00:00Z"), log_row(6, at(1), topic="")]
     source = stored(table(spark, schemas.EDGE_LOG, rows), folder / "logs")
     for _ in range(2):
-        report = backfill_edge_logs(spark, source, (folder / "bus").path, (folder / "audit").path, at(10))
+        report = backfill_edge_logs(
+            spark, source, (folder / "bus").path, (folder / "audit").path, at(10)
+        )
 
     sent = published(folder / "bus", "sensor.env.raw")
-    assert [(key, value["payload"]) for key, value in sent] == [(None, "{cut"), ("a1", rows[0]["payload"])]
-    assert rows_of(report, "sent_rows", "pending_rows", "unusable_rows", "last_sent_at") == [(2, 1, 3, at(10))]
+    assert [(key, value["payload"]) for key, value in sent] == [
+        (None, "{cut"),
+        ("a1", rows[0]["payload"]),
+    ]
+    assert rows_of(report, "sent_rows", "pending_rows", "unusable_rows", "last_sent_at") == [
+        (2, 1, 3, at(10))
+    ]
     set_aside = spark.read.parquet((folder / "audit/set_aside").path)
-    assert rows_of(set_aside, "id", "reason") == [(4, "NO_USABLE_TIME"), (5, "NO_USABLE_TIME"), (6, "NO_TOPIC")]
+    assert rows_of(set_aside, "id", "reason") == [
+        (4, "NO_USABLE_TIME"),
+        (5, "NO_USABLE_TIME"),
+        (6, "NO_TOPIC"),
+    ]
 
 
 def test_the_parser_publishes_events_and_dead_letters_under_the_input_key(spark, folder):
     source = stored(messages(spark, [envelope(), envelope(), "{bad"]), folder / "raw")
     for _ in range(2):
-        normalize.backfill_events(spark, source, (folder / "events").path, (folder / "letters").path)
+        normalize.backfill_events(
+            spark, source, (folder / "events").path, (folder / "letters").path
+        )
 
     [(event_key, published_event)] = published(folder / "events", schemas.PARSED_TOPIC)
     [(letter_key, letter)] = published(folder / "letters", schemas.DEAD_LETTER_TOPIC)
@@ -60,19 +89,36 @@ def test_the_parser_publishes_events_and_dead_letters_under_the_input_key(spark,
 
 
 def test_a_full_rebuild_ends_each_message_as_a_row_a_dead_letter_or_a_repeat(spark, folder):
-    weighing = {"topic": "sensor.scale.raw", "process": "QC", "device_type": "PACK_SCALE", "metric": "WEIGHT"}
+    weighing = {
+        "topic": "sensor.scale.raw",
+        "process": "QC",
+        "device_type": "PACK_SCALE",
+        "metric": "WEIGHT",
+    }
     weighing["payload"] = json.dumps(uplink(object={"value": 140.5}))
-    rows = [log_row(1, at(9), **weighing), log_row(2, at(0), **weighing), log_row(3, at(0), process="ENV")]
-    rows += [log_row(4, at(0)), log_row(5, at(0), payload="{cut"), log_row(6, at(0), topic="gateway.status")]
+    rows = [
+        log_row(1, at(9), **weighing),
+        log_row(2, at(0), **weighing),
+        log_row(3, at(0), process="ENV"),
+    ]
+    rows += [
+        log_row(4, at(0)),
+        log_row(5, at(0), payload="{cut"),
+        log_row(6, at(0), topic="gateway.status"),
+    ]
     source = stored(table(spark, schemas.EDGE_LOG, rows), folder / "logs")
     for _ in range(2):
         kpis = backfill_everything(spark, source, folder.path, at(days=1))
 
     tables = warehouse.FolderWarehouse(folder / "tables")
     assert rows_of(kpis, "window_start", "value_num") == [(at(0), 140.5)]
-    assert rows_of(tables.read(warehouse.SENSOR_SCALE), "edge_ingest_time") == [at(0)]
-    assert (tables.read(warehouse.SENSOR_ENV).count(), tables.read(warehouse.MACHINE).count()) == (1, 1)
-    assert dict(rows_of(FolderBus(folder / "topics").read().groupBy("topic").count(), "topic", "count")) == {
+    assert rows_of(tables.read(schemas.SENSOR_SCALE), "edge_ingest_time") == [at(0)]
+    assert (tables.read(schemas.SENSOR_ENV).count(), tables.read(schemas.MACHINE).count()) == (
+        1,
+        1,
+    )
+    per_topic = FolderBus(folder / "topics").read().groupBy("topic").count()
+    assert dict(rows_of(per_topic, "topic", "count")) == {
         "gateway.status": 1,
         "sensor.env.raw": 3,
         "sensor.scale.raw": 2,
@@ -91,29 +137,55 @@ def test_a_redrive_publishes_each_text_once_and_keeps_the_rest(spark, folder):
     zoneless = envelope(received_at="2024-01-01T00:01:00")
     redrive(zoneless, "{bad", None, envelope(received_at="pending"))
     recovered = redrive(zoneless, envelope(at(2), uplink(time="soon")))
-    assert rows_of(recovered, "edge_ingest_time", "event_time", "letters") == [(at(1), at(0), 2), (at(2), None, 1)]
+    assert rows_of(recovered, "edge_ingest_time", "event_time", "letters") == [
+        (at(1), at(0), 2),
+        (at(2), None, 1),
+    ]
     assert len(published(folder / "bus", schemas.PARSED_TOPIC)) == 2
     assert normalize.unrecovered_letters(spark, folder.path).read().count() == 3
 
 
 def test_the_quarantine_holds_each_position_once(spark, folder):
-    archive_jobs.quarantine_undecodable(spark, parsed_topic(spark, folder, ["{bad", "{}"]), (folder / "q").path)
+    archive_jobs.quarantine_undecodable(
+        spark, parsed_topic(spark, folder, ["{bad", "{}"]), (folder / "q").path
+    )
     source = parsed_topic(spark, folder, ["{bad"], first_offset=2)
-    assert rows_of(archive_jobs.quarantine_undecodable(spark, source, (folder / "q").path), "msg_offset") == [0, 2]
+    assert rows_of(
+        archive_jobs.quarantine_undecodable(spark, source, (folder / "q").path), "msg_offset"
+    ) == [0, 2]
 
 
 def test_a_merge_replaces_whole_events_and_rewrites_only_their_days(spark, folder):
-    old = [event(at(days=-1), value_num=1.0), event(at(days=-1), value_num=2.0), event(at(0), value_num=3.0)]
-    new = [event(at(0), value_num=4.0), event(at(0)), event(at(1), value_num=5.0), event(None), "{bad"]
-    inputs = stored(builders.archive(spark, old), folder / "archive"), parsed_topic(spark, folder, new)
+    old = [
+        event(at(days=-1), value_num=1.0),
+        event(at(days=-1), value_num=2.0),
+        event(at(0), value_num=3.0),
+    ]
+    new = [
+        event(at(0), value_num=4.0),
+        event(at(0)),
+        event(at(1), value_num=5.0),
+        event(None),
+        "{bad",
+    ]
+    inputs = stored(builders.archive(spark, old), folder / "archive"), parsed_topic(
+        spark, folder, new
+    )
     outputs = (folder / "table").path, (folder / "quarantine").path
 
     merged = archive_jobs.merge_into_archive(spark, *inputs, *outputs)
-    assert rows_of(merged, "value_num", "merge_action") == [(None, "REPLACED"), (2.0, "KEPT"), (5.0, "INSERTED")]
+    assert rows_of(merged, "value_num", "merge_action") == [
+        (None, "REPLACED"),
+        (2.0, "KEPT"),
+        (5.0, "INSERTED"),
+    ]
     assert [day.name for day in folder.glob("table/v*-merge/rows/day=*")] == ["day=2024-01-01"]
     again = archive_jobs.merge_into_archive(spark, *inputs, *outputs)
     assert rows_of(again, *schemas.CANONICAL_FIELDS) == rows_of(merged, *schemas.CANONICAL_FIELDS)
-    assert rows_of(spark.read.parquet(outputs[1]), "reason") == ["no edgeIngestTime", "not a JSON object"]
+    assert rows_of(spark.read.parquet(outputs[1]), "reason") == [
+        "no edgeIngestTime",
+        "not a JSON object",
+    ]
 
 
 def test_the_kpi_backfill_publishes_keyed_and_dated_records(spark, folder):
@@ -121,18 +193,33 @@ def test_the_kpi_backfill_publishes_keyed_and_dated_records(spark, folder):
     for _ in range(2):
         kpi_jobs.backfill_kpis(spark, source, (folder / "bus").path)
     [(key, value)] = published(folder / "bus", schemas.KPI_TOPIC)
-    assert (key, value["kpiKey"], value["valueNum"], value["valueText"]) == ("null|L1", "total_weight", 2.5, None)
-    assert value["windowStart"] == "2024-01-01T00:00:00.000000Z" and value["snapshotTime"] > value["windowEnd"]
+    assert (key, value["kpiKey"], value["valueNum"], value["valueText"]) == (
+        "null|L1",
+        "total_weight",
+        2.5,
+        None,
+    )
+    assert value["windowStart"] == "2024-01-01T00:00:00.000000Z" and value["snapshotTime"] > value[
+        "windowEnd"
+    ]
 
 
 def test_a_refresh_needs_no_archive_and_applies_each_position_once(spark, folder):
-    source = stored(builders.archive(spark, [pack(at(0), 1.0), pack(at(days=-1), 8.0)]), folder / "archive")
+    source = stored(
+        builders.archive(spark, [pack(at(0), 1.0), pack(at(days=-1), 8.0)]), folder / "archive"
+    )
     kpis = (folder / "kpis").path
-    kpi_jobs.refresh_daily_kpis(spark, source, parsed_topic(spark, folder, [pack(at(1), 2.0)]), kpis)
+    kpi_jobs.refresh_daily_kpis(
+        spark, source, parsed_topic(spark, folder, [pack(at(1), 2.0)]), kpis
+    )
     topic = parsed_topic(spark, folder, [pack(at(1), 2.0), pack(at(days=1), 4.0)], first_offset=1)
     for _ in range(2):
         refreshed = kpi_jobs.refresh_daily_kpis(spark, (folder / "gone").path, topic, kpis)
-    assert rows_of(refreshed, "value_num", "old_value", "new_weighings") == [(4, None, 1), (5, 1, 2), (8, 8, 0)]
+    assert rows_of(refreshed, "value_num", "old_value", "new_weighings") == [
+        (4, None, 1),
+        (5, 1, 2),
+        (8, 8, 0),
+    ]
     assert kpi_jobs.daily_kpi_table(spark, kpis).version == 3
 
 
@@ -141,20 +228,34 @@ def test_a_restatement_logs_each_change_once(spark, folder):
     reports = [{**line, "snapshot_time": at(days=day), "value_num": 1.0} for day in (0, 1, 2)]
     snapshots = stored(table(spark, schemas.KPI_SNAPSHOT, reports), folder / "snapshots")
     kpis = kpi_jobs.restated_kpi_table(spark, (folder / "kpis").path)
-    for weighings in ([pack(at(days=1), 1.0), pack(at(days=2), 2.0)], [pack(at(days=2), 3.0, line_id=None)], []):
+    for weighings in (
+        [pack(at(days=1), 1.0), pack(at(days=2), 2.0)],
+        [pack(at(days=2), 3.0, line_id=None)],
+        [],
+    ):
         source = stored(builders.archive(spark, weighings), folder / "archive")
         kpi_jobs.restate_kpis(spark, snapshots, source, kpis.folder.path)
 
     changes = [(2.0, "CORRECTED"), (3.0, "INSERTED")]
-    assert rows_of(kpis.read(), "value_num", "merge_action") == [(1.0, "CONFIRMED"), (1.0, "KEPT"), *changes]
+    assert rows_of(kpis.read(), "value_num", "merge_action") == [
+        (1.0, "CONFIRMED"),
+        (1.0, "KEPT"),
+        *changes,
+    ]
     assert rows_of(kpis.journal(kpi_jobs.RESTATED_KPI), "value_num", "merge_action") == changes
 
 
 def test_a_compaction_replaces_its_days(spark, folder):
     def compact(name, *points):
-        rows = [{"kpi_type": "yield", "kpi_key": "k", "snapshot_time": t, "value_num": v} for t, v in points]
+        rows = [
+            {"kpi_type": "yield", "kpi_key": "k", "snapshot_time": t, "value_num": v}
+            for t, v in points
+        ]
         source = stored(table(spark, schemas.KPI_SNAPSHOT, rows), folder / name)
         return kpi_jobs.compact_kpi_history(spark, source, (folder / "closing").path)
 
     compact("first", (at(1), 0.9), (at(2), 0.5), (at(2), 0.6), (at(days=1), 0.1))
-    assert rows_of(compact("second", (at(5, days=1), 0.2)), "value_num", "snapshots") == [(0.2, 1), (0.6, 3)]
+    assert rows_of(compact("second", (at(5, days=1), 0.2)), "value_num", "snapshots") == [
+        (0.2, 1),
+        (0.6, 3),
+    ]

@@ -1,4 +1,4 @@
-"""The as-of and the interval join at their boundaries."""
+"""The lookup, as-of and interval joins at their boundaries."""
 
 import math
 
@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.functions.instants import HOUR
-from linepulse.operators.joins import sum_over_intervals, with_latest_readings
+from linepulse.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from linepulse.operators.joins import look_up, sum_over_intervals, with_latest_readings
 from linepulse.operators.kpi import is_weighing
 from linepulse.operators.signals import oil_temperature
 from linepulse.schemas import LINE, LONG, TEXT, TIME, layout
@@ -19,13 +20,38 @@ def oil(time, value, **fields):
 
 
 def traced(spark, events, **options):
-    found = with_latest_readings(archive(spark, events), LINE, is_weighing(), {"oil": oil_temperature()}, HOUR, **options)
-    return [value for _, value in rows_of(found.withColumn("oil", F.col("oil.value")), "arrival_seq", "oil")]
+    found = with_latest_readings(
+        archive(spark, events), LINE, is_weighing(), {"oil": oil_temperature()}, HOUR, **options
+    )
+    return [
+        value
+        for _, value in rows_of(found.withColumn("oil", F.col("oil.value")), "arrival_seq", "oil")
+    ]
+
+
+@pytest.mark.parametrize("block_rows", [50_000, 4], ids=["broadcast", "spread"])
+def test_a_lookup_equals_a_left_join(spark, configure, block_rows):
+    configure(MIN_BLOCK_ROWS_SETTING, block_rows)
+    rows = spark.range(300).withColumn("key", F.expr("array(1, 99, NULL, id % 40)[int(id % 4)]"))
+    entries = spark.range(20).selectExpr("id AS key", "-id AS found")
+    found, expected = look_up(rows, entries, ["key"], "id"), rows.join(entries, "key", "left")
+    assert found.columns == expected.columns
+    assert rows_of(found, "id", "found") == rows_of(expected, "id", "found")
 
 
 def test_a_reading_counts_from_its_own_time_for_exactly_the_allowed_age(spark):
-    weighings = [unit(at(-1), 14), unit(at(0), 14), unit(at(60), 14), unit(at(60, microseconds=1), 14)]
-    readings = [oil(at(0), 170), oil(at(0), 171), oil(at(30), math.nan), oil(at(50), 150, line_id="L2")]
+    weighings = [
+        unit(at(-1), 14),
+        unit(at(0), 14),
+        unit(at(60), 14),
+        unit(at(60, microseconds=1), 14),
+    ]
+    readings = [
+        oil(at(0), 170),
+        oil(at(0), 171),
+        oil(at(30), math.nan),
+        oil(at(50), 150, line_id="L2"),
+    ]
     assert traced(spark, weighings + readings) == [None, 171, 171, None]
 
 
@@ -49,11 +75,18 @@ def test_odd_weights_spoil_only_the_intervals_that_hold_them(spark, request, cut
         spark,
         layout(n=LONG, line_id=TEXT, started_at=TIME, ended_at=TIME),
         [
-            *({"n": n, "line_id": "L1", "started_at": at(a), "ended_at": b and at(b)} for n, (a, b) in enumerate(expected)),
+            *(
+                {"n": n, "line_id": "L1", "started_at": at(a), "ended_at": b and at(b)}
+                for n, (a, b) in enumerate(expected)
+            ),
             {"n": len(expected), "line_id": None, "started_at": at(0)},
         ],
     )
-    points = archive(spark, [*(pack(at(n), w) for n, w in enumerate(weights)), pack(at(1), 5.0, line_id=None)])
+    points = archive(
+        spark, [*(pack(at(n), w) for n, w in enumerate(weights)), pack(at(1), 5.0, line_id=None)]
+    )
     summed = sum_over_intervals(intervals, points, ["line_id"], "edge_ingest_time", ["value_num"])
     sums = [total for _, total in rows_of(summed, "n", "value_num")]
-    assert all(same_value(*pair) for pair in zip(sums, [*expected.values(), 0.0], strict=True)), sums
+    assert all(
+        same_value(*pair) for pair in zip(sums, [*expected.values(), 0.0], strict=True)
+    ), sums

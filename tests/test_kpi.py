@@ -11,32 +11,46 @@ from tests.builders import archive, at, pack, rows_of, unit
 
 
 def test_production_skips_nulls_and_counts_negative_weights(spark):
-    events = archive(spark, [pack(at(n), weight) for n, weight in enumerate([100.0, None, 50.5, -0.5])])
-    assert rows_of(window_kpis(events), "kpi_key", "value_num", "ok_count") == [("total_weight", 150.0, None)]
+    events = archive(
+        spark, [pack(at(n), weight) for n, weight in enumerate([100.0, None, 50.5, -0.5])]
+    )
+    assert rows_of(window_kpis(events), "kpi_key", "value_num", "ok_count") == [
+        ("total_weight", 150.0, None)
+    ]
     updates = rows_of(running_kpis(events), "arrival_seq", "value_num")
     assert [value for _, value in updates] == [100.0, 100.0, 150.5, 150.0]
 
 
 def test_the_band_includes_its_limits_and_rejects_nan(spark):
-    events = archive(spark, [unit(at(0), w) for w in (12.99, 13.0, 14.0, 15.0, 15.01, math.nan, None)])
+    events = archive(
+        spark, [unit(at(0), w) for w in (12.99, 13.0, 14.0, 15.0, 15.01, math.nan, None)]
+    )
     assert rows_of(window_kpis(events), "value_num", "ok_count", "reject_count") == [(0.5, 3, 3)]
 
 
 def test_only_null_weights_give_zero(spark):
     events = archive(spark, [pack(at(0), None), unit(at(0), None)])
-    assert rows_of(window_kpis(events), "kpi_type", "value_num") == [("production", 0.0), ("yield", 0.0)]
+    assert rows_of(window_kpis(events), "kpi_type", "value_num") == [
+        ("production", 0.0),
+        ("yield", 0.0),
+    ]
 
 
 def test_ids_are_never_joined_into_one_key(spark):
     ids = [("a|b", "c"), ("a", "b|c"), (None, "c"), ("null", "c")]
-    events = archive(spark, [pack(at(0), 1.0, tenant_id=tenant, line_id=line) for tenant, line in ids])
+    events = archive(
+        spark, [pack(at(0), 1.0, tenant_id=tenant, line_id=line) for tenant, line in ids]
+    )
     assert window_kpis(events).count() == len(ids)
 
 
 def test_window_and_band_are_parameters(spark):
     events = archive(spark, [unit(at(60, microseconds=-1), 20.0), unit(at(60), 14.0)])
     found = window_kpis(events, KpiRules(window=timedelta(hours=1), low=19, high=21))
-    assert rows_of(found, "window_start", "window_end", "value_num") == [(at(0), at(60), 1), (at(60), at(120), 0)]
+    assert rows_of(found, "window_start", "window_end", "value_num") == [
+        (at(0), at(60), 1),
+        (at(60), at(120), 0),
+    ]
 
 
 @pytest.mark.parametrize("bad", [{"window": timedelta(0)}, {"grace": -timedelta(1)}, {"low": 16.0}])
@@ -54,4 +68,6 @@ def test_a_day_closes_by_its_own_lines_clock_exactly_at_the_grace(spark):
         pack(at(2, days=1), 1.0),
         pack(at(1439), 1.0),
     ]
-    assert rows_of(dropped_as_late(archive(spark, events)), "arrival_seq", "stream_time") == [(5, at(2, days=1))]
+    assert rows_of(dropped_as_late(archive(spark, events)), "arrival_seq", "stream_time") == [
+        (5, at(2, days=1))
+    ]

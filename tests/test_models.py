@@ -12,7 +12,15 @@ from linepulse.models.line_anomalies import score_line_hours
 from linepulse.models.reject_risk import RejectRiskModel, unit_examples
 from linepulse.models.yield_causes import CAUSES, explain_poor_days
 from linepulse.plans import predictions
-from linepulse.plans.common_sql import IN_BAND, IS_PACK, IS_UNIT, IS_WEIGHING, TIME_ORDER, utc_date, utc_floor
+from linepulse.plans.common_sql import (
+    IN_BAND,
+    IS_PACK,
+    IS_UNIT,
+    IS_WEIGHING,
+    TIME_ORDER,
+    utc_date,
+    utc_floor,
+)
 from linepulse.plans.process_sql import TRACED_CONDITIONS
 from tests.builders import archive, at, event, pack, rows_of, unit
 from tests.comparison import assert_matches_sql, run_sql
@@ -45,17 +53,24 @@ def test_reject_risk_separates_held_out_units(spark, samples, size, calibration_
     assert_matches_sql(scored.drop("risk"), examples, data_dir)
 
     risks = scored.toPandas()
-    with_oil = risks.merge(run_sql(TRACED_CONDITIONS, data_dir).to_pandas().dropna(subset="oil_temp"))
+    with_oil = risks.merge(
+        run_sql(TRACED_CONDITIONS, data_dir).to_pandas().dropna(subset="oil_temp")
+    )
     assert risks["risk"].between(0, 1).all()
     assert area_under_roc(with_oil["risk"], with_oil["rejected"]) >= 0.7
-    assert with_oil["risk"].mean() == pytest.approx(with_oil["rejected"].mean(), abs=calibration_error)
+    assert with_oil["risk"].mean() == pytest.approx(
+        with_oil["rejected"].mean(), abs=calibration_error
+    )
 
 
 def test_a_saved_reject_model_ignores_the_weights_that_it_scores(spark, tmp_path):
     chance, events = random.Random(5), []
     for minute in range(0, 2880, 5):
         heat = chance.gauss(174, 6)
-        events += [oil(at(minute), heat), unit(at(minute + 1), chance.gauss(14 - 0.08 * (heat - 174), 0.3))]
+        events += [
+            oil(at(minute), heat),
+            unit(at(minute + 1), chance.gauss(14 - 0.08 * (heat - 174), 0.3)),
+        ]
     events.append(unit(at(days=9), math.nan, line_id=None, dev_eui="unknown"))
     honest = archive(spark, events)
     is_scored = (F.col("metric") == "WEIGHT") & (F.col("edge_ingest_time") >= at(days=1))
@@ -88,25 +103,36 @@ def test_stop_warning_separates_held_out_reports(spark, data_dir):
 
 def test_the_forecast_beats_a_flat_one(spark, data_dir):
     day = f"TIMESTAMPTZ '{predictions.FORECAST_DAY}'"
+    hour = utc_floor("hour", "edge_ingest_time")
     hours = f"""
-        WITH packs AS (SELECT * FROM canonical_events WHERE {IS_PACK} AND isfinite(value_num) AND {KNOWN_LINE})
+        WITH packs AS (
+            SELECT * FROM canonical_events WHERE {IS_PACK} AND isfinite(value_num) AND {KNOWN_LINE})
         SELECT tenant_id, line_id, hour_start,
-            coalesce(sum(value_num) FILTER ({utc_floor("hour", "edge_ingest_time")} = hour_start), 0)
-                AS actual_weight,
+            coalesce(sum(value_num) FILTER ({hour} = hour_start), 0) AS actual_weight,
             sum(value_num) FILTER (edge_ingest_time < {day}) / 144 AS flat
         FROM (SELECT *, {day} + to_hours(unnest(range(24))) AS hour_start FROM packs)
         GROUP BY ALL HAVING flat IS NOT NULL"""
     forecast = predictions.production_forecast(spark, data_dir)
-    assert_matches_sql(forecast.drop("forecast_weight"), f"SELECT * EXCLUDE (flat) FROM ({hours})", data_dir)
+    assert_matches_sql(
+        forecast.drop("forecast_weight"), f"SELECT * EXCLUDE (flat) FROM ({hours})", data_dir
+    )
 
-    [flat_error] = run_sql(f"SELECT sum(abs(flat - actual_weight)) FROM ({hours})", data_dir)[0].to_pylist()
-    assert forecast.selectExpr("sum(abs(forecast_weight - actual_weight))").first()[0] <= 0.9 * flat_error
+    [flat_error] = run_sql(f"SELECT sum(abs(flat - actual_weight)) FROM ({hours})", data_dir)[
+        0
+    ].to_pylist()
+    assert forecast.selectExpr("sum(abs(forecast_weight - actual_weight))").first()[
+        0
+    ] <= 0.9 * flat_error
 
 
 def test_the_forecast_repeats_a_steady_shift_and_never_sees_its_own_day(spark):
     history = [pack(at(days=day, hours=8), 100.0) for day in (-3, -2, -1) for _ in range(2)]
     odd = [pack(at(days=-1), math.nan), pack(at(days=-1), -5.0, line_id="negative")]
-    today = [pack(at(hours=9), 7.0), pack(at(hours=9), 7.0, line_id="new"), pack(at(days=1, hours=9), 1.0)]
+    today = [
+        pack(at(hours=9), 7.0),
+        pack(at(hours=9), 7.0, line_id="new"),
+        pack(at(days=1, hours=9), 1.0),
+    ]
     forecast = forecast_hourly_output(archive(spark, history + odd + today), at(0))
     busy = forecast.where("actual_weight <> 0 OR forecast_weight <> 0")
     assert forecast.count() == 48
@@ -117,11 +143,15 @@ def test_the_forecast_repeats_a_steady_shift_and_never_sees_its_own_day(spark):
 
 
 def test_day_clusters_are_tight_and_settled(spark, data_dir):
-    shares = ", ".join(f"avg((hour(timezone('UTC', edge_ingest_time)) = {h})::INT)" for h in range(24))
+    shares = ", ".join(
+        f"avg((hour(timezone('UTC', edge_ingest_time)) = {h})::INT)" for h in range(24)
+    )
     exact = f"""
-        SELECT tenant_id, line_id, {utc_date("edge_ingest_time")} AS kpi_date, count(*) AS weighings,
+        SELECT tenant_id, line_id, {utc_date("edge_ingest_time")} AS kpi_date,
+            count(*) AS weighings,
             [{shares}] AS profile
-        FROM canonical_events WHERE {IS_WEIGHING} AND {KNOWN_LINE} GROUP BY ALL HAVING weighings >= 20"""
+        FROM canonical_events WHERE {IS_WEIGHING} AND {KNOWN_LINE}
+        GROUP BY ALL HAVING weighings >= 20"""
     found = predictions.line_day_clusters(spark, data_dir).toPandas()
     days = found.merge(run_sql(exact, data_dir).to_pandas(), how="outer")
     assert len(days) == len(found) and set(days["cluster_id"]) <= {0, 1, 2, 3}
@@ -129,7 +159,9 @@ def test_day_clusters_are_tight_and_settled(spark, data_dir):
     profiles, clusters = np.stack(days["profile"]), days["cluster_id"].to_numpy()
     centres = {cluster: profiles[clusters == cluster].mean(axis=0) for cluster in set(clusters)}
     own = np.linalg.norm(profiles - np.stack([centres[cluster] for cluster in clusters]), axis=1)
-    nearest = np.min([np.linalg.norm(profiles - centre, axis=1) for centre in centres.values()], axis=0)
+    nearest = np.min(
+        [np.linalg.norm(profiles - centre, axis=1) for centre in centres.values()], axis=0
+    )
     assert days["distance"].to_numpy() == pytest.approx(own)
     assert own == pytest.approx(nearest)
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
@@ -165,13 +197,17 @@ def test_planted_causes_rank_first(spark):
         time, cause = at(15 * step), planted.get(step // 96)
         heat = chance.gauss(186 if cause == "oil_temperature" else 174, 2)
         stopped = cause == "machine_stop" and step % 2 == 0
-        weight = chance.gauss(14, 0.2) - 0.08 * (heat - 174) + (cause == "scale_shift") - 1.2 * stopped
+        weight = chance.gauss(14, 0.2) - 0.08 * (heat - 174) + (
+            cause == "scale_shift"
+        ) - 1.2 * stopped
         misread = cause == "misreading" and step % 4 == 0
         reading = chance.choice([math.nan, 2 * weight]) if misread else weight
         events += [oil(time, heat), fryer(time, not stopped), unit(time, reading), unit(time, None)]
     ranked = rows_of(explain_poor_days(archive(spark, events)), "cause_rank", "kpi_date", "cause")
     assert len(ranked) == len(planted) * len(CAUSES)
-    assert ranked[: len(planted)] == [(1, at(days=day).date(), cause) for day, cause in planted.items()]
+    assert ranked[: len(planted)] == [
+        (1, at(days=day).date(), cause) for day, cause in planted.items()
+    ]
 
 
 def test_every_poor_day_of_the_sample_is_explained(spark, data_dir):
@@ -181,6 +217,8 @@ def test_every_poor_day_of_the_sample_is_explained(spark, data_dir):
         FROM canonical_events WHERE {IS_UNIT} AND {KNOWN_LINE}
         GROUP BY ALL HAVING units >= 20 AND 10 * rejects > units"""
     leading = predictions.yield_drop_causes(spark, data_dir).where("cause_rank = 1").cache()
-    assert_matches_sql(leading.select("tenant_id", "line_id", "kpi_date", "units", "rejects"), poor_days, data_dir)
+    assert_matches_sql(
+        leading.select("tenant_id", "line_id", "kpi_date", "units", "rejects"), poor_days, data_dir
+    )
     assert leading.selectExpr("sum(rejects_explained) / sum(rejects)").first()[0] > 0.5
     leading.unpersist()

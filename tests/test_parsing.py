@@ -21,7 +21,9 @@ FRAME_FIELDS = ("battery_mv", "battery_status", "temperature", "humidity")
 
 
 def texts(spark, values, name="text"):
-    return table(spark, layout(n=LONG, **{name: TEXT}), ({"n": n, name: v} for n, v in enumerate(values)))
+    return table(
+        spark, layout(n=LONG, **{name: TEXT}), ({"n": n, name: v} for n, v in enumerate(values))
+    )
 
 
 def applied(spark, function, values):
@@ -35,7 +37,10 @@ def inspected(spark, envelopes, *columns, **options):
 
 
 def decoded(spark, frames):
-    return [row[1:] for row in rows_of(decode_frames(texts(spark, frames, "frame_text")), "n", *FRAME_FIELDS)]
+    return [
+        row[1:]
+        for row in rows_of(decode_frames(texts(spark, frames, "frame_text")), "n", *FRAME_FIELDS)
+    ]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/St_Johns"])
@@ -63,17 +68,31 @@ def test_days_are_utc_days_in_any_session_zone_and_before_the_epoch(spark, confi
     times = ["2024-01-01T23:59:59.999999Z", "1969-12-31T23:59:59Z"]
     starts = [MIDNIGHT, datetime(1969, 12, 31, tzinfo=UTC)]
     assert applied(spark, lambda text: period_start(parse_instant(text), DAY), times) == starts
-    assert applied(spark, lambda text: utc_date(parse_instant(text)), times) == [s.date() for s in starts]
+    assert applied(spark, lambda text: utc_date(parse_instant(text)), times) == [
+        s.date() for s in starts
+    ]
 
 
-@pytest.mark.parametrize("value", [None, "", "2024-01-01", "2024-13-01T00:00:00Z", datetime(2024, 1, 1)])
+@pytest.mark.parametrize(
+    "value", [None, "", "2024-01-01", "2024-13-01T00:00:00Z", datetime(2024, 1, 1)]
+)
 def test_a_time_setting_must_be_an_instant(value):
     with pytest.raises(ValueError):
         require_instant(value, "cutoff")
 
 
 def test_bad_frames_give_four_nulls(spark):
-    frames = [None, "", "y7gJxAE=", "y7gJ xAH0", "y7gJxAH0\n", "y7gJxAH0AQ=", "y7gJxAH0A", "________", "!!!"]
+    frames = [
+        None,
+        "",
+        "y7gJxAE=",
+        "y7gJ xAH0",
+        "y7gJxAH0\n",
+        "y7gJxAH0AQ=",
+        "y7gJxAH0A",
+        "________",
+        "!!!",
+    ]
     assert decoded(spark, frames) == [(None,) * 4] * len(frames)
 
 
@@ -94,7 +113,10 @@ def test_known_frames(spark):
 def test_frames_decode_like_struct_unpack(spark, frames):
     states = ("ULTRA_LOW", "LOW", "OK", "GOOD")
     words = [struct.unpack(">HhH", frame[:6]) for frame in frames]
-    expected = [(battery % 2**14, states[battery >> 14], heat / 100, wet / 10) for battery, heat, wet in words]
+    expected = [
+        (battery % 2**14, states[battery >> 14], heat / 100, wet / 10)
+        for battery, heat, wet in words
+    ]
     assert decoded(spark, [base64.b64encode(frame).decode() for frame in frames]) == expected
 
 
@@ -109,7 +131,9 @@ def test_device_key_is_the_first_non_empty_id_in_any_text(spark):
 
 
 def test_a_payload_may_be_a_string_or_inline(spark):
-    found = inspected(spark, [envelope(), envelope(payload=uplink())], "event_time", "value_num", "source_id")
+    found = inspected(
+        spark, [envelope(), envelope(payload=uplink())], "event_time", "value_num", "source_id"
+    )
     assert found == [(MIDNIGHT, 25.0, "F1.L1.ENV.ENV_SENSOR.TEMP")] * 2
 
 
@@ -127,7 +151,12 @@ def test_malformed_and_incomplete_messages_are_told_apart(spark, configure, ansi
         envelope(body=uplink(time="soon")),
     ]
     incomplete = ["", " \n", "5", "null", "[1]", "{}", f"[{envelope()}]", envelope(received_at="")]
-    incomplete += [envelope(metric=ABSENT), envelope(payload=None), envelope(payload=""), envelope(payload=[1])]
+    incomplete += [
+        envelope(metric=ABSENT),
+        envelope(payload=None),
+        envelope(payload=""),
+        envelope(payload=[1]),
+    ]
     incomplete += [envelope(body=uplink(deviceInfo="a1"))]
     valid = [envelope(metric=""), envelope(tenant_id=None), envelope(body=uplink(data="!!!"))]
     assert inspected(spark, [None, *failed, *incomplete, *valid], "reason", "raw") == [
@@ -143,13 +172,26 @@ def test_the_text_of_an_incomplete_message_can_be_kept(spark):
 
 
 def test_the_device_time_is_chosen_by_presence_not_by_value(spark):
-    bodies = [uplink(eventTime=None), uplink(eventTime=""), uplink(eventTime=at(5).isoformat(), time="soon")]
+    bodies = [
+        uplink(eventTime=None),
+        uplink(eventTime=""),
+        uplink(eventTime=at(5).isoformat(), time="soon"),
+    ]
     found = inspected(spark, [envelope(body=body) for body in bodies], "reason", "event_time")
     assert found == [(None, None), (None, None), (None, at(5))]
 
 
 def test_frame_counters_are_coerced(spark):
-    cases = [(ABSENT, None), (None, 0), ("7", 7), (7.9, 7), ("-7.9", -7), ("abc", 0), ("7f", 0), (True, 1)]
+    cases = [
+        (ABSENT, None),
+        (None, 0),
+        ("7", 7),
+        (7.9, 7),
+        ("-7.9", -7),
+        ("abc", 0),
+        ("7f", 0),
+        (True, 1),
+    ]
     cases += [("true", 0), (False, 0), ([7], 0), (1e3, 1000), (2**32 - 1, -1)]
     values = [envelope(body=uplink(fCnt=stated)) for stated, _ in cases]
     assert inspected(spark, values, "f_cnt") == [counter for _, counter in cases]
@@ -162,7 +204,10 @@ def test_text_fields_are_neither_trimmed_nor_typed(spark):
 
 def test_only_frame_metrics_have_a_value_by_default(spark):
     body = uplink(object={"value": 14})
-    values = [envelope(body=body, metric=metric) for metric in ("HUMIDITY", "BATTERY_MV", "WEIGHT", "temp")]
+    values = [
+        envelope(body=body, metric=metric)
+        for metric in ("HUMIDITY", "BATTERY_MV", "WEIGHT", "temp")
+    ]
     assert inspected(spark, values, "value_num") == [50.0, 3000.0, None, None]
 
 
@@ -177,11 +222,15 @@ def test_mapped_metrics_take_finite_numbers_and_booleans(spark):
         ("RUNNING", "true", (None, True)),
         ("RUNNING", 1, (None, None)),
     ]
-    values = [envelope(body=uplink(object={"value": value}), metric=metric) for metric, value, _ in cases]
+    values = [
+        envelope(body=uplink(object={"value": value}), metric=metric) for metric, value, _ in cases
+    ]
     found = inspected(spark, values, "value_num", "value_bool", values=SCALES_AND_MACHINES)
     assert found == [expected for *_, expected in cases]
 
 
 def test_the_mapping_takes_any_json_path(spark):
     value = envelope(payload=json.dumps(uplink(rxInfo=[{"rssi": -90}])), metric="SIGNAL")
-    assert inspected(spark, [value], "value_num", values=PayloadValues({"SIGNAL": "$.rxInfo[0].rssi"})) == [-90]
+    assert inspected(
+        spark, [value], "value_num", values=PayloadValues({"SIGNAL": "$.rxInfo[0].rssi"})
+    ) == [-90]

@@ -100,7 +100,9 @@ def test_query_matches_its_sql(spark, data_dir, query):
 def test_envelopes_match_but_for_the_spelling_of_inline_payloads(spark, data_dir):
     found = plain_rows(parser.parse_envelopes(spark, data_dir).toArrow())
     expected = plain_rows(run_sql(parser_sql.ENVELOPE_FIELDS, data_dir))
-    for (*fields, payload), (*expected_fields, expected_payload) in zip(found, expected, strict=True):
+    for (*fields, payload), (*expected_fields, expected_payload) in zip(
+        found, expected, strict=True
+    ):
         assert fields == expected_fields
         assert payload == expected_payload or json.loads(payload) == json.loads(expected_payload)
 

@@ -35,7 +35,9 @@ def test_filters_do_not_repeat_json_parsing(spark, data_dir, plan_of):
     assert plan_of(loading.decode_canonical_messages(spark, data_dir)).count("from_json") == 1
 
 
-@pytest.mark.parametrize("query", [edge.page_edge_logs, kpis.worst_lines_by_yield], ids=lambda q: q.__name__)
+@pytest.mark.parametrize(
+    "query", [edge.page_edge_logs, kpis.worst_lines_by_yield], ids=lambda q: q.__name__
+)
 def test_rankings_are_trimmed_before_their_shuffle(spark, data_dir, plan_of, query):
     assert operators(plan_of(query(spark, data_dir))).count("WindowGroupLimit") == 2
 
@@ -52,5 +54,9 @@ def test_rankings_are_trimmed_before_their_shuffle(spark, data_dir, plan_of, que
     ],
     ids=lambda query: query.__name__,
 )
-def test_hot_keys_bring_no_python_no_single_task_and_no_nested_loop(spark, data_dir, plan_of, tiny_blocks, query):
-    assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, data_dir)))
+def test_hot_keys_bring_no_python_no_single_task_and_no_nested_loop(
+    spark, data_dir, plan_of, tiny_blocks, query
+):
+    assert not re.search(
+        "Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, data_dir))
+    )

@@ -22,15 +22,30 @@ def test_odd_events_survive_the_wire_exactly(spark, folder, configure):
     events = archive(
         spark,
         [
-            event(at(microseconds=1), value_num=math.nan, device_name='say "hi" \\ 🌡\n\x00', f_cnt=-(2**31)),
-            event(at(1), value_num=-math.inf, temperature=math.inf, humidity=5e-324, value_bool=False),
-            event(at(2), tenant_id=None, line_id="", event_time=datetime(1, 1, 1, tzinfo=UTC), value_num=0.1),
+            event(
+                at(microseconds=1),
+                value_num=math.nan,
+                device_name='say "hi" \\ 🌡\n\x00',
+                f_cnt=-(2**31),
+            ),
+            event(
+                at(1), value_num=-math.inf, temperature=math.inf, humidity=5e-324, value_bool=False
+            ),
+            event(
+                at(2),
+                tenant_id=None,
+                line_id="",
+                event_time=datetime(1, 1, 1, tzinfo=UTC),
+                value_num=0.1,
+            ),
         ],
     )
     bus = FolderBus(folder)
     bus.publish(records.canonical_messages(events, "dev_eui", ["arrival_seq"]), "odd")
     decoded = records.decode_canonical(bus.read()).select(*schemas.CANONICAL_FIELDS)
-    assert repr(plain_rows(decoded.toArrow())) == repr(plain_rows(events.drop("arrival_seq").toArrow()))
+    assert repr(plain_rows(decoded.toArrow())) == repr(
+        plain_rows(events.drop("arrival_seq").toArrow())
+    )
 
     first = json.loads(rows_of(bus.read(), "origin", "msg_value")[0][1])
     assert len(first) == 17
@@ -61,7 +76,9 @@ def test_what_makes_an_event_undecodable(spark):
         '{"valueBool": "yes"}': "bad valueBool",
         '{"batteryMv": 2.5}': "bad batteryMv",
     }
-    assert faults(records.decode_canonical, messages(spark, cases, schemas.PARSED_TOPIC)) == list(cases.values())
+    assert faults(records.decode_canonical, messages(spark, cases, schemas.PARSED_TOPIC)) == list(
+        cases.values()
+    )
 
 
 def test_a_kpi_update_is_judged_by_its_own_members_only(spark):

@@ -12,9 +12,24 @@ from tests.builders import archive, at, event, log_row, rows_of, table, unit
 
 def test_payload_paths_are_found_at_any_depth_whatever_the_text_holds(spark):
     # The payloads are made up so that their strings look like JSON syntax.
-    tricky = {'a "1": b': '\\", "x": 1, {[', "2": [[-1.5e3, "7"], None, {"ü": True}], "e": {}, "long": 'x"' * 9000}
-    payloads = [json.dumps(tricky), json.dumps(tricky, indent=1, separators=(" , ", " : ")), "[1]", "{cut", None]
-    logs = table(spark, schemas.EDGE_LOG, [log_row(n, at(0), payload=text) for n, text in enumerate(payloads)])
+    tricky = {
+        'a "1": b': '\\", "x": 1, {[',
+        "2": [[-1.5e3, "7"], None, {"ü": True}],
+        "e": {},
+        "long": 'x"' * 9000,
+    }
+    payloads = [
+        json.dumps(tricky),
+        json.dumps(tricky, indent=1, separators=(" , ", " : ")),
+        "[1]",
+        "{cut",
+        None,
+    ]
+    logs = table(
+        spark,
+        schemas.EDGE_LOG,
+        [log_row(n, at(0), payload=text) for n, text in enumerate(payloads)],
+    )
     assert rows_of(profile_payloads(logs), "json_path", "json_type", "payloads") == [
         ("$.2", "array", 2),
         ("$.2[]", "array", 2),
@@ -31,15 +46,23 @@ def test_payload_paths_are_found_at_any_depth_whatever_the_text_holds(spark):
 
 def test_equal_values_have_exactly_no_spread_however_they_are_partitioned(spark):
     events = archive(spark, [unit(at(n), 14.1, battery_mv=2999) for n in range(49)]).repartition(7)
-    assert rows_of(weights.process_capability(events), "sd_weight", "cp", "cpk") == [(0.0, None, None)]
-    assert rows_of(baselines.clipped_baselines(events), "removed", "mean_value", "sd_value") == [(0, 14.1, 0.0)]
+    assert rows_of(weights.process_capability(events), "sd_weight", "cp", "cpk") == [
+        (0.0, None, None)
+    ]
+    assert rows_of(baselines.clipped_baselines(events), "removed", "mean_value", "sd_value") == [
+        (0, 14.1, 0.0)
+    ]
     assert rows_of(devices.battery_drain(events), "slope_mv_per_day", "days_left") == [(0.0, None)]
 
 
 def test_no_trend_is_fitted_to_a_single_instant(spark):
-    events = archive(spark, [event(at(0), battery_mv=3000 - n, event_time=at(n)) for n in range(49)])
+    events = archive(
+        spark, [event(at(0), battery_mv=3000 - n, event_time=at(n)) for n in range(49)]
+    )
     assert devices.battery_drain(events).isEmpty()
-    assert rows_of(devices.clock_drift(events), "median_offset_s", "drift_s_per_day") == [(24 * 60, None)]
+    assert rows_of(devices.clock_drift(events), "median_offset_s", "drift_s_per_day") == [
+        (24 * 60, None)
+    ]
 
 
 def test_a_jump_needs_a_full_baseline_that_varies(spark):
@@ -53,12 +76,19 @@ def test_a_jump_needs_a_full_baseline_that_varies(spark):
 
 
 def test_a_constant_signal_correlates_with_nothing(spark):
-    steady = [event(at(hours=h), device_type="A", value_num=0.1) for h in range(12) for _ in range(h + 1)]
-    rising = [event(at(hours=h), device_type=name, value_num=float(h)) for h in range(12) for name in "BC"]
+    steady = [
+        event(at(hours=h), device_type="A", value_num=0.1) for h in range(12) for _ in range(h + 1)
+    ]
+    rising = [
+        event(at(hours=h), device_type=name, value_num=float(h)) for h in range(12) for name in "BC"
+    ]
     found = series.signal_correlations(archive(spark, steady + rising))
     assert rows_of(found, "correlation") == [None, None, pytest.approx(1.0)]
 
 
 def test_the_earliest_of_two_equally_good_cuts_wins(spark):
     events = archive(spark, [unit(at(n), 14.7 if 40 <= n < 80 else 13.3) for n in range(120)])
-    assert rows_of(weights.weight_segments(events, depth=1), "segment_no", "weighings") == [(1, 40), (2, 80)]
+    assert rows_of(weights.weight_segments(events, depth=1), "segment_no", "weighings") == [
+        (1, 40),
+        (2, 80),
+    ]

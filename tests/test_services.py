@@ -62,7 +62,9 @@ def test_the_kpi_service_counts_each_record_once_despite_a_crash(spark, folder,
     post_events(bus, [pack(at(10), 1.0), "{bad", pack(at(1, days=1), 10.0)])
     start_kpi_service(spark, *places).awaitTermination()
 
-    post_events(bus, [pack(at(20), 2.0), pack(at(2, days=1), 20.0), pack(at(30), 4.0)], first_offset=3)
+    post_events(
+        bus, [pack(at(20), 2.0), pack(at(2, days=1), 20.0), pack(at(30), 4.0)], first_offset=3
+    )
     monkeypatch.setattr(FolderBus, "publish", failing(FolderBus.publish, times=1))
     with pytest.raises(StreamingQueryException, match="outage"):
         start_kpi_service(spark, *places).awaitTermination()
@@ -77,13 +79,22 @@ def test_the_kpi_service_counts_each_record_once_despite_a_crash(spark, folder,
         ("production", at(days=1), 30.0),
         ("yield", at(0), 1.0),
     ]
-    assert rows_of(quarantine.read(schemas.QUARANTINED_MESSAGE), "msg_offset", "msg_value") == [(1, "{bad")]
+    assert rows_of(quarantine.read(schemas.QUARANTINED_MESSAGE), "msg_offset", "msg_value") == [
+        (1, "{bad")
+    ]
 
 
 @pytest.mark.parametrize("retries", [0, 2], ids=["restarted", "retried"])
 def test_the_loader_never_skips_a_failed_write(spark, folder, monkeypatch, retries):
-    source = post_events(folder / "bus", [*(event(at(0), process=name) for name in ("ENV", "QC", None)), "[]"])
-    places = (source, folder.path, (folder / "quarantine").path, Progress((folder / "checkpoint").path))
+    source = post_events(
+        folder / "bus", [*(event(at(0), process=name) for name in ("ENV", "QC", None)), "[]"]
+    )
+    places = (
+        source,
+        folder.path,
+        (folder / "quarantine").path,
+        Progress((folder / "checkpoint").path),
+    )
     flaky = failing(warehouse.FolderWarehouse.append_once, times=2)
     monkeypatch.setattr(warehouse.FolderWarehouse, "append_once", flaky)
     if not retries:
@@ -92,15 +103,34 @@ def test_the_loader_never_skips_a_failed_write(spark, folder, monkeypatch, retri
     start_loader(spark, *places, retry_pauses_s=[0] * retries).awaitTermination()
 
     tables = warehouse.FolderWarehouse(folder)
-    raw_tables = (warehouse.SENSOR_ENV, warehouse.SENSOR_SCALE, warehouse.MACHINE)
-    assert [rows_of(tables.read(table), "process") for table in raw_tables] == [["ENV"], ["QC"], [None]]
+    raw_tables = (schemas.SENSOR_ENV, schemas.SENSOR_SCALE, schemas.MACHINE)
+    assert [rows_of(tables.read(table), "process") for table in raw_tables] == [
+        ["ENV"],
+        ["QC"],
+        [None],
+    ]
     assert rows_of((folder / "quarantine").read(schemas.QUARANTINED_MESSAGE), "msg_offset") == [3]
 
 
+def test_the_loader_fills_a_database_whose_tables_have_only_their_own_columns(spark, folder):
+    update = record({"snapshot_time": at(0), "kpi_type": "yield", "value_num": 0.5})
+    post(messages(spark, [update], schemas.KPI_TOPIC), folder / "bus")
+    source = post_events(folder / "bus", [pack(at(0), 140.5, process="QC")] * 2)
+    database = f"jdbc:derby:memory:{folder.name};create=true"
+    progress = Progress((folder / "checkpoint").path)
+    start_loader(spark, source, database, (folder / "quarantine").path, progress).awaitTermination()
+
+    kpis = spark.read.jdbc(database, "derived.kpi")
+    assert (kpis.columns, rows_of(kpis, "value_num")) == (schemas.KPI_SNAPSHOT.names, [0.5])
+    assert rows_of(spark.read.jdbc(database, "raw.sensor_scale"), "weight") == [140.5, 140.5]
+
+
 def test_all_stages_run_side_by_side(spark, folder):
     scale = {"process": "QC", "device_type": "PACK_SCALE", "metric": "WEIGHT"}
     times = {1: at(0), 2: at(2, days=1), 4: at(5)}
-    values = [envelope(time, uplink(fCnt=w, object={"value": w}), **scale) for w, time in times.items()]
+    values = [
+        envelope(time, uplink(fCnt=w, object={"value": w}), **scale) for w, time in times.items()
+    ]
     bus = post(messages(spark, [*values, values[0], "{bad"], "sensor.scale.raw"), folder / "bus")
     progress = Progress((folder / "checkpoint").path, every=timedelta(milliseconds=200))
     stages = start_all_stages(spark, bus, bus, folder.path, (folder / "quarantine").path, progress)
@@ -112,8 +142,8 @@ def test_all_stages_run_side_by_side(spark, folder):
             stage.stop()
 
     tables = warehouse.FolderWarehouse(folder)
-    assert rows_of(tables.read(warehouse.SENSOR_SCALE), "weight") == [1, 2, 4]
-    assert rows_of(kpi.final_values(tables.read(warehouse.KPI_WITH_WINDOW)), "value_num") == [1, 2]
+    assert rows_of(tables.read(schemas.SENSOR_SCALE), "weight") == [1, 2, 4]
+    assert rows_of(kpi.final_values(tables.read(schemas.KPI_WITH_WINDOW)), "value_num") == [1, 2]
     assert FolderBus(folder / "bus").read([schemas.DEAD_LETTER_TOPIC]).count() == 1
 
 
@@ -122,7 +152,9 @@ def test_a_day_is_closed_by_any_lines_weighing_exactly_at_the_grace(folder):
     monitor.feed(pack(at(5), 1.0), pack(at(2, days=1, microseconds=-1), 2.0), event(at(days=3)))
     assert monitor.output.read(production.CLOSED_WINDOW).isEmpty()
     monitor.feed(unit(at(2, days=1), 14.0, line_id="L2"))
-    assert rows_of(monitor.output.read(production.CLOSED_WINDOW), "window_start", "value_num") == [(at(0), 1.0)]
+    assert rows_of(monitor.output.read(production.CLOSED_WINDOW), "window_start", "value_num") == [
+        (at(0), 1.0)
+    ]
 
 
 def test_a_run_survives_a_pause_of_exactly_the_limit_and_a_restart(spark, folder):
@@ -142,16 +174,26 @@ def test_a_reject_meets_the_oil_of_both_ends_of_its_half_hour(spark, folder):
 
     monitor = Monitor(folder, production.start_rejects_with_oil)
     monitor.feed(unit(EPOCH, 1.0), oil(at(10, microseconds=-1)), oil(at(10)), unit(at(40), 16.0))
-    monitor.feed(oil(at(40)), unit(at(40), 14.0), unit(at(41), 1.0, line_id=None), unit(at(71), 1.0))
+    monitor.feed(
+        oil(at(40)), unit(at(40), 14.0), unit(at(41), 1.0, line_id=None), unit(at(71), 1.0)
+    )
     matches = production.read_rejects_with_oil(spark, monitor.output.path, monitor.progress)
-    assert rows_of(matches, "reject_seq", "oil_seq") == [(0, None), (3, 2), (3, 4), (6, None), (7, None)]
+    assert rows_of(matches, "reject_seq", "oil_seq") == [
+        (0, None),
+        (3, 2),
+        (3, 4),
+        (6, None),
+        (7, None),
+    ]
 
 
 def test_a_silence_is_raised_once_without_the_device_and_closed_on_its_return(spark, folder):
     monitor = Monitor(folder, alerts.start_silence_alerts)
 
     def notices():
-        return rows_of(monitor.output.read(alerts.SILENCE_ALERT), "dev_eui", "alert_at", "resumed_at")
+        return rows_of(
+            monitor.output.read(alerts.SILENCE_ALERT), "dev_eui", "alert_at", "resumed_at"
+        )
 
     monitor.feed(event(at(0)), event(at(120), dev_eui="b2"), pack(at(500), 1.0))
     assert notices() == []
@@ -159,4 +201,6 @@ def test_a_silence_is_raised_once_without_the_device_and_closed_on_its_return(sp
     monitor.feed(event(at(130), dev_eui="b2"))
     assert notices() == [("a1", at(120), None)]
     monitor.feed(event(at(140)))
-    assert rows_of(alerts.read_silence_alerts(spark, monitor.output.path), "resumed_at") == [at(140)]
+    assert rows_of(alerts.read_silence_alerts(spark, monitor.output.path), "resumed_at") == [
+        at(140)
+    ]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.instants import utc_date
 from linepulse.operators.routing import route_by_process
-from linepulse.schemas import ARCHIVED_EVENT
+from linepulse.schemas import ARCHIVED_EVENT, MACHINE, SENSOR_ENV, SENSOR_SCALE
 from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
-from linepulse.sinks.warehouse import MACHINE, SENSOR_ENV, SENSOR_SCALE, open_warehouse
+from linepulse.sinks.warehouse import open_warehouse
 from linepulse.storage import Folder, materialize
 from tests.builders import archive, at, event, rows_of
 
@@ -31,7 +31,9 @@ def machine_rows(spark, values_by_day):
 
 
 def test_each_event_reaches_exactly_one_table(spark):
-    events = archive(spark, [event(at(0), process=name) for name in ("ENV", "QC", "FRY", "env", None)])
+    events = archive(
+        spark, [event(at(0), process=name) for name in ("ENV", "QC", "FRY", "env", None)]
+    )
     routed = route_by_process(events)
     assert {table: rows_of(rows, "process") for table, rows in routed.items()} == {
         SENSOR_ENV: ["ENV"],
@@ -45,17 +47,23 @@ def test_a_batch_is_appended_once(spark, warehouse):
     rows = machine_rows(spark, [(0, 1.0), (0, 1.0), (1, None)])
     for label in ("one", "one", "two"):
         warehouse.append_once(MACHINE, rows, label)
-    assert rows_of(warehouse.read(MACHINE), *rows.columns) == rows_of(rows.union(rows), *rows.columns)
+    assert rows_of(warehouse.read(MACHINE), *rows.columns) == rows_of(
+        rows.union(rows), *rows.columns
+    )
 
 
 def test_only_the_loaded_days_are_replaced(spark, warehouse):
-    warehouse.append_once(MACHINE, machine_rows(spark, [(0.99, 1.0), (1, 2.0), (1.99, 2.5), (2, 3.0)]), "live")
+    warehouse.append_once(
+        MACHINE, machine_rows(spark, [(0.99, 1.0), (1, 2.0), (1.99, 2.5), (2, 3.0)]), "live"
+    )
     warehouse.replace_days(MACHINE, machine_rows(spark, [(1.5, 20.0), (3, 40.0)]))
     assert rows_of(warehouse.read(MACHINE), "value") == [1.0, 3.0, 20.0, 40.0]
 
 
 @pytest.mark.parametrize("moves_before_crash", [0, 1, 2])
-def test_an_append_that_crashed_is_completed_by_its_retry(spark, folder, monkeypatch, moves_before_crash):
+def test_an_append_that_crashed_is_completed_by_its_retry(
+    spark, folder, monkeypatch, moves_before_crash
+):
     rows, move, moved = spark.range(30, numPartitions=3), Folder.move_to, []
 
     def crashing_move(source, target):
@@ -75,7 +83,9 @@ def test_a_version_replaces_only_its_days_and_a_failed_one_changes_nothing(spark
     table.commit(readings(spark, [(0, 1.0), (1, 2.0)]), "first")
     update = readings(spark, [(1, 20.0)])
     with pytest.raises(Exception, match="crash"):
-        table.commit(update, "failed", journal=update.withColumn("f_cnt", F.raise_error("crash").cast("int")))
+        table.commit(
+            update, "failed", journal=update.withColumn("f_cnt", F.raise_error("crash").cast("int"))
+        )
     assert rows_of(table.read(), "value_num") == [1.0, 2.0]
 
     table.commit(update, "second", journal=update)
@@ -92,7 +102,12 @@ def test_a_table_retires_only_snapshots_that_it_wrote_itself(spark, folder):
     for label in ("a", "b", "b", "c", "d"):
         table.merge_once(one, label, lambda rows: rows)
     assert table.read().count() == 5
-    assert [version.name.partition("-")[2] for version in folder.glob("v*")] == ["earlier-run", "b", "c", "d"]
+    assert [version.name.partition("-")[2] for version in folder.glob("v*")] == [
+        "earlier-run",
+        "b",
+        "c",
+        "d",
+    ]
     with pytest.raises(PermissionError):
         folder.remove()
 

@@ -36,7 +36,9 @@ def traffic(count):
     """A stuck counter with half of all uplinks, some late or copied, beside ordinary devices."""
     chance, events = random.Random(3), []
     for step in range(count):
-        time = at(step - chance.choice([0, 0, 0, 1, 45, 300]), microseconds=chance.choice([0, 999, 1000]))
+        time = at(
+            step - chance.choice([0, 0, 0, 1, 45, 300]), microseconds=chance.choice([0, 999, 1000])
+        )
         key = ("stuck", 7) if step % 2 else (chance.choice("abc"), chance.randrange(-20, 20) * 100)
         events += [event(time, dev_eui=key[0], f_cnt=key[1])] * chance.choice([1, 1, 1, 3])
     return events
@@ -61,12 +63,18 @@ def test_the_anchor_is_the_last_accepted_row(spark):
         "next-millisecond": [at(0, microseconds=999), at(30, milliseconds=1)],
         "backwards": [at(60), at(0)],
     }
-    events = [event(time, dev_eui=name, f_cnt=1) for name, times in series.items() for time in times]
-    accepted = judge_repeats(archive(spark, events), RETRANSMISSIONS, ["arrival_seq"]).where("accepted")
+    events = [
+        event(time, dev_eui=name, f_cnt=1) for name, times in series.items() for time in times
+    ]
+    accepted = judge_repeats(archive(spark, events), RETRANSMISSIONS, ["arrival_seq"]).where(
+        "accepted"
+    )
     assert rows_of(accepted, "arrival_seq") == [0, 3, 5, 6, 8, 9, 10]
 
 
-@pytest.mark.parametrize("block_rows", [50_000, 60, 4], ids=["whole", "cut-and-walked", "cut-and-doubled"])
+@pytest.mark.parametrize(
+    "block_rows", [50_000, 60, 4], ids=["whole", "cut-and-walked", "cut-and-doubled"]
+)
 def test_verdicts_and_anchors_match_the_model(spark, configure, block_rows):
     configure(MIN_BLOCK_ROWS_SETTING, block_rows)
     events = traffic(500)
@@ -111,10 +119,19 @@ def test_a_stream_passes_rows_through_unchanged(spark, folder):
 
 
 def test_a_bounded_stream_forgets_only_what_overdue_rows_could_repeat(spark, folder):
-    first = [event(EPOCH, f_cnt=9000), event(at(0), f_cnt=1), event(at(100), f_cnt=2), event(at(189), f_cnt=3)]
+    first = [
+        event(EPOCH, f_cnt=9000),
+        event(at(0), f_cnt=1),
+        event(at(100), f_cnt=2),
+        event(at(189), f_cnt=3),
+    ]
     second = [event(at(130), f_cnt=2), event(at(131), f_cnt=2), event(at(190), f_cnt=1)]
-    kept, progress = throttled_stream(spark, folder, [first, second], overdue_after=timedelta(hours=1))
+    kept, progress = throttled_stream(
+        spark, folder, [first, second], overdue_after=timedelta(hours=1)
+    )
     assert rows_of(kept, "arrival_seq") == [0, 1, 2, 3, 5, 6]
 
-    throttled_stream(spark, folder, [[event(at(days=5), dev_eui="b2", f_cnt=4)]], timedelta(hours=1))
+    throttled_stream(
+        spark, folder, [[event(at(days=5), dev_eui="b2", f_cnt=4)]], timedelta(hours=1)
+    )
     assert rows_of(progress.saved_state(spark).select("groupState.slots"), "slots") == [[4]]

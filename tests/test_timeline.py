@@ -63,9 +63,13 @@ def test_every_scan_equals_its_plain_window(readings, plain, tiny_blocks):
 def test_borrowed_history_reaches_across_several_blocks(readings, plain, tiny_blocks, depth):
     timeline = Timeline.of(readings, ["key"], ["time", "seq"]).with_history(depth)
     recent = F.collect_list("seq")
-    found = timeline.rows.withColumn("recent", recent.over(timeline.window().rowsBetween(-depth, -1)))
+    found = timeline.rows.withColumn(
+        "recent", recent.over(timeline.window().rowsBetween(-depth, -1))
+    )
     expected = readings.withColumn("recent", recent.over(plain.rowsBetween(-depth, -1)))
-    assert rows_of(found.where(~F.col(BORROWED)), "seq", "recent") == rows_of(expected, "seq", "recent")
+    assert rows_of(found.where(~F.col(BORROWED)), "seq", "recent") == rows_of(
+        expected, "seq", "recent"
+    )
 
 
 def test_without_a_hot_key_the_plan_is_the_plain_window(readings, capsys):
@@ -79,7 +83,9 @@ def test_without_a_hot_key_the_plan_is_the_plain_window(readings, capsys):
 def test_a_third_of_all_rows_at_one_key_and_time_is_spread_over_a_bounded_number_of_blocks(spark):
     total = 6_000_000
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    timeline = Timeline.of(spark.range(total).withColumns({"key": key, "time": F.lit(0)}), ["key"], ["time", "id"])
+    timeline = Timeline.of(
+        spark.range(total).withColumns({"key": key, "time": F.lit(0)}), ["key"], ["time", "id"]
+    )
     sizes = rows_of(timeline.rows.groupBy("key", BLOCK).count(), "count")
     assert sum(sizes) == total
     assert max(sizes) < total / 20
@@ -92,6 +98,10 @@ def test_components_follow_long_chains_and_big_stars(spark):
     chance.shuffle(nodes)
     chain, star, pair = nodes[:60], nodes[60:158], nodes[158:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1]]
-    found = connected_components(table(spark, layout(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in links)))
-    expected = [(node, min(group)) for group in (chain, star, pair) for node in group if node != min(group)]
+    found = connected_components(
+        table(spark, layout(a=TEXT, b=TEXT), ({"a": a, "b": b} for a, b in links))
+    )
+    expected = [
+        (node, min(group)) for group in (chain, star, pair) for node in group if node != min(group)
+    ]
     assert rows_of(found, "node", "root") == sorted(expected)
