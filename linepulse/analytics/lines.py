@@ -110,7 +110,7 @@ def daily_scorecard(
         F.when(kpi.is_weighing(kpi.PACK_SCALE), terms["total_weight"]).alias("total_weight"),
         F.when(is_unit, terms["ok_count"]).alias("ok_count"),
         F.when(is_unit, terms["reject_count"]).alias("reject_count"),
-        signals.air("temperature").alias("temperature"),
+        signals.air("temperature").or_null.alias("temperature"),
     )
 
     until = F.least("next_report", shift(time, state_holds), shift(period_start(time, DAY), DAY))

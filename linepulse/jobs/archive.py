@@ -39,7 +39,7 @@ def republish_archive(spark: SparkSession, source: str, destination: str) -> Non
 
 def quarantine_undecodable(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Add the records that the loader cannot decode to a quarantine table, and return it."""
-    messages = open_bus(spark, source).read([schemas.PARSED_TOPIC, schemas.KPI_TOPIC])
+    messages = open_bus(spark, source).read(schemas.LOADED_TOPICS)
     failed_events = records.failed_records(records.decode_canonical(messages))
     failed_kpis = records.failed_records(records.decode_kpi_events(messages))
     table = Folder(spark, destination)

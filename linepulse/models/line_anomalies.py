@@ -35,9 +35,9 @@ _RIDGE = 0.01
 def hourly_signals(events: DataFrame) -> DataFrame:
     """The mean of each signal per line and hour, for hours that have at least one."""
     values = {
-        "oil_temp": signals.oil_temperature(),
-        "air_temp": signals.air("temperature"),
-        "humidity": signals.air("humidity"),
+        "oil_temp": signals.oil_temperature().or_null,
+        "air_temp": signals.air("temperature").or_null,
+        "humidity": signals.air("humidity").or_null,
         "unit_weight": F.when(is_weighing(UNIT_SCALE), finite("value_num")),
         "pack_weight": F.when(is_weighing(PACK_SCALE), finite("value_num")),
         "running_share": F.when(signals.is_machine_state(), F.col("value_bool").cast("double")),

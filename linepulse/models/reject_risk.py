@@ -41,7 +41,7 @@ def unit_examples(events: DataFrame, rules: kpi.KpiRules = kpi.STANDARD_RULES) -
     gross misreadings, which say nothing about the process.
     """
     is_unit = kpi.is_weighing(kpi.UNIT_SCALE) & F.col("value_num").isNotNull()
-    humidity = F.when(F.col("metric") != kpi.WEIGHT, signals.air("humidity"))
+    humidity = signals.air("humidity").only_if(F.col("metric") != kpi.WEIGHT)
     readings = {"oil": signals.oil_temperature(), "air": humidity}
     deviation = (F.col("value_num") - rules.target) / (rules.high - rules.target)
     return with_latest_readings(events, LINE, is_unit, readings, max_age=3 * HOUR).select(
@@ -49,7 +49,7 @@ def unit_examples(events: DataFrame, rules: kpi.KpiRules = kpi.STANDARD_RULES) -
         "dev_eui",
         F.col("oil.value").alias("oil"),
         F.col("air.value").alias("humidity"),
-        (~rules.in_band).alias("rejected"),
+        rules.out_of_band.alias("rejected"),
         F.when(rules.is_plausible, deviation).alias("deviation"),
     )
 

@@ -105,7 +105,7 @@ def _units_with_conditions(events: DataFrame, rules: kpi.KpiRules) -> DataFrame:
         "oil_temperature": signals.oil_temperature(),
         "air_temperature": signals.air("temperature"),
         "air_humidity": signals.air("humidity"),
-        "machine_stop": F.when(is_fryer_state, (~F.col("value_bool")).cast("double")),
+        "machine_stop": signals.Signal(is_fryer_state, (~F.col("value_bool")).cast("double")),
     }
     weight = F.col("value_num")
     is_unit = kpi.is_weighing(kpi.UNIT_SCALE) & weight.isNotNull()
@@ -115,7 +115,7 @@ def _units_with_conditions(events: DataFrame, rules: kpi.KpiRules) -> DataFrame:
         "dev_eui",
         "arrival_seq",
         utc_date("edge_ingest_time").alias("kpi_date"),
-        (~rules.in_band).alias("rejected"),
+        rules.out_of_band.alias("rejected"),
         F.when(rules.is_plausible, weight).alias("weight"),
         *(F.col(name)["value"].alias(name) for name in _PLAUSIBLE_CHANGE),
         F.coalesce("machine_stop.value", F.lit(0.0)).alias("machine_stop"),

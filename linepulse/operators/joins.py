@@ -18,6 +18,7 @@ from linepulse.functions.instants import shift
 from linepulse.functions.numbers import is_finite
 from linepulse.operators.blocks import min_block_rows
 from linepulse.operators.scans import latest, running_sum
+from linepulse.operators.signals import Signal
 from linepulse.operators.timeline import Timeline
 from linepulse.schemas import DOUBLE
 
@@ -43,19 +44,18 @@ def with_latest_readings(
     events: DataFrame,
     keys: Sequence[str],
     wanted: Column,
-    readings: Mapping[str, Column],
+    readings: Mapping[str, Signal],
     max_age: timedelta,
     strictly_before: bool = False,
 ) -> DataFrame:
     """The ``wanted`` events, each with the latest readings of its key at or before its time.
 
-    A reading is an expression that is non-null on the events that provide it. Each becomes a
-    struct of ``value`` and ``time``, null if there is none within ``max_age``. Ties go to the
-    later arrival, and a null key matches nothing. With ``strictly_before``, a reading at the
-    event's own time counts only if it arrived no later than the event.
+    Each reading becomes a struct of ``value`` and ``time``, null if there is none within
+    ``max_age``. Ties go to the later arrival, and a null key matches nothing. With
+    ``strictly_before``, a reading at the event's own time counts only if it arrived no later.
     """
     time = F.col("edge_ingest_time")
-    provides = reduce(or_, (value.isNotNull() for value in readings.values()))
+    provides = reduce(or_, (signal.is_reported for signal in readings.values()))
 
     # An event may both provide a reading and ask for one; it then plays each role in its own row.
     roles = F.array(F.when(all_present(*keys) & provides, False), F.when(wanted, True))
@@ -64,13 +64,9 @@ def with_latest_readings(
         events.where(wanted | provides)
         .withColumn("_asks", F.explode(roles))
         .where(asks.isNotNull())
+        .withColumns({f"_{name}": F.when(~asks, kind.or_null) for name, kind in readings.items()})
     )
-    scans = {
-        f"_{name}": latest(
-            F.when(~asks & value.isNotNull(), F.struct(value.alias("value"), time.alias("time")))
-        )
-        for name, value in readings.items()
-    }
+    scans = {f"_{name}": latest(_stamped(F.col(f"_{name}"), time)) for name in readings}
     fresh = {
         name: F.when(F.col(f"_{name}.time") >= shift(time, -max_age), F.col(f"_{name}"))
         for name in readings
@@ -80,6 +76,10 @@ def with_latest_readings(
     return timeline.annotate(**scans).result().where(asks).withColumns(fresh).drop("_asks", *scans)
 
 
+def _stamped(value: Column, time: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(value.alias("value"), time.alias("time")))
+
+
 def sum_over_intervals(
     intervals: DataFrame, points: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
 ) -> DataFrame:

@@ -62,6 +62,15 @@ class KpiRules:
         """Whether ``value_num`` is an acceptable unit weight; false for NaN, null for null."""
         return F.col("value_num").between(self.low, self.high)
 
+    @property
+    def out_of_band(self) -> Column:
+        """The opposite of ``in_band``, for use as a filter.
+
+        NaN is named because some Parquet writers leave it out of a row group's statistics. A bare
+        comparison, pushed into the scan, would skip a group whose only rejects are NaN.
+        """
+        return ~self.in_band | F.isnan("value_num")
+
     @property
     def is_plausible(self) -> Column:
         """Whether ``value_num`` can be one unit at all: at most a band's width outside the band."""

@@ -1,9 +1,11 @@
 """The readings other than weights that describe a line: oil, air and machine state."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linepulse.functions.numbers import finite
+from linepulse.functions.numbers import is_finite
 
 # The process step of the air sensors, a line's main machine, and the machines' metrics.
 ENVIRONMENT = "ENV"
@@ -12,6 +14,23 @@ OIL_TEMP = "OIL_TEMP"
 RUNNING = "RUNNING"
 
 
+@dataclass(frozen=True)
+class Signal:
+    """Which events report something, as a condition that scans can apply, and its value in them."""
+
+    is_reported: Column
+    value: Column
+
+    @property
+    def or_null(self) -> Column:
+        """The value, or null for an event that does not report it."""
+        return F.when(self.is_reported, self.value)
+
+    def only_if(self, condition: Column) -> "Signal":
+        """The same signal from fewer events."""
+        return Signal(self.is_reported & condition, self.value)
+
+
 def is_environment() -> Column:
     """Whether an event is an air reading. Each carries a whole frame, whatever its metric."""
     return F.col("process") == ENVIRONMENT
@@ -22,11 +41,11 @@ def is_machine_state() -> Column:
     return (F.col("metric") == RUNNING) & F.col("value_bool").isNotNull()
 
 
-def oil_temperature() -> Column:
-    """The event's finite oil temperature, if it reports one."""
-    return F.when(F.col("metric") == OIL_TEMP, finite("value_num"))
+def oil_temperature() -> Signal:
+    """The finite oil temperatures."""
+    return Signal((F.col("metric") == OIL_TEMP) & is_finite("value_num"), F.col("value_num"))
 
 
-def air(quantity: str) -> Column:
-    """The event's finite air ``temperature`` or ``humidity``, if it reports one."""
-    return F.when(is_environment(), finite(quantity))
+def air(quantity: str) -> Signal:
+    """The air's finite ``temperature`` or ``humidity`` readings."""
+    return Signal(is_environment() & is_finite(quantity), F.col(quantity))

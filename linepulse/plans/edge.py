@@ -37,11 +37,7 @@ def edge_realtime_job(
     """Follow the edge logs from a start time, across restarts, and read the envelopes back."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.set_aside, trial.progress)
-    trial.replay(
-        "raw_logs",
-        ["id", "source_file"],
-        lambda session: start_edge_sender(session, *places, start),
-    )
+    trial.replay_logs(lambda session: start_edge_sender(session, *places, start))
     return _opened(trial.published())
 
 

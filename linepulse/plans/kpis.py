@@ -6,7 +6,7 @@ from linepulse.analytics import kpi_history, kpi_reports
 from linepulse.jobs import kpi as kpi_jobs
 from linepulse.operators import kpi, records
 from linepulse.plans.trial import Trial
-from linepulse.schemas import KPI_TOPIC
+from linepulse.schemas import KPI_TOPIC, PARSED_TOPIC
 from linepulse.sources.datasets import read_archive, read_dataset
 from linepulse.streaming.kpi_service import start_kpi_service
 from linepulse.streaming.live_tables import current_kpi_table, start_current_kpis
@@ -22,7 +22,9 @@ def kpi_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the KPI service, across restarts, and return the last published value of each KPI."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.set_aside, trial.progress)
-    trial.replay_messages("ingest_messages", lambda session: start_kpi_service(session, *places))
+    trial.replay_messages(
+        "ingest_messages", [PARSED_TOPIC], lambda session: start_kpi_service(session, *places)
+    )
     return kpi.final_values(records.decode_kpi_events(trial.published(KPI_TOPIC)))
 
 
@@ -36,7 +38,9 @@ def stream_current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         trial.set_aside,
         trial.progress,
     )
-    trial.replay_messages("ingest_messages", lambda session: start_current_kpis(session, *places))
+    trial.replay_messages(
+        "ingest_messages", [KPI_TOPIC], lambda session: start_current_kpis(session, *places)
+    )
     current = current_kpi_table(spark, trial.output).read()
     return current.select(*kpi_history.KPI_SERIES, "snapshot_time", "value_num")
 

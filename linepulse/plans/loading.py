@@ -14,9 +14,23 @@ from linepulse.sources.datasets import read_for_parsing
 from linepulse.streaming.loader import start_loader
 
 _LOADED_ROW = (
-    *("target", "event_time", "edge_ingest_time", "snapshot_time", *schemas.ROUTING),
-    *("dev_eui", "device_name", "battery_mv", "battery_status", "temperature", "humidity"),
-    *("weight", "value_num", "value_bool", "source_id", "kpi_type", "kpi_key"),
+    "target",
+    "event_time",
+    "edge_ingest_time",
+    "snapshot_time",
+    *schemas.ROUTING,
+    "dev_eui",
+    "device_name",
+    "battery_mv",
+    "battery_status",
+    "temperature",
+    "humidity",
+    "weight",
+    "value_num",
+    "value_bool",
+    "source_id",
+    "kpi_type",
+    "kpi_key",
 )
 
 
@@ -24,7 +38,9 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader, across restarts, and read its four tables back as one."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.output, trial.set_aside, trial.progress)
-    trial.replay_messages("ingest_messages", lambda session: start_loader(session, *places))
+    trial.replay_messages(
+        "ingest_messages", schemas.LOADED_TOPICS, lambda session: start_loader(session, *places)
+    )
     tables = warehouse.open_warehouse(spark, trial.output)
     contents = [
         tables.read(table)

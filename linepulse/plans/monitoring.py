@@ -13,35 +13,35 @@ _ARRIVAL_ORDER = ("arrival_seq",)
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final production and yield figure per line for every day that has closed."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(TIME_ORDER, production.start_daily_close)
+    trial.replay_archive(production.all_weighings, TIME_ORDER, production.start_daily_close)
     return Folder(spark, trial.output).read(production.CLOSED_WINDOW)
 
 
 def stream_sliding_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's yield over the last hour, every 15 minutes, with poor windows flagged."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(_ARRIVAL_ORDER, production.start_sliding_yield)
+    trial.replay_archive(production.weighed_units, _ARRIVAL_ORDER, production.start_sliding_yield)
     return production.read_sliding_yield(spark, trial.output)
 
 
 def stream_production_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's production runs, told apart by pauses in packing."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(TIME_ORDER, production.start_production_runs)
+    trial.replay_archive(production.pack_weighings, TIME_ORDER, production.start_production_runs)
     return production.read_production_runs(spark, trial.output, trial.progress)
 
 
 def stream_rejects_with_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected unit with its line's oil temperatures of the half hour before."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(TIME_ORDER, production.start_rejects_with_oil)
+    trial.replay_archive(production.rejects_and_oil, TIME_ORDER, production.start_rejects_with_oil)
     return production.read_rejects_with_oil(spark, trial.output, trial.progress)
 
 
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every device's last sighting, place and battery."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(_ARRIVAL_ORDER, live_tables.start_device_state)
+    trial.replay_archive(live_tables.device_reports, _ARRIVAL_ORDER, live_tables.start_device_state)
     sighting = ("first_seen", "last_seen", "events", *LINE, "device_name", "f_cnt")
     devices = live_tables.device_table(spark, trial.output).read()
     return devices.select("dev_eui", *sighting, "battery_mv", "battery_status", "battery_at")
@@ -50,12 +50,12 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for devices that fell silent for two hours, and when each returned."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(TIME_ORDER, alerts.start_silence_alerts)
+    trial.replay_archive(alerts.regular_reports, TIME_ORDER, alerts.start_silence_alerts)
     return alerts.read_silence_alerts(spark, trial.output)
 
 
 def stream_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for low batteries, each repeated at most once in 24 hours."""
     trial = Trial(spark, data_dir)
-    trial.replay_archive(_ARRIVAL_ORDER, alerts.start_battery_alerts)
+    trial.replay_archive(alerts.low_batteries, _ARRIVAL_ORDER, alerts.start_battery_alerts)
     return Folder(spark, trial.output).read(alerts.BATTERY_ALERT)

@@ -12,6 +12,7 @@ from linepulse.schemas import (
     KPI_WITH_WINDOW,
     PARSED_TOPIC,
     POSITION,
+    RAW_TOPICS,
     ROUTING,
 )
 from linepulse.sinks.warehouse import open_warehouse
@@ -36,7 +37,9 @@ def normalize_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the parser as a service, across restarts, and read its events back."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.topics, trial.progress)
-    trial.replay_messages("raw_messages", lambda session: start_parser(session, *places))
+    trial.replay_messages(
+        "raw_messages", RAW_TOPICS, lambda session: start_parser(session, *places)
+    )
     events = records.decode_canonical(trial.published(PARSED_TOPIC))
     return records.with_origin(events, ARRIVAL).select(*_PUBLISHED_EVENT)
 
@@ -45,7 +48,9 @@ def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run parser, KPI service and loader together, and return the last loaded value of each KPI."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.topics, trial.output, trial.set_aside, trial.progress)
-    trial.replay_messages("raw_messages", lambda session: start_all_stages(session, *places))
+    trial.replay_messages(
+        "raw_messages", RAW_TOPICS, lambda session: start_all_stages(session, *places)
+    )
     return kpi.final_values(open_warehouse(spark, trial.output).read(KPI_WITH_WINDOW))
 
 
@@ -53,7 +58,9 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplinks accepted by a retransmission filter that forgets old counters."""
     trial = Trial(spark, data_dir)
     places = (trial.inbox, trial.output, trial.progress)
-    trial.replay_messages("raw_messages", lambda session: start_bounded_dedup(session, *places))
+    trial.replay_messages(
+        "raw_messages", RAW_TOPICS, lambda session: start_bounded_dedup(session, *places)
+    )
     return Folder(spark, trial.output).read(ACCEPTED_UPLINK)
 
 

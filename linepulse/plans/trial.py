@@ -4,16 +4,19 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.schemas import ARCHIVED_EVENT
 from linepulse.session import streaming_session
 from linepulse.sources import replay
 from linepulse.sources.bus import FolderBus
-from linepulse.sources.datasets import dataset_path, read_dataset, stream_table
+from linepulse.sources.datasets import dataset_path, read_archive, read_dataset, stream_table
 from linepulse.storage import scratch_folder
 from linepulse.streaming.runtime import Progress, Started, run_through
 
+Service = Callable[[SparkSession], Started]
+Monitor = Callable[[DataFrame, str, Progress], StreamingQuery]
+
 
 class Trial:
     """The inputs of one data folder, and fresh locations for everything that a run writes."""
@@ -36,30 +39,33 @@ class Trial:
         """The messages that the run put on ``topics``, by default on any."""
         return FolderBus((self.folder / "topics").create()).read(topics or None)
 
-    def replay(
-        self, dataset: str, order: Sequence[str], start: Callable[[SparkSession], Started]
-    ) -> None:
-        """Feed a table, in ``order``, through ``inbox`` to the service that ``start`` starts."""
+    def replay_logs(self, start: Service) -> None:
+        """Feed the edge logs, each file in id order, to a service that follows ``inbox``."""
         session = streaming_session(self.spark)
-        rows = read_dataset(session, self.data_dir, dataset)
-        run_through(replay.deliver(rows, order, self.folder / "inbox"), lambda: start(session))
+        logs = read_dataset(session, self.data_dir, "raw_logs")
+        deliveries = replay.deliver(logs, ["id", "source_file"], self.folder / "inbox")
+        run_through(deliveries, lambda: start(session))
 
-    def replay_messages(self, dataset: str, start: Callable[[SparkSession], Started]) -> None:
-        """``replay`` messages in arrival order, with ``inbox`` as their bus."""
+    def replay_messages(self, dataset: str, topics: Sequence[str], start: Service) -> None:
+        """Feed ``topics``, in arrival order, to a service whose bus is ``inbox``."""
         session = streaming_session(self.spark)
-        messages = read_dataset(session, self.data_dir, dataset)
-        run_through(
-            replay.deliver_messages(messages, self.folder / "inbox"), lambda: start(session)
-        )
+        messages = read_dataset(session, self.data_dir, dataset).where(F.col("topic").isin(*topics))
+        deliveries = replay.deliver_messages(messages, self.folder / "inbox")
+        run_through(deliveries, lambda: start(session))
 
     def replay_archive(
-        self, order: Sequence[str], start: Callable[[DataFrame, str, Progress], StreamingQuery]
+        self, selection: Callable[[DataFrame], DataFrame], order: Sequence[str], start: Monitor
     ) -> None:
-        """``replay`` the event archive into a monitor that writes to ``output``."""
+        """Feed the archive, in ``order``, to a monitor that writes to ``output``.
+
+        ``selection`` is the monitor's own first step. Applied here too, it reaches the scan.
+        """
+        session = streaming_session(self.spark)
+        events = selection(read_archive(session, self.data_dir))
 
-        def start_on_inbox(session: SparkSession) -> StreamingQuery:
+        def start_on_inbox() -> StreamingQuery:
             return start(
-                stream_table(session, self.inbox, ARCHIVED_EVENT), self.output, self.progress
+                stream_table(session, self.inbox, events.schema), self.output, self.progress
             )
 
-        self.replay("canonical_events", order, start_on_inbox)
+        run_through(replay.deliver(events, order, self.folder / "inbox"), start_on_inbox)

@@ -17,6 +17,7 @@ RAW_TOPICS = ("sensor.env.raw", "sensor.scale.raw", "machine.raw")
 PARSED_TOPIC = "sensor.parsed"
 DEAD_LETTER_TOPIC = "sensor.parse.dlq"
 KPI_TOPIC = "kpi.event"
+LOADED_TOPICS = (PARSED_TOPIC, KPI_TOPIC)
 
 # Reasons on the dead-letter topic.
 PARSE_FAILED = "PARSE_FAILED"

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type carries the statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Services run the same plans in every micro-batch, and more of them than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column slows down building the wide parser plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

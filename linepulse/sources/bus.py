@@ -97,12 +97,13 @@ class FolderBus:
     def _positioned(self, messages: DataFrame, label: str) -> DataFrame:
         """Sort, serialize and number a batch.
 
-        Range partitioning spreads a flooding key over consecutive partitions, so arrival order
-        still follows its origins. A batch's offsets start above those of all batches before it.
+        Partitions are consecutive ranges of origins, whatever the keys. So a flooding key is spread
+        evenly, and a catch-up over several days does not make one scale late against another. A
+        batch's offsets start above those of all batches before it.
         """
         numbers = self.folder / "_batch_numbers"
         batch_number = int(numbers.remember(label, str(numbers.count("*"))))
-        order = [ROUTE, "topic", "msg_key", "origin"]
+        order = [ROUTE, "origin"]
         row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**_OFFSET_BITS - 1)
         return (
             with_route(messages)

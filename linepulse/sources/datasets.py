@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from linepulse import schemas
 from linepulse.sources import edge_databases
-from linepulse.storage import Folder
+from linepulse.storage import Folder, materialize
 
 SQLITE_PREFIX = "sqlite:"
 _LEAST_SPLIT_BYTES = 4 * 2**20
@@ -67,9 +67,12 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_edge_logs(spark: SparkSession, location: str) -> DataFrame:
-    """Edge logs from a Parquet table or from a folder of SQLite databases."""
+    """Edge logs from a Parquet table or from a folder of SQLite databases.
+
+    Databases are copied out once, so that every pass sees the same rows while they keep growing.
+    """
     if _holds_databases(spark, location):
-        return edge_databases.scan(spark, location.removeprefix(SQLITE_PREFIX))
+        return materialize(edge_databases.scan(spark, location.removeprefix(SQLITE_PREFIX)), "logs")
     return read_table(spark, location, schemas.EDGE_LOG)
 
 

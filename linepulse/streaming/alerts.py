@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linepulse.functions.instants import DAY, HOUR, period_number, shift
 from linepulse.operators.kpi import WEIGHT
 from linepulse.operators.throttle import RepeatRule
-from linepulse.schemas import ARCHIVED_EVENT, LINE, TEXT, TIME, layout, pick
+from linepulse.schemas import ARCHIVED_EVENT, LINE, TEXT, TIME, TIME_ORDER, layout, pick
 from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.storage import Folder
@@ -32,12 +32,22 @@ SILENCE_ALERT = layout(dev_eui=TEXT, last_seen=TIME, alert_at=TIME, resumed_at=T
 _WATCHED_DEVICE = layout(dev_eui=TEXT, last_seen=TIME, alerted_for=TIME)
 
 
+def low_batteries(events: DataFrame) -> DataFrame:
+    """The events that may raise a battery alert."""
+    is_low = F.col("battery_status").isin(*LOW_BATTERY_STATES)
+    return events.where(is_low).select(*BATTERY_ALERT.names)
+
+
+def regular_reports(events: DataFrame) -> DataFrame:
+    """The events whose absence means something. Scales are left out: they report only when used."""
+    return events.where(F.col("metric") != WEIGHT).select("dev_eui", "metric", *TIME_ORDER)
+
+
 def start_battery_alerts(
     events: DataFrame, destination: str, progress: Progress, repeat_after: timedelta = DAY
 ) -> StreamingQuery:
     """Append an alert per device and low battery state, at most one in ``repeat_after``."""
-    is_low = F.col("battery_status").isin(*LOW_BATTERY_STATES)
-    low = events.where(is_low).select(*BATTERY_ALERT.names)
+    low = low_batteries(events)
     rule = RepeatRule(("dev_eui", "battery_status"), hold=repeat_after)
     return progress.append_to(drop_repeats(low, rule, ["arrival_seq"]), destination)
 
@@ -48,7 +58,7 @@ def start_silence_alerts(
     """Append an alert when a device is silent for longer than ``limit``, and again on its return.
 
     Time is the latest event of any device, to the microsecond, so an alert neither waits for the
-    silent device nor depends on the wall clock. Scales are left out: they report only when used.
+    silent device nor depends on the wall clock.
     """
     spark = events.sparkSession
     alerts = Folder(spark, destination)
@@ -67,8 +77,7 @@ def start_silence_alerts(
             append_once(notices, alerts, label)
             watched.commit(devices, label)
 
-    sightings = events.where(F.col("metric") != WEIGHT).select("dev_eui", "edge_ingest_time")
-    return progress.for_each_batch(sightings, "silence", check)
+    return progress.for_each_batch(regular_reports(events), "silence", check)
 
 
 def _pauses(watched: DataFrame, sightings: DataFrame, limit: timedelta) -> DataFrame:

@@ -80,10 +80,17 @@ def device_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(Folder(spark, path), _DEVICE)
 
 
+def device_reports(events: DataFrame) -> DataFrame:
+    """What each event says about its device."""
+    health = ("f_cnt", "battery_mv", "battery_status")
+    return events.select("dev_eui", *schemas.TIME_ORDER, *schemas.LINE, "device_name", *health)
+
+
 def start_device_state(events: DataFrame, destination: str, progress: Progress) -> StreamingQuery:
     """Keep ``device_table`` up to date; a late event counts but never overwrites newer state."""
     time, arrival = F.col("edge_ingest_time"), F.col("arrival_seq")
-    states_of_one_event = events.withColumns(
+    reports = device_reports(events)
+    states_of_one_event = reports.withColumns(
         {
             "first_seen": time,
             "events": F.lit(1).cast("long"),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linepulse.jobs.support import run_together
 from linepulse.operators import records
 from linepulse.operators.routing import route_by_process
-from linepulse.schemas import KPI, KPI_TOPIC, PARSED_TOPIC, Table
+from linepulse.schemas import KPI, KPI_TOPIC, LOADED_TOPICS, PARSED_TOPIC, Table
 from linepulse.sinks.files import append_once
 from linepulse.sinks.warehouse import open_warehouse
 from linepulse.sources.bus import open_bus
@@ -59,7 +59,7 @@ def start_loader(
             writes.append(partial(append_once, records.failed_records(decoded), set_aside, label))
             run_together(spark, [partial(_retrying, write, retry_pauses_s) for write in writes])
 
-    stream = open_bus(spark, source).stream([PARSED_TOPIC, KPI_TOPIC])
+    stream = open_bus(spark, source).stream(LOADED_TOPICS)
     return progress.for_each_batch(stream, "loader", load)
 
 

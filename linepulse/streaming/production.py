@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.functions.instants import HOUR, MINUTE, interval_text, period_number, shift
-from linepulse.functions.numbers import is_finite
 from linepulse.operators import kpi
-from linepulse.operators.signals import OIL_TEMP
-from linepulse.schemas import BOOLEAN, DOUBLE, LINE, LONG, TEXT, TIME, layout
+from linepulse.operators.signals import oil_temperature
+from linepulse.schemas import BOOLEAN, DOUBLE, LINE, LONG, TEXT, TIME, TIME_ORDER, layout
 from linepulse.sinks.files import append_once
 from linepulse.storage import Folder
 from linepulse.streaming.runtime import Progress
@@ -35,11 +34,35 @@ REJECT_WITH_OIL = layout(
 
 RUN_PAUSE = 30 * MINUTE
 
+_READING = (*TIME_ORDER, *LINE, "device_type", "metric", "value_num")
+
 # Spark's watermark starts at the epoch and drops whatever is not after it, such as the events of
 # an edge whose clock was never set. So watermarks follow a clock that is 2,000 years ahead.
 _CLOCK_LEAD = timedelta(days=730_485)
 
 
+def all_weighings(events: DataFrame) -> DataFrame:
+    """What the daily close reads."""
+    return events.where(kpi.is_weighing()).select(*_READING)
+
+
+def weighed_units(events: DataFrame) -> DataFrame:
+    """What the sliding yield reads."""
+    is_weighed_unit = kpi.is_weighing(kpi.UNIT_SCALE) & F.col("value_num").isNotNull()
+    return events.where(is_weighed_unit).select(*_READING)
+
+
+def pack_weighings(events: DataFrame) -> DataFrame:
+    """What the production runs read."""
+    return events.where(kpi.is_weighing(kpi.PACK_SCALE)).select(*_READING)
+
+
+def rejects_and_oil(events: DataFrame, rules: kpi.KpiRules = kpi.STANDARD_RULES) -> DataFrame:
+    """The units outside the band and the oil readings: both sides of their join."""
+    is_reject = kpi.is_weighing(kpi.UNIT_SCALE) & rules.out_of_band
+    return events.where(is_reject | oil_temperature().is_reported).select(*_READING)
+
+
 def _with_clock(events: DataFrame, delay: timedelta) -> DataFrame:
     """Add the watermarked ``clock``, behind which an event may be by ``delay``."""
     timed = events.withColumn("clock", shift("edge_ingest_time", _CLOCK_LEAD))
@@ -63,7 +86,7 @@ def start_daily_close(
 ) -> StreamingQuery:
     """Append each line's final KPIs once, when any line's weighing has passed the day's grace."""
     tallies = (
-        _with_clock(kpi.weighings(events, rules), rules.grace)
+        _with_clock(kpi.weighings(all_weighings(events), rules), rules.grace)
         .groupBy(_clock_window(rules.window), *LINE, "kpi_type")
         .agg(*kpi.tally_sums())
         .withColumn("window_start", _real_time("window.start"))
@@ -87,7 +110,7 @@ def start_sliding_yield(
 
     Windows stay open for late weighings for ever, unless ``forget_after`` sets a watermark.
     """
-    units = events.where(kpi.is_weighing(kpi.UNIT_SCALE) & F.col("value_num").isNotNull())
+    units = weighed_units(events)
     if forget_after is not None:
         units = units.withWatermark("edge_ingest_time", interval_text(forget_after))
     window = F.window("edge_ingest_time", interval_text(length), interval_text(step))
@@ -130,7 +153,7 @@ def start_production_runs(
 ) -> StreamingQuery:
     """Append a line's production run once its packing has paused for longer than ``pause``."""
     sessions = (
-        _with_clock(events.where(kpi.is_weighing(kpi.PACK_SCALE)), rules.grace)
+        _with_clock(pack_weighings(events), rules.grace)
         .groupBy(F.session_window("clock", interval_text(pause)), *LINE)
         .agg(F.count("*").alias("count"), F.sum("value_num").alias("sum"))
     )
@@ -163,18 +186,18 @@ def start_rejects_with_oil(
     progress: Progress,
     look_back: timedelta = 30 * MINUTE,
     rules: kpi.KpiRules = kpi.STANDARD_RULES,
-    salts: int = 2,
+    salts: int = 1,
 ) -> StreamingQuery:
     """Append each rejected unit with every oil reading of its line in the ``look_back`` before.
 
     A reject without any gets one row with null oil columns. Both sides are also keyed by time
-    slot and salt, which divides a busy line among tasks and confines each search to one slot.
+    slot, which divides a busy line among tasks and confines each search to one slot. More
+    ``salts`` divide each slot further, at the price of that many copies of the oil readings.
     """
     time = F.col("edge_ingest_time")
     slot = period_number(time, look_back)
-    is_reject = kpi.is_weighing(kpi.UNIT_SCALE) & ~rules.in_band
-    is_oil = (F.col("metric") == OIL_TEMP) & is_finite("value_num")
-    rejects = _with_clock(events.where(is_reject), rules.grace).select(
+    both = rejects_and_oil(events, rules)
+    rejects = _with_clock(both.where(kpi.is_weighing()), rules.grace).select(
         *LINE,
         slot.alias("slot"),
         F.pmod(F.hash("arrival_seq"), F.lit(salts)).alias("salt"),
@@ -183,7 +206,7 @@ def start_rejects_with_oil(
         time.alias("reject_time"),
         F.col("value_num").alias("reject_value"),
     )
-    oil = _with_clock(events.where(is_oil), rules.grace).select(
+    oil = _with_clock(both.where(oil_temperature().is_reported), rules.grace).select(
         *LINE,
         F.explode(F.array(slot, slot + 1)).alias("slot"),
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),

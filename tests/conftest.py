@@ -27,7 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

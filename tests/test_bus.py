@@ -11,12 +11,13 @@ from tests.builders import archive, at, event, rows_of
 
 
 def numbered(spark, count, topic="a.raw"):
-    """Shuffled messages of one key whose record and origin are their number."""
+    """Shuffled messages, mostly of one key, whose record and origin are their number."""
     numbers = spark.range(count).orderBy(F.rand(1))
-    return outgoing(numbers, F.lit(topic), F.lit("k"), F.struct("id"), ["id"])
+    key = F.when(F.col("id") % 10 == 0, "rare").otherwise("flooding")
+    return outgoing(numbers, F.lit(topic), key, F.struct("id"), ["id"])
 
 
-def test_a_flooding_key_is_spread_but_keeps_its_order(spark, folder, configure):
+def test_a_flooding_key_is_spread_and_the_topic_keeps_its_order(spark, folder, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     bus = FolderBus(folder)
     bus.publish(numbered(spark, 500), "flood")
@@ -52,22 +53,22 @@ def test_a_kafka_address_carries_connector_options(spark):
     }
 
 
-def test_kafka_rows_keep_order_and_origin(spark):
+def test_kafka_rows_keep_each_keys_order_and_their_origin(spark):
     sent = to_kafka_rows(numbered(spark, 20))
-    texts = [f'{{"id":{number}}}' for number in range(20)]
-    assert [row.value for row in sent.collect()] == texts
-
-    as_consumed = {name: F.col(name).cast("binary") for name in ("key", "value")}
-    as_consumed |= {
-        "partition": F.lit(0),
+    as_consumed = {
+        "key": F.col("key").cast("binary"),
+        "value": F.col("value").cast("binary"),
+        "partition": F.spark_partition_id(),
         "offset": F.monotonically_increasing_id(),
         "timestamp": F.now(),
     }
     received = from_kafka_rows(sent.withColumns(as_consumed))
     assert received.schema.toNullable() == MESSAGE
-    assert rows_of(received, "msg_key", "msg_value", "origin") == [
-        ("k", text, text) for text in sorted(texts)
-    ]
+    assert received.select("msg_key", "msg_partition").distinct().count() == 2
+
+    in_order = rows_of(received, "msg_key", "msg_offset", "msg_value", "origin")
+    numbers = [*range(1, 10), *range(11, 20), 0, 10]
+    assert [row[2:] for row in in_order] == [(f'{{"id":{number}}}',) * 2 for number in numbers]
 
 
 @pytest.mark.parametrize("count", [0, 1, 600])

@@ -3,6 +3,8 @@
 import math
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from linepulse.analytics.kpi_reports import dropped_as_late
@@ -28,6 +30,11 @@ def test_the_band_includes_its_limits_and_rejects_nan(spark):
     assert rows_of(window_kpis(events), "value_num", "ok_count", "reject_count") == [(0.5, 3, 3)]
 
 
+def test_a_nan_reject_is_found_although_the_files_statistics_hide_it(spark, tmp_path):
+    pq.write_table(pa.table({"value_num": [14.0, math.nan, None]}), tmp_path / "units.parquet")
+    assert spark.read.parquet(str(tmp_path)).where(KpiRules().out_of_band).count() == 1
+
+
 def test_only_null_weights_give_zero(spark):
     events = archive(spark, [pack(at(0), None), unit(at(0), None)])
     assert rows_of(window_kpis(events), "kpi_type", "value_num") == [

@@ -4,6 +4,7 @@ The broken records are made up for the tests.
 """
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -172,7 +173,7 @@ def test_a_reject_meets_the_oil_of_both_ends_of_its_half_hour(spark, folder):
     def oil(time):
         return event(time, metric="OIL_TEMP", value_num=170.0)
 
-    monitor = Monitor(folder, production.start_rejects_with_oil)
+    monitor = Monitor(folder, partial(production.start_rejects_with_oil, salts=3))
     monitor.feed(unit(EPOCH, 1.0), oil(at(10, microseconds=-1)), oil(at(10)), unit(at(40), 16.0))
     monitor.feed(
         oil(at(40)), unit(at(40), 14.0), unit(at(41), 1.0, line_id=None), unit(at(71), 1.0)

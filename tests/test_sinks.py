@@ -1,6 +1,7 @@
 """Writes must be repeatable, and must survive a crash at any step."""
 
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from linepulse.schemas import ARCHIVED_EVENT, MACHINE, SENSOR_ENV, SENSOR_SCALE
 from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.sinks.warehouse import open_warehouse
-from linepulse.storage import Folder, materialize
+from linepulse.storage import Folder, materialize, scratch_folder
 from tests.builders import archive, at, event, rows_of
 
 
@@ -114,4 +115,12 @@ def test_a_table_retires_only_snapshots_that_it_wrote_itself(spark, folder):
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
