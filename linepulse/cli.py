@@ -81,6 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands; their help texts are the functions' docstrings."""
     parser = argparse.ArgumentParser(
         prog="linepulse", description="Factory telemetry on Apache Spark."
     )
@@ -149,17 +150,19 @@ def _add_options(command: argparse.ArgumentParser, functions: Iterable[Callable]
 
 
 def instant(text: str) -> datetime:
+    """An option's text as a time."""
     return require_instant(text, "the value")
 
 
 def seconds(text: str) -> timedelta:
+    """An option's text as a duration."""
     return timedelta(seconds=float(text))
 
 
 def _settings(function: Callable, options: argparse.Namespace) -> dict[str, object]:
-    """The function's arguments; raises ValueError if one is missing or out of range."""
+    """The function's arguments; raises ValueError if one is missing, stray or out of range."""
     parameters, given = _parameters(function), dict(vars(options))
-    if "progress" in parameters and options.checkpoint:
+    if given.get("checkpoint"):
         given["progress"] = Progress(options.checkpoint, None if options.once else options.every)
     if "rules" in parameters:
         given["rules"] = KpiRules(options.window, options.grace, options.low, options.high)
@@ -172,6 +175,9 @@ def _settings(function: Callable, options: argparse.Namespace) -> dict[str, obje
     ]
     if missing := [_flag(name) for name in required if name not in settings]:
         raise ValueError(f"{', '.join(missing)} must be given")
+    offered = {name for other in COMMANDS[options.command].values() for name in _parameters(other)}
+    if stray := [_flag(name) for name in sorted(offered - parameters.keys()) if given.get(name)]:
+        raise ValueError(f"{', '.join(stray)} belongs to another mode")
     return settings
 
 

@@ -36,12 +36,14 @@ def activity_profiles(events: DataFrame, min_weighings: int = 20) -> DataFrame:
 def cluster_line_days(events: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Group the activity profiles by k-means; a large ``distance`` marks an unusual day."""
     profiles = materialize(activity_profiles(events), "profiles")
-    if profiles.isEmpty():
+    # Spark's k-means fails if its seeding finds fewer distinct centres than it was asked for.
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        means = KMeans(k=clusters, predictionCol="cluster_id", seed=seed, maxIter=100, tol=1e-6)
-        assigned = means.fit(vectors).transform(vectors)
+        means = KMeans(k=clusters, initSteps=clusters, seed=seed, maxIter=100, tol=1e-6)
+        assigned = means.setPredictionCol("cluster_id").fit(vectors).transform(vectors)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[at]) for at in _HOURS))
     one_row_per_cluster = assigned.groupBy("cluster_id").agg(mean_profile.alias("centre"))

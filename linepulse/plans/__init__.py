@@ -1,5 +1,5 @@
 """Named queries over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that runs a job lets it write to a fresh folder in ``spark.checkpoint.dir``. Beside each
-module, ``<module>_sql`` states the same results in plain DuckDB SQL, against which they are tested.
+A query that runs a job lets it write to a fresh folder in ``spark.checkpoint.dir``. Where SQL
+can state a result, ``<module>_sql`` does so for DuckDB, and the query is tested against that.
 """

@@ -1,6 +1,7 @@
 """Queries on the edge logs."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,15 @@ def edge_realtime_job(
 ) -> DataFrame:
     """Follow the edge logs from a start time, across restarts, and read the envelopes back."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.topics, trial.set_aside, trial.progress)
-    trial.replay_logs(lambda session: start_edge_sender(session, *places, start))
+    service = partial(
+        start_edge_sender,
+        source=trial.inbox,
+        destination=trial.topics,
+        audit=trial.set_aside,
+        progress=trial.progress,
+        start=start,
+    )
+    trial.replay_logs(service)
     return _opened(trial.published())
 
 

@@ -1,5 +1,7 @@
 """Queries on production and yield."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.analytics import kpi_history, kpi_reports
@@ -21,26 +23,29 @@ def kpi_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the KPI service, across restarts, and return the last published value of each KPI."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.topics, trial.set_aside, trial.progress)
-    trial.replay_messages(
-        "ingest_messages", [PARSED_TOPIC], lambda session: start_kpi_service(session, *places)
+    service = partial(
+        start_kpi_service,
+        source=trial.inbox,
+        destination=trial.topics,
+        quarantine=trial.set_aside,
+        progress=trial.progress,
     )
+    trial.replay_messages("ingest_messages", [PARSED_TOPIC], service)
     return kpi.final_values(records.decode_kpi_events(trial.published(KPI_TOPIC)))
 
 
 def stream_current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's current KPI values, from upserting the update stream over the stored history."""
     trial = Trial(spark, data_dir)
-    places = (
-        trial.source("kpi_snapshots"),
-        trial.inbox,
-        trial.output,
-        trial.set_aside,
-        trial.progress,
-    )
-    trial.replay_messages(
-        "ingest_messages", [KPI_TOPIC], lambda session: start_current_kpis(session, *places)
+    service = partial(
+        start_current_kpis,
+        history=trial.source("kpi_snapshots"),
+        source=trial.inbox,
+        destination=trial.output,
+        quarantine=trial.set_aside,
+        progress=trial.progress,
     )
+    trial.replay_messages("ingest_messages", [KPI_TOPIC], service)
     current = current_kpi_table(spark, trial.output).read()
     return current.select(*kpi_history.KPI_SERIES, "snapshot_time", "value_num")
 

@@ -1,6 +1,6 @@
 """Queries that move parsed events between the bus, the archive and the warehouse."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +37,14 @@ _LOADED_ROW = (
 def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader, across restarts, and read its four tables back as one."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.output, trial.set_aside, trial.progress)
-    trial.replay_messages(
-        "ingest_messages", schemas.LOADED_TOPICS, lambda session: start_loader(session, *places)
+    service = partial(
+        start_loader,
+        source=trial.inbox,
+        destination=trial.output,
+        quarantine=trial.set_aside,
+        progress=trial.progress,
     )
+    trial.replay_messages("ingest_messages", schemas.LOADED_TOPICS, service)
     tables = warehouse.open_warehouse(spark, trial.output)
     contents = [
         tables.read(table)

@@ -1,5 +1,7 @@
 """Queries on the raw topics and their dead letters."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.analytics import messages
@@ -36,10 +38,14 @@ def normalize_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the parser as a service, across restarts, and read its events back."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.topics, trial.topics, trial.progress)
-    trial.replay_messages(
-        "raw_messages", RAW_TOPICS, lambda session: start_parser(session, *places)
+    service = partial(
+        start_parser,
+        source=trial.inbox,
+        events_to=trial.topics,
+        dead_letters_to=trial.topics,
+        progress=trial.progress,
     )
+    trial.replay_messages("raw_messages", RAW_TOPICS, service)
     events = records.decode_canonical(trial.published(PARSED_TOPIC))
     return records.with_origin(events, ARRIVAL).select(*_PUBLISHED_EVENT)
 
@@ -47,20 +53,25 @@ def normalize_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run parser, KPI service and loader together, and return the last loaded value of each KPI."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.topics, trial.output, trial.set_aside, trial.progress)
-    trial.replay_messages(
-        "raw_messages", RAW_TOPICS, lambda session: start_all_stages(session, *places)
+    service = partial(
+        start_all_stages,
+        source=trial.inbox,
+        bus=trial.topics,
+        destination=trial.output,
+        quarantine=trial.set_aside,
+        progress=trial.progress,
     )
+    trial.replay_messages("raw_messages", RAW_TOPICS, service)
     return kpi.final_values(open_warehouse(spark, trial.output).read(KPI_WITH_WINDOW))
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uplinks accepted by a retransmission filter that forgets old counters."""
     trial = Trial(spark, data_dir)
-    places = (trial.inbox, trial.output, trial.progress)
-    trial.replay_messages(
-        "raw_messages", RAW_TOPICS, lambda session: start_bounded_dedup(session, *places)
+    service = partial(
+        start_bounded_dedup, source=trial.inbox, destination=trial.output, progress=trial.progress
     )
+    trial.replay_messages("raw_messages", RAW_TOPICS, service)
     return Folder(spark, trial.output).read(ACCEPTED_UPLINK)
 
 

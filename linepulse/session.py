@@ -1,7 +1,9 @@
 """Spark sessions with the settings that suit the jobs. No result depends on these settings."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -47,5 +49,7 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     partitions = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     wanted = STREAMING_SETTINGS | chosen | {"spark.sql.shuffle.partitions": str(partitions)}
     for name, value in wanted.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # A reused session may list application-wide settings, which cannot be set on another.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     return session

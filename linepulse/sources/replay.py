@@ -1,6 +1,7 @@
 """Stored history as a stream, in the order in which it happened."""
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from linepulse.operators.blocks import find_cuts, with_cuts_passed
 from linepulse.schemas import ARRIVAL_ORDER
 from linepulse.sources.bus import ROUTE, with_route
-from linepulse.storage import Folder, scratch_folder
+from linepulse.storage import Folder
 
 MIN_DELIVERIES = 3
 ROWS_PER_CORE = 1_000_000
@@ -37,7 +38,7 @@ def deliver(
     cuts = spark.createDataFrame(find_cuts(rows, place, size=max(1, math.ceil(total / deliveries))))
     sliced = with_cuts_passed(rows, _DELIVERY, cuts.scalar(), place, deliveries - 1)
     sliced = sliced.withColumn(_DELIVERY, F.least(_DELIVERY, F.lit(deliveries - 1)))
-    waiting = scratch_folder(spark, "replay")
+    waiting = inbox.parent / f"_waiting-{uuid.uuid4().hex}"
     sliced.write.partitionBy(_DELIVERY, *subfolders).parquet(waiting.path)
 
     inbox.create()

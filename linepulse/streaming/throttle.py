@@ -3,17 +3,17 @@
 Three choices keep it cheap and exact:
 
 - Counter keys are nearly all distinct, and a Python call for each would dominate the cost. If the
-  last key is an integer, each page of 512 neighbouring values (slots) shares one state entry.
+  last key is an integer, each *page* of 512 neighbouring values (slots) shares one state entry.
 - Only a *contender*, a row whose clock exceeds those of all earlier rows of its key, can be
   accepted. Rows are thinned to contenders before the shuffle and again as they are gathered, so
   what a task holds of a flooding key is bounded by the ticks that the micro-batch spans.
-- Rows travel through pandas as JSON, which keeps null apart from NaN and any date intact.
+- A row reaches the state as one text *entry*: its sortable rank, slot, clock and JSON. Spark
+  converts every column anew for every page, and pandas would confuse null with NaN.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ from linepulse.schemas import TEXT, TIME
 
 _PAGE_BITS = 9
 _BYPASS = "bypass-"
-_BYPASS_GROUPS = 64
+_BYPASS_PAGES = 64
 _STATE = "slots array<long>, anchors array<long>"
 
 
@@ -46,32 +46,35 @@ def drop_repeats(
     the stream's latest time may be dropped unjudged, and an anchor is forgotten once only such
     rows could repeat it.
     """
-    packed = _pack(stream, rule, order)
-    contenders = packed.mapInPandas(_thin_out, packed.schema)
-    timeout = GroupStateTimeout.NoTimeout
-    if overdue_after is not None:
+    paged = _paged(stream, rule, order)
+    contenders = paged.mapInPandas(_thin_out, paged.schema)
+    entry = F.concat_ws(" ", "rank", "slot", "clock", "row").alias("entry")
+    if overdue_after is None:
+        entries, timeout = contenders.select("page", entry), GroupStateTimeout.NoTimeout
+    else:
         # The watermark counts whole milliseconds from the epoch and drops rows that are not past
         # it. The last instant of a row's tick, and at least 1, errs on the side of judging it.
-        tick_end = (F.col("clock") + 1) * micros(rule.tick) - 1
-        timed = contenders.withColumn("seen", F.timestamp_micros(F.greatest(tick_end, F.lit(1))))
-        contenders = timed.withWatermark("seen", interval_text(overdue_after))
+        tick_end = F.greatest((F.col("clock") + 1) * micros(rule.tick) - 1, F.lit(1))
+        timed = contenders.select("page", entry, F.timestamp_micros(tick_end).alias("seen"))
+        entries = timed.withWatermark("seen", interval_text(overdue_after))
         timeout = GroupStateTimeout.EventTimeTimeout
 
-    judge = _PageJudge(rule.hold_ticks, micros(rule.tick), forgets=overdue_after is not None)
-    kept = contenders.groupBy("page").applyInPandasWithState(
-        judge.run, "row string", _STATE, "append", timeout
-    )
-    return evaluated_once(kept, "_row", from_wire("row", stream.schema)).select("_row.*")
+    keeper = _AnchorKeeper(rule.hold_ticks, micros(rule.tick), forgets=overdue_after is not None)
+    pages = entries.groupBy("page")
+    kept = pages.applyInPandasWithState(keeper.run, "entry string", _STATE, "append", timeout)
+    row = from_wire(F.split("entry", " ", 4)[3], stream.schema)
+    return evaluated_once(kept, "row", row).select("row.*")
 
 
-def _pack(stream: DataFrame, rule: RepeatRule, order: Sequence[str]) -> DataFrame:
-    """Rows as their ``page`` and an ``_Entry``; those that bypass the rule get stateless pages."""
+def _paged(stream: DataFrame, rule: RepeatRule, order: Sequence[str]) -> DataFrame:
+    """Each row's page and the parts of its entry; rows that bypass the rule get stateless pages."""
     *leading, last = map(F.col, rule.keys)
     page, slot = last, F.lit(0)
     if isinstance(stream.schema[rule.keys[-1]].dataType, IntegralType):
         page, slot = F.shiftright(last, _PAGE_BITS), last
     page_key = to_wire(F.struct(*leading, page.alias("page")))
-    bypass = F.concat(F.lit(_BYPASS), F.pmod(F.hash(*order), F.lit(_BYPASS_GROUPS)).cast("string"))
+    spread = max(_BYPASS_PAGES, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bypass = F.concat(F.lit(_BYPASS), F.pmod(F.hash(*order), F.lit(spread)).cast("string"))
     return stream.select(
         F.when(rule.applies, page_key).otherwise(bypass).alias("page"),
         F.concat_ws(".", *(_sortable_hex(stream, name) for name in order)).alias("rank"),
@@ -90,13 +93,6 @@ def _sortable_hex(stream: DataFrame, name: str) -> Column:
     return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
 
 
-class _Entry(NamedTuple):
-    rank: str
-    slot: int
-    clock: int
-    row: str
-
-
 def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the contenders of each batch, and every row that bypasses the rule."""
     for batch in batches:
@@ -106,31 +102,32 @@ def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[(leads & is_first) | rows["page"].str.startswith(_BYPASS)]
 
 
-def _accept(entries: Iterable[_Entry], anchors: dict[int, int], hold: int) -> list[_Entry]:
+def _accept(entries: Iterable[str], anchors: dict[int, int], hold: int) -> list[str]:
     """Apply the rule in order and move ``anchors`` along. A hold of 0 accepts the contenders."""
     accepted = []
     for entry in sorted(entries):
-        if entry.slot not in anchors or entry.clock - anchors[entry.slot] > hold:
-            anchors[entry.slot] = entry.clock
+        slot, clock = map(int, entry.split(" ", 3)[1:3])
+        if slot not in anchors or clock - anchors[slot] > hold:
+            anchors[slot] = clock
             accepted.append(entry)
     return accepted
 
 
-def _gather(chunks: Iterable[pd.DataFrame]) -> list[_Entry]:
+def _gather(chunks: Iterable[pd.DataFrame]) -> list[str]:
     """A page's entries, thinned to contenders whenever their number has doubled."""
-    entries: list[_Entry] = []
+    entries: list[str] = []
     thinned = 0
     for chunk in chunks:
         if len(entries) > 2 * thinned:
             entries = _accept(entries, {}, hold=0)
             thinned = len(entries)
-        entries.extend(map(_Entry, *(chunk[name].tolist() for name in _Entry._fields)))
+        entries.extend(chunk["entry"].tolist())
     return entries
 
 
 @dataclass(frozen=True)
-class _PageJudge:
-    """Applies the rule to one state entry and its rows of a micro-batch."""
+class _AnchorKeeper:
+    """Applies the rule to one page's state and its entries of a micro-batch."""
 
     hold: int
     tick_micros: int
@@ -140,13 +137,14 @@ class _PageJudge:
         self, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         if key[0].startswith(_BYPASS):
-            yield from (chunk[["row"]] for chunk in chunks)
+            yield from (chunk[["entry"]] for chunk in chunks)
             return
 
         anchors = dict(zip(*state.get, strict=True)) if state.exists else {}
         if not state.hasTimedOut:
-            accepted = _accept(_gather(chunks), anchors, self.hold)
-            yield pd.DataFrame({"row": [entry.row for entry in accepted]})
+            yield pd.DataFrame(
+                {"entry": _accept(_gather(chunks), anchors, self.hold)}, dtype=object
+            )
         self._save(anchors, state)
 
     def _save(self, anchors: dict[int, int], state: GroupState) -> None:

@@ -39,6 +39,7 @@ def test_stages_default_to_realtime():
     ("arguments", "complaint"),
     [
         (EDGE, "--checkpoint must be given"),
+        ([*EDGE, "--checkpoint", "c", "--cutoff", "2024-01-01T00:00:00Z"], "another mode"),
         ([*EDGE, "--mode", "sometimes"], "invalid choice"),
         ([*EDGE, "--mode", "backfill"], "--cutoff must be given"),
         ([*EDGE, "--mode", "backfill", "--cutoff", "2024-01-01"], "invalid instant"),

@@ -87,6 +87,16 @@ def test_the_tail_misses_no_late_row_and_reads_no_row_twice(spark, tmp_path):
     assert found == [*expected, ("b.sqlite", 1, None)]
 
 
+def test_the_tail_remembers_an_absent_file_and_refuses_one_whose_ids_went_back(tmp_path):
+    insert(tmp_path / "a.sqlite", [log_row(1, at(0)), log_row(2, at(0))])
+    reader = edge_databases.EdgeDatabases({"path": str(tmp_path)}).streamReader(EDGE_LOG)
+    [task] = reader.partitions({"a.sqlite": 1, "away.sqlite": 7}, reader.latestOffset())
+    assert [batch["id"].to_pylist() for batch in reader.read(task)] == [[2]]
+    assert reader.latestOffset() == {"a.sqlite": 2, "away.sqlite": 7}
+    with pytest.raises(RuntimeError, match="went back"):
+        reader.partitions({"a.sqlite": 9}, reader.latestOffset())
+
+
 def test_the_sender_starts_at_its_first_launch_and_remembers_it(spark, tmp_path, folder):
     databases, bus = tmp_path / "edge", FolderBus(folder / "topics")
     progress = Progress(str(tmp_path / "checkpoint"))

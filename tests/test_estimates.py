@@ -1,9 +1,16 @@
 """Queries that trade exactness for bounded memory must stay within their stated error."""
 
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
 from linepulse.analytics.devices import estimate_distinct, uplink_sketches
+from linepulse.analytics.messages import heavy_senders
+from linepulse.analytics.weights import weight_quantiles
 from linepulse.plans import fleet, fleet_sql, parser, parser_sql, process
 from linepulse.plans.common_sql import ARRIVAL, IS_WEIGHING, ON_RAW_TOPIC, POSITION
-from tests.builders import archive, at, event, rows_of
+from tests.builders import archive, at, event, pack, rows_of, unit
 from tests.comparison import plain_rows, run_sql
 
 
@@ -21,6 +28,15 @@ def test_weight_quantiles_are_within_their_rank_error(spark, data_dir):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.002 * count + 1
 
 
+def test_quantiles_ignore_what_is_not_a_finite_weight(spark):
+    odd = [
+        unit(at(0), weight, line_id=None) for weight in (None, math.nan, math.inf, -math.inf, -2.0)
+    ]
+    ramp = [pack(at(0), float(weight)) for weight in range(100, 0, -1)]
+    found = rows_of(weight_quantiles(archive(spark, odd + ramp)), "weighings", "p01", "p50", "p99")
+    assert found == [(1, -2, -2, -2), (100, 1, 50, 99)]
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     found = plain_rows(fleet.approx_distinct_uplinks(spark, data_dir).toArrow())
     exact = plain_rows(run_sql(fleet_sql.EXACT_DISTINCT_UPLINKS, data_dir))
@@ -57,6 +73,18 @@ def test_heavy_senders_are_found_and_light_ones_left_out(spark, data_dir):
     assert not found
 
 
+def test_heavy_senders_stand_out_among_more_keys_than_the_sketch_holds(spark):
+    share = F.col("id") % 1100
+    key = F.when(share < 333, "flood").when(share < 343, "").when(share < 347, "light")
+    rare_or_null = F.when(share < 1000, F.col("id").cast("string"))
+    columns = {"topic": F.lit("machine.raw"), "msg_key": key.otherwise(rare_or_null)}
+    found = heavy_senders(spark.range(110_000).withColumns(columns))
+    assert rows_of(found, "msg_key", "messages", "topic_messages") == [
+        ("", pytest.approx(1000, abs=100), 100_000),
+        ("flood", pytest.approx(33_300, abs=100), 100_000),
+    ]
+
+
 def test_bounded_dedup_is_exact_up_to_each_keys_first_overdue_message(spark, data_dir):
     verdicts = f"""
         SELECT {POSITION}, accepted,

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linepulse.models.activity_clusters import cluster_line_days
 from linepulse.models.forecast import forecast_hourly_output
 from linepulse.models.line_anomalies import score_line_hours
 from linepulse.models.reject_risk import RejectRiskModel, unit_examples
+from linepulse.models.stop_warning import StopWarningModel, running_examples
 from linepulse.models.yield_causes import CAUSES, explain_poor_days
 from linepulse.plans import predictions
 from linepulse.plans.common_sql import (
@@ -101,6 +103,21 @@ def test_stop_warning_separates_held_out_reports(spark, data_dir):
     assert risks["risk"].mean() == pytest.approx(risks["stops"].mean(), abs=0.05)
 
 
+def test_a_saved_stop_model_knows_the_shifts_end_and_never_looks_ahead(spark, tmp_path):
+    reports = [fryer(at(hours=hour), hour % 24 < 8) for hour in range(6 * 24)]
+    hot_oil_just_after = [oil(at(days=day, hours=7), 200.0) for day in range(6)]
+    stranger = [{**fryer(at(days=5), True), "dev_eui": "new", "line_id": None}] * 2
+    examples = running_examples(archive(spark, reports + hot_oil_just_after + stranger))
+    assert examples.where("oil IS NOT NULL").isEmpty()
+
+    StopWarningModel.train(examples, at(days=5)).save(str(tmp_path / "model"))
+    model = StopWarningModel.load(spark, str(tmp_path / "model"))
+    scored = model.score(examples.where(F.col("edge_ingest_time") >= at(days=5)))
+    *calm, (risk, stops) = rows_of(scored, "risk", "stops")
+    assert stops and risk > 0.5
+    assert len(calm) == 8 and all(0 < risk < 0.2 and not stops for risk, stops in calm)
+
+
 def test_the_forecast_beats_a_flat_one(spark, data_dir):
     day = f"TIMESTAMPTZ '{predictions.FORECAST_DAY}'"
     hour = utc_floor("hour", "edge_ingest_time")
@@ -167,6 +184,16 @@ def test_day_clusters_are_tight_and_settled(spark, data_dir):
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_fewer_shift_patterns_than_clusters_are_still_told_apart(spark):
+    hours = {"early": 6, "also-early": 6, "late": 18, None: 12}
+    events = [unit(at(hours=hour), None, line_id=line) for line, hour in hours.items()] * 20
+    too_quiet = [pack(at(0), math.nan, line_id="quiet")] * 19
+    days = cluster_line_days(archive(spark, events + too_quiet))
+    clusters = dict(rows_of(days, "line_id", "cluster_id"))
+    assert clusters["early"] == clusters["also-early"] != clusters["late"]
+    assert rows_of(days, "distance") == [0.0] * 3
+
+
 def test_an_hour_is_unusual_when_signals_that_are_each_normal_do_not_fit_together(spark):
     chance, events = random.Random(6), []
     for hour in range(200):

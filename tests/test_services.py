@@ -158,6 +158,16 @@ def test_a_day_is_closed_by_any_lines_weighing_exactly_at_the_grace(folder):
     ]
 
 
+def test_closed_windows_of_any_size_are_aligned_as_in_batch(spark, folder):
+    rules = kpi.KpiRules(window=timedelta(hours=11))
+    monitor = Monitor(folder, partial(production.start_daily_close, rules=rules))
+    closed = [pack(EPOCH - timedelta(days=1), 1.0), pack(at(0), 2.0)]
+    monitor.feed(*closed, pack(at(days=9), 4.0))
+    in_batch = kpi.window_kpis(builders.archive(spark, closed), rules)
+    found = monitor.output.read(production.CLOSED_WINDOW)
+    assert rows_of(found, *kpi.KPI_COLUMNS) == rows_of(in_batch, *kpi.KPI_COLUMNS)
+
+
 def test_a_run_survives_a_pause_of_exactly_the_limit_and_a_restart(spark, folder):
     monitor = Monitor(folder, production.start_production_runs)
     monitor.feed(pack(at(0), 1.0), pack(at(30), 9.0, line_id=None))
