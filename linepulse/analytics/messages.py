@@ -16,6 +16,8 @@ from linepulse.storage import materialize
 
 OUTCOMES = ("ignored", "parse_failed", "duplicates", "null_events", "published")
 
+_MERGE_LOTS = 256
+
 
 def retransmission_verdicts(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> DataFrame:
     """For every counted uplink, whether it was ``accepted`` and against which ``anchor_time``."""
@@ -137,15 +139,22 @@ def delivery_delays(messages: DataFrame, rules: KpiRules = STANDARD_RULES) -> Da
 def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """Every key with ``share`` of a raw topic's messages and none with under half of that.
 
-    Tasks exchange one frequent-items sketch per topic instead of a count per key. The sketch is
-    sized so that an estimate errs by less than a tenth of ``share``.
+    Tasks exchange one frequent-items sketch per topic instead of a count per key, and those are
+    merged in two steps so that no task has to take them all. The sketch is sized so that an
+    estimate errs by less than a tenth of ``share``.
     """
-    leaders = f"approx_top_k(msg_key, {math.ceil(2 / share)}, {math.ceil(30 / share)})"
+    tracked = math.ceil(30 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(msg_key, {tracked})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (
         parsing.merge_raw_topics(messages)
         .where(F.col("msg_key").isNotNull())
+        .withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("topic", "lot")
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
         .groupBy("topic")
-        .agg(F.expr(leaders).alias("leaders"), F.count("*").alias("topic_messages"))
-        .select("topic", F.inline("leaders").alias("msg_key", "messages"), "topic_messages")
+        .agg(merged.alias("sketch"), F.sum("count").alias("topic_messages"))
+        .select("topic", F.inline(leaders).alias("msg_key", "messages"), "topic_messages")
         .where(F.col("messages") >= 0.75 * share * F.col("topic_messages"))
     )

@@ -70,16 +70,16 @@ def _poor_scale_days(
     scale_days: DataFrame, poor_below: float, min_units: int, rules: kpi.KpiRules
 ) -> DataFrame:
     """The scales of each poor day, with their line's ``slopes`` and their own ``shift``."""
-    day = Window.partitionBy(*_LINE_DAY)
-    weighed, accepted = F.sum("weighed").over(day), F.sum("accepted").over(day)
-    slopes, means = F.col("slopes"), F.col("means")
-    expected = rules.target + sum(slopes[index] * means[index] for index in range(len(_CONDITIONS)))
-    return (
-        scale_days.withColumn("is_poor", (weighed >= min_units) & (accepted / weighed < poor_below))
-        .where("is_poor")
+    poor_days = (
+        scale_days.groupBy(*_LINE_DAY)
+        .agg(F.sum("weighed").alias("units"), (F.sum("accepted") / F.sum("weighed")).alias("ratio"))
+        .where((F.col("units") >= min_units) & (F.col("ratio") < poor_below))
         .join(_line_slopes(scale_days), list(LINE))
-        .select(*_LINE_DAY, "dev_eui", slopes, (F.col("mean_weight") - expected).alias("shift"))
     )
+    slopes, means = F.col("slopes"), F.col("means")
+    expected = rules.target + sum(slopes[index] * means[index] for index in range(len(_CONDITIONS)))
+    shift = (F.col("mean_weight") - expected).alias("shift")
+    return scale_days.join(poor_days, list(_LINE_DAY)).select(*_LINE_DAY, "dev_eui", slopes, shift)
 
 
 def _finding(cause: str, effect: Column, rules: kpi.KpiRules) -> Column:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.jobs.normalize import publish_outcomes
@@ -44,6 +45,7 @@ def start_parser(
     """Do what ``jobs.normalize.backfill_events`` does, continuously and with the same result.
 
     The accepted times are part of the checkpoint, so repeats stay suppressed across restarts.
+    Each progress report counts the events and dead letters under the observed metric ``published``.
     """
     event_bus, dead_letter_bus = open_bus(spark, events_to), open_bus(spark, dead_letters_to)
 
@@ -52,7 +54,11 @@ def start_parser(
             publish_outcomes(survivors, event_bus, dead_letter_bus, label)
 
     inspected = inspect_messages(open_bus(spark, source).stream(RAW_TOPICS), values, keep_raw)
-    return progress.for_each_batch(drop_repeats(inspected, rule, ARRIVAL_ORDER), "parser", publish)
+    outcomes = (
+        F.count_if(F.isnull("reason")).alias("events"), F.count("reason").alias("dead_letters")
+    )
+    kept = drop_repeats(inspected, rule, ARRIVAL_ORDER).observe("published", *outcomes)
+    return progress.for_each_batch(kept, "parser", publish)
 
 
 def start_bounded_dedup(

@@ -146,6 +146,8 @@ def test_all_stages_run_side_by_side(spark, folder):
     assert rows_of(tables.read(schemas.SENSOR_SCALE), "weight") == [1, 2, 4]
     assert rows_of(kpi.final_values(tables.read(schemas.KPI_WITH_WINDOW)), "value_num") == [1, 2]
     assert FolderBus(folder / "bus").read([schemas.DEAD_LETTER_TOPIC]).count() == 1
+    [report] = [batch for batch in stages[0].recentProgress if batch.numInputRows]
+    assert report.observedMetrics["published"].asDict() == {"events": 3, "dead_letters": 1}
 
 
 def test_a_day_is_closed_by_any_lines_weighing_exactly_at_the_grace(folder):
