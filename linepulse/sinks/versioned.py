@@ -1,7 +1,6 @@
 """Parquet tables that are read, changed and written back without ever being overwritten."""
 
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
@@ -28,7 +27,7 @@ class VersionedTable:
     def __init__(self, folder: Folder, schema: StructType, day: Column | None = None):
         self.folder = folder
         self.schema = schema
-        self.day = day
+        self.day = None if day is None else day.cast("string")
         self._written: list[Folder] = []
 
     @property
@@ -41,18 +40,18 @@ class VersionedTable:
         """Whether a version was committed under ``label``."""
         return self.folder.count(f"v{'?' * _DIGITS}-{label}") > 0
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that ``rows`` fall on; the calendar bounds their number."""
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The days that ``rows`` fall on, as ISO text; the calendar bounds their number."""
         return sorted(found[0] for found in rows.select(self.day).distinct().collect())
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows; of a table by day, optionally those of some days only."""
         if self.day is None:
             return self._scan([version / "rows" for version in self._versions()[-1:]], self.schema)
         newest = {part.name: part for part in self._parts("rows", days)}
         return self._scan(list(newest.values()), self.schema)
 
-    def journal(self, schema: StructType, days: Collection[date] | None = None) -> DataFrame:
+    def journal(self, schema: StructType, days: Collection[str] | None = None) -> DataFrame:
         """The journal entries of all versions of a table by day."""
         return self._scan(self._parts("journal", days), schema)
 
@@ -93,12 +92,12 @@ class VersionedTable:
     def _versions(self) -> list[Folder]:
         return self.folder.glob("v[0-9]*")
 
-    def _parts(self, kind: str, days: Collection[date] | None) -> list[Folder]:
+    def _parts(self, kind: str, days: Collection[str] | None) -> list[Folder]:
         """The day folders of all versions, oldest version first."""
         parts = self.folder.glob(f"v[0-9]*/{kind}/{_DAY}=*")
         if days is None:
             return parts
-        wanted = {f"{_DAY}={day.isoformat()}" for day in days}
+        wanted = {f"{_DAY}={day}" for day in days}
         return [part for part in parts if part.name in wanted]
 
     def _scan(self, folders: list[Folder], schema: StructType) -> DataFrame:

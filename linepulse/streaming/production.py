@@ -16,7 +16,7 @@ from linepulse.operators.signals import oil_temperature
 from linepulse.schemas import BOOLEAN, DOUBLE, LINE, LONG, TEXT, TIME, TIME_ORDER, layout
 from linepulse.sinks.files import append_once
 from linepulse.storage import Folder
-from linepulse.streaming.runtime import Progress
+from linepulse.streaming.runtime import Progress, computed_once
 
 _LINE = layout(tenant_id=TEXT, line_id=TEXT)
 _WINDOW = layout(_LINE, window_start=TIME, window_end=TIME)
@@ -128,12 +128,12 @@ def start_sliding_yield(
         .select(*SLIDING_YIELD.names)
     )
     table = Folder(events.sparkSession, destination)
-    return progress.for_each_batch(
-        updates,
-        "sliding-yield",
-        lambda batch, label: append_once(batch, table, label),
-        mode="update",
-    )
+
+    def publish(batch: DataFrame, label: str) -> None:
+        with computed_once(batch) as changed:
+            append_once(changed, table, label)
+
+    return progress.for_each_batch(updates, "sliding-yield", publish, mode="update")
 
 
 def read_sliding_yield(spark: SparkSession, destination: str) -> DataFrame:

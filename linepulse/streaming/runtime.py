@@ -105,7 +105,10 @@ def run_through(deliveries: Iterator[int], start: Callable[[], Started]) -> None
 
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch while several outputs are written from it."""
+    """Cache a micro-batch while its outputs are written.
+
+    It is computed in full first, so its state is saved even if a retry skips every output.
+    """
     batch.persist()
     try:
         batch.write.format("noop").mode("append").save()

@@ -74,11 +74,11 @@ def test_kafka_rows_keep_each_keys_order_and_their_origin(spark):
 @pytest.mark.parametrize("count", [0, 1, 600])
 def test_a_replay_delivers_every_row_once_and_in_order_even_when_times_tie(spark, folder, count):
     events = archive(spark, [event(at(-seq // 250)) for seq in range(count)])
-    assert len(list(replay.deliver(events, TIME_ORDER, folder, max_rows=100))) == max(
-        3, count // 100
-    )
+    inbox = folder / "inbox"
+    numbers = list(replay.deliver(events, TIME_ORDER, inbox, max_rows=100))
+    assert len(numbers) == max(3, count // 100)
     deliveries = [
-        rows_of(batch.read(ARCHIVED_EVENT), *TIME_ORDER) for batch in folder.glob("batch=*")
+        rows_of(batch.read(ARCHIVED_EVENT), *TIME_ORDER) for batch in inbox.glob("batch=*")
     ]
     assert [row for delivery in deliveries for row in delivery] == rows_of(events, *TIME_ORDER)
     assert all(len(delivery) < 250 for delivery in deliveries)

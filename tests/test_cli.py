@@ -57,9 +57,8 @@ def test_bad_settings_are_refused(arguments, complaint, capsys):
 
 
 def test_a_batch_job_takes_its_rules_from_the_options(spark, folder):
-    source, output = stored(archive(spark, [unit(at(90), 20.0)]), folder / "archive"), (
-        folder / "out"
-    ).path
+    source = stored(archive(spark, [unit(at(90), 20.0)]), folder / "archive")
+    output = (folder / "out").path
     places = ["--source", source, "--destination", (folder / "bus").path, "--output", output]
     main(["kpi", "--mode", "backfill", *places, "--window", "3600", "--low", "19", "--high", "21"])
     assert rows_of(spark.read.parquet(output), "window_start", "value_num") == [(at(60), 1.0)]
@@ -85,21 +84,10 @@ def test_a_service_takes_its_payload_mapping_from_the_options(spark, folder):
 
 
 def test_a_monitor_follows_a_folder_of_events(spark, folder):
-    source, table = stored(
-        archive(spark, [event(at(0)), event(at(1))]), folder / "events"
-    ), folder / "devices"
-    main(
-        [
-            "device-state",
-            "--events",
-            source,
-            "--destination",
-            table.path,
-            "--checkpoint",
-            folder.path,
-            "--once",
-        ]
-    )
+    source = stored(archive(spark, [event(at(0)), event(at(1))]), folder / "events")
+    table = folder / "devices"
+    places = ["--events", source, "--destination", table.path, "--checkpoint", folder.path]
+    main(["device-state", *places, "--once"])
     assert rows_of(device_table(spark, table.path).read(), "last_seen", "events") == [(at(1), 2)]
 
 

@@ -43,9 +43,8 @@ def test_odd_events_survive_the_wire_exactly(spark, folder, configure):
     bus = FolderBus(folder)
     bus.publish(records.canonical_messages(events, "dev_eui", ["arrival_seq"]), "odd")
     decoded = records.decode_canonical(bus.read()).select(*schemas.CANONICAL_FIELDS)
-    assert repr(plain_rows(decoded.toArrow())) == repr(
-        plain_rows(events.drop("arrival_seq").toArrow())
-    )
+    originals = plain_rows(events.drop("arrival_seq").toArrow())
+    assert repr(plain_rows(decoded.toArrow())) == repr(originals)
 
     first = json.loads(rows_of(bus.read(), "origin", "msg_value")[0][1])
     assert len(first) == 17
@@ -76,9 +75,8 @@ def test_what_makes_an_event_undecodable(spark):
         '{"valueBool": "yes"}': "bad valueBool",
         '{"batteryMv": 2.5}': "bad batteryMv",
     }
-    assert faults(records.decode_canonical, messages(spark, cases, schemas.PARSED_TOPIC)) == list(
-        cases.values()
-    )
+    batch = messages(spark, cases, schemas.PARSED_TOPIC)
+    assert faults(records.decode_canonical, batch) == list(cases.values())
 
 
 def test_a_kpi_update_is_judged_by_its_own_members_only(spark):

@@ -13,6 +13,7 @@ from linepulse import schemas
 from linepulse.functions.instants import EPOCH
 from linepulse.operators import kpi, records
 from linepulse.sinks import warehouse
+from linepulse.sinks.files import append_once
 from linepulse.sources.bus import FolderBus
 from linepulse.sources.datasets import stream_table
 from linepulse.streaming import alerts, production
@@ -170,6 +171,20 @@ def test_closed_windows_of_any_size_are_aligned_as_in_batch(spark, folder):
     assert rows_of(found, *kpi.KPI_COLUMNS) == rows_of(in_batch, *kpi.KPI_COLUMNS)
 
 
+def test_a_crash_between_output_and_checkpoint_neither_doubles_nor_forgets(folder, monkeypatch):
+    def append_then_crash(*arguments):
+        append_once(*arguments)
+        raise OSError("outage")
+
+    monitor = Monitor(folder, production.start_sliding_yield)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(production, "append_once", append_then_crash)
+        monitor.feed(unit(at(0), 14.0))
+    monitor.feed(unit(at(0), 16.0))
+    updates = monitor.output.read(production.SLIDING_YIELD)
+    assert rows_of(updates, "units", "low_yield") == [(1, False)] * 4 + [(2, True)] * 4
+
+
 def test_a_run_survives_a_pause_of_exactly_the_limit_and_a_restart(spark, folder):
     monitor = Monitor(folder, production.start_production_runs)
     monitor.feed(pack(at(0), 1.0), pack(at(30), 9.0, line_id=None))

@@ -48,9 +48,8 @@ def test_a_batch_is_appended_once(spark, warehouse):
     rows = machine_rows(spark, [(0, 1.0), (0, 1.0), (1, None)])
     for label in ("one", "one", "two"):
         warehouse.append_once(MACHINE, rows, label)
-    assert rows_of(warehouse.read(MACHINE), *rows.columns) == rows_of(
-        rows.union(rows), *rows.columns
-    )
+    twice = rows_of(rows.union(rows), *rows.columns)
+    assert rows_of(warehouse.read(MACHINE), *rows.columns) == twice
 
 
 def test_only_the_loaded_days_are_replaced(spark, warehouse):

@@ -67,9 +67,8 @@ def test_borrowed_history_reaches_across_several_blocks(readings, plain, tiny_bl
         "recent", recent.over(timeline.window().rowsBetween(-depth, -1))
     )
     expected = readings.withColumn("recent", recent.over(plain.rowsBetween(-depth, -1)))
-    assert rows_of(found.where(~F.col(BORROWED)), "seq", "recent") == rows_of(
-        expected, "seq", "recent"
-    )
+    own = found.where(~F.col(BORROWED))
+    assert rows_of(own, "seq", "recent") == rows_of(expected, "seq", "recent")
 
 
 def test_without_a_hot_key_the_plan_is_the_plain_window(readings, capsys):
