@@ -5,12 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_tables", default=None)
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -84,8 +89,13 @@ class Folder:
             draft.move_to(self)
             self._filled_here = True
 
+    def write_new(self, rows: DataFrame) -> None:
+        """Create this folder as a Parquet table; it is an error if it exists."""
+        rows.write.parquet(self.path, mode="errorifexists")
+        self._filled_here = True
+
     def remove(self) -> None:
-        """Remove what this very object created with ``fill_once``; nothing else can be removed."""
+        """Remove what this very object created; nothing else can be removed."""
         if not self._filled_here:
             raise PermissionError(f"{self.path} was not created by this run")
         self._file_system.delete(self._location, True)
@@ -147,6 +157,42 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor, cuts the lineage, and lets each later pass read only the
     columns it needs.
     """
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    folder.write_new(rows)
+    if (made := _temporary.get()) is not None:
+        made.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[Folder]]:
+    """Remove the tables that ``materialize`` makes inside this block when the block ends."""
+    made: list[Folder] = []
+    outer = _temporary.set(made)
+    try:
+        yield made
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what ``step`` returns, and free the disk that it needed on the way."""
+    with temporary_tables() as made, _prompt_shuffle_cleanup(SparkSession.active()):
+        rows = materialize(step(), purpose)
+        result = made.pop()
+    if (outer := _temporary.get()) is not None:
+        outer.append(result)
+    return rows
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
