@@ -25,7 +25,6 @@ STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
     "n_capitals",
     "n_marks",
 )
@@ -44,7 +43,7 @@ def with_rule_statistics(docs: DataFrame, text_column: str = "text") -> DataFram
 
     Words are split at ASCII white space. ``word_chars`` counts their code points, ``n_symbols``
     the characters ``#*$%&|<>``, and ``n_capitals`` and ``n_marks`` ASCII capitals and punctuation.
-    ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
+    ``n_dup_lines`` counts the lines with a word that are equal to an earlier one.
     ``n_repeat_words`` counts the words inside any three that occur together more than once.
     """
 
@@ -58,8 +57,8 @@ def with_rule_statistics(docs: DataFrame, text_column: str = "text") -> DataFram
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
-    trees: int = 200,
-    tree_rows: int = 256,
+    trees: int = 300,
+    tree_rows: int = 128,
     sample_rows: int = 20_000,
     default_threshold: float = 0.6,
     id_column: str = "doc_id",
@@ -116,13 +115,16 @@ def calibrate_threshold(labelled: DataFrame, default: float) -> float:
 
 
 def _features() -> list[Column]:
-    """Shares only, so that a document is not unusual merely for being long."""
+    """Shares only, so that a document is not unusual merely for being long.
+
+    Repeated lines count through their words; as a share of lines, one would mark a short text.
+    """
     ratios = [
         ("word_chars", "n_words"),
         ("n_symbols", "n_words"),
         ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
         ("n_capitals", "word_chars"),
+        ("n_marks", "n_words"),
         ("n_marks", "word_chars"),
     ]
     return [F.col(part) / F.greatest(F.col(whole), F.lit(1)) for part, whole in ratios]
@@ -148,7 +150,6 @@ def _statistics(text: bytes) -> tuple[int, ...]:
         count(_SYMBOLS),
         len(lines) - len(set(lines)),
         _repeated_words(words),
-        len(lines),
         count(_CAPITALS),
         count(_MARKS),
     )
