@@ -89,7 +89,7 @@ def _cut_chunks(texts: pa.Array, openers: np.ndarray) -> tuple[pa.Array, np.ndar
     blanks = np.flatnonzero(data[:-1] <= ord(" "))
     is_space = np.isin(data[blanks], list(string.whitespace.encode()))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[blanks[is_space & openers[data[blanks + 1]]]] = True
     is_bound[text_bounds] = True
+    is_bound[blanks[is_space & openers[data[blanks + 1]] & ~is_bound[blanks + 1]]] = True
     bounds = np.flatnonzero(is_bound)
     return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
