@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linepulse.llm.batches import Routine, cut_bytes, flat_bytes, with_text_results
-from linepulse.llm.frames import spare_name
 from linepulse.llm.tokenization import ChunkMemo, open_tokenizer, read_tokenizer
 from linepulse.operators.groups import apply_per_group
 from linepulse.storage import materialize
@@ -93,23 +92,22 @@ def pack_pieces(
     null length counts as 0, and a piece that fits no sequence is an error. An empty table gives
     no rows.
     """
-    serial, pool = spare_name("serial"), spare_name("pool")
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()), "pieces")
+    row = F.struct("*").alias("row")
+    numbered = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("serial"))
+    stored = materialize(numbered, "pieces").withColumn("length", F.coalesce("row.length", F.lit(0)))
     count, longest = stored.agg(F.count("*"), F.max("length")).first()
     if (longest or 0) > rules.longest_piece:
         raise ValueError(f"a piece of {longest} tokens fits no sequence")
 
-    def pack_pool(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), (serial, "ascending")])
-        openers, offsets = best_fit(rows["length"].fill_null(0).to_pylist(), rules)
-        rows = rows.append_column("sequence_id", rows[serial].take(openers))
-        return rows.append_column("offset", pa.array(offsets)).drop_columns([serial, pool])
+    def pack_pool(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("length", "descending"), ("serial", "ascending")])
+        openers, offsets = best_fit(pool["length"].to_pylist(), rules)
+        return pa.table([pool["row"], pool["serial"].take(openers), offsets], placed.names)
 
+    placed = StructType([stored.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
     pools = max(math.ceil(count / pool_pieces), 1)
-    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools)))
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return apply_per_group(dealt, [pool], pack_pool, schema)
+    dealt = stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    return apply_per_group(dealt, ["pool"], pack_pool, placed).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
