@@ -1,5 +1,6 @@
 """A binary decision tree for small tables, grown by Gini impurity."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,13 @@ class Split(NamedTuple):
     above: "Split | bool"
 
 
-def fit_tree(points: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Split | bool:
-    """Ties go to the earlier feature and the lower threshold, and in a leaf to True."""
+def fit_tree(
+    points: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, first: Sequence[int] = ()
+) -> Split | bool:
+    """Grow a tree that uses the ``first`` features, as long as they can split, before any other.
+
+    Ties go to the earlier feature and the lower threshold, and in a leaf to True.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or len(labels) < 2 * min_leaf:
         return majority
@@ -24,13 +30,18 @@ def fit_tree(points: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: i
     rows, positives = np.arange(1, len(labels))[:, None], np.cumsum(labels[order], axis=0)[:-1]
     cost = _impurity(positives, rows) + _impurity(labels.sum() - positives, len(labels) - rows)
     allowed = (values[1:] > values[:-1]) & (np.minimum(rows, len(labels) - rows) >= min_leaf)
+    if allowed[:, list(first)].any():
+        allowed &= np.isin(np.arange(points.shape[1]), first)
     cost = np.where(allowed, cost, np.inf).T
     if cost.min() >= _impurity(labels.sum(), len(labels)):
         return majority
     feature, place = map(int, np.unravel_index(cost.argmin(), cost.shape))
     threshold = float(values[place : place + 2, feature].mean())
     is_low = points[:, feature] <= threshold
-    low, high = (fit_tree(points[x], labels[x], max_depth - 1, min_leaf) for x in (is_low, ~is_low))
+    low, high = (
+        fit_tree(points[side], labels[side], max_depth - 1, min_leaf, first)
+        for side in (is_low, ~is_low)
+    )
     return low if low is high else Split(feature, threshold, low, high)
 
 

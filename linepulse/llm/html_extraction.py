@@ -26,7 +26,6 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "heading",
-    "in_chrome",
     "in_content",
     "beside_content",
 )
@@ -79,7 +78,7 @@ def default_block_tree() -> Split | bool:
 def block_features(blocks: Sequence[Block]) -> list[list[float]]:
     """The ``FEATURES`` of a page's blocks. Beyond the page's ends there are no words or links.
 
-    A block is beside the content if the markup marks some content, but not this block.
+    A block is beside the content if the markup marks it as furniture, or only others as content.
     """
     shallow = [(0, 0.0), *((b.words, b.link_words / max(b.words, 1)) for b in blocks), (0, 0.0)]
     is_marked = any(block.region == CONTENT for block in blocks)
@@ -89,9 +88,8 @@ def block_features(blocks: Sequence[Block]) -> list[list[float]]:
             *previous,
             *following,
             block.heading,
-            block.region == CHROME,
             block.region == CONTENT,
-            is_marked and block.region != CONTENT,
+            block.region != CONTENT if is_marked else block.region == CHROME,
         ]
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
@@ -106,4 +104,6 @@ def _fit(rows: Iterable[Mapping], max_depth: int = 7, min_leaf: int = 2) -> Spli
             blocks.append(Block("", *counts, row["region"]))
             labels.append(int(row["main"]))
         points += block_features(blocks)
-    return fit_tree(np.array(points, float), np.array(labels), max_depth, min_leaf)
+    # On a small table, rules learnt for unmarked pages would otherwise leak into marked articles.
+    regions = [FEATURES.index("in_content"), FEATURES.index("beside_content")]
+    return fit_tree(np.array(points, float), np.array(labels), max_depth, min_leaf, first=regions)
