@@ -101,7 +101,8 @@ def train_toxicity_model(
         readings = readings.withColumn("reading", F.explode(F.lit([1, 2])))
         in_order = readings.repartition(1).sortWithinPartitions("reading", "content", "label")
         fitted = in_order.mapInArrow(fit, "buckets array<long>, weights array<double>, bias double")
-        buckets, weights, bias = fitted.collect()[0]
+        # Spark runs no task for an empty sample.
+        [(buckets, weights, bias)] = fitted.collect() or [_fit(iter(()), settings)]
     return ToxicityModel(np.array(buckets, np.int32), np.array(weights, np.float32), bias)
 
 
