@@ -1,100 +1,84 @@
 """Each series' normal level and spread, found by repeatedly discarding outliers."""
 
-import math
-from functools import partial
+from functools import reduce
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.analytics.series import DEVICE_SERIES
-from linepulse.functions import statistics
-from linepulse.functions.numbers import is_finite
-from linepulse.operators.groups import apply_per_group
-from linepulse.operators.timeline import Timeline
-from linepulse.schemas import DOUBLE, INT, LONG, TEXT, layout
-from linepulse.storage import materialize
+from linepulse.functions.numbers import finite, is_finite
+from linepulse.operators.joins import look_up
+from linepulse.storage import materialize, materialize_step
 
-_BASELINE = layout(
-    dev_eui=TEXT,
-    metric=TEXT,
-    kept=LONG,
-    removed=LONG,
-    rounds=INT,
-    mean_value=DOUBLE,
-    sd_value=DOUBLE,
-)
+# No count of finite doubles that are scaled down by this can add up to infinity.
+_HEADROOM = 2.0**64
+_LARGEST_EXPONENT = 1023
 
 
 def clipped_baselines(events: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Remove all values over ``deviations`` from the mean of the rest, until none is.
 
-    A series is first reduced to its distinct values and their counts. Sensors have a fixed
-    resolution, so this nearly always leaves few enough to iterate over within one task. A series
-    that is still too large is clipped by repeated distributed aggregation instead.
+    A series is first reduced to its distinct values and their counts. Each pass then aggregates
+    what is left of the series that still shrink, so none ever has to fit in one task.
     """
-    readings = events.where(is_finite("value_num")).select(*DEVICE_SERIES, "value_num")
-    histogram = materialize(readings.groupBy(*readings.columns).count(), "histogram")
-    timeline = Timeline.of(histogram, DEVICE_SERIES, ["value_num"])
-    compact = timeline.where(~timeline.is_hot).result()
-    clip = partial(_clip_histogram, deviations)
-    baselines = apply_per_group(compact, DEVICE_SERIES, clip, _BASELINE)
-    if not timeline.is_cut:
-        return baselines
-    large = readings.join(F.broadcast(timeline.blocks), list(DEVICE_SERIES), "left_semi")
-    return baselines.unionByName(_clip_by_aggregation(materialize(large, "series"), deviations))
+    readings = events.where(is_finite("value_num")).select(
+        F.struct(*DEVICE_SERIES).alias("series"), F.col("value_num").alias("value")
+    )
+    histogram = readings.groupBy("series", "value").count()
+    return materialize_step(lambda: _clip(histogram, deviations), "baselines")
 
 
-def _clip_histogram(deviations: float, series: pa.Table) -> pa.Table:
-    values, counts = series["value_num"].to_numpy(), series["count"].to_numpy()
-    total, passes = int(counts.sum()), 0
-    while True:
-        kept = int(counts.sum())
-        mean = np.average(values, weights=counts) if len(values) > 1 else values[0]
-        sd = math.sqrt(np.sum(counts * (values - mean) ** 2) / (kept - 1)) if kept > 1 else None
-        outlying = np.abs(values - mean) > deviations * (sd or math.inf)
-        if not outlying.any():
+def _clip(histogram: DataFrame, deviations: float) -> DataFrame:
+    histogram = materialize(histogram, "histogram")
+    # Dividing first keeps a limit finite wherever its exact value is.
+    centre = F.col("mean_value") / (1 + deviations)
+    reach = F.col("sd_value") * (deviations / (1 + deviations))
+    low, high = (centre - reach) * (1 + deviations), (centre + reach) * (1 + deviations)
+    least, greatest = F.col("least"), F.col("greatest")
+    shrinks = (least < greatest) & ((least < low) | (greatest > high))
+
+    remaining, settled = histogram.withColumn("total", F.lit(None).cast("long")), []
+    for passes in count():
+        moments = materialize(_moments(remaining), "moments")
+        settled.append(moments.where(~shrinks).withColumn("rounds", F.lit(passes)))
+        limits = moments.where(shrinks).withColumns({"low": low, "high": high})
+        if limits.isEmpty():
             break
-        values, counts, passes = values[~outlying], counts[~outlying], passes + 1
-    key = [series[name][0].as_py() for name in DEVICE_SERIES]
-    row = [*key, kept, total - kept, passes, mean, sd]
-    return pa.table([[value] for value in row], names=_BASELINE.names)
+        limits = limits.select("series", "total", "low", "high")
+        limited = look_up(remaining.select(histogram.columns), limits, ["series"], "value")
+        remaining = materialize(limited.where("value BETWEEN low AND high"), "histogram")
+    removed = (F.col("total") - F.col("kept")).alias("removed")
+    return reduce(DataFrame.union, settled).select(
+        "series.*", "kept", removed, "rounds", "mean_value", "sd_value"
+    )
 
 
-def _clip_by_aggregation(readings: DataFrame, deviations: float) -> DataFrame:
-    """Narrow each series' kept range with one aggregation per pass.
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Each series' count, range, mean and sample standard deviation, none of which overflows.
 
-    The state has one row per hot key of a timeline, which bounds what is fetched and broadcast.
+    Deviations are squared in units of a power of two near the series' largest value.
     """
-    value, reach = F.col("value_num"), deviations * F.col("sd_value")
-    low, high = F.col("mean_value") - reach, F.col("mean_value") + reach
-    remaining = readings.withColumns({"rounds": F.lit(0), "total": F.lit(None).cast("long")})
-    while True:
-        summary = (
-            remaining.groupBy(*DEVICE_SERIES, "rounds", "total")
-            .agg(
-                F.count("*").alias("kept"),
-                statistics.mean(value).alias("mean_value"),
-                statistics.sample_sd(value).alias("sd_value"),
-                F.min(value).alias("least"),
-                F.max(value).alias("greatest"),
-            )
-            .withColumn("total", F.coalesce("total", "kept"))
-            .withColumn("shrinks", (F.col("least") < low) | (F.col("greatest") > high))
-            .toArrow()
-        )
-        state = readings.sparkSession.createDataFrame(summary)
-        if not pc.any(summary["shrinks"]).as_py():
-            removed = F.col("total") - F.col("kept")
-            return state.withColumn("removed", removed).select(*_BASELINE.names)
-        limits = state.select(
-            *DEVICE_SERIES,
-            "total",
-            (F.col("rounds") + F.when(F.col("shrinks"), 1).otherwise(0)).alias("rounds"),
-            F.greatest("least", low).alias("low"),
-            F.least("greatest", high).alias("high"),
+    value, weight, kept = F.col("value"), F.col("count"), F.sum("count")
+    mean = F.coalesce(
+        F.when(F.min(value) == F.max(value), F.min(value)),
+        finite(F.sum(value * weight) / kept),
+        F.sum(value / _HEADROOM * weight) / kept * _HEADROOM,
+    )
+    exponent = F.least(F.floor(F.log2(F.max(F.abs(value)))), F.lit(_LARGEST_EXPONENT))
+    centres = histogram.groupBy("series").agg(
+        mean.alias("mean_value"), F.pow(2.0, exponent).alias("unit")
+    )
+    deviation = value / F.col("unit") - F.col("mean_value") / F.col("unit")
+    variance = F.try_divide(F.sum(deviation * deviation * weight), kept - 1)
+    return (
+        look_up(histogram, materialize(centres, "centres"), ["series"], "value")
+        .groupBy("series", "mean_value", "unit")
+        .agg(
+            kept.alias("kept"),
+            F.coalesce(F.max("total"), kept).alias("total"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+            (F.sqrt(variance) * F.col("unit")).alias("sd_value"),
         )
-        limited = readings.join(F.broadcast(limits), list(DEVICE_SERIES))
-        remaining = limited.where(value.between(F.col("low"), F.col("high")))
+    )

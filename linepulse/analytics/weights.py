@@ -1,9 +1,8 @@
 """Statistical process control on the scales' weights."""
 
 import math
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +10,11 @@ from pyspark.sql import functions as F
 from linepulse.functions import statistics
 from linepulse.functions.instants import utc_date
 from linepulse.functions.numbers import is_finite
-from linepulse.operators.groups import apply_per_group
 from linepulse.operators.kpi import STANDARD_RULES, UNIT_SCALE, KpiRules, is_weighing
 from linepulse.operators.scans import overall, running_sum
-from linepulse.operators.timeline import BORROWED, Timeline
+from linepulse.operators.timeline import BLOCK, Timeline
 from linepulse.schemas import DOUBLE, LINE, TIME_ORDER, layout
 
-# After shrinking by this many powers of ten, not even the largest double shows in a weight.
-_FORGOTTEN_DIGITS = 330
 # Gains that agree to this many digits are tied; summing in another order changes later ones.
 _TIE_DIGITS = 11
 
@@ -63,28 +59,53 @@ def smoothed_weights(
 ) -> DataFrame:
     """Each unit scale's exponentially smoothed weight, starting from the middle of the band.
 
-    The recurrence runs per block of a timeline. A block of a very busy scale warms up on so many
-    earlier weights that everything before them has decayed below a double's precision.
+    The recurrence streams through each block of a timeline. A block of a very busy scale starts
+    from the exact value that the blocks before it lead to.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie between 0 and 1")
     weights = _unit_weights(events).select("arrival_seq", "dev_eui", "edge_ingest_time", "weight")
-    shown, start = weights.columns, rules.target
-
-    def smooth(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in TIME_ORDER])
-        series = pd.Series(np.concatenate([[start], block["weight"].to_numpy()]))
-        smoothed = series.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        chart = block.select(shown).append_column("smoothed", pa.array(smoothed))
-        return chart.filter(~block[BORROWED].to_numpy())
-
-    warm_up = math.ceil(_FORGOTTEN_DIGITS / -math.log10(1 - alpha))
-    timeline = Timeline.of(weights, ["dev_eui"], TIME_ORDER).with_history(warm_up)
-    return apply_per_group(
-        timeline.rows, timeline.unit, smooth, layout(weights.schema, smoothed=DOUBLE)
+    shown = weights.columns
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = math.nan
+        for batch in batches:
+            levels = []
+            for weight, opening in zip(batch["weight"].to_pylist(), batch["opening"].to_pylist()):
+                level = alpha * weight + (1 - alpha) * (level if opening is None else opening)
+                levels.append(level)
+            yield batch.select(shown).append_column("smoothed", pa.array(levels))
+
+    timeline = Timeline.of(weights, ["dev_eui"], TIME_ORDER)
+    rows, opening = timeline.rows, F.lit(rules.target)
+    if timeline.is_cut:
+        rows = rows.join(F.broadcast(_carried_levels(timeline, alpha, rules.target)), BLOCK, "left")
+        opening = F.coalesce("carried", opening)
+    is_first = F.row_number().over(timeline.window()) == 1
+    return (
+        rows.withColumn("opening", F.when(is_first, opening))
+        .sortWithinPartitions(*timeline.unit, *TIME_ORDER)
+        .mapInArrow(smooth, layout(weights.schema, smoothed=DOUBLE))
     )
 
 
+def _carried_levels(timeline: Timeline, alpha: float, start: float) -> DataFrame:
+    """The smoothed value before each block of a hot scale; the timeline bounds their number.
+
+    A block of n weights maps the value before it to ``decay ** n`` times that, plus its own sum.
+    """
+    newest_first = Window.partitionBy("dev_eui", BLOCK).orderBy(*map(F.desc, TIME_ORDER))
+    share = alpha * F.pow(1 - alpha, F.row_number().over(newest_first) - 1) * F.col("weight")
+    hot = timeline.rows.where(timeline.is_hot).withColumn("share", share)
+    maps = hot.groupBy(BLOCK, "dev_eui").agg(F.count("*"), F.sum("share"))
+    levels, carried = {}, []
+    for block, device, length, own in sorted(maps.collect()):
+        level = levels.get(device, start)
+        carried.append({BLOCK: block, "carried": level})
+        levels[device] = (1 - alpha) ** length * level + own
+    return timeline.rows.sparkSession.createDataFrame(pa.Table.from_pylist(carried))
+
+
 def weight_segments(
     events: DataFrame,
     depth: int = 3,
