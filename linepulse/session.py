@@ -20,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 STREAMING_SETTINGS = {
-    # The parser never forgets a counter, so state belongs on disk, checkpointed by its changes.
+    # Windows may stay open for ever, so state belongs on disk, checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,7 +30,6 @@ STREAMING_SETTINGS = {
     # A micro-batch touches few output partitions, which can be written without sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
-_MIN_STATE_PARTITIONS = 8
 
 
 def get_session(name: str = "linepulse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,12 +41,14 @@ def get_session(name: str = "linepulse", settings: Mapping[str, str] | None = No
 def streaming_session(spark: SparkSession) -> SparkSession:
     """A copy of ``spark`` with ``STREAMING_SETTINGS`` wherever the caller has not chosen a value.
 
-    Every state partition is committed in every batch, so the copy has at most one per core.
+    Spark fixes the number of state partitions at a service's first batch, so size
+    ``spark.sql.shuffle.partitions`` for the cluster to come. Only a local session that has not set
+    it, and that can never grow, gets one partition per core.
     """
-    session, chosen = spark.newSession(), spark.conf.getAll
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    partitions = min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    wanted = STREAMING_SETTINGS | chosen | {"spark.sql.shuffle.partitions": str(partitions)}
+    session, context = spark.newSession(), spark.sparkContext
+    wanted = STREAMING_SETTINGS | spark.conf.getAll
+    if context.master.partition("[")[0] == "local":
+        wanted.setdefault("spark.sql.shuffle.partitions", str(context.defaultParallelism))
     for name, value in wanted.items() - session.conf.getAll.items():
         # A reused session may list application-wide settings, which cannot be set on another.
         with suppress(AnalysisException):

@@ -16,5 +16,5 @@ def test_a_streaming_session_keeps_the_callers_choices_and_leaves_the_caller_alo
     settings = streaming_session(reused).conf.getAll
     assert settings.keys() >= STREAMING_SETTINGS.keys()
     assert settings["spark.sql.maxConcurrentOutputFileWriters"] == "2"
-    assert int(settings["spark.sql.shuffle.partitions"]) < 5000
+    assert settings["spark.sql.shuffle.partitions"] == "5000"
     assert reused.conf.getAll == before
