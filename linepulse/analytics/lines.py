@@ -42,23 +42,44 @@ def state_intervals(events: DataFrame) -> DataFrame:
     )
 
 
-def reliability(events: DataFrame, planned_from: timedelta = 4 * HOUR) -> DataFrame:
+def held_states(events: DataFrame, state_holds: timedelta = HOUR) -> DataFrame:
+    """The machines' state reports. Each is ``held_until`` the ``next_report``, but not for long.
+
+    A silent machine is in no known state after ``state_holds``.
+    """
+    time = F.col("edge_ingest_time")
+    reports = events.where(signals.is_machine_state()).select(
+        "dev_eui", *TIME_ORDER, *LINE, "value_bool"
+    )
+    in_order = Timeline.of(reports, ["dev_eui"], TIME_ORDER).annotate(next_report=following(time))
+    return in_order.result().withColumn(
+        "held_until", F.least("next_report", shift(time, state_holds))
+    )
+
+
+def reliability(
+    events: DataFrame, planned_from: timedelta = 4 * HOUR, state_holds: timedelta = HOUR
+) -> DataFrame:
     """Each machine's mean running time between failures, and mean time to repair, in hours.
 
-    A stop of at least ``planned_from`` is taken for a break between shifts, not for a failure.
-    The interval that a machine is still in does not count.
+    Running time is that of the ``held_states``, so silence is none. A stop of at least
+    ``planned_from`` is taken for a break between shifts, not for a failure. A machine's last
+    report, and a stop that has not ended, do not count yet.
     """
-    hours, running = F.col("duration_s") / (HOUR / SECOND), F.col("running")
-    is_failure = ~running & (hours < planned_from / HOUR)
+    held = F.when(F.col("value_bool"), elapsed("edge_ingest_time", "held_until", HOUR))
+    reports = held_states(events, state_holds).where(F.col("next_report").isNotNull())
+    stop = F.col("stop_hours")
+    stops = state_intervals(events).where(~F.col("running") & F.col("ended_at").isNotNull())
+    stops = stops.select("dev_eui", elapsed("started_at", "ended_at", HOUR).alias("stop_hours"))
     return (
-        state_intervals(events)
-        .where(F.col("ended_at").isNotNull())
+        reports.select("dev_eui", held.alias("running_hours"))
+        .unionByName(stops, allowMissingColumns=True)
         .groupBy("dev_eui")
         .agg(
-            F.sum(F.when(running, hours).otherwise(0.0)).alias("running_hours"),
-            F.count_if(~running & ~is_failure).alias("planned_stops"),
-            F.count_if(is_failure).alias("failures"),
-            F.avg(F.when(is_failure, hours)).alias("mttr_hours"),
+            F.coalesce(F.sum("running_hours"), F.lit(0.0)).alias("running_hours"),
+            F.count_if(stop >= planned_from / HOUR).alias("planned_stops"),
+            F.count_if(stop < planned_from / HOUR).alias("failures"),
+            F.avg(F.when(stop < planned_from / HOUR, stop)).alias("mttr_hours"),
         )
         .withColumn("mtbf_hours", F.try_divide("running_hours", "failures"))
     )
@@ -113,14 +134,10 @@ def daily_scorecard(
         signals.air("temperature").or_null.alias("temperature"),
     )
 
-    until = F.least("next_report", shift(time, state_holds), shift(period_start(time, DAY), DAY))
+    until = F.least("held_until", shift(period_start(time, DAY), DAY))
     held = F.unix_micros(until) - F.unix_micros(time)
-    states = (
-        Timeline.of(events.where(signals.is_machine_state()), ["dev_eui"], TIME_ORDER)
-        .annotate(next_report=following(time))
-        .rows.select(
-            *line_day, held.alias("observed"), F.when(F.col("value_bool"), held).alias("running")
-        )
+    states = held_states(events, state_holds).select(
+        *line_day, held.alias("observed"), F.when(F.col("value_bool"), held).alias("running")
     )
 
     sums = [F.sum(name).alias(name) for name in ("total_weight", "ok_count", "reject_count")]

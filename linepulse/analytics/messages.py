@@ -48,16 +48,18 @@ def stuck_counters(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> D
     """The counter values under which the rule dropped new readings, not retransmissions.
 
     A retransmission repeats its uplink's device time. A dropped message whose device time differs
-    from its anchor's is a new reading from a device whose counter stands still.
+    from its anchor's is a new reading from a device whose counter stands still. Where either has
+    no device time, the readings themselves are compared: the frame and the stated value.
     """
-    is_new_reading = ~F.col("accepted") & (F.col("event_time") != F.col("anchor_event_time"))
+    is_new_reading = F.expr("coalesce(event_time != anchor_event_time, reading != anchor_reading)")
+    identity = F.struct("event_time", F.when(F.col("event_time").isNull(), F.col("reading")))
     return (
-        _judged(messages, rule, "event_time")
-        .where(is_new_reading)
+        _judged(messages, rule, "event_time", "reading")
+        .where(~F.col("accepted") & is_new_reading)
         .groupBy(*rule.keys)
         .agg(
             F.count("*").alias("dropped_messages"),
-            F.count_distinct("event_time").alias("dropped_readings"),
+            F.count_distinct(identity).alias("dropped_readings"),
             F.min(rule.time).alias("first_drop_at"),
             F.max(rule.time).alias("last_drop_at"),
         )
@@ -65,7 +67,10 @@ def stuck_counters(messages: DataFrame, rule: RepeatRule = RETRANSMISSIONS) -> D
 
 
 def _judged(messages: DataFrame, rule: RepeatRule, *recall: str) -> DataFrame:
-    uplinks = validation.inspect_messages(messages).where(rule.applies)
+    uplinks = validation.inspect_messages(messages, carry=["frame_text", "payload"])
+    uplinks = uplinks.where(rule.applies)
+    stated = F.get_json_object("payload", "$.object.value")
+    uplinks = uplinks.withColumn("reading", F.xxhash64("frame_text", F.lit("|"), stated))
     stored = materialize(uplinks.select(*ARRIVAL_ORDER, *rule.keys, rule.time, *recall), "uplinks")
     return judge_repeats(stored, rule, ARRIVAL_ORDER, [rule.time, *recall])
 

@@ -121,7 +121,7 @@ def uplinks(rows: str) -> str:
 
 
 def throttled(rows: str, keys: str, order: str, clock: str, hold: int) -> str:
-    """Rows with ``accepted``, and the times and metric of their anchor, judged one by one."""
+    """Rows with ``accepted``, and the time, metric and row of their anchor, judged one by one."""
     return f"""(
     WITH RECURSIVE turns AS MATERIALIZED (
         SELECT *, {clock} AS clock, dense_rank() OVER (ORDER BY {keys}) AS series,
@@ -135,7 +135,7 @@ def throttled(rows: str, keys: str, order: str, clock: str, hold: int) -> str:
             if(t.clock - held > {hold}, t.clock, held)
         FROM walk JOIN turns t ON t.series = walk.series AND t.turn = walk.turn + 1)
     SELECT t.*, accepted, a.edge_ingest_time AS anchor_time, a.metric AS anchor_metric,
-        a.event_time AS anchor_event_time
+        a AS anchor_row
     FROM turns t JOIN walk USING (series, turn)
     LEFT JOIN turns a ON a.series = t.series AND a.turn = walk.anchor)"""
 

@@ -47,9 +47,14 @@ FROM {_OUTCOMES}
 WHERE outcome = 'duplicates' AND metric IS NOT NULL AND metric IS DISTINCT FROM anchor_metric"""
 
 STUCK_COUNTERS = f"""
-SELECT dev_eui, f_cnt, count(*) AS dropped_messages, count(DISTINCT event_time) AS dropped_readings,
+SELECT dev_eui, f_cnt, count(*) AS dropped_messages,
+    count(DISTINCT event_time) + count(DISTINCT [frame_text, stated]) FILTER (event_time IS NULL)
+        AS dropped_readings,
     min(edge_ingest_time) AS first_drop_at, max(edge_ingest_time) AS last_drop_at
-FROM {_OUTCOMES} WHERE outcome = 'duplicates' AND event_time <> anchor_event_time GROUP BY ALL"""
+FROM {_OUTCOMES}
+WHERE outcome = 'duplicates' AND coalesce(event_time <> anchor_row.event_time,
+    [frame_text, stated] IS DISTINCT FROM [anchor_row.frame_text, anchor_row.stated])
+GROUP BY ALL"""
 
 OUTCOMES_PER_SENDER = f"""
 SELECT topic, m.msg_key, {sql.utc_date("m.msg_time")} AS event_date, count(*) AS messages,

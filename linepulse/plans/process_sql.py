@@ -73,13 +73,66 @@ SELECT dev_eui, run_no AS interval_no, max(tenant_id) FILTER (opens) AS tenant_i
     (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s, count(*) AS readings
 FROM {sql.runs(_STATES, "dev_eui", "value_bool")} GROUP BY dev_eui, run_no, value_bool"""
 
+_HELD_STATES = f"""(
+    SELECT *,
+        lead(edge_ingest_time) OVER (PARTITION BY dev_eui ORDER BY {TIME_ORDER}) AS next_report,
+        least(next_report, edge_ingest_time + INTERVAL 60 MINUTE) AS held_until
+    FROM {_STATES})"""
+
 RELIABILITY = f"""
-SELECT dev_eui, coalesce(sum(duration_s / 3600) FILTER (running), 0) AS running_hours,
-    count(*) FILTER (NOT running AND duration_s >= 14400) AS planned_stops,
-    count(*) FILTER (NOT running AND duration_s < 14400) AS failures,
-    avg(duration_s / 3600) FILTER (NOT running AND duration_s < 14400) AS mttr_hours,
+WITH run AS (
+    SELECT dev_eui, sum((epoch_us(held_until) - epoch_us(edge_ingest_time)) * value_bool::INT)
+        / 3600e6 AS running_hours
+    FROM {_HELD_STATES} WHERE next_report IS NOT NULL GROUP BY dev_eui)
+SELECT dev_eui, running_hours, count(*) FILTER (duration_s >= 14400) AS planned_stops,
+    count(*) FILTER (duration_s < 14400) AS failures,
+    avg(duration_s / 3600) FILTER (duration_s < 14400) AS mttr_hours,
     running_hours / nullif(failures, 0) AS mtbf_hours
-FROM ({STATE_INTERVALS}) WHERE ended_at IS NOT NULL GROUP BY dev_eui"""
+FROM run LEFT JOIN (SELECT * FROM ({STATE_INTERVALS}) WHERE NOT running) USING (dev_eui)
+GROUP BY dev_eui, running_hours"""
+
+SHIFT_EFFECTIVENESS = f"""
+WITH entries AS MATERIALIZED (
+    SELECT * FROM shift_calendar
+    WHERE kind IN ('SHIFT', 'PLANNED_STOP') AND tenant_id IS NOT NULL AND line_id IS NOT NULL
+        AND ends_at > starts_at),
+spans AS MATERIALIZED (
+    SELECT tenant_id, line_id, kind, starts_at, ends_at FROM entries
+    UNION ALL
+    SELECT tenant_id, line_id, if(value_bool, 'ON', 'OFF'), edge_ingest_time, held_until
+    FROM {_HELD_STATES}),
+moments AS (
+    SELECT *, lead(since) OVER (PARTITION BY tenant_id, line_id ORDER BY since) AS until
+    FROM (SELECT DISTINCT tenant_id, line_id, unnest([starts_at, ends_at]) AS since FROM spans)),
+planned AS MATERIALIZED (
+    SELECT m.*, (epoch_us(until) - epoch_us(since)) / 1e6 AS seconds,
+        bool_or(kind IN ('ON', 'OFF')) AS observed, bool_or(kind = 'OFF') AS stopped
+    FROM moments m JOIN spans s ON m.tenant_id = s.tenant_id AND m.line_id = s.line_id
+        AND since >= starts_at AND since < ends_at
+    GROUP BY ALL HAVING bool_or(kind = 'SHIFT') AND NOT bool_or(kind = 'PLANNED_STOP')),
+worked AS (
+    SELECT p.*, count(*) FILTER ({IS_PACK}) AS n_packs,
+        count(value_num) FILTER ({IS_UNIT}) AS n_units,
+        count(*) FILTER ({IS_UNIT} AND {IN_BAND}) AS n_ok
+    FROM planned p LEFT JOIN (SELECT * FROM canonical_events WHERE {IS_WEIGHING}) w
+        ON p.tenant_id = w.tenant_id AND p.line_id = w.line_id
+        AND edge_ingest_time >= since AND edge_ingest_time < until
+    GROUP BY ALL),
+totals AS (
+    SELECT entry_id, e.tenant_id, e.line_id, starts_at, ends_at, ideal_cycle_s,
+        coalesce(sum(seconds), 0) AS planned_s,
+        coalesce(sum(seconds) FILTER (observed), 0) AS observed_s,
+        coalesce(sum(seconds) FILTER (observed AND NOT stopped), 0) AS running_s,
+        coalesce(sum(n_packs), 0)::BIGINT AS packs, coalesce(sum(n_units), 0)::BIGINT AS units,
+        coalesce(sum(n_ok), 0)::BIGINT AS ok_count
+    FROM entries e LEFT JOIN worked w ON e.tenant_id = w.tenant_id AND e.line_id = w.line_id
+        AND since >= starts_at AND since < ends_at
+    WHERE kind = 'SHIFT' GROUP BY ALL)
+SELECT * EXCLUDE (ideal_cycle_s), running_s / nullif(planned_s, 0) AS availability,
+    CASE WHEN ideal_cycle_s > 0 THEN packs * ideal_cycle_s / nullif(running_s, 0) END
+        AS performance,
+    ok_count / nullif(units, 0) AS quality, availability * performance * quality AS oee
+FROM totals"""
 
 OUTPUT_PER_INTERVAL = f"""
 WITH i AS (

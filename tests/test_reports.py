@@ -1,13 +1,29 @@
 """Corner cases of the reports that the sample data does not contain."""
 
 import json
+import statistics
+from fractions import Fraction
 
 import pytest
 
 from linepulse import schemas
-from linepulse.analytics import baselines, devices, series, weights
-from linepulse.analytics.payloads import profile_payloads
-from tests.builders import archive, at, event, log_row, rows_of, table, unit
+from linepulse.analytics import baselines, devices, lines, series, weights
+from linepulse.analytics.messages import stuck_counters
+from linepulse.analytics.payloads import link_quality, profile_payloads
+from linepulse.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from tests.builders import (
+    ABSENT,
+    archive,
+    at,
+    envelope,
+    event,
+    log_row,
+    messages,
+    rows_of,
+    table,
+    unit,
+    uplink,
+)
 
 
 def test_payload_paths_are_found_at_any_depth_whatever_the_text_holds(spark):
@@ -92,3 +108,85 @@ def test_the_earliest_of_two_equally_good_cuts_wins(spark):
         (1, 40),
         (2, 80),
     ]
+
+
+def clipped_exactly(values):
+    kept, passes = [Fraction(value) for value in values], 0
+    while True:
+        mean, variance = statistics.mean(kept), statistics.variance(kept)
+        inside = [value for value in kept if (value - mean) ** 2 <= 9 * variance]
+        if inside == kept:
+            return len(values) - len(kept), passes, float(mean), statistics.stdev(kept)
+        kept, passes = inside, passes + 1
+
+
+@pytest.mark.parametrize("block_rows", [4, 50_000])
+def test_extreme_values_overflow_no_baseline(spark, configure, block_rows):
+    configure(MIN_BLOCK_ROWS_SETTING, block_rows)
+    usual = [14 + number / 100 for number in range(200)]
+    series_values = [
+        [*usual, 1e308, 1.5e308],
+        [*usual, 1e200],
+        [1.7e308, 1.6e308],
+        [1e-300, 3e-300],
+    ]
+    events = [
+        event(at(0), dev_eui=str(number), value_num=value)
+        for number, values in enumerate(series_values)
+        for value in values
+    ]
+    found = baselines.clipped_baselines(archive(spark, events))
+    found = rows_of(found, "dev_eui", "removed", "rounds", "mean_value", "sd_value")
+    expected = [
+        pytest.approx(clipped_exactly(values), rel=1e-12, abs=0) for values in series_values
+    ]
+    assert [row[1:] for row in found] == expected
+
+
+def test_slow_smoothing_carries_the_exact_value_from_block_to_block(spark, tiny_blocks):
+    values, alpha, level, expected = [1e6] + [13.0, 15.5] * 150, 1e-4, 14.0, []
+    for value in values:
+        level = alpha * value + (1 - alpha) * level
+        expected.append(level)
+    events = archive(spark, [unit(at(minute), value) for minute, value in enumerate(values)])
+    chart = rows_of(weights.smoothed_weights(events, alpha), "arrival_seq", "smoothed")
+    assert [smoothed for _, smoothed in chart] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_silent_night_is_no_running_time(spark):
+    # It runs for eight hours and holds for a ninth, then fails for half an hour the next morning.
+    states = [*((hour, True) for hour in range(9)), (25, False), (25.5, True)]
+    events = [event(at(hours=hour), metric="RUNNING", value_bool=state) for hour, state in states]
+    found = lines.reliability(archive(spark, events))
+    assert rows_of(found, "failures", "mtbf_hours", "mttr_hours") == [(1, 9.0, 0.5)]
+
+
+def test_a_stuck_counter_is_found_without_a_device_clock(spark):
+    readings = [(7, weight) for weight in [*range(20), 19]] + [(8, 5)] * 3
+    values = [
+        envelope(at(minute), uplink(time=ABSENT, fCnt=counter, object={"value": weight}))
+        for minute, (counter, weight) in enumerate(readings)
+    ]
+    found = stuck_counters(messages(spark, values))
+    assert rows_of(found, "f_cnt", "dropped_messages", "dropped_readings") == [(7, 20, 19)]
+
+
+def test_two_gateways_are_compared_whatever_else_is_in_rx_info(spark):
+    # The malformed receptions are made up for the test.
+    receptions = [
+        [{"gatewayId": "near", "rssi": -70}, {"gatewayId": "far", "rssi": -110}],
+        [{"gatewayId": "near", "rssi": "-80"}, {"gatewayId": "far", "rssi": "weak"}, {"rssi": -1}],
+        [{"gatewayId": "far", "rssi": -100}, None],
+        "none",
+        7,
+    ]
+    rows = [
+        log_row(n, at(0), payload=json.dumps(uplink(rxInfo=x))) for n, x in enumerate(receptions)
+    ]
+    found = link_quality(table(spark, schemas.EDGE_LOG, rows))
+    assert rows_of(
+        found, "gateway_id", "receptions", "weak_receptions", "mean_rssi", "gain_db"
+    ) == [
+        ("far", 2, 1, -105.0, 30.0),
+        ("near", 2, 0, -75.0, 0.0),
+    ]
