@@ -1,21 +1,16 @@
-"""Small helpers for jobs with several outputs."""
+"""A helper for jobs with several outputs."""
 
-import hashlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def job_label(job: str, source: str) -> str:
-    """A batch label that reruns of a job on one source share, and runs on another source do not."""
-    return f"{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
-
-
-def run_together(spark: SparkSession, writes: Iterable[Callable[[], None]]) -> None:
-    """Run independent writes as concurrent Spark jobs; raises if any of them fails."""
+def run_together[T](spark: SparkSession, writes: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent writes as concurrent Spark jobs, and return their results or raise."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in started:
-        write.result()
+        inheriting = [inheritable_thread_target(spark)(write) for write in writes]
+        started = [pool.submit(copy_context().run, write) for write in inheriting]
+    return [write.result() for write in started]

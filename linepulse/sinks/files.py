@@ -1,33 +1,71 @@
-"""Repeatable writes to plain Parquet tables that any engine can read."""
+"""Repeatable writes to plain Parquet tables that any engine can read.
 
-from collections.abc import Sequence
+A table that grows by batches holds each in a folder ``batch=<label>``, below its partition if the
+table has any. A folder appears by one rename, however many tasks wrote into it.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from linepulse.storage import Folder
 
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def fresh_label(job: str) -> str:
+    """A batch label that no other run has."""
+    return f"{job}-{uuid.uuid4().hex}"
+
 
 def append_once(rows: DataFrame, table: Folder, label: str, partition: str | None = None) -> None:
     """Append a labelled batch so that a retry after a crash at any point adds each row once.
 
-    The batch is first completed in a hidden folder, whose files then move into the table. The
-    emptied folder stays as the record that the label is done.
+    A partitioned batch is first completed in a hidden folder, whose partitions then move into the
+    table. The emptied folder stays as the record that the label is done.
     """
-    partitions = [partition] if partition else []
-    staged = table / "_batches" / label
-    staged.fill_once(lambda draft: rows.write.partitionBy(*partitions).parquet(draft.path))
-    for file in staged.glob("*/part-*" if partition else "part-*"):
-        folder = table / file.parent.name if partition else table
-        file.move_to(folder / file.name)
+    if partition is None:
+        (table / f"batch={label}").fill_once(lambda draft: rows.write.parquet(draft.path))
+        return
+    for part in _staged_partitions(rows, table, label, partition):
+        part.move_to(table / part.name / f"batch={label}")
 
 
 def append_new(rows: DataFrame, table: Folder, identity: Sequence[str]) -> None:
     """Append the rows whose non-null ``identity`` the table does not hold yet."""
     known = table.read(rows.schema).select(*identity)
-    rows.join(known, list(identity), "left_anti").write.mode("append").parquet(table.path)
+    append_once(rows.join(known, list(identity), "left_anti"), table, fresh_label("added"))
+
+
+def exchange_partitions(
+    rows: DataFrame, table: Folder, partition: str, emptied: Iterable[str | None] = ()
+) -> None:
+    """In a table of batches, replace the partitions that ``rows`` have and the ``emptied`` ones.
+
+    Nothing is deleted: what they held moves to the hidden folder ``_replaced``.
+    """
+    label = fresh_label("load")
+    staged = {part.name: part for part in _staged_partitions(rows, table, label, partition)}
+    present = {part.name for part in table.glob(f"{partition}=*")}
+    named = {f"{partition}={value or _NULL_PARTITION}" for value in emptied}
+    for name in sorted(named | staged.keys()):
+        if name in present:
+            (table / name).move_to(table / "_replaced" / label / name)
+        if name in staged:
+            staged[name].move_to(table / name / f"batch={label}")
 
 
 def replace_partitions(rows: DataFrame, table: Folder, partition: str) -> None:
     """Replace the partitions for which there are ``rows``, and leave the others alone."""
     writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(table.path)
+
+
+def _staged_partitions(rows: DataFrame, table: Folder, label: str, partition: str) -> list[Folder]:
+    """Rebalancing makes the number of files follow the batch's bytes, not its tasks."""
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    staged = table / "_batches" / label
+    staged.fill_once(lambda draft: writer.parquet(draft.path))
+    return staged.glob(f"{partition}=*")

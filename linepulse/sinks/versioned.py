@@ -1,5 +1,6 @@
 """Parquet tables that are read, changed and written back without ever being overwritten."""
 
+import json
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 from linepulse.storage import Folder, no_rows
 
 _DAY = "day"
+_NOTE = "note.json"
 _DIGITS = 10
 _KEPT_SNAPSHOTS = 3
 
@@ -34,7 +36,13 @@ class VersionedTable:
     def version(self) -> int:
         """The number of the latest version; 0 before the first."""
         versions = self._versions()
-        return int(versions[-1].name[1:].partition("-")[0]) if versions else 0
+        return _number(versions[-1]) if versions else 0
+
+    @property
+    def note(self) -> object:
+        """What the latest version with a note was committed with; None if there is none."""
+        notes = self.folder.glob(f"v[0-9]*/{_NOTE}")
+        return json.loads(notes[-1].parent.recall(_NOTE)) if notes else None
 
     def has(self, label: str) -> bool:
         """Whether a version was committed under ``label``."""
@@ -44,19 +52,33 @@ class VersionedTable:
         """The days that ``rows`` fall on, as ISO text; the calendar bounds their number."""
         return sorted(found[0] for found in rows.select(self.day).distinct().collect())
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows; of a table by day, optionally those of some days only."""
+    def read(self, days: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The current rows; of a table by day, optionally of some days or an earlier version."""
         if self.day is None:
-            return self._scan([version / "rows" for version in self._versions()[-1:]], self.schema)
-        newest = {part.name: part for part in self._parts("rows", days)}
+            return self._scan([latest / "rows" for latest in self._versions()[-1:]], self.schema)
+        newest = {
+            part.name: part
+            for part in self._parts("rows", days)
+            if version is None or _number(part.parent.parent) <= version
+        }
         return self._scan(list(newest.values()), self.schema)
 
     def journal(self, schema: StructType, days: Collection[str] | None = None) -> DataFrame:
         """The journal entries of all versions of a table by day."""
         return self._scan(self._parts("journal", days), schema)
 
-    def commit(self, rows: DataFrame, label: str, journal: DataFrame | None = None) -> None:
-        """Store ``rows`` as the next version, and in the same step append to the journal."""
+    def commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        journal: DataFrame | None = None,
+        note: object = None,
+        emptied: Collection[str] = (),
+    ) -> None:
+        """Store ``rows`` as the next version, in one step with journal entries and a small note.
+
+        The ``emptied`` days are replaced even if ``rows`` has none of them.
+        """
         if journal is not None and self.day is None:
             raise ValueError("only a table by day keeps a journal")
 
@@ -64,6 +86,10 @@ class VersionedTable:
             self._write(rows.select(*self.schema.names), draft / "rows")
             if journal is not None:
                 self._write(journal, draft / "journal")
+            if note is not None:
+                draft.remember(_NOTE, json.dumps(note))
+            for day in emptied:
+                (draft / "rows" / f"{_DAY}={day}").create()
 
         version = self.folder / f"v{self.version + 1:0{_DIGITS}d}-{label}"
         version.fill_once(write)
@@ -105,3 +131,7 @@ class VersionedTable:
             return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
+
+
+def _number(version: Folder) -> int:
+    return int(version.name[1:].partition("-")[0])

@@ -1,18 +1,26 @@
 """The four tables that the loader fills, in folders or in a relational database."""
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linepulse.functions.instants import DAY, period_start, shift, utc_date
+from linepulse.functions.instants import DAY, micros, period_start, shift, utc_date
 from linepulse.schemas import TEXT, Table, layout
-from linepulse.sinks.files import append_once, replace_partitions
+from linepulse.sinks.files import append_once, exchange_partitions
 from linepulse.storage import Folder, no_rows
 
 EVENT_DATE = "event_date"
 
+# The environment variables that hold a database's credentials, by connection property.
+CREDENTIAL_VARIABLES = {"user": "LINEPULSE_DB_USER", "password": "LINEPULSE_DB_PASSWORD"}
+
+# UTC days as ISO text; None stands for the rows without a time.
+Days = Collection[str | None]
+
 
 class Warehouse(Protocol):
     """A place that holds ``Table``s."""
@@ -23,15 +31,28 @@ class Warehouse(Protocol):
     def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
         """Append a batch, unless one with this label is in the table already."""
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Replace the UTC days for which there are ``rows``, and leave other days alone."""
+    def replace_days(self, table: Table, rows: DataFrame, days: Days = ()) -> None:
+        """Replace ``days`` and the UTC days for which there are ``rows``, and no others."""
+
+
+def open_warehouse(
+    spark: SparkSession, location: str, properties: Mapping[str, str] | None = None
+) -> Warehouse:
+    """The warehouse at a ``jdbc:`` address, or else in a folder.
+
+    A database's user and password come from ``properties`` or the ``CREDENTIAL_VARIABLES``, so
+    that they stay out of its address, and with that out of command lines and logs.
+    """
+    if not location.startswith("jdbc:"):
+        return FolderWarehouse(Folder(spark, location))
+    credentials = {name: os.environ.get(source) for name, source in CREDENTIAL_VARIABLES.items()}
+    stated = {name: value for name, value in credentials.items() if value is not None}
+    return DatabaseWarehouse(spark, location, {**stated, **(properties or {})})
 
 
-def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
-    """The warehouse at a ``jdbc:`` address, or else in a folder."""
-    if location.startswith("jdbc:"):
-        return DatabaseWarehouse(spark, location)
-    return FolderWarehouse(Folder(spark, location))
+def days_of(rows: DataFrame, time: str) -> Days:
+    """The UTC days on which ``rows`` fall; the calendar bounds their number."""
+    return [day for [day] in rows.select(utc_date(time).cast("string")).distinct().collect()]
 
 
 class FolderWarehouse:
@@ -46,8 +67,8 @@ class FolderWarehouse:
     def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
         append_once(self._dated(table, rows), self.folder / table.name, label, EVENT_DATE)
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
-        replace_partitions(self._dated(table, rows), self.folder / table.name, EVENT_DATE)
+    def replace_days(self, table: Table, rows: DataFrame, days: Days = ()) -> None:
+        exchange_partitions(self._dated(table, rows), self.folder / table.name, EVENT_DATE, days)
 
     @staticmethod
     def _dated(table: Table, rows: DataFrame) -> DataFrame:
@@ -61,17 +82,27 @@ class DatabaseWarehouse:
     and records the batch's label, so a batch is loaded entirely or not at all, and only once.
     """
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = 10):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str], connections: int = 10
+    ):
         self.spark = spark
         self.url = url
-        self.options = {"numPartitions": str(connections), "batchsize": "5000"}
+        self.properties = dict(properties)
+        self.options = {"numPartitions": str(connections), "batchsize": "5000", **properties}
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self._name(table)).select(*table.schema.names)
+        """Each connection reads one range of times; the first also takes the rows without one."""
+        name, time = self._name(table), f'"{table.time}"'
+        extremes = f"(SELECT min({time}) AS earliest, max({time}) AS latest FROM {name}) extremes"
+        span = self.spark.read.jdbc(self.url, extremes, properties=self.properties)
+        low, high = span.select(*(span[column].cast("string") for column in span.columns)).first()
+        ranges = {"partitionColumn": table.time, "lowerBound": low, "upperBound": high}
+        options = {"fetchsize": "5000", **self.options, **(ranges if low else {})}
+        return self.spark.read.jdbc(self.url, name, properties=options).select(*table.schema.names)
 
     def append_once(self, table: Table, rows: DataFrame, label: str) -> None:
         ledger = self._name(table, "_batches")
-        label_type = {"createTableColumnTypes": "label VARCHAR(255)"}
+        label_type = {"createTableColumnTypes": "label VARCHAR(255)", **self.properties}
         no_rows(self.spark, layout(label=TEXT)).write.jdbc(self.url, ledger, "append", label_type)
         with self._transaction() as execute:
             done = execute(f'SELECT count(*) FROM {ledger} WHERE "label" = ?', label)
@@ -81,23 +112,25 @@ class DatabaseWarehouse:
                 execute(copy)
                 execute(f"INSERT INTO {ledger} VALUES (?)", label)
 
-    def replace_days(self, table: Table, rows: DataFrame) -> None:
+    def replace_days(self, table: Table, rows: DataFrame, days: Days = ()) -> None:
         target, calendar = self._name(table), self._name(table, "_days")
-        days = rows.select(period_start(table.time, DAY).alias("since")).distinct()
-        self._fill(calendar, days.withColumn("before", shift("since", DAY)))
+        named = self.spark.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")))
+        starts = named.select(F.timestamp_micros(F.unix_date("col") * micros(DAY)).alias("since"))
+        starts = starts.union(rows.select(period_start(table.time, DAY))).distinct()
+        self._fill(calendar, starts.withColumn("before", shift("since", DAY)))
         copy = self._stage(table, rows)
         time = f'{target}."{table.time}"'
         with self._transaction() as execute:
             execute(
-                f"DELETE FROM {target} WHERE EXISTS "
-                f'(SELECT 1 FROM {calendar} WHERE {time} >= "since" AND {time} < "before")'
+                f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {calendar} WHERE "
+                f'{time} >= "since" AND {time} < "before" OR {time} IS NULL AND "since" IS NULL)'
             )
             execute(copy)
 
     def _stage(self, table: Table, rows: DataFrame) -> str:
         """Create the target if need be and fill its staging table; returns the copy statement."""
         target, staging = self._name(table), self._name(table, "_staging")
-        no_rows(self.spark, table.schema).write.jdbc(self.url, target, "append")
+        no_rows(self.spark, table.schema).write.jdbc(self.url, target, "append", self.properties)
         self._fill(staging, rows.select(*table.schema.names))
         columns = ", ".join(f'"{name}"' for name in table.schema.names)
         return f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
@@ -117,7 +150,10 @@ class DatabaseWarehouse:
     @contextmanager
     def _transaction(self) -> Iterator[Callable[..., int | None]]:
         """Yield a function that runs one statement and returns its single number, if it has one."""
-        connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url)
+        java = self.spark._jvm
+        properties = getattr(java, "java.util.Properties")()
+        properties.putAll(self.properties)
+        connection = getattr(java, "java.sql.DriverManager").getConnection(self.url, properties)
 
         def execute(sql: str, *parameters: str) -> int | None:
             statement = connection.prepareStatement(sql)
