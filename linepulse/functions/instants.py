@@ -1,7 +1,7 @@
 """Instants, durations and UTC periods. No result depends on the session's time zone."""
 
 import re
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # ISO-8601 with seconds and a zone. Spark's cast alone would also take dates and zoneless times.
 _INSTANT = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:[Zz]|[+-]\d\d:\d\d)"
+_WIDEST_OFFSET = 18 * HOUR
 
 
 def parse_instant(text: Column) -> Column:
@@ -34,6 +35,17 @@ def require_instant(value: datetime | str | None, setting: str) -> datetime:
     raise ValueError(f"{setting} must be an instant such as 2025-01-31T00:00:00Z, not {value!r}")
 
 
+def text_bounds(after: datetime, until: datetime | None = None) -> tuple[str, str]:
+    """Two texts between which every instant of a range sorts, in whatever zone it is written."""
+
+    def day_of(time: datetime, offset: timedelta) -> str:
+        ordinal = EPOCH.toordinal() + (time - EPOCH + offset) // DAY
+        return str(date.fromordinal(min(ordinal, date.max.toordinal()))) if ordinal > 0 else ""
+
+    last_day = "" if until is None else day_of(until, _WIDEST_OFFSET)
+    return day_of(after, -_WIDEST_OFFSET), f"{last_day}~"
+
+
 def micros(duration: timedelta) -> int:
     """A duration in whole microseconds."""
     return duration // MICROSECOND

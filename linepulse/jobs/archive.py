@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from linepulse import schemas
 from linepulse.analytics.devices import assignment_history
 from linepulse.functions.instants import utc_date
-from linepulse.jobs.support import job_label, run_together
+from linepulse.jobs.support import run_together
 from linepulse.operators import records
 from linepulse.operators.routing import route_by_process
 from linepulse.operators.validation import REQUIRED_FIELDS
 from linepulse.sinks import warehouse
 from linepulse.sinks.files import append_new
 from linepulse.sinks.versioned import VersionedTable
-from linepulse.sources.bus import open_bus
+from linepulse.sources import offsets
+from linepulse.sources.bus import open_bus, publish_new
 from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
@@ -34,7 +35,7 @@ def republish_archive(spark: SparkSession, source: str, destination: str) -> Non
     """Publish the archive to the parsed topic, each device's events in arrival order."""
     events = read_table(spark, source, schemas.ARCHIVED_EVENT)
     messages = records.canonical_messages(events, "dev_eui", ["arrival_seq"])
-    open_bus(spark, destination).publish(messages, job_label("republish", source), replace=True)
+    publish_new(open_bus(spark, destination), messages, "republish", [schemas.PARSED_TOPIC])
 
 
 def quarantine_undecodable(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -48,11 +49,10 @@ def quarantine_undecodable(spark: SparkSession, source: str, destination: str) -
 
 
 def load_raw_tables(events: DataFrame, tables: warehouse.Warehouse) -> None:
-    """Replace the events' days in the environment, scale and machine tables."""
-    routed = route_by_process(events)
-    run_together(
-        events.sparkSession, [partial(tables.replace_days, *load) for load in routed.items()]
-    )
+    """Replace the events' days in all three raw tables, even in one that gets no row for a day."""
+    days = warehouse.days_of(events, "edge_ingest_time")
+    loads = route_by_process(events).items()
+    run_together(events.sparkSession, [partial(tables.replace_days, *load, days) for load in loads])
 
 
 def rebuild_tables(spark: SparkSession, source: str, destination: str) -> DataFrame:
@@ -97,7 +97,7 @@ def merged_archive(spark: SparkSession, path: str) -> VersionedTable:
 def merge_into_archive(
     spark: SparkSession, archive: str, source: str, table: str, quarantine: str
 ) -> DataFrame:
-    """Upsert the parsed topic into the merged archive, rewriting only the days that it touches.
+    """Upsert the parsed topic's new messages into the merged archive, rewriting only their days.
 
     Args:
         archive: The events from which the table starts if it does not exist yet.
@@ -113,9 +113,13 @@ def merge_into_archive(
         events = read_table(spark, archive, schemas.ARCHIVED_EVENT)
         stored.commit(_last_per_identity(events, F.col("arrival_seq"), F.lit("KEPT")), "archive")
 
-    messages = open_bus(spark, source).read([schemas.PARSED_TOPIC])
+    applied = stored.note
+    messages = offsets.unapplied(open_bus(spark, source).read([schemas.PARSED_TOPIC]), applied)
     checked = records.require_fields(records.decode_canonical(messages), REQUIRED_FIELDS)
     decoded = materialize(records.without_sound_text(checked), "incoming")
+    now_applied = offsets.including(applied, decoded)
+    if now_applied == (applied or []):
+        return stored.read().withColumn("merge_action", F.lit("KEPT"))
     append_new(records.failed_records(decoded), Folder(spark, quarantine), schemas.POSITION)
 
     arrival = F.struct(*schemas.ARRIVAL_ORDER).alias("arrival")
@@ -130,7 +134,8 @@ def merge_into_archive(
         .otherwise("REPLACED")
     )
     # A stored row has no arrival; wrapped in a struct, that null sorts before every real one.
-    stored.commit(_last_per_identity(contenders, F.struct("arrival"), action), "merge")
+    merged = _last_per_identity(contenders, F.struct("arrival"), action)
+    stored.commit(merged, "merge", note=now_applied)
     this_merge = F.when(stored.day.isin(days), F.col("merge_action")).otherwise("KEPT")
     return stored.read().withColumn("merge_action", this_merge)
 

@@ -5,14 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.functions.instants import EPOCH, require_instant
-from linepulse.jobs.support import job_label, run_together
+from linepulse.jobs.support import run_together
 from linepulse.operators import edge_logs
+from linepulse.schemas import LONG, TEXT, TIME, layout
 from linepulse.sinks.files import append_new
 from linepulse.sinks.versioned import VersionedTable
-from linepulse.sources.bus import open_bus
+from linepulse.sources.bus import Bus, open_bus, publish_new
 from linepulse.sources.datasets import read_edge_logs
 from linepulse.storage import Folder
 
+_PROGRESS = layout(
+    source_file=TEXT, sent_rows=LONG, pending_rows=LONG, unusable_rows=LONG, last_sent_at=TIME
+)
+
 
 def backfill_edge_logs(
     spark: SparkSession, source: str, destination: str, audit: str, cutoff: datetime | str
@@ -30,18 +35,30 @@ def backfill_edge_logs(
         The report: the rows sent, pending and unusable per source file.
     """
     until = require_instant(cutoff, "the backfill's cutoff")
-    logs = edge_logs.with_receive_time(read_edge_logs(spark, source))
-    envelopes = edge_logs.build_envelopes(edge_logs.sendable(logs, EPOCH, until))
-    unusable = edge_logs.unsendable(logs)
-    progress = edge_logs.replay_progress(logs, until)
-    bus, records = open_bus(spark, destination), Folder(spark, audit)
-    report = VersionedTable(records / "progress", progress.schema)
-    run_together(
-        spark,
-        [
-            lambda: bus.publish(envelopes, job_label("edge-backfill", source), replace=True),
-            lambda: append_new(unusable, records / "set_aside", edge_logs.LOG_ROW),
+    logs, due = read_backlog(spark, source, until)
+    return send_backlog(logs, due, until, open_bus(spark, destination), Folder(spark, audit))
+
+
+def read_backlog(spark: SparkSession, source: str, until: datetime) -> tuple[DataFrame, DataFrame]:
+    """All log rows with their receive times, and those that a backfill up to ``until`` sends."""
+    logs, near = map(edge_logs.with_receive_time, read_edge_logs(spark, source, EPOCH, until))
+    return logs, edge_logs.sendable(near, EPOCH, until)
+
+
+def send_backlog(
+    logs: DataFrame, due: DataFrame, until: datetime, bus: Bus, audit: Folder
+) -> DataFrame:
+    """Publish the rows of ``read_backlog`` that the bus lacks, and account for all of them."""
+    report = VersionedTable(audit / "progress", _PROGRESS)
+
+    def account() -> None:
+        progress, unusable = edge_logs.audit_logs(logs, until)
+        writes = [
+            lambda: append_new(unusable, audit / "set_aside", edge_logs.LOG_ROW),
             lambda: report.commit(progress, "backfill"),
-        ],
-    )
+        ]
+        run_together(logs.sparkSession, writes)
+
+    envelopes = edge_logs.build_envelopes(due)
+    run_together(logs.sparkSession, [lambda: publish_new(bus, envelopes, "edge-backfill"), account])
     return report.read()

@@ -5,15 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse import schemas
+from linepulse.functions.instants import require_instant
 from linepulse.jobs.archive import load_raw_tables
-from linepulse.jobs.edge import backfill_edge_logs
+from linepulse.jobs.edge import read_backlog, send_backlog
+from linepulse.jobs.kpi import publish_changed_kpis
 from linepulse.jobs.normalize import publish_outcomes
 from linepulse.jobs.support import run_together
-from linepulse.operators import kpi, records, validation
+from linepulse.operators import kpi, validation
 from linepulse.operators.edge_logs import LOG_ORIGIN
 from linepulse.operators.parsing import SCALES_AND_MACHINES, PayloadValues
 from linepulse.sinks.warehouse import FolderWarehouse
 from linepulse.sources.bus import FolderBus
+from linepulse.sources.datasets import on_all_cores
 from linepulse.storage import Folder, materialize
 
 
@@ -31,24 +34,32 @@ def backfill_everything(
     backfill's ``audit``. Stored logs have no broker order, so retransmissions are judged
     by receive time, file and id. Returns the loaded KPI table.
     """
+    until, origin = require_instant(cutoff, "the backfill's cutoff"), LOG_ORIGIN.names
     root = Folder(spark, destination)
     bus, tables = FolderBus(root / "topics"), FolderWarehouse(root / "tables")
-    backfill_edge_logs(spark, source, bus.folder.path, (root / "audit").path, cutoff)
-
-    messages = records.with_origin(bus.read(schemas.RAW_TOPICS), LOG_ORIGIN)
-    inspected = validation.inspect_messages(messages, values, carry=LOG_ORIGIN.names)
-    survivors = validation.drop_retransmissions(inspected, order=LOG_ORIGIN.names)
-    survivors = materialize(survivors, "survivors")
-    events = validation.valid_events(survivors)
-    kpis = materialize(kpi.window_kpis(events, rules), "kpis")
-    updates = kpi.to_kpi_events(kpis, datetime.now(UTC))
-    run_together(
-        spark,
-        [
-            lambda: publish_outcomes(survivors, bus, bus, "normalize", replace=True),
-            lambda: bus.publish(records.kpi_messages(updates), "kpis", replace=True),
-            lambda: load_raw_tables(events, tables),
+    logs, due = read_backlog(spark, source, until)
+
+    def derive_kpis(events: DataFrame) -> None:
+        tallies = materialize(kpi.window_tallies(events, rules), "kpis")
+        updates = kpi.to_kpi_events(tallies, datetime.now(UTC))
+        writes = [
+            lambda: publish_changed_kpis(updates, bus),
             lambda: tables.replace_days(schemas.KPI_WITH_WINDOW, updates),
-        ],
+        ]
+        run_together(spark, writes)
+
+    def derive_events() -> None:
+        inspected = validation.inspect_logs(on_all_cores(due, source), values)
+        survivors = validation.drop_retransmissions(inspected, order=origin)
+        events = validation.valid_events(survivors, origin)
+        writes = [
+            lambda: publish_outcomes(survivors, bus, bus, origin),
+            lambda: load_raw_tables(events, tables),
+            lambda: derive_kpis(events),
+        ]
+        run_together(spark, writes)
+
+    run_together(
+        spark, [derive_events, lambda: send_backlog(logs, due, until, bus, root / "audit")]
     )
     return tables.read(schemas.KPI_WITH_WINDOW)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from linepulse import schemas
 from linepulse.analytics.kpi_history import closing_values, reconcile
 from linepulse.functions.instants import utc_date
-from linepulse.jobs.support import job_label
 from linepulse.operators import kpi, records
-from linepulse.schemas import DATE, DOUBLE, LONG, TEXT, layout, pick
-from linepulse.sinks.files import replace_partitions
+from linepulse.schemas import DATE, DOUBLE, LONG, TEXT, layout
+from linepulse.sinks.files import fresh_label, replace_partitions
 from linepulse.sinks.versioned import VersionedTable
-from linepulse.sources.bus import open_bus
+from linepulse.sources import offsets
+from linepulse.sources.bus import Bus, open_bus
 from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
@@ -21,7 +21,6 @@ from linepulse.storage import Folder, materialize
 _DAILY_KPI = layout(
     kpi.KPI_GROUP, kpi.TALLY, old_value=DOUBLE, value_num=DOUBLE, new_weighings=LONG
 )
-_APPLIED_MESSAGE = pick(schemas.MESSAGE, *schemas.POSITION)
 RESTATED_KPI = layout(
     tenant_id=TEXT,
     line_id=TEXT,
@@ -41,10 +40,19 @@ def backfill_kpis(
     Unlike the live service, this counts every weighing, however late it arrived.
     """
     events = read_table(spark, source, schemas.CANONICAL_EVENT)
-    values = materialize(kpi.window_kpis(events, rules), "kpis")
-    messages = records.kpi_messages(kpi.to_kpi_events(values, datetime.now(UTC)))
-    open_bus(spark, destination).publish(messages, job_label("kpi-backfill", source), replace=True)
-    return values
+    tallies = materialize(kpi.window_tallies(events, rules), "kpis")
+    publish_changed_kpis(
+        kpi.to_kpi_events(tallies, datetime.now(UTC)), open_bus(spark, destination)
+    )
+    return kpi.kpi_report(tallies)
+
+
+def publish_changed_kpis(updates: DataFrame, bus: Bus) -> None:
+    """Publish the KPI events whose value is not the last one on the bus already."""
+    if bus.may_hold([schemas.KPI_TOPIC]):
+        published = records.decode_kpi_events(bus.read([schemas.KPI_TOPIC]))
+        updates = kpi.changed_values(updates, records.sound_records(published))
+    bus.publish(records.kpi_messages(updates), fresh_label("kpi-backfill"))
 
 
 def daily_kpi_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -59,23 +67,23 @@ def daily_kpi_table(spark: SparkSession, path: str) -> VersionedTable:
 def refresh_daily_kpis(spark: SparkSession, archive: str, source: str, table: str) -> DataFrame:
     """Add the weighings on the bus ``source`` to the daily KPI table, and return that table.
 
-    The ``archive`` is read only once, to build a table that does not exist yet. A refresh
-    rewrites just the days that gain a weighing. It commits the positions of the messages along
-    with their effect, so applying a message again changes nothing.
+    The ``archive`` is read only once, to build a table that does not exist yet. A refresh decodes
+    only new messages and rewrites just the days that gain a weighing. It commits the applied
+    offsets along with their effect, so no message is applied twice.
     """
     stored = daily_kpi_table(spark, table)
     if stored.version == 0:
         events = read_table(spark, archive, schemas.CANONICAL_EVENT)
         stored.commit(_first_daily_kpis(events), "archive")
 
-    decoded = records.decode_canonical(open_bus(spark, source).read([schemas.PARSED_TOPIC]))
-    needed = [*schemas.POSITION, *kpi.KPI_GROUP.names, *kpi.TALLY.names]
-    offered = materialize(kpi.weighings(records.timed_events(decoded)).select(*needed), "weighings")
-    applied = stored.journal(_APPLIED_MESSAGE, stored.days_of(offered))
-    fresh = offered.join(applied, list(schemas.POSITION), "left_anti")
-    if days := stored.days_of(fresh):
-        positions = fresh.select(*schemas.POSITION, "window_start")
-        stored.commit(_add_weighings(stored.read(days), fresh), "refresh", journal=positions)
+    applied = stored.note
+    messages = offsets.unapplied(open_bus(spark, source).read([schemas.PARSED_TOPIC]), applied)
+    needed = [*schemas.ARRIVAL_ORDER, *kpi.WEIGHING_FIELDS, "fault"]
+    decoded = materialize(records.decode_canonical(messages).select(*needed), "decoded")
+    if (now_applied := offsets.including(applied, decoded)) != (applied or []):
+        fresh = kpi.weighings(records.timed_events(decoded))
+        refreshed = _add_weighings(stored.read(stored.days_of(fresh)), fresh)
+        stored.commit(refreshed, "refresh", note=now_applied)
     return stored.read()
 
 
@@ -86,7 +94,8 @@ def _first_daily_kpis(events: DataFrame) -> DataFrame:
 
 
 def _add_weighings(daily_kpis: DataFrame, weighed: DataFrame) -> DataFrame:
-    additions = weighed.withColumn("new_weighings", F.col("weighings"))
+    additions = weighed.select(*kpi.KPI_GROUP.names, *kpi.TALLY.names)
+    additions = additions.withColumn("new_weighings", F.col("weighings"))
     return (
         daily_kpis.unionByName(additions, allowMissingColumns=True)
         .groupBy(*kpi.KPI_GROUP.names)

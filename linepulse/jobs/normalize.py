@@ -1,17 +1,18 @@
 """The parser as a batch job, and the second chance that it gives dead letters."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepulse import schemas
-from linepulse.jobs.support import job_label, run_together
+from linepulse.jobs.support import run_together
 from linepulse.operators import records, validation
 from linepulse.operators.parsing import FRAMES_ONLY, PayloadValues, parse_messages
 from linepulse.operators.throttle import RepeatRule
 from linepulse.sinks.versioned import VersionedTable
-from linepulse.sources.bus import Bus, open_bus
+from linepulse.sources.bus import Bus, open_bus, publish_new
 from linepulse.sources.datasets import read_table
 from linepulse.storage import Folder, materialize
 
@@ -42,24 +43,36 @@ def backfill_events(
     """
     messages = open_bus(spark, source).read(schemas.RAW_TOPICS)
     inspected = validation.inspect_messages(messages, values, keep_raw)
-    survivors = materialize(validation.drop_retransmissions(inspected, rule), "survivors")
-    buses = open_bus(spark, events_to), open_bus(spark, dead_letters_to)
-    publish_outcomes(survivors, *buses, job_label("normalize", source), replace=True)
+    survivors = validation.drop_retransmissions(inspected, rule)
+    publish_outcomes(survivors, open_bus(spark, events_to), open_bus(spark, dead_letters_to))
     return survivors
 
 
+def outcome_messages(
+    survivors: DataFrame, origin: Sequence[str] = schemas.ARRIVAL_ORDER
+) -> tuple[DataFrame, DataFrame]:
+    """The inspected messages as outgoing events and dead letters, each keeping its key."""
+    events = validation.valid_events(survivors, origin)
+    letters = validation.dead_letters(survivors, datetime.now(UTC), origin)
+    return (
+        records.canonical_messages(events, "msg_key", origin),
+        records.dead_letter_messages(letters, origin),
+    )
+
+
 def publish_outcomes(
-    survivors: DataFrame, event_bus: Bus, dead_letter_bus: Bus, label: str, replace: bool = False
+    survivors: DataFrame,
+    event_bus: Bus,
+    dead_letter_bus: Bus,
+    origin: Sequence[str] = schemas.ARRIVAL_ORDER,
 ) -> None:
-    """Send each inspected message on as an event or a dead letter, keeping its key."""
-    valid = validation.valid_events(survivors)
-    events = records.canonical_messages(valid, "msg_key", schemas.ARRIVAL_ORDER)
-    letters = records.dead_letter_messages(validation.dead_letters(survivors, datetime.now(UTC)))
+    """Publish those ``outcome_messages`` that their bus does not hold yet."""
+    events, letters = outcome_messages(survivors, origin)
     run_together(
         survivors.sparkSession,
         [
-            lambda: event_bus.publish(events, f"{label}-events", replace),
-            lambda: dead_letter_bus.publish(letters, f"{label}-dead-letters", replace),
+            lambda: publish_new(event_bus, events, "events", [schemas.PARSED_TOPIC]),
+            lambda: publish_new(dead_letter_bus, letters, "letters", [schemas.DEAD_LETTER_TOPIC]),
         ],
     )
 
@@ -76,8 +89,8 @@ def backfill_dead_letters(spark: SparkSession, source: str, destination: str) ->
     )
     rejected = validation.dead_letters(validation.drop_retransmissions(needed), datetime.now(UTC))
     letters = materialize(rejected, "dead-letters")
-    label = f"{job_label('normalize', source)}-dead-letters"
-    open_bus(spark, destination).publish(records.dead_letter_messages(letters), label, replace=True)
+    messages = records.dead_letter_messages(letters)
+    publish_new(open_bus(spark, destination), messages, "letters", [schemas.DEAD_LETTER_TOPIC])
     return letters
 
 
@@ -112,7 +125,7 @@ def redrive_dead_letters(
     run_together(
         spark,
         [
-            lambda: _publish_new(recovered, open_bus(spark, destination), Folder(spark, store)),
+            lambda: _publish_once(recovered, open_bus(spark, destination), Folder(spark, store)),
             lambda: unrecovered_letters(spark, store).commit(unrecovered, "redrive"),
         ],
     )
@@ -124,13 +137,13 @@ def unrecovered_letters(spark: SparkSession, store: str) -> VersionedTable:
     return VersionedTable(Folder(spark, store) / "unrecovered", schemas.STORED_DEAD_LETTER)
 
 
-def _publish_new(recovered: DataFrame, bus: Bus, store: Folder) -> None:
-    """Publish, then record. A crash in between repeats the label, which replaces that batch."""
+def _publish_once(recovered: DataFrame, bus: Bus, store: Folder) -> None:
+    """Publish, then record. The record outlasts the messages, which a broker lets expire."""
     ledger = store / "published"
     number = ledger.count("run=*")
     digested = recovered.withColumn("digest", F.sha2("raw", 256))
     fresh = digested.join(ledger.read(_PUBLISHED_TEXT), "digest", "left_anti")
     messages = records.canonical_messages(fresh, "dev_eui", ["edge_ingest_time", "digest"])
-    bus.publish(messages, f"{job_label('redrive', store.path)}-{number}", replace=True)
+    publish_new(bus, messages, "redrive", [schemas.PARSED_TOPIC])
     entry = ledger / f"run={number}"
     entry.fill_once(lambda draft: fresh.select("digest").write.parquet(draft.path))

@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linepulse.storage import Folder
+
 CUTS = "_cuts"
+SLICE = "slice"
 
 MIN_BLOCK_ROWS_SETTING = "spark.linepulse.minBlockRows"
 _MIN_BLOCK_ROWS = 50_000
@@ -71,3 +74,20 @@ def with_cuts_passed(
         passed = F.get(cuts, F.col(name) + (step - 1)) <= place
         rows = rows.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
     return rows
+
+
+def write_slices(
+    rows: DataFrame,
+    place: Column,
+    cuts: DataFrame,
+    count: int,
+    target: Folder,
+    subfolders: Sequence[str] = (),
+) -> list[Folder]:
+    """Write rows, without a shuffle, as ``count`` consecutive slices between one row of ``CUTS``.
+
+    Returns the slices' folders in order; that of an empty slice does not exist.
+    """
+    sliced = with_cuts_passed(rows, SLICE, cuts.scalar(), place, count - 1)
+    target.write_new(sliced.withColumn(SLICE, F.least(SLICE, F.lit(count - 1))), SLICE, *subfolders)
+    return [target / f"{SLICE}={number}" for number in range(count)]

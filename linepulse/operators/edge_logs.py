@@ -6,18 +6,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepulse.functions.columns import evaluated_once
-from linepulse.functions.instants import EPOCH, parse_instant
+from linepulse.functions.instants import EPOCH, parse_instant, text_bounds
 from linepulse.functions.uplinks import device_key
 from linepulse.operators.records import outgoing
 from linepulse.operators.scans import earlier_max
 from linepulse.operators.timeline import Timeline
-from linepulse.schemas import LONG, ROUTING, TEXT, TIME, layout
+from linepulse.schemas import EDGE_LOG, LONG, ROUTING, TEXT, TIME, layout
+from linepulse.storage import materialize
 
 # What identifies a log row, and the order in which rows are sent.
 LOG_ROW = ("source_file", "id")
 LOG_ORIGIN = layout(received_at=TIME, source_file=TEXT, id=LONG)
 
 
+def written_near(logs: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """The rows that may lie in a time range, by a test of their text that reaches the scan."""
+    since, before = text_bounds(after, until)
+    return logs.where((F.col("received_at") >= since) & (F.col("received_at") < before))
+
+
 def with_receive_time(logs: DataFrame) -> DataFrame:
     """Turn ``received_at`` into a timestamp, null if unreadable, and keep its ``received_text``."""
     stored = logs.withColumnRenamed("received_at", "received_text")
@@ -52,16 +59,18 @@ def unsendable(logs: DataFrame) -> DataFrame:
     )
 
 
-def build_envelopes(logs: DataFrame) -> DataFrame:
-    """One outgoing message per row, on the row's own topic and keyed by device.
+def envelope() -> Column:
+    """A row's envelope. The payload is a string, so the whole is valid JSON even when it is not."""
+    return F.struct("received_at", *ROUTING, "payload")
 
-    The payload travels as a string, so the envelope is valid JSON even when the payload is not.
-    """
+
+def build_envelopes(logs: DataFrame) -> DataFrame:
+    """One outgoing message per row, on the row's own topic and keyed by device."""
     return outgoing(
         logs,
         topic=F.col("topic"),
         key=device_key(F.col("payload")),
-        record=F.struct("received_at", *ROUTING, "payload"),
+        record=envelope(),
         origin=LOG_ORIGIN.names,
     )
 
@@ -81,19 +90,30 @@ def page_logs(logs: DataFrame, after: datetime, until: datetime, size: int = 100
 
 def replay_progress(logs: DataFrame, cutoff: datetime) -> DataFrame:
     """Per file: the rows a backfill to ``cutoff`` sends, leaves for later and cannot use."""
-    time = F.col("usable_at")
-    return (
-        logs.select(
-            "source_file", F.when(obstacle().isNull(), F.col("received_at")).alias("usable_at")
-        )
-        .groupBy("source_file")
-        .agg(
-            F.count_if(time <= cutoff).alias("sent_rows"),
-            F.count_if(time > cutoff).alias("pending_rows"),
-            F.count_if(time.isNull()).alias("unusable_rows"),
-            F.max(F.when(time <= cutoff, time)).alias("last_sent_at"),
-        )
+    return logs.groupBy("source_file").agg(*_progress_figures(cutoff))
+
+
+def audit_logs(logs: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """``replay_progress`` and ``unsendable`` from one pass over the logs."""
+    texts = {"received_at": F.col("received_text").alias("received_at")}
+    row = F.struct(*(texts.get(name, name) for name in EDGE_LOG.names), obstacle().alias("reason"))
+    groups = logs.groupBy("source_file", F.when(obstacle().isNotNull(), row).alias("unsendable"))
+    audit = materialize(groups.agg(*_progress_figures(cutoff)), "audit")
+    progress = audit.groupBy("source_file").agg(
+        *(F.sum(name).alias(name) for name in ("sent_rows", "pending_rows", "unusable_rows")),
+        F.max("last_sent_at").alias("last_sent_at"),
     )
+    return progress, audit.where("unusable_rows > 0").select("unsendable.*")
+
+
+def _progress_figures(cutoff: datetime) -> list[Column]:
+    time = F.when(obstacle().isNull(), F.col("received_at"))
+    return [
+        F.count_if(time <= cutoff).alias("sent_rows"),
+        F.count_if(time > cutoff).alias("pending_rows"),
+        F.count_if(time.isNull()).alias("unusable_rows"),
+        F.max(F.when(time <= cutoff, time)).alias("last_sent_at"),
+    ]
 
 
 def rows_behind_cursor(logs: DataFrame) -> DataFrame:

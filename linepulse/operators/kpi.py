@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.functions.instants import DAY, MINUTE, period_start, shift
-from linepulse.functions.numbers import ratio_or_zero
+from linepulse.functions.numbers import is_finite, ratio_or_zero
 from linepulse.operators.scans import earlier_max, running_sum
 from linepulse.operators.timeline import Timeline
 from linepulse.schemas import DOUBLE, LINE, LONG, TEXT, TIME, layout
@@ -25,10 +25,14 @@ UNIT_SCALE = "UNIT_SCALE"
 PRODUCTION, PRODUCTION_KEY = "production", "total_weight"
 YIELD, YIELD_KEY = "yield", "yield_ratio"
 
+WEIGHING_FIELDS = (*LINE, "device_type", "metric", "edge_ingest_time", "value_num")
 KPI_GROUP = layout(tenant_id=TEXT, line_id=TEXT, window_start=TIME, kpi_type=TEXT)
 TALLY = layout(weighings=LONG, total_weight=DOUBLE, ok_count=LONG, reject_count=LONG)
 KPI_COLUMNS = (*LINE, "window_start", "window_end", "kpi_type", "kpi_key", "value_num")
 
+# Sums this close are one value; adding in another order changes later digits.
+_SAME = 1e-12
+
 
 @dataclass(frozen=True)
 class KpiRules:
@@ -138,21 +142,31 @@ def with_kpi_values(tallies: DataFrame, rules: KpiRules = STANDARD_RULES) -> Dat
     )
 
 
-def window_kpis(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> DataFrame:
-    """Both KPIs per line and window over all events, from one scan and one shuffle.
+def window_tallies(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> DataFrame:
+    """Both KPIs and their tallies per line and window, from one scan and one shuffle."""
+    return with_kpi_values(merge_tallies(weighings(events, rules)), rules)
 
-    Yield rows also show their ``ok_count`` and ``reject_count``.
-    """
+
+def kpi_report(tallies: DataFrame) -> DataFrame:
+    """The values of ``window_tallies``; yield rows also show ``ok_count`` and ``reject_count``."""
     is_yield = F.col("kpi_type") == YIELD
     counts = [F.when(is_yield, F.col(name)).alias(name) for name in ("ok_count", "reject_count")]
-    tallies = merge_tallies(weighings(events, rules))
-    return with_kpi_values(tallies, rules).select(*KPI_COLUMNS, *counts)
+    return tallies.select(*KPI_COLUMNS, *counts)
+
+
+def window_kpis(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> DataFrame:
+    """The ``kpi_report`` over all events."""
+    return kpi_report(window_tallies(events, rules))
 
 
-def to_kpi_events(kpis: DataFrame, now: datetime) -> DataFrame:
-    """KPI values as the records of the KPI topic, stamped with their emission time."""
-    return kpis.select(
+def to_kpi_events(tallies: DataFrame, now: datetime) -> DataFrame:
+    """Tallies with values as the records of the KPI topic, stamped with their emission time.
+
+    The revision is the number of weighings, which rises whatever clocks do and across restarts.
+    """
+    return tallies.select(
         *KPI_COLUMNS,
+        F.col("weighings").alias("revision"),
         F.lit(now).alias("snapshot_time"),
         F.lit(None).cast("string").alias("value_text"),
         F.lit(None).cast("boolean").alias("value_bool"),
@@ -161,8 +175,28 @@ def to_kpi_events(kpis: DataFrame, now: datetime) -> DataFrame:
 
 def final_values(updates: DataFrame) -> DataFrame:
     """The last of the cumulative updates for each line, window and KPI. Never sum updates."""
-    group = [name for name in KPI_COLUMNS if name != "value_num"]
-    return updates.groupBy(*group).agg(F.max_by("value_num", "snapshot_time").alias("value_num"))
+    return _final_updates(updates).select("subject.*", "final.value_num")
+
+
+def changed_values(updates: DataFrame, published: DataFrame) -> DataFrame:
+    """The ``updates`` that differ from the last ``published`` value, each as a later revision."""
+    new, old = F.col("value_num"), F.col("final.value_num")
+    is_same = new.eqNullSafe(old) | is_finite(old) & (F.abs(new - old) <= _SAME * F.abs(old))
+    return (
+        updates.join(_final_updates(published), _subject() == F.col("subject"), "left")
+        .where(~F.coalesce(is_same, F.lit(False)))
+        .withColumn("revision", F.greatest("revision", F.col("final.revision") + 1))
+        .select(updates.columns)
+    )
+
+
+def _subject() -> Column:
+    return F.struct(*(name for name in KPI_COLUMNS if name != "value_num"))
+
+
+def _final_updates(updates: DataFrame) -> DataFrame:
+    final = F.max(F.struct("revision", "snapshot_time", "value_num"))
+    return updates.groupBy(_subject().alias("subject")).agg(final.alias("final"))
 
 
 def running_kpis(events: DataFrame, rules: KpiRules = STANDARD_RULES) -> DataFrame:

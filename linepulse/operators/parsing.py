@@ -53,7 +53,14 @@ def parse_messages(
     messages: DataFrame, values: PayloadValues = FRAMES_ONLY, assume_utc: bool = False
 ) -> DataFrame:
     """Add all canonical fields and a ``fault`` to messages whose ``msg_value`` is an envelope."""
-    uplinks = parse_uplinks(parse_envelopes(messages, assume_utc), assume_utc)
+    return parse_payloads(parse_envelopes(messages, assume_utc), values, assume_utc)
+
+
+def parse_payloads(
+    rows: DataFrame, values: PayloadValues = FRAMES_ONLY, assume_utc: bool = False
+) -> DataFrame:
+    """As ``parse_messages``, for rows that already have the columns of an envelope."""
+    uplinks = parse_uplinks(rows, assume_utc)
     return with_source_id(select_metric_value(decode_frames(uplinks), values))
 
 

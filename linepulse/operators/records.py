@@ -38,17 +38,20 @@ def canonical_messages(events: DataFrame, key: str, origin: Sequence[str]) -> Da
     return outgoing(events, F.lit(schemas.PARSED_TOPIC), F.col(key), record, origin)
 
 
-def dead_letter_messages(letters: DataFrame) -> DataFrame:
-    """Dead letters as messages that keep the key and the position of what was rejected."""
+def dead_letter_messages(
+    letters: DataFrame, origin: Sequence[str] = schemas.ARRIVAL_ORDER
+) -> DataFrame:
+    """Dead letters as messages that keep the key and the origin of what was rejected."""
     topic, record = F.lit(schemas.DEAD_LETTER_TOPIC), _wire_record(schemas.DEAD_LETTER)
-    return outgoing(letters, topic, F.col("msg_key"), record, schemas.ARRIVAL_ORDER)
+    return outgoing(letters, topic, F.col("msg_key"), record, origin)
 
 
 def kpi_messages(kpi_events: DataFrame) -> DataFrame:
     """KPI events as messages keyed ``tenant|line``, a missing id spelled ``null``."""
     key = F.concat_ws("|", *(F.coalesce(part, F.lit("null")) for part in schemas.LINE))
     topic, record = F.lit(schemas.KPI_TOPIC), _wire_record(schemas.KPI_EVENT)
-    return outgoing(kpi_events, topic, key, record, ["window_start", "kpi_type", *schemas.LINE])
+    origin = ["window_start", "kpi_type", *schemas.LINE, "revision", "value_num"]
+    return outgoing(kpi_events, topic, key, record, origin)
 
 
 def decode_canonical(messages: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def decode_canonical(messages: DataFrame) -> DataFrame:
 def decode_kpi_events(messages: DataFrame) -> DataFrame:
     """The messages of the KPI topic with their fields and a ``fault``.
 
-    Not every producer states the window, so those two members never make a record undecodable.
+    Not every producer states window and revision, so those members never make a record undecodable.
     """
     updates = messages.where(F.col("topic") == schemas.KPI_TOPIC)
     return decode_records(updates, schemas.KPI_EVENT, optional=schemas.KPI_WINDOW.names)
@@ -145,7 +148,7 @@ def _convert(text: Column, kind: DataType) -> Column:
         return parse_instant(text)
     if kind == schemas.DOUBLE:
         return F.when(text.isin(*_NON_FINITE), text.cast(kind)).otherwise(parse_number(text))
-    if kind == schemas.INT:
+    if kind in (schemas.INT, schemas.LONG):
         number = parse_number(text)
         return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
     if kind == schemas.BOOLEAN:

@@ -60,6 +60,10 @@ class RepeatRule:
         """Whether a row has the key and the time needed to judge it."""
         return all_present(self.time, *self.keys)
 
+    def columns(self, order: Sequence[str]) -> list[str]:
+        """All that is needed to judge rows in ``order``."""
+        return list(dict.fromkeys([*self.keys, self.time, *order]))
+
 
 def judge_repeats(
     rows: DataFrame, rule: RepeatRule, order: Sequence[str], recall: Sequence[str] = ()

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.columns import all_present
 from linepulse.functions.instants import MILLISECOND
-from linepulse.operators.parsing import FRAMES_ONLY, PayloadValues, merge_raw_topics, parse_messages
+from linepulse.functions.json_text import to_wire
+from linepulse.functions.uplinks import device_key
+from linepulse.operators.edge_logs import LOG_ORIGIN, envelope
+from linepulse.operators.parsing import (
+    FRAMES_ONLY,
+    PayloadValues,
+    merge_raw_topics,
+    parse_messages,
+    parse_payloads,
+)
 from linepulse.operators.throttle import RepeatRule, judge_repeats
 from linepulse.schemas import ARRIVAL_ORDER, CANONICAL_FIELDS, NULL_EVENT, PARSE_FAILED
 from linepulse.storage import materialize
@@ -37,16 +46,28 @@ def inspect_messages(
     it cannot claim a retransmission key; an incomplete one can. ``carry`` names further columns
     to keep.
     """
+    parsed = parse_messages(merge_raw_topics(messages), values)
+    return _with_verdict(parsed, keep_raw, [*ARRIVAL_ORDER, *carry])
+
+
+def inspect_logs(logs: DataFrame, values: PayloadValues = FRAMES_ONLY) -> DataFrame:
+    """What ``inspect_messages`` would make of the envelopes of sendable log rows, by their origin.
+
+    An envelope is only written out for a row that fails, as the text of its dead letter.
+    """
+    rows = merge_raw_topics(logs).withColumn("edge_ingest_time", F.col("received_at"))
+    as_sent = {"msg_key": device_key(F.col("payload")), "msg_value": to_wire(envelope())}
+    return _with_verdict(parse_payloads(rows, values).withColumns(as_sent), False, LOG_ORIGIN.names)
+
+
+def _with_verdict(parsed: DataFrame, keep_raw: bool, carry: Sequence[str]) -> DataFrame:
     failed = F.col("fault").isNotNull()
     reason = F.when(failed, PARSE_FAILED).when(~is_complete(), NULL_EVENT)
     raw = F.when(reason.isNotNull() if keep_raw else failed, F.coalesce("msg_value", F.lit("null")))
     time = F.when(~failed, F.col("edge_ingest_time"))
-    kept = dict.fromkeys([*ARRIVAL_ORDER, *carry, "msg_key", *CANONICAL_FIELDS, "reason", "raw"])
-    return (
-        parse_messages(merge_raw_topics(messages), values)
-        .withColumns({"reason": reason, "raw": raw, "edge_ingest_time": time})
-        .select(*kept)
-    )
+    kept = dict.fromkeys([*carry, "msg_key", *CANONICAL_FIELDS, "reason", "raw"])
+    verdict = {"reason": reason, "raw": raw, "edge_ingest_time": time}
+    return parsed.withColumns(verdict).select(*kept)
 
 
 def mark_retransmissions(
@@ -68,19 +89,25 @@ def mark_retransmissions(
 def drop_retransmissions(
     inspected: DataFrame, rule: RepeatRule = RETRANSMISSIONS, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
-    """A table without the rows that ``mark_retransmissions`` refuses."""
-    return mark_retransmissions(inspected, rule, order).where("accepted").drop("accepted")
+    """A table without the rows that ``rule`` refuses; ``order`` must identify a row.
 
+    The input is stored once. Only keys, times and order are shuffled to be judged, and the few
+    refused rows are left out whenever the result is read.
+    """
+    stored = materialize(inspected, "inspected")
+    judged = judge_repeats(stored.select(rule.columns(order)), rule, order)
+    refused = materialize(judged.where("NOT accepted").select(*order), "refused")
+    return stored.join(refused, list(order), "left_anti").select(stored.columns)
 
-def valid_events(inspected: DataFrame) -> DataFrame:
-    """The canonical events, each with the arrival and key of its message."""
-    valid = inspected.where(F.col("reason").isNull())
-    return valid.select(*ARRIVAL_ORDER, "msg_key", *CANONICAL_FIELDS)
 
+def valid_events(inspected: DataFrame, origin: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The canonical events, each with the origin and key of its message."""
+    return inspected.where(F.col("reason").isNull()).select(*origin, "msg_key", *CANONICAL_FIELDS)
 
-def dead_letters(inspected: DataFrame, now: datetime) -> DataFrame:
+
+def dead_letters(
+    inspected: DataFrame, now: datetime, origin: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
     """The rejected messages, stamped with the time of their rejection."""
     rejected = inspected.where(F.col("reason").isNotNull())
-    return rejected.select(
-        *ARRIVAL_ORDER, "msg_key", "reason", "raw", F.lit(now).alias("occurred_at")
-    )
+    return rejected.select(*origin, "msg_key", "reason", "raw", F.lit(now).alias("occurred_at"))

@@ -63,7 +63,8 @@ def page_edge_logs(
     spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF
 ) -> DataFrame:
     """The earliest page of every edge log file."""
-    page = edge_logs.page_logs(_timed_logs(spark, data_dir), EPOCH, cutoff)
+    logs = edge_logs.written_near(read_dataset(spark, data_dir, "raw_logs"), EPOCH, cutoff)
+    page = edge_logs.page_logs(edge_logs.with_receive_time(logs), EPOCH, cutoff)
     return page.select(*LOG_ROW, "page_rank", "received_at", "topic", "payload")
 
 

@@ -99,9 +99,22 @@ KPI_SNAPSHOT = layout(
     kpi_key=TEXT,
     value_num=DOUBLE,
 )
-KPI_WINDOW = layout(window_start=TIME, window_end=TIME)
+# Of the updates for one window, that with the highest ``revision`` holds.
+KPI_WINDOW = layout(window_start=TIME, window_end=TIME, revision=LONG)
 KPI_EVENT = layout(KPI_SNAPSHOT, layout(value_text=TEXT, value_bool=BOOLEAN), KPI_WINDOW)
 
+SHIFT_ENTRY = layout(
+    entry_id=LONG,
+    tenant_id=TEXT,
+    line_id=TEXT,
+    kind=TEXT,
+    label=TEXT,
+    starts_at=TIME,
+    ends_at=TIME,
+    time_zone=TEXT,
+    ideal_cycle_s=INT,
+)
+
 QUARANTINED_MESSAGE = layout(
     pick(MESSAGE, *POSITION, "msg_time", "msg_key", "msg_value"), reason=TEXT
 )

@@ -2,6 +2,7 @@
 
 Both read messages as ``schemas.MESSAGE`` and publish the rows of ``records.outgoing``. Both keep
 the messages of one key in the order of their ``origin`` and store that origin with the message.
+A published message is never changed: consumers remember positions, and rely on what they name.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.json_text import to_wire
 from linepulse.schemas import MESSAGE
+from linepulse.sinks.files import fresh_label
 from linepulse.sources.datasets import on_all_cores, stream_table
 from linepulse.storage import Folder
 
@@ -26,7 +28,6 @@ _KAFKA_READER = {
     "startingOffsets": "earliest",
     "kafka.isolation.level": "read_committed",
 }
-_KAFKA_BATCH_LIMIT = {"maxOffsetsPerTrigger": "5000000"}
 _KAFKA_WRITER = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "kafka.linger.ms": "100"}
 
 
@@ -39,14 +40,31 @@ class Bus(Protocol):
     def stream(self, topics: Sequence[str]) -> DataFrame:
         """The messages on ``topics`` as a stream, from the earliest."""
 
-    def publish(self, messages: DataFrame, label: str, replace: bool = False) -> None:
+    def may_hold(self, topics: Sequence[str] | None = None) -> bool:
+        """False only if nothing has been published on ``topics``, by default on any."""
+
+    def publish(self, messages: DataFrame, label: str) -> None:
         """Publish one batch under a label that is the same whenever the batch is retried.
 
-        A folder skips a label that it has, or with ``replace`` exchanges that batch. Kafka can do
-        neither, so there a retry repeats messages, which carry the same origin.
+        A folder skips a label that it has. Kafka cannot, so there a retry repeats messages, which
+        consumers recognize by their origin.
         """
 
 
+def publish_new(
+    bus: Bus, messages: DataFrame, job: str, topics: Sequence[str] | None = None
+) -> None:
+    """Publish those of the messages on ``topics`` whose origin is not on their topic yet.
+
+    A rerun thus adds only what its source has gained, wherever that source now lies.
+    """
+    if bus.may_hold(topics):
+        known = bus.read(topics).select(F.struct("topic", "origin").alias("known"))
+        identity = F.struct("topic", to_wire("origin").alias("origin"))
+        messages = messages.join(known, identity == F.col("known"), "left_anti")
+    bus.publish(messages, fresh_label(job))
+
+
 def open_bus(spark: SparkSession, location: str) -> Bus:
     """The bus at ``kafka://host:port[,…][?connector.option=value&…]``, or else at a path."""
     if location.startswith(KAFKA_PREFIX):
@@ -73,7 +91,7 @@ class FolderBus:
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(MESSAGE).option("recursiveFileLookup", True)
-        if topics and self.folder.count(self._routes(topics)):
+        if topics and self.may_hold(topics):
             messages = reader.parquet((self.folder / self._routes(topics)).path)
         else:
             messages = reader.parquet(self.folder.path)
@@ -83,26 +101,24 @@ class FolderBus:
     def stream(self, topics: Sequence[str]) -> DataFrame:
         return stream_table(self.folder.spark, (self.folder / self._routes(topics)).path, MESSAGE)
 
-    def publish(self, messages: DataFrame, label: str, replace: bool = False) -> None:
-        def write(target: Folder) -> None:
-            writer = self._positioned(messages, label).write.partitionBy(ROUTE)
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(target.path)
+    def may_hold(self, topics: Sequence[str] | None = None) -> bool:
+        return self.folder.count(self._routes(topics or ["*"])) > 0
 
-        batch = self.folder / f"batch={label}"
-        if replace:
-            write(batch)
-        else:
-            batch.fill_once(write)
+    def publish(self, messages: DataFrame, label: str) -> None:
+        def write(draft: Folder) -> None:
+            self._positioned(messages).write.partitionBy(ROUTE).parquet(draft.path)
+
+        (self.folder / f"batch={label}").fill_once(write)
 
-    def _positioned(self, messages: DataFrame, label: str) -> DataFrame:
+    def _positioned(self, messages: DataFrame) -> DataFrame:
         """Sort, serialize and number a batch.
 
         Partitions are consecutive ranges of origins, whatever the keys. So a flooding key is spread
         evenly, and a catch-up over several days does not make one scale late against another. A
-        batch's offsets start above those of all batches before it.
+        batch's offsets start above those of all attempts before it.
         """
         numbers = self.folder / "_batch_numbers"
-        batch_number = int(numbers.remember(label, str(numbers.count("*"))))
+        batch_number = int(numbers.remember(fresh_label("attempt"), str(numbers.count("*"))))
         order = [ROUTE, "origin"]
         row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**_OFFSET_BITS - 1)
         return (
@@ -130,6 +146,9 @@ class KafkaBus:
     """Messages on a Kafka cluster, through Spark's ``spark-sql-kafka`` connector."""
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str]):
+        if "maxoffsetspertrigger" in map(str.lower, options):
+            # That limit cuts each partition on its own, so one would run ahead of another in time.
+            raise ValueError("limit a catch-up with step_rows, which keeps the order of arrival")
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **options}
 
@@ -140,10 +159,13 @@ class KafkaBus:
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         chosen = {"subscribe": ",".join(topics)}
-        options = _KAFKA_READER | _KAFKA_BATCH_LIMIT | self.options | chosen
+        options = _KAFKA_READER | self.options | chosen
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame, label: str, replace: bool = False) -> None:
+    def may_hold(self, topics: Sequence[str] | None = None) -> bool:
+        return True
+
+    def publish(self, messages: DataFrame, label: str) -> None:
         to_kafka_rows(messages).write.format("kafka").options(**_KAFKA_WRITER | self.options).save()
 
 

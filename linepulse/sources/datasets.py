@@ -1,14 +1,16 @@
 """The stored Parquet tables, read with their declared schemas."""
 
 import math
+from datetime import datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linepulse import schemas
+from linepulse.operators.edge_logs import written_near
 from linepulse.sources import edge_databases
-from linepulse.storage import Folder, materialize
+from linepulse.storage import Folder
 
 SQLITE_PREFIX = "sqlite:"
 _LEAST_SPLIT_BYTES = 4 * 2**20
@@ -21,6 +23,7 @@ DATASETS = {
     "canonical_events": schemas.ARCHIVED_EVENT,
     "dead_letters": schemas.STORED_DEAD_LETTER,
     "kpi_snapshots": schemas.KPI_SNAPSHOT,
+    "shift_calendar": schemas.SHIFT_ENTRY,
 }
 
 
@@ -45,7 +48,7 @@ def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     Compressed JSON is tiny for the work that parsing it takes. Larger inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = Folder(rows.sparkSession, path).file_sizes()
+    sizes = Folder(rows.sparkSession, path.removeprefix(SQLITE_PREFIX)).file_sizes()
     splits_so_far = accumulate(math.ceil(size / _LEAST_SPLIT_BYTES) for size in sizes)
     is_ample = any(splits > cores / 2 for splits in splits_so_far)
     return rows if is_ample else rows.repartition(cores)
@@ -66,20 +69,28 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def read_edge_logs(spark: SparkSession, location: str) -> DataFrame:
-    """Edge logs from a Parquet table or from a folder of SQLite databases.
+def read_edge_logs(
+    spark: SparkSession, location: str, after: datetime, until: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """All edge logs of a Parquet table or a folder of databases, and those near a time range.
 
-    Databases are copied out once, so that every pass sees the same rows while they keep growing.
+    The source itself leaves out the others. Whenever they are read, both see the rows of now.
     """
     if _holds_databases(spark, location):
-        return materialize(edge_databases.scan(spark, location.removeprefix(SQLITE_PREFIX)), "logs")
-    return read_table(spark, location, schemas.EDGE_LOG)
+        stored = edge_databases.DatabaseFolder(location.removeprefix(SQLITE_PREFIX)).contents()
+        near = edge_databases.read_ranges(spark, stored, (after, until))
+        return edge_databases.read_ranges(spark, stored), near
+    logs = read_table(spark, location, schemas.EDGE_LOG)
+    return logs, written_near(logs, after, until)
 
 
-def stream_edge_logs(spark: SparkSession, location: str) -> DataFrame:
-    """As ``read_edge_logs``, but growing. Prefix a still empty database folder with ``sqlite:``."""
+def stream_edge_logs(spark: SparkSession, location: str, after: datetime) -> DataFrame:
+    """The growing edge logs, perhaps without sound rows from before ``after``.
+
+    Prefix a still empty database folder with ``sqlite:``.
+    """
     if _holds_databases(spark, location):
-        return edge_databases.tail(spark, location.removeprefix(SQLITE_PREFIX))
+        return edge_databases.tail(spark, location.removeprefix(SQLITE_PREFIX), after=after)
     return stream_table(spark, location, schemas.EDGE_LOG)
 
 

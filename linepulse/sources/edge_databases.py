@@ -6,14 +6,21 @@ files are divided by id range and small ones share a task.
 
 The stream saves the highest id read from each file. Unlike a time cursor, that misses no row that
 is inserted late or with a tied time. It relies on ids rising within a file.
+
+A database that cannot be opened is reported in the log and passed over, and the stream keeps its
+position until it can be read again.
 """
 
+import json
+import logging
 import math
 import sqlite3
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -27,33 +34,66 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from linepulse.functions.instants import text_bounds
 from linepulse.schemas import EDGE_LOG
 
 SUFFIX = ".sqlite"
 TASK_BYTES = 32 * 2**20
 
 _TEXT_COLUMNS = [name for name in EDGE_LOG.names if name not in ("id", "source_file")]
-_SELECT_RANGE = (
-    f"SELECT id, {', '.join(f'CAST({name} AS TEXT)' for name in _TEXT_COLUMNS)} "
-    "FROM raw_logs WHERE id BETWEEN ? AND ?"
-)
+_SELECT = f"SELECT id, {', '.join(f'CAST({name} AS TEXT)' for name in _TEXT_COLUMNS)} FROM raw_logs"
+_ZONE = "upper(ltrim(substr(received_at, 20), '.0123456789'))"
+_FRACTION = f"substr(received_at, 20, length(received_at) - 19 - length({_ZONE}))"
+# True only for a row that certainly has a topic and a well-formed time after the epoch.
+_SURELY_USABLE = f"""coalesce(
+    length(topic) > 0 AND received_at >= '1970-01-03'
+    AND strftime('%Y-%m-%dT%H:%M:%S', julianday(upper(substr(received_at, 1, 19))))
+        = upper(substr(received_at, 1, 19))
+    AND ({_ZONE} = 'Z' OR {_ZONE} GLOB '[+-][01][0-9]:[0-5][0-9]' AND substr({_ZONE}, 2) < '18')
+    AND ({_FRACTION} = '' OR {_FRACTION} GLOB '.?*' AND {_FRACTION} NOT GLOB '.*.*')
+    AND length({_FRACTION}) <= 10, 0)"""
 _OPEN_COST_BYTES = 2**20
 _FETCH_ROWS = 8192
 _PROBE_THREADS = 16
+_CLOCK_GRAIN_NS = 5 * 10**9
+
+_log = logging.getLogger(__name__)
 
 
 def scan(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """Every stored row, with the name of its database as ``source_file``."""
+    """Every row stored by now, with the name of its database as ``source_file``."""
+    return read_ranges(spark, DatabaseFolder(folder).contents(), task_bytes=task_bytes)
+
+
+def read_ranges(
+    spark: SparkSession,
+    ranges: Iterable["IdRange"],
+    times: tuple[datetime, datetime] | None = None,
+    task_bytes: int = TASK_BYTES,
+) -> DataFrame:
+    """The rows of some id ranges, which stay the same in every pass while the databases grow.
+
+    With ``times``, SQLite itself leaves out the rows that cannot lie between the two.
+    """
+    wanted = "received_at BETWEEN '{}' AND '{}'".format(*text_bounds(*times)) if times else "1"
+    listed = json.dumps([(str(ids.file), ids.first, ids.last, ids.size) for ids in ranges])
     spark.dataSource.register(EdgeDatabases)
-    return spark.read.format(EdgeDatabases.name()).option("taskBytes", task_bytes).load(folder)
+    reader = spark.read.format(EdgeDatabases.name())
+    return reader.options(taskBytes=task_bytes, ranges=listed, condition=wanted).load()
 
 
-def tail(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """The rows of ``scan`` as a stream that also picks up new rows and new databases."""
+def tail(
+    spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES, after: datetime | None = None
+) -> DataFrame:
+    """The rows of ``scan`` as a stream that also picks up new rows and new databases.
+
+    With ``after``, SQLite itself leaves out the rows that are sound but certainly older. Those
+    without a usable time or topic still come, so that they can be set aside.
+    """
+    wanted = f"received_at >= '{text_bounds(after)[0]}' OR NOT {_SURELY_USABLE}" if after else "1"
     spark.dataSource.register(EdgeDatabases)
-    return (
-        spark.readStream.format(EdgeDatabases.name()).option("taskBytes", task_bytes).load(folder)
-    )
+    reader = spark.readStream.format(EdgeDatabases.name())
+    return reader.options(taskBytes=task_bytes, condition=wanted).load(folder)
 
 
 def mounted_path(location: str) -> Path:
@@ -83,9 +123,10 @@ class IdRange:
         for first in range(self.first, self.last + 1, width):
             yield self.part(first, min(first + width - 1, self.last))
 
-    def read(self) -> Iterator[pa.RecordBatch]:
+    def read(self, condition: str) -> Iterator[pa.RecordBatch]:
+        query = f"{_SELECT} WHERE id BETWEEN ? AND ? AND ({condition})"
         with closing(_connect(self.file)) as connection:
-            cursor = connection.execute(_SELECT_RANGE, (self.first, self.last))
+            cursor = connection.execute(query, (self.first, self.last))
             while rows := cursor.fetchmany(_FETCH_ROWS):
                 ids, *texts = zip(*rows, strict=True)
                 columns = [pa.array(ids, pa.int64()), *(pa.array(t, pa.string()) for t in texts)]
@@ -110,17 +151,55 @@ def _probe(file: Path) -> IdRange | None:
     return None if first is None else IdRange(file, first, last, file.stat().st_size)
 
 
-class _DatabaseFolder:
-    """What the batch and the stream reader share."""
+def _stamp(file: Path) -> list[tuple[int, int]]:
+    """What changes whenever a database does, be it only in its write-ahead log."""
+    parts = (part.stat() for part in (file, file.with_name(f"{file.name}-wal")) if part.exists())
+    return [(status.st_mtime_ns, status.st_size) for status in parts]
 
-    def __init__(self, options: Mapping[str, str]):
-        self.folder = mounted_path(options["path"])
-        self.task_bytes = int(options.get("taskBytes", TASK_BYTES))
+
+class DatabaseFolder:
+    """The databases directly in one folder.
+
+    Attributes:
+        unreadable: Why, by file name, some could not be opened at the last look.
+    """
+
+    def __init__(self, location: str):
+        self.path = mounted_path(location)
+        self.unreadable: dict[str, str] = {}
+        self._settled: dict[Path, tuple[list, IdRange | None]] = {}
 
     def contents(self) -> list[IdRange]:
-        files = sorted(f for f in self.folder.iterdir() if f.name.endswith(SUFFIX) and f.is_file())
+        """The ids that each readable database holds; unchanged ones are not opened again."""
+        files = sorted(f for f in self.path.iterdir() if f.name.endswith(SUFFIX) and f.is_file())
         with ThreadPoolExecutor(_PROBE_THREADS) as pool:
-            return [found for found in pool.map(_probe, files) if found]
+            return [found for found in pool.map(self._ids_of, files) if found]
+
+    def _ids_of(self, file: Path) -> IdRange | None:
+        try:
+            stamp = _stamp(file)
+            if file in self._settled and self._settled[file][0] == stamp:
+                return self._settled[file][1]
+            # File times are coarse, so a stamp only proves something once it has aged a little.
+            has_aged = all(time.time_ns() - changed > _CLOCK_GRAIN_NS for changed, _ in stamp)
+            ids = _probe(file)
+        except (sqlite3.Error, OSError) as problem:
+            if file.name not in self.unreadable:
+                _log.warning("passing over %s, which cannot be read: %s", file, problem)
+            self.unreadable[file.name] = str(problem)
+            return None
+        self.unreadable.pop(file.name, None)
+        if has_aged:
+            self._settled[file] = stamp, ids
+        return ids
+
+
+class _Reader:
+    """What the batch and the stream reader share."""
+
+    def __init__(self, options: Mapping[str, str]):
+        self.task_bytes = int(options.get("taskBytes", TASK_BYTES))
+        self.condition = options.get("condition", "1")
 
     def tasks(self, ranges: Iterable[IdRange]) -> list[InputPartition]:
         """Pack ranges into tasks of about ``task_bytes``; there is always at least one task."""
@@ -136,19 +215,24 @@ class _DatabaseFolder:
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for piece in partition.value:
-            yield from piece.read()
+            yield from piece.read(self.condition)
+
 
+class _Scan(_Reader, DataSourceReader):
+    def __init__(self, options: Mapping[str, str]):
+        super().__init__(options)
+        self.ranges = [IdRange(Path(file), *ids) for file, *ids in json.loads(options["ranges"])]
 
-class _Scan(_DatabaseFolder, DataSourceReader):
     def partitions(self) -> list[InputPartition]:
-        return self.tasks(self.contents())
+        return self.tasks(self.ranges)
 
 
-class _Tail(_DatabaseFolder, DataSourceStreamReader):
+class _Tail(_Reader, DataSourceStreamReader):
     """An offset maps each file's name to the last id read. A file that is away keeps its entry."""
 
     def __init__(self, options: Mapping[str, str]):
         super().__init__(options)
+        self.folder = DatabaseFolder(options["path"])
         self.offered: dict[str, int] = {}
         self.consumed: dict[str, int] = {}
 
@@ -156,7 +240,7 @@ class _Tail(_DatabaseFolder, DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict[str, int]:
-        self.offered |= {stored.file.name: stored.last for stored in self.contents()}
+        self.offered |= {stored.file.name: stored.last for stored in self.folder.contents()}
         return dict(sorted((self.consumed | self.offered).items()))
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
@@ -166,7 +250,7 @@ class _Tail(_DatabaseFolder, DataSourceStreamReader):
 
     def _unread(self, name: str, last: int) -> IdRange:
         """The new rows of one file. A lost or replaced file is an error, never a silent gap."""
-        stored, done = _probe(self.folder / name), self.consumed.get(name)
+        stored, done = _probe(self.folder.path / name), self.consumed.get(name)
         if stored is None or (done is not None and last < done):
             raise RuntimeError(f"the ids in {name} went back; give a new database a new name")
         first = stored.first if done is None else max(stored.first, done + 1)
@@ -174,7 +258,7 @@ class _Tail(_DatabaseFolder, DataSourceStreamReader):
 
 
 class EdgeDatabases(DataSource):
-    """The ``edge_sqlite`` format. Option ``taskBytes`` sets how much one task reads."""
+    """The ``edge_sqlite`` format behind ``scan``, ``read_ranges`` and ``tail``."""
 
     @classmethod
     def name(cls) -> str:

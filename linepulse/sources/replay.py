@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.blocks import find_cuts, with_cuts_passed
+from linepulse.operators.blocks import find_cuts, write_slices
 from linepulse.schemas import ARRIVAL_ORDER
 from linepulse.sources.bus import ROUTE, with_route
 from linepulse.storage import Folder
@@ -15,8 +15,6 @@ from linepulse.storage import Folder
 MIN_DELIVERIES = 3
 ROWS_PER_CORE = 1_000_000
 
-_DELIVERY = "delivery"
-
 
 def deliver(
     rows: DataFrame,
@@ -36,14 +34,11 @@ def deliver(
     deliveries = max(MIN_DELIVERIES, math.ceil(total / max_rows))
     place = F.struct(*order)
     cuts = spark.createDataFrame(find_cuts(rows, place, size=max(1, math.ceil(total / deliveries))))
-    sliced = with_cuts_passed(rows, _DELIVERY, cuts.scalar(), place, deliveries - 1)
-    sliced = sliced.withColumn(_DELIVERY, F.least(_DELIVERY, F.lit(deliveries - 1)))
     waiting = inbox.parent / f"_waiting-{uuid.uuid4().hex}"
-    sliced.write.partitionBy(_DELIVERY, *subfolders).parquet(waiting.path)
+    slices = write_slices(rows, place, cuts, deliveries, waiting, subfolders)
 
     inbox.create()
-    for number in range(deliveries):
-        due = waiting / f"{_DELIVERY}={number}"
+    for number, due in enumerate(slices):
         if due.exists():
             due.move_to(inbox / f"batch=replay-{number:08d}")
         yield number

@@ -89,9 +89,9 @@ class Folder:
             draft.move_to(self)
             self._filled_here = True
 
-    def write_new(self, rows: DataFrame) -> None:
+    def write_new(self, rows: DataFrame, *partitions: str) -> None:
         """Create this folder as a Parquet table; it is an error if it exists."""
-        rows.write.parquet(self.path, mode="errorifexists")
+        rows.write.partitionBy(*partitions).parquet(self.path, mode="errorifexists")
         self._filled_here = True
 
     def remove(self) -> None:
@@ -189,7 +189,7 @@ def materialize_step(step: Callable[[], DataFrame], purpose: str) -> DataFrame:
 
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from linepulse.operators.records import outgoing
 from linepulse.schemas import ARCHIVED_EVENT, ARRIVAL_ORDER, MESSAGE, POSITION, TIME_ORDER
 from linepulse.sources import replay
-from linepulse.sources.bus import FolderBus, KafkaBus, from_kafka_rows, open_bus, to_kafka_rows
+from linepulse.sources.bus import (
+    FolderBus,
+    KafkaBus,
+    from_kafka_rows,
+    open_bus,
+    publish_new,
+    to_kafka_rows,
+)
 from tests.builders import archive, at, event, rows_of
 
 
@@ -26,14 +33,25 @@ def test_a_flooding_key_is_spread_and_the_topic_keeps_its_order(spark, folder, c
     assert bus.read().select("msg_partition").distinct().count() > 1
 
 
-def test_a_label_is_published_once_or_replaced_and_positions_stay_unique(spark, folder):
+def test_a_label_or_origin_is_published_once_and_positions_stay_unique(spark, folder):
     bus = FolderBus(folder)
     bus.publish(numbered(spark, 3), "first")
     bus.publish(numbered(spark, 9), "first")
-    assert bus.read().count() == 3
-    bus.publish(numbered(spark, 4), "first", replace=True)
+    first = rows_of(bus.read(), "msg_offset", "msg_time", "msg_value")
+    assert len(first) == 3
+    publish_new(bus, numbered(spark, 4), "rerun")
     bus.publish(numbered(spark, 2), "second")
     assert bus.read().count() == bus.read().select(*POSITION).distinct().count() == 6
+    assert rows_of(bus.read(), "msg_offset", "msg_time", "msg_value")[:3] == first
+
+
+def test_a_rerun_that_fails_loses_no_published_message(spark, folder):
+    bus = FolderBus(folder)
+    publish_new(bus, numbered(spark, 100), "backfill")
+    failing = numbered(spark, 200).withColumn("msg_key", F.raise_error("outage").cast("string"))
+    with pytest.raises(Exception, match="outage"):
+        publish_new(bus, failing, "backfill")
+    assert bus.read().count() == 100
 
 
 def test_any_topic_name_survives_and_readers_get_only_theirs(spark, folder):
@@ -51,6 +69,8 @@ def test_a_kafka_address_carries_connector_options(spark):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "kafka.security.protocol": "SSL",
     }
+    with pytest.raises(ValueError, match="step_rows"):
+        open_bus(spark, "kafka://one:9092?maxOffsetsPerTrigger=10")
 
 
 def test_kafka_rows_keep_each_keys_order_and_their_origin(spark):

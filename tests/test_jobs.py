@@ -190,9 +190,9 @@ def test_a_merge_replaces_whole_events_and_rewrites_only_their_days(spark, folde
 
 def test_an_absurd_but_well_formed_date_does_not_stop_a_merge(spark, folder):
     empty = stored(builders.archive(spark, []), folder / "archive")
-    source = parsed_topic(spark, folder, [event("0000-01-01T00:00:00Z")])
     outputs = (folder / "table").path, (folder / "quarantine").path
-    for action in ("INSERTED", "REPLACED"):
+    for offset, action in enumerate(["INSERTED", "REPLACED"]):
+        source = parsed_topic(spark, folder, [event("0000-01-01T00:00:00Z")], offset)
         merged = archive_jobs.merge_into_archive(spark, empty, source, *outputs)
         assert rows_of(merged, "merge_action") == [action]
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from linepulse.jobs.edge import read_backlog
 from linepulse.operators.kpi import window_kpis
 from linepulse.operators.validation import inspect_messages, valid_events
 from linepulse.plans import edge, fleet, kpis, loading, process
-from linepulse.sources.datasets import read_archive, read_dataset
+from linepulse.sources.datasets import dataset_path, read_archive, read_dataset
 
 
 @pytest.fixture
@@ -29,6 +30,13 @@ def test_both_kpis_come_from_one_filtered_narrow_scan_and_one_shuffle(spark, dat
     assert "EqualTo(metric,WEIGHT)" in plan and "device_name" not in plan
 
 
+def test_a_time_range_reaches_the_scan_of_the_edge_logs(spark, data_dir, plan_of, configure):
+    configure("spark.sql.maxMetadataStringLength", 500)
+    _, due = read_backlog(spark, dataset_path(data_dir, "raw_logs"), edge.BACKFILL_CUTOFF)
+    for rows in (due, edge.page_edge_logs(spark, data_dir)):
+        assert re.search(r"PushedFilters: .*LessThan\(received_at,2025-03-19", plan_of(rows))
+
+
 def test_filters_do_not_repeat_json_parsing(spark, data_dir, plan_of):
     events = valid_events(inspect_messages(read_dataset(spark, data_dir, "raw_messages")))
     assert plan_of(events.where("value_num > 0 AND f_cnt > 0")).count("from_json") == 2

@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from linepulse.functions.instants import utc_date
+from linepulse.jobs.archive import load_raw_tables
 from linepulse.operators.routing import route_by_process
 from linepulse.schemas import ARCHIVED_EVENT, MACHINE, SENSOR_ENV, SENSOR_SCALE
 from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.sinks.warehouse import open_warehouse
-from linepulse.storage import Folder, materialize, scratch_folder
+from linepulse.storage import (
+    Folder,
+    materialize,
+    materialize_step,
+    scratch_folder,
+    temporary_tables,
+)
 from tests.builders import archive, at, event, rows_of
 
 
@@ -60,11 +67,47 @@ def test_only_the_loaded_days_are_replaced(spark, warehouse):
     assert rows_of(warehouse.read(MACHINE), "value") == [1.0, 3.0, 20.0, 40.0]
 
 
-@pytest.mark.parametrize("moves_before_crash", [0, 1, 2])
+def test_a_corrected_event_leaves_the_table_that_it_was_in(spark, warehouse):
+    for process in ("QC", "ENV"):
+        events = [event(at(0), process=process), event(at(days=1), process="QC")]
+        load_raw_tables(archive(spark, events), warehouse)
+    held = [warehouse.read(table).count() for table in (SENSOR_ENV, SENSOR_SCALE, MACHINE)]
+    assert held == [1, 1, 0]
+
+
+def test_a_database_is_read_in_ranges_with_credentials_apart_from_its_address(spark, monkeypatch):
+    # The credentials are made up for the test.
+    monkeypatch.setenv("LINEPULSE_DB_PASSWORD", "made-up")
+    address = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = open_warehouse(spark, address, {"user": "loader"})
+    assert database.properties == {"user": "loader", "password": "made-up"}
+    untimed = route_by_process(archive(spark, [event(None, value_num=-1.0)]))[MACHINE]
+    database.append_once(
+        MACHINE, machine_rows(spark, [(n, float(n)) for n in range(30)]).union(untimed), "a"
+    )
+    found = rows_of(
+        database.read(MACHINE).withColumn("task", F.spark_partition_id()), "value", "task"
+    )
+    assert [value for value, _ in found] == list(range(-1, 30))
+    assert len({task for _, task in found}) == 10
+    owners = spark.read.jdbc(address, "sys.sysschemas").where("SCHEMANAME = 'RAW'")
+    assert rows_of(owners, "AUTHORIZATIONID") == ["LOADER"]
+
+
+def test_a_batch_has_one_file_per_day_however_many_tasks_read_it(spark, folder):
+    rows = machine_rows(spark, [(number % 3, 1.0) for number in range(90)]).repartition(16)
+    open_warehouse(spark, folder.path).append_once(MACHINE, rows, "batch")
+    assert folder.count("machine/event_date=*/batch=*/part-*") == 3
+
+
+@pytest.mark.parametrize(
+    ("partition", "moves_before_crash"), [(None, 0), ("third", 0), ("third", 1), ("third", 2)]
+)
 def test_an_append_that_crashed_is_completed_by_its_retry(
-    spark, folder, monkeypatch, moves_before_crash
+    spark, folder, monkeypatch, partition, moves_before_crash
 ):
-    rows, move, moved = spark.range(30, numPartitions=3), Folder.move_to, []
+    rows = spark.range(30, numPartitions=3).withColumn("third", F.col("id") % 3)
+    move, moved = Folder.move_to, []
 
     def crashing_move(source, target):
         if len(moved) == moves_before_crash:
@@ -73,8 +116,8 @@ def test_an_append_that_crashed_is_completed_by_its_retry(
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(Folder, "move_to", crashing_move)
-        append_once(rows, folder, "batch")
-    append_once(rows, folder, "batch")
+        append_once(rows, folder, "batch", partition)
+    append_once(rows, folder, "batch", partition)
     assert rows_of(folder.read(rows.schema), "id") == list(range(30))
 
 
@@ -118,6 +161,21 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_intermediate_tables_go_when_their_step_or_block_ends(spark):
+    def exists(table):
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    def step():
+        on_the_way.append(materialize(earlier, "numbers"))
+        return on_the_way[0]
+
+    earlier, on_the_way = materialize(spark.range(3), "numbers"), []
+    with temporary_tables():
+        result = materialize_step(step, "numbers")
+        assert (exists(on_the_way[0]), result.count()) == (False, 3)
+    assert (exists(result), exists(earlier)) == (False, True)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
