@@ -14,7 +14,7 @@ from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.storage import Folder
 from linepulse.streaming.runtime import Progress, computed_once
-from linepulse.streaming.throttle import drop_repeats
+from linepulse.streaming.throttle import RepeatFilter
 
 LOW_BATTERY_STATES = ("LOW", "ULTRA_LOW")
 BATTERY_ALERT = pick(
@@ -47,9 +47,15 @@ def start_battery_alerts(
     events: DataFrame, destination: str, progress: Progress, repeat_after: timedelta = DAY
 ) -> StreamingQuery:
     """Append an alert per device and low battery state, at most one in ``repeat_after``."""
-    low = low_batteries(events)
+    spark, order = events.sparkSession, ["arrival_seq"]
     rule = RepeatRule(("dev_eui", "battery_status"), hold=repeat_after)
-    return progress.append_to(drop_repeats(low, rule, ["arrival_seq"]), destination)
+    repeats = RepeatFilter(progress.notes(spark) / "anchors", rule, order)
+
+    def alert(batch: DataFrame, label: str) -> None:
+        with repeats.kept(batch, label) as alerts:
+            append_once(alerts, Folder(spark, destination), label)
+
+    return progress.for_each_batch(low_batteries(events), "battery", alert, order=order)
 
 
 def start_silence_alerts(

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linepulse.functions.instants import require_instant
@@ -50,8 +51,9 @@ def start_edge_sender(
                 ],
             )
 
-    logs = edge_logs.with_receive_time(stream_edge_logs(spark, source))
-    return progress.for_each_batch(logs, "edge", send)
+    logs = edge_logs.with_receive_time(stream_edge_logs(spark, source, after))
+    wanted = logs.where((F.col("received_at") > after) | edge_logs.obstacle().isNotNull())
+    return progress.for_each_batch(wanted, "edge", send, order=edge_logs.LOG_ORIGIN.names)
 
 
 def start_log_collector(
@@ -59,4 +61,8 @@ def start_log_collector(
 ) -> StreamingQuery:
     """Append every row of a folder of growing edge databases to one typed log table."""
     logs = edge_logs.with_receive_time(edge_databases.tail(spark, source))
-    return progress.append_to(logs, destination)
+
+    def append(batch: DataFrame, label: str) -> None:
+        append_once(batch, Folder(spark, destination), label)
+
+    return progress.for_each_batch(logs, "logs", append, order=["id", "source_file"])

@@ -1,7 +1,5 @@
 """Parser, KPI service and loader as one application."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +9,7 @@ from linepulse.schemas import KPI_WITH_WINDOW
 from linepulse.streaming.kpi_service import start_kpi_service
 from linepulse.streaming.loader import start_loader
 from linepulse.streaming.parser import start_parser
-from linepulse.streaming.runtime import Progress
+from linepulse.streaming.runtime import Progress, start_chain
 
 
 def start_all_stages(
@@ -31,8 +29,7 @@ def start_all_stages(
         bus: The bus through which the stages hand over, and that takes the dead letters.
         destination: The warehouse; its KPI table gets every update with its day.
         quarantine: The folder in which each stage keeps a table of undecodable records.
-        progress: The parent of the checkpoints, and the pace. If the stages are to stop when
-            caught up, each finishes before the next starts, so that one run drains them all.
+        progress: The parent of the checkpoints, and the pace.
     """
     stages = [
         lambda: start_parser(spark, source, bus, bus, progress.stage("parser"), values),
@@ -48,12 +45,4 @@ def start_all_stages(
             KPI_WITH_WINDOW,
         ),
     ]
-    queries = []
-    with ExitStack() as if_one_fails:
-        for start in stages:
-            queries.append(start())
-            if_one_fails.callback(queries[-1].stop)
-            if progress.every is None:
-                queries[-1].awaitTermination()
-        if_one_fails.pop_all()
-    return queries
+    return start_chain(stages, progress)

@@ -20,13 +20,13 @@ from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.sources.bus import open_bus
 from linepulse.storage import Folder
-from linepulse.streaming.runtime import Progress, computed_once
+from linepulse.streaming.runtime import Progress
+from linepulse.streaming.throttle import redelivery_filter
 
 # ``edge_ingest_time`` is the window's latest; ``changed`` says whether the last batch added to it.
 _OPEN_WINDOW = schemas.layout(
     kpi.KPI_GROUP, kpi.TALLY, edge_ingest_time=schemas.TIME, changed=schemas.BOOLEAN
 )
-_WEIGHING_FIELDS = (*schemas.LINE, "device_type", "metric", "edge_ingest_time", "value_num")
 
 
 def start_kpi_service(
@@ -39,6 +39,8 @@ def start_kpi_service(
 ) -> StreamingQuery:
     """Publish a cumulative update for every window that a micro-batch adds to.
 
+    A record that repeats the origin of an earlier one was published twice, and counts once.
+
     Args:
         source: The bus with the parsed topic.
         destination: The bus for the KPI topic.
@@ -48,6 +50,7 @@ def start_kpi_service(
     """
     bus, set_aside = open_bus(spark, destination), Folder(spark, quarantine)
     windows = VersionedTable(progress.notes(spark) / "open-windows", _OPEN_WINDOW)
+    redeliveries = redelivery_filter(progress.notes(spark))
 
     def count_and_publish(decoded: DataFrame, label: str) -> None:
         if not windows.has(label):
@@ -56,7 +59,7 @@ def start_kpi_service(
         bus.publish(records.kpi_messages(kpi.to_kpi_events(changed, datetime.now(UTC))), label)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with computed_once(batch) as decoded:
+        with redeliveries.kept(batch, label) as decoded:
             run_together(
                 spark,
                 [
@@ -68,8 +71,8 @@ def start_kpi_service(
     decoded = records.decode_canonical(open_bus(spark, source).stream([schemas.PARSED_TOPIC]))
     is_relevant = F.col("fault").isNotNull() | kpi.is_weighing()
     relevant = records.without_sound_text(decoded).where(is_relevant)
-    needed = relevant.select(*schemas.MESSAGE.names, *_WEIGHING_FIELDS, "fault")
-    return progress.for_each_batch(needed, "kpi", handle)
+    needed = relevant.select(*schemas.MESSAGE.names, *kpi.WEIGHING_FIELDS, "fault")
+    return progress.for_each_batch(needed, "kpi", handle, order=schemas.ARRIVAL_ORDER)
 
 
 def _advance(open_windows: DataFrame, events: DataFrame, rules: kpi.KpiRules) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from linepulse.jobs.support import run_together
 from linepulse.operators import records
 from linepulse.operators.routing import route_by_process
-from linepulse.schemas import KPI, KPI_TOPIC, LOADED_TOPICS, PARSED_TOPIC, Table
+from linepulse.schemas import ARRIVAL_ORDER, KPI, KPI_TOPIC, LOADED_TOPICS, PARSED_TOPIC, Table
 from linepulse.sinks.files import append_once
 from linepulse.sinks.warehouse import open_warehouse
 from linepulse.sources.bus import open_bus
 from linepulse.storage import Folder
-from linepulse.streaming.runtime import Progress, computed_once
+from linepulse.streaming.runtime import Progress
+from linepulse.streaming.throttle import redelivery_filter
 
 RETRY_PAUSES_S = (1.0, 5.0, 25.0)
 
@@ -35,6 +36,8 @@ def start_loader(
 ) -> StreamingQuery:
     """Append every decodable message to its table, exactly once.
 
+    A message that repeats the origin of an earlier one was published twice, and is loaded once.
+
     Args:
         source: The bus with the parsed and the KPI topic.
         destination: The warehouse: a folder or a ``jdbc:`` address.
@@ -45,11 +48,12 @@ def start_loader(
             service stops with the batch uncommitted, and the next start resumes with it.
     """
     tables, set_aside = open_warehouse(spark, destination), Folder(spark, quarantine)
+    redeliveries = redelivery_filter(progress.notes(spark))
 
     def load(messages: DataFrame, label: str) -> None:
         events, updates = records.decode_canonical(messages), records.decode_kpi_events(messages)
         both = events.unionByName(updates, allowMissingColumns=True)
-        with computed_once(records.without_sound_text(both)) as decoded:
+        with redeliveries.kept(records.without_sound_text(both), label) as decoded:
             sound = records.sound_records(decoded)
             routed = route_by_process(sound.where(F.col("topic") == PARSED_TOPIC))
             routed[kpi_table] = sound.where(F.col("topic") == KPI_TOPIC)
@@ -60,7 +64,7 @@ def start_loader(
             run_together(spark, [partial(_retrying, write, retry_pauses_s) for write in writes])
 
     stream = open_bus(spark, source).stream(LOADED_TOPICS)
-    return progress.for_each_batch(stream, "loader", load)
+    return progress.for_each_batch(stream, "loader", load, order=ARRIVAL_ORDER)
 
 
 def _retrying(write: Callable[[], None], pauses_s: Sequence[float]) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.jobs.normalize import publish_outcomes
+from linepulse.jobs.normalize import outcome_messages
+from linepulse.jobs.support import run_together
 from linepulse.operators.kpi import STANDARD_RULES
 from linepulse.operators.parsing import FRAMES_ONLY, PayloadValues
 from linepulse.operators.throttle import RepeatRule
@@ -20,9 +21,11 @@ from linepulse.schemas import (
     layout,
     pick,
 )
+from linepulse.sinks.files import append_once
 from linepulse.sources.bus import open_bus
-from linepulse.streaming.runtime import Progress, computed_once
-from linepulse.streaming.throttle import drop_repeats
+from linepulse.storage import Folder
+from linepulse.streaming.runtime import Progress
+from linepulse.streaming.throttle import RepeatFilter
 
 # A message this far behind the stream could no longer count towards a live KPI.
 OVERDUE_AFTER = STANDARD_RULES.window + STANDARD_RULES.grace
@@ -45,20 +48,25 @@ def start_parser(
     """Do what ``jobs.normalize.backfill_events`` does, continuously and with the same result.
 
     The accepted times are part of the checkpoint, so repeats stay suppressed across restarts.
-    Each progress report counts the events and dead letters under the observed metric ``published``.
+    Each progress report counts valid and rejected messages under the observed metric ``parsed``.
     """
     event_bus, dead_letter_bus = open_bus(spark, events_to), open_bus(spark, dead_letters_to)
+    repeats = RepeatFilter(progress.notes(spark) / "anchors", rule, ARRIVAL_ORDER)
 
     def publish(batch: DataFrame, label: str) -> None:
-        with computed_once(batch) as survivors:
-            publish_outcomes(survivors, event_bus, dead_letter_bus, label)
+        with repeats.kept(batch, label) as survivors:
+            events, letters = outcome_messages(survivors)
+            writes = [
+                lambda: event_bus.publish(events, f"{label}-events"),
+                lambda: dead_letter_bus.publish(letters, f"{label}-dead-letters"),
+            ]
+            run_together(spark, writes)
 
     inspected = inspect_messages(open_bus(spark, source).stream(RAW_TOPICS), values, keep_raw)
-    outcomes = (
-        F.count_if(F.isnull("reason")).alias("events"), F.count("reason").alias("dead_letters")
+    counted = inspected.observe(
+        "parsed", F.count_if(F.isnull("reason")).alias("valid"), F.count("reason").alias("rejected")
     )
-    kept = drop_repeats(inspected, rule, ARRIVAL_ORDER).observe("published", *outcomes)
-    return progress.for_each_batch(kept, "parser", publish)
+    return progress.for_each_batch(counted, "parser", publish, order=ARRIVAL_ORDER)
 
 
 def start_bounded_dedup(
@@ -68,11 +76,17 @@ def start_bounded_dedup(
     progress: Progress,
     overdue_after: timedelta = OVERDUE_AFTER,
 ) -> StreamingQuery:
-    """Append the position, key and time of each accepted uplink to a table, in bounded memory.
+    """Append the position, key and time of each accepted uplink to a table, with bounded state.
 
     The verdicts are exact except for messages that are ``overdue_after`` behind the stream.
     """
     inspected = inspect_messages(open_bus(spark, source).stream(RAW_TOPICS))
     uplinks = inspected.where(RETRANSMISSIONS.applies).select("msg_time", *ACCEPTED_UPLINK.names)
-    accepted = drop_repeats(uplinks, RETRANSMISSIONS, ARRIVAL_ORDER, overdue_after)
-    return progress.append_to(accepted.drop("msg_time"), destination)
+    anchors, table = progress.notes(spark) / "anchors", Folder(spark, destination)
+    repeats = RepeatFilter(anchors, RETRANSMISSIONS, ARRIVAL_ORDER, overdue_after)
+
+    def append(batch: DataFrame, label: str) -> None:
+        with repeats.kept(batch, label) as accepted:
+            append_once(accepted.drop("msg_time"), table, label)
+
+    return progress.for_each_batch(uplinks, "dedup", append, order=ARRIVAL_ORDER)

@@ -1,7 +1,7 @@
 """Live views of production, built on Spark's own watermarks, windows and stream joins.
 
 Each takes a stream of archived events. Where there is a watermark, events may be out of time
-order by the grace period; later ones are dropped.
+order by the grace period; later ones do not count, and are appended to the table ``late_to``.
 """
 
 from datetime import timedelta
@@ -10,13 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linepulse.functions.instants import HOUR, MINUTE, interval_text, period_number, shift
+from linepulse.functions.instants import (
+    HOUR,
+    MINUTE,
+    interval_text,
+    period_number,
+    period_start,
+    shift,
+)
 from linepulse.operators import kpi
 from linepulse.operators.signals import oil_temperature
 from linepulse.schemas import BOOLEAN, DOUBLE, LINE, LONG, TEXT, TIME, TIME_ORDER, layout
 from linepulse.sinks.files import append_once
 from linepulse.storage import Folder
-from linepulse.streaming.runtime import Progress, computed_once
+from linepulse.streaming.late_events import start_keeping_late
+from linepulse.streaming.runtime import Progress, Started, computed_once
 
 _LINE = layout(tenant_id=TEXT, line_id=TEXT)
 _WINDOW = layout(_LINE, window_start=TIME, window_end=TIME)
@@ -83,17 +91,22 @@ def start_daily_close(
     destination: str,
     progress: Progress,
     rules: kpi.KpiRules = kpi.STANDARD_RULES,
-) -> StreamingQuery:
+    late_to: str | None = None,
+) -> Started:
     """Append each line's final KPIs once, when any line's weighing has passed the day's grace."""
-    tallies = (
-        _with_clock(kpi.weighings(all_weighings(events), rules), rules.grace)
-        .groupBy(_clock_window(rules.window), *LINE, "kpi_type")
-        .agg(*kpi.tally_sums())
-        .withColumn("window_start", _real_time("window.start"))
-    )
-    return progress.append_to(
-        kpi.with_kpi_values(tallies, rules).select(*CLOSED_WINDOW.names), destination
-    )
+
+    def start(weighings: DataFrame) -> StreamingQuery:
+        tallies = (
+            _with_clock(kpi.weighings(weighings, rules), rules.grace)
+            .groupBy(_clock_window(rules.window), *LINE, "kpi_type")
+            .agg(*kpi.tally_sums())
+            .withColumn("window_start", _real_time("window.start"))
+        )
+        closed = kpi.with_kpi_values(tallies, rules).select(*CLOSED_WINDOW.names)
+        return progress.append_to(closed, destination)
+
+    day_end = shift(period_start("edge_ingest_time", rules.window), rules.window)
+    return start_keeping_late(all_weighings(events), start, day_end, rules.grace, progress, late_to)
 
 
 def start_sliding_yield(
@@ -150,14 +163,22 @@ def start_production_runs(
     progress: Progress,
     pause: timedelta = RUN_PAUSE,
     rules: kpi.KpiRules = kpi.STANDARD_RULES,
-) -> StreamingQuery:
+    late_to: str | None = None,
+) -> Started:
     """Append a line's production run once its packing has paused for longer than ``pause``."""
-    sessions = (
-        _with_clock(pack_weighings(events), rules.grace)
-        .groupBy(F.session_window("clock", interval_text(pause)), *LINE)
-        .agg(F.count("*").alias("count"), F.sum("value_num").alias("sum"))
+
+    def start(packs: DataFrame) -> StreamingQuery:
+        sessions = (
+            _with_clock(packs, rules.grace)
+            .groupBy(F.session_window("clock", interval_text(pause)), *LINE)
+            .agg(F.count("*").alias("count"), F.sum("value_num").alias("sum"))
+        )
+        return progress.append_to(_as_runs(sessions, pause), destination)
+
+    run_end = shift("edge_ingest_time", pause)
+    return start_keeping_late(
+        pack_weighings(events), start, run_end, rules.grace, progress, late_to
     )
-    return progress.append_to(_as_runs(sessions, pause), destination)
 
 
 def read_production_runs(
@@ -186,17 +207,28 @@ def start_rejects_with_oil(
     progress: Progress,
     look_back: timedelta = 30 * MINUTE,
     rules: kpi.KpiRules = kpi.STANDARD_RULES,
-    salts: int = 1,
-) -> StreamingQuery:
+    salts: int = 8,
+    late_to: str | None = None,
+) -> Started:
     """Append each rejected unit with every oil reading of its line in the ``look_back`` before.
 
     A reject without any gets one row with null oil columns. Both sides are also keyed by time
-    slot, which divides a busy line among tasks and confines each search to one slot. More
-    ``salts`` divide each slot further, at the price of that many copies of the oil readings.
+    slot, which confines each search to one slot. A line's rejects in a slot are divided among
+    ``salts`` tasks, at the price of that many copies of its far fewer oil readings.
     """
+
+    def start(both: DataFrame) -> StreamingQuery:
+        return progress.append_to(_rejects_with_oil(both, look_back, rules, salts), destination)
+
+    both, time = rejects_and_oil(events, rules), F.col("edge_ingest_time")
+    return start_keeping_late(both, start, time, rules.grace, progress, late_to)
+
+
+def _rejects_with_oil(
+    both: DataFrame, look_back: timedelta, rules: kpi.KpiRules, salts: int
+) -> DataFrame:
     time = F.col("edge_ingest_time")
     slot = period_number(time, look_back)
-    both = rejects_and_oil(events, rules)
     rejects = _with_clock(both.where(kpi.is_weighing()), rules.grace).select(
         *LINE,
         slot.alias("slot"),
@@ -220,7 +252,7 @@ def start_rejects_with_oil(
     in_time = F.col("oil.clock").between(rejected_at - F.lit(look_back), rejected_at)
     matches = rejects.alias("reject").join(oil.alias("oil"), [*same_key, in_time], "left_outer")
     columns = [f"reject.{name}" if name in LINE else name for name in REJECT_WITH_OIL.names]
-    return progress.append_to(matches.select(*columns), destination)
+    return matches.select(*columns)
 
 
 def read_rejects_with_oil(spark: SparkSession, destination: str, progress: Progress) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linepulse.functions.instants import interval_text
-from linepulse.storage import Folder
+from linepulse.operators.blocks import CUTS, find_cuts, write_slices
+from linepulse.storage import Folder, materialize, scratch_folder, temporary_tables
 
 BatchHandler = Callable[[DataFrame, str], None]
 Started = StreamingQuery | Sequence[StreamingQuery]
@@ -26,10 +28,14 @@ class Progress:
         checkpoint: A folder on shared storage that belongs to this service alone.
         every: How often to look for input. With None the service works off what is there and
             stops, which suits a scheduler; the next start resumes from the checkpoint.
+        step_rows: A backlog of more rows is worked off in steps of about this many, in the order
+            of the whole stream, so the steps change no result. With None it is one step. Change
+            it only after a clean stop.
     """
 
     checkpoint: str
     every: timedelta | None = None
+    step_rows: int | None = None
 
     def stage(self, name: str) -> Progress:
         """The progress of one of several services that run together."""
@@ -51,17 +57,30 @@ class Progress:
         )
 
     def for_each_batch(
-        self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append"
+        self,
+        stream: DataFrame,
+        name: str,
+        handle: BatchHandler,
+        mode: str = "append",
+        order: Sequence[str] = (),
     ) -> StreamingQuery:
-        """Start calling ``handle`` with each micro-batch and its label.
+        """Start calling ``handle`` with each micro-batch, or step in ``order``, and its label.
 
         A batch that failed is offered again under the same label, by which sinks skip what they
-        have. The label also identifies the checkpoint, because batch numbers restart with it.
+        have. Labels rise, and also identify the checkpoint, because batch numbers restart with it.
         """
-        identity = self.notes(stream.sparkSession).remember("identity", uuid.uuid4().hex[:12])
+        notes = self.notes(stream.sparkSession)
+        identity = notes.remember("identity", uuid.uuid4().hex[:12])
 
         def labelled(batch: DataFrame, number: int) -> None:
-            handle(batch, f"{name}-{identity}-{number:010d}")
+            label = f"{name}-{identity}-{number:010d}"
+            with temporary_tables():
+                if order and self.step_rows:
+                    _in_steps(
+                        materialize(batch, "batch"), label, handle, order, self.step_rows, notes
+                    )
+                else:
+                    handle(batch, label)
 
         return self._writer(stream).outputMode(mode).foreachBatch(labelled).start()
 
@@ -76,6 +95,53 @@ class Progress:
         return writer.trigger(processingTime=interval_text(self.every))
 
 
+def _in_steps(
+    batch: DataFrame,
+    label: str,
+    handle: BatchHandler,
+    order: Sequence[str],
+    step_rows: int,
+    notes: Folder,
+) -> None:
+    """The cuts and the finished steps are saved, so a retry goes on with the step that failed."""
+    if batch.count() <= step_rows:
+        handle(batch, label)
+        return
+    spark, place, plan = batch.sparkSession, F.struct(*order), notes / "steps" / label
+    plan.fill_once(
+        lambda draft: draft.write_new(spark.createDataFrame(find_cuts(batch, place, step_rows)))
+    )
+    cuts, waiting = spark.read.parquet(plan.path), scratch_folder(spark, "steps")
+    count = 1 + sum(size for [size] in cuts.select(F.size(CUTS)).collect())
+    steps = write_slices(batch, place, cuts, count, waiting)
+    try:
+        for number, step in enumerate(steps):
+            if not (done := plan / f"_done-{number}").exists():
+                handle(step.read(batch.schema), f"{label}-{number:010d}")
+                done.create()
+    finally:
+        waiting.remove()
+
+
+def start_chain(
+    starts: Iterable[Callable[[], StreamingQuery]], progress: Progress
+) -> list[StreamingQuery]:
+    """Start services that feed one another, in order; if one fails to, all are stopped.
+
+    If they are to stop when caught up, each finishes before the next starts, so that one run
+    drains them all.
+    """
+    queries = []
+    with ExitStack() as if_one_fails:
+        for start in starts:
+            queries.append(start())
+            if_one_fails.callback(queries[-1].stop)
+            if progress.every is None:
+                queries[-1].awaitTermination()
+        if_one_fails.pop_all()
+    return queries
+
+
 @contextmanager
 def running(started: Started) -> Iterator[Sequence[StreamingQuery]]:
     """A service, or a chain of them, as a list whose members are all stopped on leaving."""

@@ -1,164 +1,148 @@
-"""The anchored repeat rule of ``operators.throttle`` on a stream, with anchors in Spark's state.
+"""The anchored repeat rule of ``operators.throttle`` on a stream.
 
-Three choices keep it cheap and exact:
+Spark's state store would bring all rows of a key to one task, and call Python once per key. So each
+micro-batch is instead judged by the batch operator, which splits hot keys, with the stored anchors
+of its keys put in front. Only keys, times and order are shuffled.
 
-- Counter keys are nearly all distinct, and a Python call for each would dominate the cost. If the
-  last key is an integer, each *page* of 512 neighbouring values (slots) shares one state entry.
-- Only a *contender*, a row whose clock exceeds those of all earlier rows of its key, can be
-  accepted. Rows are thinned to contenders before the shuffle and again as they are gathered, so
-  what a task holds of a flooding key is bounded by the ticks that the micro-batch spans.
-- A row reaches the state as one text *entry*: its sortable rank, slot, clock and JSON. Spark
-  converts every column anew for every page, and pandas would confuse null with NaN.
+A batch stores just its own verdicts. Every so often these are merged into one table of anchors,
+partitioned by key hash, so that a batch reads few files and, if it is small, few partitions.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegralType
-
-from linepulse.functions.columns import evaluated_once
-from linepulse.functions.instants import interval_text, micros
-from linepulse.functions.json_text import from_wire, to_wire
-from linepulse.operators.throttle import RepeatRule
-from linepulse.schemas import TEXT, TIME
-
-_PAGE_BITS = 9
-_BYPASS = "bypass-"
-_BYPASS_PAGES = 64
-_STATE = "slots array<long>, anchors array<long>"
-
-
-def drop_repeats(
-    stream: DataFrame,
-    rule: RepeatRule,
-    order: Sequence[str],
-    overdue_after: timedelta | None = None,
-) -> DataFrame:
-    """The rows that ``rule`` accepts, or does not apply to.
-
-    ``order`` names non-null text, integer or timestamp columns. Anchors are kept for ever by
-    default, and no row is dropped for being late. With ``overdue_after``, a row that far behind
-    the stream's latest time may be dropped unjudged, and an anchor is forgotten once only such
-    rows could repeat it.
+from pyspark.sql.types import StructType
+
+from linepulse.functions.instants import DAY, shift
+from linepulse.operators.throttle import RepeatRule, judge_repeats
+from linepulse.schemas import ARRIVAL_ORDER, BOOLEAN, INT, layout, pick
+from linepulse.storage import Folder
+
+_BUCKETS = 256
+
+# A message that a retried producer sends again has the origin of the first.
+REDELIVERIES = RepeatRule(("topic", "origin"), hold=30 * DAY, time="msg_time")
+
+
+class RepeatFilter:
+    """Drops the repeats among the labelled batches of one stream.
+
+    Args:
+        folder: Where the anchors are kept, usually among the checkpoint's notes.
+        rule: What counts as a repeat.
+        order: Non-null columns that identify a row and give its place in the stream.
+        overdue_after: If given, an anchor is forgotten once only rows that far behind the stream's
+            latest time could repeat it. By default anchors are kept for ever.
+        merge_every: After how many batches the anchors are merged, and forgotten.
     """
-    paged = _paged(stream, rule, order)
-    contenders = paged.mapInPandas(_thin_out, paged.schema)
-    entry = F.concat_ws(" ", "rank", "slot", "clock", "row").alias("entry")
-    if overdue_after is None:
-        entries, timeout = contenders.select("page", entry), GroupStateTimeout.NoTimeout
-    else:
-        # The watermark counts whole milliseconds from the epoch and drops rows that are not past
-        # it. The last instant of a row's tick, and at least 1, errs on the side of judging it.
-        tick_end = F.greatest((F.col("clock") + 1) * micros(rule.tick) - 1, F.lit(1))
-        timed = contenders.select("page", entry, F.timestamp_micros(tick_end).alias("seen"))
-        entries = timed.withWatermark("seen", interval_text(overdue_after))
-        timeout = GroupStateTimeout.EventTimeTimeout
-
-    keeper = _AnchorKeeper(rule.hold_ticks, micros(rule.tick), forgets=overdue_after is not None)
-    pages = entries.groupBy("page")
-    kept = pages.applyInPandasWithState(keeper.run, "entry string", _STATE, "append", timeout)
-    row = from_wire(F.split("entry", " ", 4)[3], stream.schema)
-    return evaluated_once(kept, "row", row).select("row.*")
-
-
-def _paged(stream: DataFrame, rule: RepeatRule, order: Sequence[str]) -> DataFrame:
-    """Each row's page and the parts of its entry; rows that bypass the rule get stateless pages."""
-    *leading, last = map(F.col, rule.keys)
-    page, slot = last, F.lit(0)
-    if isinstance(stream.schema[rule.keys[-1]].dataType, IntegralType):
-        page, slot = F.shiftright(last, _PAGE_BITS), last
-    page_key = to_wire(F.struct(*leading, page.alias("page")))
-    spread = max(_BYPASS_PAGES, int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bypass = F.concat(F.lit(_BYPASS), F.pmod(F.hash(*order), F.lit(spread)).cast("string"))
-    return stream.select(
-        F.when(rule.applies, page_key).otherwise(bypass).alias("page"),
-        F.concat_ws(".", *(_sortable_hex(stream, name) for name in order)).alias("rank"),
-        F.coalesce(slot, F.lit(0)).cast("long").alias("slot"),
-        F.coalesce(rule.clock, F.lit(0)).alias("clock"),
-        to_wire(F.struct(*stream.columns)).alias("row"),
-    )
-
-
-def _sortable_hex(stream: DataFrame, name: str) -> Column:
-    """A column as text that sorts in the same order."""
-    kind = stream.schema[name].dataType
-    if kind == TEXT:
-        return F.hex(name)
-    number = F.unix_micros(name) if kind == TIME else F.col(name).cast("long")
-    return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
-
-
-def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the contenders of each batch, and every row that bypasses the rule."""
-    for batch in batches:
-        rows = batch.sort_values("rank")
-        leads = rows["clock"] == rows.groupby(["page", "slot"], sort=False)["clock"].cummax()
-        is_first = ~rows.duplicated(["page", "slot", "clock"])
-        yield rows[(leads & is_first) | rows["page"].str.startswith(_BYPASS)]
-
-
-def _accept(entries: Iterable[str], anchors: dict[int, int], hold: int) -> list[str]:
-    """Apply the rule in order and move ``anchors`` along. A hold of 0 accepts the contenders."""
-    accepted = []
-    for entry in sorted(entries):
-        slot, clock = map(int, entry.split(" ", 3)[1:3])
-        if slot not in anchors or clock - anchors[slot] > hold:
-            anchors[slot] = clock
-            accepted.append(entry)
-    return accepted
-
-
-def _gather(chunks: Iterable[pd.DataFrame]) -> list[str]:
-    """A page's entries, thinned to contenders whenever their number has doubled."""
-    entries: list[str] = []
-    thinned = 0
-    for chunk in chunks:
-        if len(entries) > 2 * thinned:
-            entries = _accept(entries, {}, hold=0)
-            thinned = len(entries)
-        entries.extend(chunk["entry"].tolist())
-    return entries
-
-
-@dataclass(frozen=True)
-class _AnchorKeeper:
-    """Applies the rule to one page's state and its entries of a micro-batch."""
-
-    hold: int
-    tick_micros: int
-    forgets: bool
-
-    def run(
-        self, key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        if key[0].startswith(_BYPASS):
-            yield from (chunk[["entry"]] for chunk in chunks)
-            return
 
-        anchors = dict(zip(*state.get, strict=True)) if state.exists else {}
-        if not state.hasTimedOut:
-            yield pd.DataFrame(
-                {"entry": _accept(_gather(chunks), anchors, self.hold)}, dtype=object
-            )
-        self._save(anchors, state)
-
-    def _save(self, anchors: dict[int, int], state: GroupState) -> None:
-        """Store the live anchors; a timer clears the page if no further row comes for it."""
-        if self.forgets:
-            watermark = state.getCurrentWatermarkMs()
-            anchors = {slot: at for slot, at in anchors.items() if self._expiry_ms(at) >= watermark}
-        if not anchors:
-            state.remove()
+    def __init__(
+        self,
+        folder: Folder,
+        rule: RepeatRule,
+        order: Sequence[str],
+        overdue_after: timedelta | None = None,
+        merge_every: int = 32,
+    ):
+        self.folder = folder
+        self.rule = rule
+        self.order = list(order)
+        self.overdue_after = overdue_after
+        self.merge_every = merge_every
+        self._written: list[Folder] = []
+
+    @contextmanager
+    def kept(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
+        """The rows that the rule accepts or does not apply to, cached while the block runs.
+
+        Labels must rise. The latest may come again, and then gets the same verdicts.
+        """
+        batch.persist()
+        try:
+            rows = batch.where(self.rule.applies).select(self.rule.columns(self.order))
+            extent = rows.agg(F.collect_set(self._bucket()), *self._key_ranges()).first()
+            if extent[0]:
+                refused = self._verdicts(rows, label, extent).where("NOT accepted")
+                yield batch.join(refused, self.order, "left_anti").select(batch.columns)
+            else:
+                yield batch
+        finally:
+            batch.unpersist()
+
+    def anchors(self, schema: StructType) -> DataFrame | None:
+        """The stored anchors, superseded ones among them, with their ``bucket``; None if none."""
+        schema = pick(schema, *self.rule.keys, self.rule.time)
+        merged, recent = self._tables()
+        parts = [table.read(layout(schema, bucket=INT)) for table in merged]
+        if recent:
+            reader = self.folder.spark.read.schema(layout(schema, accepted=BOOLEAN))
+            accepted = reader.parquet(*(table.path for table in recent)).where("accepted")
+            parts.append(accepted.select(*schema.names, self._bucket().alias("bucket")))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _verdicts(self, rows: DataFrame, label: str, extent: Row) -> DataFrame:
+        verdicts = self.folder / f"verdicts-{label}"
+        if not verdicts.exists():
+            self._merge_if_due(rows.schema)
+            queue = rows.withColumn("is_new", F.lit(True))
+            if (anchors := self.anchors(rows.schema)) is not None:
+                stored = self._of_keys(anchors, rows, extent).withColumn("is_new", F.lit(False))
+                queue = queue.unionByName(stored, allowMissingColumns=True)
+            # Stored anchors have no place in the stream, so among themselves they sort by time.
+            order = list(dict.fromkeys(["is_new", *self.order, self.rule.time]))
+            judged = judge_repeats(queue, self.rule, order)
+            verdicts.fill_once(lambda draft: draft.write_new(judged.where("is_new").drop("is_new")))
+            self._written.append(verdicts)
+        return verdicts.read(layout(rows.schema, accepted=BOOLEAN))
+
+    def _of_keys(self, anchors: DataFrame, rows: DataFrame, extent: Row) -> DataFrame:
+        """The anchors of the rows' keys. Buckets and key ranges let the scan skip the others."""
+        keys, (buckets, *ranges) = list(self.rule.keys), extent
+        within = (F.col(key).between(*ends) for key, ends in zip(keys, ranges, strict=True))
+        is_touched = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
+        near = anchors.where(reduce(and_, within, is_touched)).drop("bucket")
+        return near.join(rows.select(keys).distinct(), keys, "left_semi")
+
+    def _merge_if_due(self, schema: StructType) -> None:
+        _, recent = self._tables()
+        if len(recent) < self.merge_every:
             return
-        state.update((list(anchors), list(anchors.values())))
-        if self.forgets:
-            state.setTimeoutTimestamp(self._expiry_ms(max(anchors.values())))
-
-    def _expiry_ms(self, anchor: int) -> int:
-        """The last millisecond in which a row can repeat ``anchor``; timers must be positive."""
-        return max(1, ((anchor + self.hold + 1) * self.tick_micros - 1) // 1000)
+        time, stored = self.rule.time, self.anchors(schema)
+        if self.overdue_after is not None:
+            reach = self.overdue_after + self.rule.hold + self.rule.tick
+            stored = stored.where(shift(time, reach) >= stored.agg(F.max(time)).scalar())
+        latest = stored.groupBy("bucket", *self.rule.keys).agg(F.max(time).alias(time))
+        latest = latest.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.rule.keys)
+        merged = self.folder / f"anchors-{_label(recent[-1])}"
+        merged.fill_once(lambda draft: draft.write_new(latest, "bucket"))
+        for superseded in self._written:
+            superseded.remove()
+        self._written = [merged]
+
+    def _tables(self) -> tuple[list[Folder], list[Folder]]:
+        """The latest merged table, if there is one, and the verdicts since."""
+        merged = self.folder.glob("anchors-*")[-1:]
+        covered = _label(merged[0]) if merged else ""
+        return merged, [
+            table for table in self.folder.glob("verdicts-*") if _label(table) > covered
+        ]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.rule.keys), F.lit(_BUCKETS)).cast("int")
+
+    def _key_ranges(self) -> list[Column]:
+        return [F.array(F.min(key), F.max(key)) for key in self.rule.keys]
+
+
+def redelivery_filter(notes: Folder) -> RepeatFilter:
+    """A consumer's filter for messages that were published twice. Those without an origin pass."""
+    return RepeatFilter(notes / "origins", REDELIVERIES, ARRIVAL_ORDER, overdue_after=DAY)
+
+
+def _label(table: Folder) -> str:
+    return table.name.partition("-")[2]

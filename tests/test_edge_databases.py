@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from linepulse.operators import edge_logs
 from linepulse.schemas import EDGE_LOG
 from linepulse.sources import edge_databases
 from linepulse.sources.bus import FolderBus
@@ -41,7 +42,7 @@ def test_only_databases_directly_in_the_folder_are_read_and_none_is_changed(spar
     (tmp_path / "new.sqlite").touch()
     before = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
 
-    logs = read_edge_logs(spark, str(tmp_path))
+    logs, _ = read_edge_logs(spark, str(tmp_path), at(0), at(1))
     assert rows_of(logs, "source_file", "id", "received_at", "line_id", "payload") == [
         ("a #1?.sqlite", 1, "pending", "7", "\ufffd"),
         ("a #1?.sqlite", 2, None, " 동쪽 ", None),
@@ -70,7 +71,7 @@ def test_object_stores_are_refused():
 
 def test_the_tail_misses_no_late_row_and_reads_no_row_twice(spark, tmp_path):
     databases, table = tmp_path / "edge", str(tmp_path / "logs")
-    progress = Progress(str(tmp_path / "checkpoint"))
+    progress = Progress(str(tmp_path / "checkpoint"), step_rows=2)
     insert(databases / "a.sqlite", [log_row(1, at(10)), log_row(5, at(10))])
     start_log_collector(spark, str(databases), table, progress).awaitTermination()
     insert(databases / "a.sqlite", [log_row(6, at(10)), log_row(9, at(0))])
@@ -85,6 +86,44 @@ def test_the_tail_misses_no_late_row_and_reads_no_row_twice(spark, tmp_path):
     ]
     found = rows_of(spark.read.parquet(table), "source_file", "id", "received_at")
     assert found == [*expected, ("b.sqlite", 1, None)]
+    assert spark.read.parquet(table).select("batch").distinct().count() == 3
+
+
+def test_the_tail_passes_over_a_corrupt_database_and_keeps_its_position(tmp_path, caplog):
+    for name in ("a.sqlite", "b.sqlite"):
+        insert(tmp_path / name, [log_row(1, at(0))])
+    reader = edge_databases.EdgeDatabases({"path": str(tmp_path)}).streamReader(EDGE_LOG)
+    reader.partitions({}, reader.latestOffset())
+    sound = (tmp_path / "a.sqlite").read_bytes()
+    (tmp_path / "a.sqlite").write_bytes(b"made up: not a database" * 50)
+    insert(tmp_path / "b.sqlite", [log_row(2, at(0))])
+    assert reader.latestOffset() == {"a.sqlite": 1, "b.sqlite": 2} and "a.sqlite" in caplog.text
+
+    (tmp_path / "a.sqlite").write_bytes(sound)
+    insert(tmp_path / "a.sqlite", [log_row(3, at(0))])
+    assert reader.latestOffset() == {"a.sqlite": 3, "b.sqlite": 2}
+
+
+def test_time_bounds_leave_out_only_rows_that_nobody_wants(spark, tmp_path):
+    old = ["2023-06-01T10:00:00Z", "2023-06-01t10:00:00.123456789+09:00"]
+    in_range = ["2023-12-31T06:00:01-18:00", "2024-01-01t18:00:01+18:00"]
+    # These broken times are made up for the test.
+    broken = [None, "", "1970-01-01T00:00:00Z", "2023-02-30T10:00:00Z", "2023-06-01 10:00:00Z"]
+    endings = ["", ".Z", "5Z", ".1.2Z", ".1234567890Z", "+19:00", "+09:60", "Z "]
+    broken += [f"2023-06-01T10:00:00{ending}" for ending in endings] + ["2023-06-01T24:00:00Z"]
+    rows = [log_row(n, text) for n, text in enumerate([*old, *in_range, *broken])]
+    insert(tmp_path / "edge/a.sqlite", [*rows, log_row(99, old[0], topic="")])
+
+    stream = edge_databases.tail(spark, str(tmp_path / "edge"), after=at(0))
+    Progress(str(tmp_path / "checkpoint")).append_to(
+        stream, str(tmp_path / "out")
+    ).awaitTermination()
+    fetched = spark.read.parquet(str(tmp_path / "out"))
+    unsendable = [*range(4, len(rows)), 99]
+    assert rows_of(fetched, "id") == [2, 3, *unsendable]
+    assert rows_of(edge_logs.unsendable(edge_logs.with_receive_time(fetched)), "id") == unsendable
+    for source in (tmp_path / "edge", tmp_path / "out"):
+        assert rows_of(read_edge_logs(spark, str(source), at(0), at(1))[1], "id") == [2, 3]
 
 
 def test_the_tail_remembers_an_absent_file_and_refuses_one_whose_ids_went_back(tmp_path):

@@ -8,6 +8,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from linepulse import schemas
 from linepulse.functions.instants import EPOCH
@@ -20,7 +21,7 @@ from linepulse.streaming import alerts, production
 from linepulse.streaming.end_to_end import start_all_stages
 from linepulse.streaming.kpi_service import start_kpi_service
 from linepulse.streaming.loader import start_loader
-from linepulse.streaming.runtime import Progress
+from linepulse.streaming.runtime import Progress, running
 from tests import builders
 from tests.builders import at, envelope, event, messages, pack, post, record, rows_of, unit, uplink
 
@@ -38,7 +39,8 @@ class Monitor:
         source = builders.stored(builders.archive(self.spark, events, self.fed), self.inbox)
         self.fed += len(events)
         stream = stream_table(self.spark, source, schemas.ARCHIVED_EVENT)
-        self.start(stream, self.output.path, self.progress).awaitTermination()
+        with running(self.start(stream, self.output.path, self.progress)) as stages:
+            stages[-1].awaitTermination()
 
 
 def post_events(bus, events, first_offset=0):
@@ -86,6 +88,30 @@ def test_the_kpi_service_counts_each_record_once_despite_a_crash(spark, folder,
     ]
 
 
+def test_a_backlog_of_uneven_partitions_takes_several_steps_and_changes_no_kpi(
+    spark, folder, monkeypatch
+):
+    weighings = [record(pack(at(hours=4 * step), 1.0)) for step in range(12)]
+    backlog = messages(spark, weighings, schemas.PARSED_TOPIC)
+    bus = folder / "bus"
+    post(backlog.withColumn("msg_partition", (F.col("msg_offset") % 7 == 0).cast("int")), bus)
+    progress = Progress((folder / "checkpoint").path, step_rows=4)
+    places = (bus.path, bus.path, (folder / "quarantine").path, progress)
+    attempts = iter([FolderBus.publish, failing(FolderBus.publish, times=1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(FolderBus, "publish", lambda *arguments: next(attempts)(*arguments))
+        start_kpi_service(spark, *places).awaitTermination()
+    start_kpi_service(spark, *places).awaitTermination()
+
+    updates = records.decode_kpi_events(FolderBus(bus).read())
+    assert rows_of(updates, "window_start", "value_num") == [
+        (at(0), 4.0),
+        (at(0), 6.0),
+        (at(days=1), 2.0),
+        (at(days=1), 6.0),
+    ]
+
+
 @pytest.mark.parametrize("retries", [0, 2], ids=["restarted", "retried"])
 def test_the_loader_never_skips_a_failed_write(spark, folder, monkeypatch, retries):
     source = post_events(
@@ -148,7 +174,7 @@ def test_all_stages_run_side_by_side(spark, folder):
     assert rows_of(kpi.final_values(tables.read(schemas.KPI_WITH_WINDOW)), "value_num") == [1, 2]
     assert FolderBus(folder / "bus").read([schemas.DEAD_LETTER_TOPIC]).count() == 1
     [report] = [batch for batch in stages[0].recentProgress if batch.numInputRows]
-    assert report.observedMetrics["published"].asDict() == {"events": 3, "dead_letters": 1}
+    assert report.observedMetrics["parsed"].asDict() == {"valid": 4, "rejected": 1}
 
 
 def test_a_day_is_closed_by_any_lines_weighing_exactly_at_the_grace(folder):
@@ -161,6 +187,23 @@ def test_a_day_is_closed_by_any_lines_weighing_exactly_at_the_grace(folder):
     ]
 
 
+@pytest.mark.parametrize(
+    ("start", "late"),
+    [
+        (production.start_daily_close, [2, 3]),
+        (production.start_production_runs, [2]),
+        (production.start_rejects_with_oil, [3, 5]),
+    ],
+    ids=["daily-close", "production-runs", "rejects-with-oil"],
+)
+def test_events_behind_the_watermark_are_kept_in_a_side_table(folder, configure, start, late):
+    configure("spark.sql.shuffle.partitions", 2)
+    monitor = Monitor(folder, partial(start, late_to=(folder / "late").path))
+    monitor.feed(pack(at(20, days=1), 1.0), unit(at(20, days=1), 1.0))
+    monitor.feed(pack(at(5), 1.0), unit(at(5), 1.0), pack(at(days=1), 1.0), unit(at(days=1), 1.0))
+    assert rows_of((folder / "late").read(schemas.ARCHIVED_EVENT), "arrival_seq") == late
+
+
 def test_closed_windows_of_any_size_are_aligned_as_in_batch(spark, folder):
     rules = kpi.KpiRules(window=timedelta(hours=11))
     monitor = Monitor(folder, partial(production.start_daily_close, rules=rules))

@@ -5,15 +5,17 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from linepulse.functions.instants import EPOCH
 from linepulse.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from linepulse.operators.throttle import judge_repeats
 from linepulse.operators.validation import RETRANSMISSIONS, drop_retransmissions, inspect_messages
 from linepulse.schemas import ARCHIVED_EVENT
+from linepulse.sinks.files import append_once
 from linepulse.sources.datasets import stream_table
 from linepulse.streaming.runtime import Progress
-from linepulse.streaming.throttle import drop_repeats
+from linepulse.streaming.throttle import RepeatFilter
 from tests.builders import ABSENT, archive, at, envelope, event, messages, rows_of, stored, uplink
 from tests.comparison import assert_same_table
 
@@ -45,15 +47,25 @@ def traffic(count):
 
 
 def throttled_stream(spark, folder, batches, overdue_after=None):
-    """Deliver the batches one by one, restarting the query for each."""
+    """Deliver the batches one by one, restarting the query for each; returns what was kept."""
     progress, seq = Progress((folder / "checkpoint").path), 0
+
+    def append(batch, label):
+        with repeat_filter(folder, overdue_after).kept(batch, label) as kept:
+            append_once(kept, folder / "out", label)
+
     for batch in batches:
         source = stored(archive(spark, batch, seq), folder / "in")
         seq += len(batch)
         stream = stream_table(spark, source, ARCHIVED_EVENT)
-        kept = drop_repeats(stream, RETRANSMISSIONS, ["arrival_seq"], overdue_after)
-        progress.append_to(kept, (folder / "out").path).awaitTermination()
-    return (folder / "out").read(ARCHIVED_EVENT), progress
+        progress.for_each_batch(stream, "test", append).awaitTermination()
+    return (folder / "out").read(ARCHIVED_EVENT)
+
+
+def repeat_filter(folder, overdue_after=None):
+    return RepeatFilter(
+        folder / "state", RETRANSMISSIONS, ["arrival_seq"], overdue_after, merge_every=2
+    )
 
 
 def test_the_anchor_is_the_last_accepted_row(spark):
@@ -103,10 +115,29 @@ def test_an_incomplete_message_claims_its_key_but_a_failed_one_does_not(spark):
 def test_a_stream_matches_the_model_across_restarts(spark, folder, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     events = traffic(300)
-    kept, _ = throttled_stream(spark, folder, [events[:150], events[150:]])
+    kept = throttled_stream(
+        spark, folder, [events[n : n + 120] for n in range(0, len(events), 120)]
+    )
     assert rows_of(kept, "arrival_seq") == [seq for seq, accepted, _ in model(events) if accepted]
 
 
+def test_a_stuck_counter_at_rising_times_is_judged_in_many_tasks(spark, folder, configure):
+    configure(MIN_BLOCK_ROWS_SETTING, 500)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    batch = spark.range(30_000).select(
+        F.col("id").alias("arrival_seq"),
+        F.lit("a1").alias("dev_eui"),
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("f_cnt"),
+        F.timestamp_seconds("id").alias("edge_ingest_time"),
+    )
+    for _ in ("first attempt", "retry"):
+        with repeat_filter(folder).kept(batch, "batch") as kept:
+            assert rows_of(kept.where("f_cnt = 0"), "arrival_seq") == list(range(0, 30_000, 1803))
+    verdicts = spark.read.parquet((folder / "state/verdicts-batch").path)
+    assert max(rows_of(verdicts.groupBy("_metadata.file_name").count(), "count")) < 30_000 / 6
+
+
 def test_a_stream_passes_rows_through_unchanged(spark, folder):
     events = [
         event(at(0), f_cnt=1, value_num=math.nan, event_time=datetime(9999, 12, 31, tzinfo=UTC)),
@@ -114,7 +145,7 @@ def test_a_stream_passes_rows_through_unchanged(spark, folder):
         event(at(0), f_cnt=None),
         event(at(0), f_cnt=None),
     ]
-    kept, _ = throttled_stream(spark, folder, [events])
+    kept = throttled_stream(spark, folder, [events])
     assert_same_table(kept.toArrow(), archive(spark, events).toArrow())
 
 
@@ -126,12 +157,9 @@ def test_a_bounded_stream_forgets_only_what_overdue_rows_could_repeat(spark, fol
         event(at(189), f_cnt=3),
     ]
     second = [event(at(130), f_cnt=2), event(at(131), f_cnt=2), event(at(190), f_cnt=1)]
-    kept, progress = throttled_stream(
-        spark, folder, [first, second], overdue_after=timedelta(hours=1)
-    )
-    assert rows_of(kept, "arrival_seq") == [0, 1, 2, 3, 5, 6]
-
-    throttled_stream(
-        spark, folder, [[event(at(days=5), dev_eui="b2", f_cnt=4)]], timedelta(hours=1)
+    later = [[event(at(days=5), dev_eui="b2", f_cnt=counter)] for counter in (4, 5, 6)]
+    kept = throttled_stream(
+        spark, folder, [first[:2], first[2:], second, *later], timedelta(hours=1)
     )
-    assert rows_of(progress.saved_state(spark).select("groupState.slots"), "slots") == [[4]]
+    assert rows_of(kept, "arrival_seq") == [0, 1, 2, 3, 5, 6, 7, 8, 9]
+    assert rows_of(repeat_filter(folder).anchors(ARCHIVED_EVENT), "f_cnt") == [4, 5, 6]
