@@ -11,15 +11,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.functions.instants import require_instant
-from linepulse.jobs import archive, kpi, learning, normalize
+from linepulse.jobs import archive, kpi, learning, normalize, retention
+from linepulse.jobs.catch_up import catch_up
 from linepulse.jobs.edge import backfill_edge_logs
 from linepulse.jobs.end_to_end import backfill_everything
+from linepulse.jobs.repair import repair_warehouse
+from linepulse.jobs.shifts import report_shifts
 from linepulse.operators.kpi import STANDARD_RULES, KpiRules
 from linepulse.operators.parsing import PayloadValues
 from linepulse.plans.catalog import named_queries
 from linepulse.schemas import ARCHIVED_EVENT
 from linepulse.session import get_session, streaming_session
 from linepulse.sources.datasets import stream_table
+from linepulse.storage import temporary_tables
 from linepulse.streaming import alerts, live_tables, production
 from linepulse.streaming.edge import start_edge_sender, start_log_collector
 from linepulse.streaming.end_to_end import start_all_stages
@@ -28,6 +32,8 @@ from linepulse.streaming.loader import start_loader
 from linepulse.streaming.parser import start_bounded_dedup, start_parser
 from linepulse.streaming.runtime import Progress, running
 
+STEP_ROWS = 5_000_000
+
 # The function behind each command and mode. The first mode is the default.
 COMMANDS: dict[str, dict[str, Callable]] = {
     "edge": {"realtime": start_edge_sender, "backfill": backfill_edge_logs},
@@ -45,11 +51,16 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "rejects-with-oil": {"realtime": production.start_rejects_with_oil},
     "silence-alerts": {"realtime": alerts.start_silence_alerts},
     "battery-alerts": {"realtime": alerts.start_battery_alerts},
+    "catch-up": {"backfill": catch_up},
     "dead-letters": {"backfill": normalize.backfill_dead_letters},
     "redrive": {"backfill": normalize.redrive_dead_letters},
     "quarantine": {"backfill": archive.quarantine_undecodable},
     "republish": {"backfill": archive.republish_archive},
     "merge-archive": {"backfill": archive.merge_into_archive},
+    "append-archive": {"backfill": retention.append_to_archive},
+    "retire-events": {"backfill": retention.retire_events},
+    "repair-warehouse": {"backfill": repair_warehouse},
+    "shift-report": {"backfill": report_shifts},
     "device-history": {"backfill": archive.store_assignment_history},
     "refresh-kpis": {"backfill": kpi.refresh_daily_kpis},
     "compact-kpis": {"backfill": kpi.compact_kpi_history},
@@ -61,8 +72,15 @@ COMMANDS: dict[str, dict[str, Callable]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Bad or missing settings are refused before Spark starts."""
-    parser = build_parser()
+    """Run one command. Bad or missing settings are refused before Spark starts.
+
+    The intermediate tables that the command made are removed when it ends.
+    """
+    with temporary_tables():
+        _run(build_parser(), arguments)
+
+
+def _run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "query":
         _deliver(named_queries()[options.name](get_session(), options.data_dir), options.output)
@@ -117,13 +135,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, functions: Iterable[Callable]) -> None:
     parameters = {name: p for function in functions for name, p in _parameters(function).items()}
     for name, parameter in parameters.items():
-        if parameter.annotation in (str, DataFrame):
-            command.add_argument(_flag(name), metavar="LOCATION")
+        if parameter.annotation in (str, str | None, DataFrame):
+            command.add_argument(_flag(name), metavar="NAME" if name == "label" else "LOCATION")
         elif parameter.annotation in (datetime | str, datetime | str | None):
             command.add_argument(_flag(name), type=instant, metavar="INSTANT")
         elif parameter.annotation in (timedelta, timedelta | None):
             command.add_argument(_flag(name), type=seconds, metavar="SECONDS")
-        elif parameter.annotation is int:
+        elif parameter.annotation in (int, int | None):
             command.add_argument(_flag(name), type=int)
         elif parameter.annotation is bool:
             command.add_argument(_flag(name), action="store_true")
@@ -133,6 +151,9 @@ def _add_options(command: argparse.ArgumentParser, functions: Iterable[Callable]
             "--every", type=seconds, default="5", metavar="SECONDS", help="the pace"
         )
         command.add_argument("--once", action="store_true", help="stop when caught up")
+        command.add_argument(
+            "--step-rows", type=int, default=STEP_ROWS, help="the size of a backlog's steps"
+        )
     if "rules" in parameters:
         command.add_argument(
             "--window", type=seconds, default=STANDARD_RULES.window, metavar="SECONDS"
@@ -163,7 +184,10 @@ def _settings(function: Callable, options: argparse.Namespace) -> dict[str, obje
     """The function's arguments; raises ValueError if one is missing, stray or out of range."""
     parameters, given = _parameters(function), dict(vars(options))
     if given.get("checkpoint"):
-        given["progress"] = Progress(options.checkpoint, None if options.once else options.every)
+        pace = None if options.once else options.every
+        given["progress"] = Progress(options.checkpoint, pace, options.step_rows)
+    if "late_to" in parameters and options.destination and not options.late_to:
+        given["late_to"] = f"{options.destination.rstrip('/')}-late"
     if "rules" in parameters:
         given["rules"] = KpiRules(options.window, options.grace, options.low, options.high)
     if "values" in parameters and (options.number or options.boolean):

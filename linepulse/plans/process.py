@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linepulse.analytics import lines, weights
+from linepulse.jobs.shifts import report_shifts
+from linepulse.plans.trial import Trial
 from linepulse.sources.datasets import read_archive
 
 
@@ -49,3 +51,10 @@ def weighings_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production, yield, availability and temperature in one daily row per line."""
     return lines.daily_scorecard(read_archive(spark, data_dir))
+
+
+def shift_effectiveness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned shift's availability, performance and quality, and their product."""
+    trial = Trial(spark, data_dir)
+    inputs = trial.source("canonical_events"), trial.source("shift_calendar")
+    return report_shifts(spark, *inputs, trial.output)

@@ -82,6 +82,7 @@ SQL_OF = {
     process.output_per_machine_run: process_sql.OUTPUT_PER_INTERVAL,
     process.weighings_with_conditions: process_sql.TRACED_CONDITIONS,
     process.line_daily_scorecard: process_sql.DAILY_SCORECARD,
+    process.shift_effectiveness_job: process_sql.SHIFT_EFFECTIVENESS,
     monitoring.stream_daily_close: monitoring_sql.CLOSED_DAYS,
     monitoring.stream_sliding_yield: monitoring_sql.SLIDING_YIELD,
     monitoring.stream_production_runs: monitoring_sql.PRODUCTION_RUNS,
