@@ -38,10 +38,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and count ``n_chars`` anew. Every row stays, and null stays null."""
+    """Replace personal data, and recount ``n_chars`` there. All rows stay, and null stays null."""
     spans = spare_name("spans")
     rewritten = pseudonyms.pseudonymize(docs, queries.pseudonym_key(spark), spans_column=spans)
-    return rewritten.drop(spans).withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return rewritten.withColumn("n_chars", n_chars).drop(spans)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
