@@ -37,7 +37,7 @@ class Feistel:
                 return found
 
     def choices(self, purpose: str, values: Sequence, ranges: Sequence[Sequence]) -> list:
-        """Another choice from each of the ``ranges``, treating ``values`` as digits of one number."""
+        """Another choice from each of the ``ranges``, with ``values`` as digits of one number."""
         chosen = []
         for start in range(0, len(values), _PLACES_PER_BLOCK):
             block = slice(start, start + _PLACES_PER_BLOCK)

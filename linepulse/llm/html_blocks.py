@@ -26,10 +26,10 @@ _CONTENT_TAGS = {"article", "main"}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _CHROME_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _CHROME_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 # A class that begins with one of these tells of a state or a topic, not of the element's role.
 _STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
@@ -125,7 +125,9 @@ class _BlockParser(HTMLParser):
         words, around = "".join(self._parts).split(), self._open[-1]
         if words:
             linked = min(self._link_words, len(words))
-            self.blocks.append(Block(" ".join(words), len(words), linked, around.heading, around.region))
+            self.blocks.append(
+                Block(" ".join(words), len(words), linked, around.heading, around.region)
+            )
         self._parts, self._link_words = [], 0
 
 

@@ -70,7 +70,7 @@ def train_block_tree(
 
 
 def default_block_tree() -> Split | bool:
-    """The tree for the packaged table, a hand-made outline of the blocks of typical page layouts."""
+    """The tree for the packaged table, a hand-made outline of typical page layouts."""
     table = resources.files(__package__).joinpath("labelled_blocks.csv")
     return _fit(csv.DictReader(table.read_text(encoding="utf-8").splitlines()))
 

@@ -1,4 +1,4 @@
-"""Isolation forests, after Liu, Ting and Zhou (2008): unusual points fall out of random splits early."""
+"""Isolation forests, after Liu, Ting and Zhou (2008): random splits soon isolate an outlier."""
 
 import math
 from typing import NamedTuple

@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linepulse.llm.batches import Routine, cut_bytes, flat_bytes, with_text_results
 from linepulse.llm.tokenization import ChunkMemo, open_tokenizer, read_tokenizer
 from linepulse.operators.groups import apply_per_group
+from linepulse.schemas import LONG, layout, pick
 from linepulse.storage import materialize
 
 _ID = np.dtype("<u4")
@@ -92,9 +92,12 @@ def pack_pieces(
     null length counts as 0, and a piece that fits no sequence is an error. An empty table gives
     no rows.
     """
-    row = F.struct("*").alias("row")
-    numbered = pieces.drop("sequence_id", "offset").select(row, F.monotonically_increasing_id().alias("serial"))
-    stored = materialize(numbered, "pieces").withColumn("length", F.coalesce("row.length", F.lit(0)))
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("row"),
+        F.coalesce("length", F.lit(0)).alias("length"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    stored = materialize(numbered, "pieces")
     count, longest = stored.agg(F.count("*"), F.max("length")).first()
     if (longest or 0) > rules.longest_piece:
         raise ValueError(f"a piece of {longest} tokens fits no sequence")
@@ -104,10 +107,11 @@ def pack_pieces(
         openers, offsets = best_fit(pool["length"].to_pylist(), rules)
         return pa.table([pool["row"], pool["serial"].take(openers), offsets], placed.names)
 
-    placed = StructType([stored.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
+    placed = layout(pick(stored.schema, "row"), sequence_id=LONG, offset=LONG)
     pools = max(math.ceil(count / pool_pieces), 1)
     dealt = stored.withColumn("pool", F.pmod(F.xxhash64("serial"), F.lit(pools)))
-    return apply_per_group(dealt, ["pool"], pack_pool, placed).select("row.*", "sequence_id", "offset")
+    packed = apply_per_group(dealt, ["pool"], pack_pool, placed)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def find_nearby(index: DataFrame, queries: DataFrame, width: int) -> DataFrame:
         raise ValueError("the width must be at least one word")
     probes = _by_rarity(index, queries.withColumn("terms", F.array_distinct("terms")))
     anchors = look_up(_postings(index), probes.where("rank = 1"), "term")
-    anchors = materialize(anchors.select("query", "doc", F.col("position").alias("anchor")), "anchors")
+    anchors = materialize(
+        anchors.select("query", "doc", F.col("position").alias("anchor")), "anchors"
+    )
 
     own_block = F.floor(F.col("anchor") / width)
     wanted = look_up(anchors, probes, "query").withColumn(
@@ -102,7 +104,8 @@ def find_nearby(index: DataFrame, queries: DataFrame, width: int) -> DataFrame:
     ranks_inside = F.filter("seen", lambda seen: is_inside(seen["position"]))["rank"]
     has_all = F.size(F.array_distinct(ranks_inside)) == F.col("length")
     places = around.withColumn("start", F.explode("seen.position"))
-    return places.where(is_inside(F.col("anchor")) & has_all).select("query", "doc", "start").distinct()
+    places = places.where(is_inside(F.col("anchor")) & has_all)
+    return places.select("query", "doc", "start").distinct()
 
 
 def _words(text: Column) -> Column:
@@ -127,7 +130,7 @@ def _postings_for(index: DataFrame, probes: DataFrame, candidates: DataFrame) ->
 
 
 def _by_rarity(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """Each query's terms with their ``offset``, and their ``rank`` from the rarest in the corpus."""
+    """Each query's terms with their ``offset``, and their ``rank`` from the rarest on."""
     terms = queries.select(
         "query", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )

@@ -143,7 +143,12 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     number = cipher.number("date", ordinal - _FIRST_DAY, _END_DAY - _FIRST_DAY, kind)
     new = date.fromordinal(_FIRST_DAY + number)
     day = str(new.day) if "name" in fields else f"{new.day:02d}"
-    parts = {"year": new.year, "month": f"{new.month:02d}", "name": _MONTHS[new.month - 1], "day": day}
+    parts = {
+        "year": new.year,
+        "month": f"{new.month:02d}",
+        "name": _MONTHS[new.month - 1],
+        "day": day,
+    }
     text = match[0]
     for field in sorted(parts.keys() & fields.keys(), key=match.start, reverse=True):
         start, stop = (place - match.start() for place in match.span(field))

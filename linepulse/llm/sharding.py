@@ -82,8 +82,8 @@ def partition_graph(
     nodes: DataFrame, links: DataFrame, shards: int, passes: int = 10, slack: float = 0.01
 ) -> DataFrame:
     """Add a ``shard`` to stored nodes (unique ``node``, ``size``), given links (``a``, ``b``)."""
-    ends = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")))
-    edges = materialize(links.where("a != b").select(F.inline(ends)).distinct(), "edges")
+    both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    edges = materialize(both_ways.distinct(), "edges")
     linked = edges.select("node", F.lit(True).alias("linked")).distinct()
     nodes = materialize(look_up(nodes, materialize(linked, "linked"), "node", "left"), "nodes")
     total, mean_size = (value or 0 for value in nodes.agg(F.sum("size"), F.avg("size")).first())

@@ -118,7 +118,7 @@ def drop_near_duplicates(
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct values of ``fingerprint`` as all near pairs do.
+    """Links (``a``, ``b``) that connect distinct ``fingerprint`` values as all near pairs do.
 
     Each task reduces its near pairs to one link per fingerprint. At the default distance a bucket
     fixes at least 42 bits, so it cannot exceed 2**22 fingerprints whatever the corpus.
@@ -167,7 +167,9 @@ def _shared_groups(rows: DataFrame, max_distance: int) -> DataFrame:
     )
     distinct = materialize(distinct, "distinct")
     roots = connected_components(link_fingerprints(distinct, max_distance))
-    members = look_up(distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = look_up(
+        distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    )
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = members.groupBy("root").agg(
         F.min("leader").alias("leader"), F.sum("group_rows").alias("group_rows")

@@ -73,7 +73,8 @@ class ChunkMemo:
         results = self._compute([chunk.decode() for chunk in new])
         self._known.update(zip(new, results, strict=True))
         self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return pa.array([self._known[chunk] for chunk in distinct], kind).take(coded.indices), firsts
+        known = pa.array([self._known[chunk] for chunk in distinct], kind)
+        return known.take(coded.indices), firsts
 
 
 def _word_openers(tokenizer: Tokenizer) -> np.ndarray:

@@ -38,7 +38,14 @@ def test_hits_equal_those_of_a_scan(spark, request, plan):
     request.getfixturevalue(plan)
     chance = random.Random(5)
     items = list(enumerate(prose(chance, chance.randrange(3, 9), 6) for _ in range(12)))
-    items += [(20, "ONE"), (20, "ONE"), (21, None), (22, "?!"), (23, "école İstanbul"), (24, "École")]
+    items += [
+        (20, "ONE"),
+        (20, "ONE"),
+        (21, None),
+        (22, "?!"),
+        (23, "école İstanbul"),
+        (24, "École"),
+    ]
     items += [(None, "isn't it"), (25, "w1 w2 unseen"), (26, "a a a a a")]
     texts = [*ODD_TEXTS, *(prose(chance, 60, 6) for _ in range(30)), "A, a; a-a a a b " * 50]
     texts.append("filler " * 30_000 + items[0][1])
@@ -57,7 +64,9 @@ def test_nearby_terms_are_found_in_any_order(spark):
     texts = [prose(chance, 80, 12) for _ in range(10)]
     wanted = list(enumerate([["w1", "w2", "w3"], ["w4", "w4"], ["w5", "unseen"], []]))
     index = materialize(positional_index.build_index(numbered(spark, texts)), "index")
-    found = positional_index.find_nearby(index, rows(spark, "query long, terms array<string>", wanted), 5)
+    found = positional_index.find_nearby(
+        index, rows(spark, "query long, terms array<string>", wanted), 5
+    )
     found = found.join(positional_index.indexed_documents(index), "doc").select("*", "document.id")
     assert rows_of(found, "query", "id", "start") == [
         (query, doc_id, start)
@@ -70,7 +79,9 @@ def test_nearby_terms_are_found_in_any_order(spark):
 
 def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
     clean = [(None, "red sky"), (1, "blue fox"), (1, "red hen"), (1, "red hen")]
-    docs = with_clashes(documents(spark, [*clean, (None, "a red fox"), (1, "Red fox"), (1, "Red fox")]))
+    docs = with_clashes(
+        documents(spark, [*clean, (None, "a red fox"), (1, "Red fox"), (1, "Red fox")])
+    )
     kept = drop_contaminated(docs, benchmark(spark, [(1, "red fox")]))
     assert (kept.columns, rows_of(kept, "doc_id", "text")) == (docs.columns, clean)
 

@@ -38,7 +38,9 @@ def test_a_hot_key_is_joined_in_several_tasks(skewed, facts, large_tables, confi
 
 def test_running_totals_are_gapless_and_follow_the_tiers(skewed):
     weighted = skewed.withColumns({"group": F.col("id") % 2, "weight": F.col("id") % 5 + 1})
-    summed = with_total_before(weighted, "before", F.col("weight"), "id", ["group"], -F.col("weight"))
+    summed = with_total_before(
+        weighted, "before", F.col("weight"), "id", ["group"], -F.col("weight")
+    )
     totals, last = {}, {}
     for group, before, weight in rows_of(summed, "group", "before", "weight"):
         assert before == totals.get(group, 0) and weight <= last.get(group, 5)

@@ -28,9 +28,11 @@ ARTICLE = f"<h1>High water</h1><p>{LONG}<p>Then it <a href='/r'>fell</a> again.<
 MAIN_TEXT = f"High water\n{LONG}\nThen it fell again.\n{LONG}"
 LAYOUTS = [
     f"<header><h1>Daily</h1>{MENU}</header><main>{ARTICLE}</main><aside>{LONG}</aside>",
-    f"<article>{ARTICLE}<form>{LONG}</form><div id='comments'><article>{LONG}</article></div></article>",
+    f"<article>{ARTICLE}<form>{LONG}</form>"
+    f"<div id='comments'><article>{LONG}</article></div></article>",
     f"<div class='cookieNotice'>{LONG}</div><div class='post has-sidebar'>{ARTICLE}</div><p>{LONG}",
-    f"<body class='nav-open'><div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>© Daily</div>",
+    f"<body class='nav-open'><div>{MENU}</div><div>{ARTICLE}</div>"
+    f"<div>{MENU}</div><div>© Daily</div>",
     f"<article>{ARTICLE}{MENU}<p hidden>{LONG}<script>let p = '<p>{LONG}'</script></article>",
 ]
 
@@ -89,7 +91,10 @@ def test_a_tree_finds_an_interaction_and_ignores_noise():
 
 
 def test_a_table_of_ones_own_teaches_another_tree(spark):
-    columns = "page int, position int, words int, link_words int, heading boolean, region string, main boolean"
+    columns = (
+        "page int, position int, words int, link_words int, heading boolean, region string, "
+        "main boolean"
+    )
     after_a_link = [(1, n, 3, 3 * (n % 3 == 0), False, "plain", n % 3 == 1) for n in range(30)]
     labelled = rows(spark, columns, [*after_a_link, (None,) * 7])
     page = pages(spark, [(1, "<p>a b c<p><a href='/'>d e f</a><p>g h i<p>j k l")])

@@ -45,7 +45,9 @@ def test_the_weights_decide_between_sequences_that_fit(score):
 
 def test_a_usual_mix_of_lengths_is_packed_almost_perfectly():
     chance = random.Random(2)
-    lengths = sorted((int(chance.lognormvariate(6.3, 1)) % 2048 + 1 for _ in range(4000)), reverse=True)
+    lengths = sorted(
+        (int(chance.lognormvariate(6.3, 1)) % 2048 + 1 for _ in range(4000)), reverse=True
+    )
     assert len(sequences_of(lengths, PackingRules())) < 1.005 * sum(lengths) / 2048
 
 

@@ -31,7 +31,9 @@ def corpus(spark, tmp_path_factory):
         LONG: prose(chance, 20_000),
     }
     contents = {
-        "documents": [(doc_id, text, None, None, None) for doc_id, text in [*texts.items(), (5, texts[5])]],
+        "documents": [
+            (doc_id, text, None, None, None) for doc_id, text in [*texts.items(), (5, texts[5])]
+        ],
         "labels": [(doc_id, 1, int(doc_id in TOXIC)) for doc_id in [*CLEAN[:50], *TOXIC[:30]]],
         "benchmark": [(1, question), (2, None)],
     }

@@ -19,7 +19,9 @@ def counted(text):
     words = re.findall(WORD, text)
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     triples = [words[start : start + 3] for start in range(len(words) - 2)]
-    repeated = {n + k for n, triple in enumerate(triples) if triples.count(triple) > 1 for k in range(3)}
+    repeated = {
+        n + k for n, triple in enumerate(triples) if triples.count(triple) > 1 for k in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -31,7 +33,12 @@ def counted(text):
 
 def test_statistics_equal_plain_counts(spark):
     chance = random.Random(7)
-    texts = [*ODD_TEXTS, "a a a a", "a b\n \na b\n \na b\r\n#|é", *(prose(chance, 90, 5) for _ in range(9))]
+    texts = [
+        *ODD_TEXTS,
+        "a a a a",
+        "a b\n \na b\n \na b\r\n#|é",
+        *(prose(chance, 90, 5) for _ in range(9)),
+    ]
     found = quality.with_rule_statistics(numbered(spark, texts))
     expected = [(doc_id, *counted(text or "")) for doc_id, text in enumerate(texts)]
     assert rows_of(found, "doc_id", *quality.STATISTICS[:5]) == expected
@@ -57,7 +64,9 @@ def test_the_threshold_lies_midway_in_the_best_gap(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_held_back(spark, samples):
-    docs, labels = (read_corpus(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_corpus(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels")
+    )
     verdicts = quality.judge_quality(docs, labels.where("doc_id % 2 = 0"))
     held_back = verdicts.where("NOT base_failed AND doc_id % 2 = 1").join(labels, "doc_id")
     kept = np.array(rows_of(held_back, "quality", "kept"))
@@ -74,5 +83,7 @@ def test_the_base_rules_hold_for_odd_rows_and_without_usable_labels(spark):
     labels = rows(spark, "doc_id long, quality int", [(None, 0), (2, None), (3, 1), (3, 1)])
     verdicts = quality.judge_quality(docs, labels, default_threshold=1.0)
     passing = [(None, True), (0, False), (1, False), (2, True), (2, True), (3, True), (4, False)]
-    assert rows_of(verdicts, "doc_id", "kept", "base_failed") == [(*row, not row[1]) for row in passing]
+    assert rows_of(verdicts, "doc_id", "kept", "base_failed") == [
+        (*row, not row[1]) for row in passing
+    ]
     assert quality.judge_quality(numbered(spark, []), labels.limit(0)).isEmpty()

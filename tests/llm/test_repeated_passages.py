@@ -25,7 +25,7 @@ def remembered(texts, window):
 
 
 def tangled_corpus():
-    """Copies, edited copies, excerpts, loops, and texts with so few words that they meet by chance."""
+    """Copies, edited copies, excerpts, loops, and texts of two words that meet by chance."""
     chance = random.Random(10)
     texts = [prose(chance, chance.randrange(10, 700)) for _ in range(12)]
     for _ in range(90):
@@ -45,7 +45,9 @@ def test_exactly_the_words_of_repeated_windows_go(spark, request, monkeypatch, w
     monkeypatch.setattr(repeated_passages, "_AUTOMATON_BYTES", 3000)
     texts = tangled_corpus()
     cleaned = remove_repeats(numbered(spark, texts), window)
-    assert rows_of(cleaned, "doc_id", "n_words", "n_removed", "kept_text") == remembered(texts, window)
+    assert rows_of(
+        cleaned, "doc_id", "n_words", "n_removed", "kept_text"
+    ) == remembered(texts, window)
 
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):

@@ -37,7 +37,9 @@ def test_every_near_pair_satisfies_some_chain(distance):
     few = list(combinations(range(64), min(distance, 2)))
     for bits in [*few, *(chance.sample(range(64), distance) for _ in range(3000))]:
         difference = sum(1 << bit for bit in bits)
-        assert any(not difference & c.equal and (difference & c.loose).bit_count() <= 1 for c in chains)
+        assert any(
+            not difference & c.equal and (difference & c.loose).bit_count() <= 1 for c in chains
+        )
 
 
 @pytest.mark.parametrize("distance", [1, 2, 3])
@@ -62,7 +64,9 @@ def test_groups_follow_chains_of_small_edits(spark, large_tables):
     for _ in range(60):
         texts.append(f"{texts[-1]} {prose(chance, chance.randrange(3))}")
     groups = simhash.near_duplicate_groups(with_clashes(numbered(spark, texts), "fingerprint"))
-    found = sorted((row.document.id, row.fingerprint % 2**64, row.leader.id) for row in groups.collect())
+    found = sorted(
+        (row.document.id, row.fingerprint % 2**64, row.leader.id) for row in groups.collect()
+    )
 
     expected = [fingerprint(text) for text in texts]
     leaders = least_connected(len(texts), near_pairs(expected, 2))
@@ -71,7 +75,16 @@ def test_groups_follow_chains_of_small_edits(spark, large_tables):
 
 
 def test_one_row_of_each_group_stays(spark):
-    values = [(None, "a"), (4, "A"), (4, "A"), (4, "b"), (None, "c"), (None, "c"), (7, None), (6, "")]
+    values = [
+        (None, "a"),
+        (4, "A"),
+        (4, "A"),
+        (4, "b"),
+        (None, "c"),
+        (None, "c"),
+        (7, None),
+        (6, ""),
+    ]
     docs = with_clashes(documents(spark, values), "leader", "group_rows")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

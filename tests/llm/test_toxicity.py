@@ -28,7 +28,9 @@ def test_the_l1_term_leaves_features_without_meaning_at_zero():
 def test_held_out_documents_are_told_apart(spark, samples):
     folder = str(samples / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    found = np.array(rows_of(scores.join(read_corpus(spark, folder, "labels"), "doc_id"), "toxic", "predicted"))
+    found = np.array(
+        rows_of(scores.join(read_corpus(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    )
     assert found[found[:, 0] == 1, 1].mean() > 0.85 and found[found[:, 0] == 0, 1].mean() < 0.01
 
 
