@@ -11,7 +11,7 @@ from linepulse.operators.blocks import min_block_rows
 from linepulse.storage import materialize
 
 MAX_BROADCAST_SETTING = "spark.linepulse.llm.maxBroadcastBytes"
-_MAX_BROADCAST_BYTES = 16 * 2**20
+_MAX_BROADCAST_BYTES = 4 * 2**20
 _SIEVE_WORDS = 2**18
 _SAMPLES_PER_BLOCK = 24
 _HOT_KEYS_PER_TASK = 4

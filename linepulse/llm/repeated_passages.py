@@ -16,15 +16,17 @@ runs inside it, so equal windows have equal anchors. The work has four steps:
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.llm.batches import as_bytes, expand_texts, valid_text, with_text_results
+from linepulse.llm.batches import expand_texts, valid_text, with_text_results
 from linepulse.llm.frames import attach, document_key, look_up, shuffle_partitions, spare_name
 from linepulse.llm.words import extended, run_hashes, split_words
 from linepulse.storage import materialize, materialize_step
@@ -58,10 +60,7 @@ def remove_repeats(
     """
     key, repeats = spare_name("key"), spare_name("repeats")
 
-    def later_occurrences() -> DataFrame:
-        return _all_but_earliest(find_occurrences(docs, window, id_column, text_column))
-
-    found = materialize_step(later_occurrences, "repeats").toDF(key, repeats)
+    found = find_repeats(docs, window, id_column, text_column).toDF(key, repeats)
     rows = attach(docs.withColumn(key, document_key(id_column, text_column)), found, key)
     columns = (
         "kept_text string, n_words long, n_removed long, "
@@ -71,17 +70,13 @@ def remove_repeats(
     return cleaned.drop(key, repeats)
 
 
-def find_occurrences(
+def find_repeats(
     docs: DataFrame,
     window: int = WINDOW_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Every occurrence (``passage``, ``document``, ``start``, ``stop``) of a recurring passage.
-
-    Each window that occurs twice belongs to exactly one passage. A repeated row repeats its
-    occurrences.
-    """
+    """For each ``document`` that repeats earlier text, the sorted ``spans`` of words that do."""
     if window < 1:
         raise ValueError("a window must have at least one word")
     document = document_key(id_column, text_column)
@@ -95,9 +90,9 @@ def find_occurrences(
         routes = materialize_step(lambda: _routes(texts, window), "routes")
         stretches = materialize_step(lambda: _stretches(texts, routes, window), "stretches")
         passages = materialize_step(lambda: _passages(stretches, window), "passages")
-        return _locate(passages, stretches)
+        return _all_but_earliest(materialize_step(lambda: _locate(passages, stretches), "found"))
 
-    return materialize_step(located, "occurrences")
+    return materialize_step(located, "repeats")
 
 
 def _routes(texts: DataFrame, window: int) -> DataFrame:
@@ -166,20 +161,13 @@ def _cut_stretches(batch: pa.RecordBatch, window: int) -> list:
     opens[1:] = (rows[1:] != rows[:-1]) | (home[1:] != home[:-1]) | (np.diff(start) != 1)
     since_opening = places - np.maximum.accumulate(np.where(opens, places, 0))
     heads = np.flatnonzero(since_opening % _STRETCH_WINDOWS == 0)
-    first_words = words.firsts[rows[heads]] + start[heads]
-    end_words = first_words + np.diff(heads, append=len(rows)) + window - 1
-    spaced = words.spaced.tobytes()
-    bounds = zip(words.bounds[first_words].tolist(), words.bounds[end_words].tolist())
-    texts = [spaced[low:high] for low, high in bounds]
+    stops = start[heads] + np.diff(heads, append=len(rows)) + window - 1
+    texts = words.cut(rows[heads], start[heads], stops)
     return [batch["document"].take(rows[heads]), home[heads], start[heads], texts]
 
 
 def _passages(stretches: DataFrame, window: int) -> DataFrame:
-    """The confirmed passages, each cut from the first stretch that holds it.
-
-    Two neighbouring windows only ever occur together if the first always goes on with the same
-    word and both are equally frequent.
-    """
+    """The confirmed passages, each cut from the first stretch that holds it."""
     windows = expand_texts(
         stretches.select("stretch", "home", "text"),
         partial(_hashed_windows, window=window),
@@ -190,25 +178,14 @@ def _passages(stretches: DataFrame, window: int) -> DataFrame:
         F.count("*").alias("copies"),
         (F.min("next_word") != F.max("next_word")).alias("forks"),
     )
-    by_stretch = (
-        counted.where("copies > 1")
-        .groupBy(F.expr(f"address DIV {_STRETCH_WINDOWS}").alias("stretch"))
-        .agg(F.sort_array(F.collect_list(F.struct("address", "copies", "forks"))).alias("recurring"))
+    recurring = counted.where("copies > 1").select(
+        F.expr(f"address DIV {_STRETCH_WINDOWS}").alias("stretch"),
+        F.expr(f"(2 * copies + int(forks)) * {_STRETCH_WINDOWS} + address % {_STRETCH_WINDOWS}"),
     )
-
-    def goes_on(at: Column) -> Column:
-        this, following = F.get("recurring", at), F.get("recurring", at + 1)
-        is_adjacent = following["address"] == this["address"] + 1
-        together = is_adjacent & ~this["forks"] & (following["copies"] == this["copies"])
-        return F.coalesce(together, F.lit(False))
-
-    chains = F.arrays_zip(
-        F.filter("recurring.address", lambda _, at: ~goes_on(at - 1)).alias("passage"),
-        F.filter("recurring.address", lambda _, at: ~goes_on(at)).alias("last"),
-    )
-    chains = materialize(by_stretch.select("stretch", chains.alias("chains")), "chains")
+    marks = recurring.toDF("stretch", "mark").repartition("stretch").groupBy("stretch")
+    marks = materialize(marks.agg(F.collect_list("mark").alias("marks")), "marks")
     return expand_texts(
-        look_up(stretches.select("stretch", "home", "text"), chains, "stretch"),
+        look_up(stretches.select("stretch", "home", "text"), marks, "stretch"),
         partial(_cut_passages, window=window),
         "passage long, home long, text binary",
     )
@@ -226,16 +203,26 @@ def _hashed_windows(batch: pa.RecordBatch, window: int) -> list[np.ndarray]:
     return [content.view(np.int64), address, np.where(is_last, 0, following)]
 
 
-def _cut_passages(batch: pa.RecordBatch, window: int) -> list[list]:
-    passages, homes, texts = [], [], []
-    for stretch in batch.to_pylist():
-        words = stretch["text"].split()
-        for chain in stretch["chains"]:
-            first, last = (address % _STRETCH_WINDOWS for address in chain.values())
-            passages.append(chain["passage"])
-            homes.append(stretch["home"])
-            texts.append(b" ".join(words[first : last + window]) + b" ")
-    return [passages, homes, texts]
+def _cut_passages(batch: pa.RecordBatch, window: int) -> list:
+    """Chain the recurring windows, whose copies, fork and offset come packed into one mark each.
+
+    Two neighbouring windows only ever occur together if both are equally frequent and the first
+    always goes on with the same word.
+    """
+    rows = np.repeat(np.arange(len(batch)), batch["marks"].value_lengths().to_numpy())
+    facts, offsets = np.divmod(batch["marks"].flatten().to_numpy(), _STRETCH_WINDOWS)
+    in_order = np.argsort(rows * _STRETCH_WINDOWS + offsets)
+    offsets, (copies, forks) = offsets[in_order], np.divmod(facts[in_order], 2)
+    is_adjacent = (np.diff(rows) == 0) & (np.diff(offsets) == 1)
+    goes_on = is_adjacent & (np.diff(copies) == 0) & (forks[:-1] == 0)
+    heads = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    lengths = np.diff(heads, append=len(rows)) + window - 1
+    rows, offsets = rows[heads], offsets[heads]
+    return [
+        batch["stretch"].to_numpy()[rows] * _STRETCH_WINDOWS + offsets,
+        batch["home"].take(rows),
+        split_words(batch["text"]).cut(rows, offsets, offsets + lengths),
+    ]
 
 
 def _locate(passages: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -271,10 +258,26 @@ def _locate(passages: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
-    found = np.array(list(_occurrences(passages, stretches)), np.int64).reshape(-1, 4).T
-    rows, passage, start, stop = found
-    columns = {"passage": passage, "start": start.astype(np.int32), "stop": stop.astype(np.int32)}
-    return pa.table({"document": stretches["document"].take(rows), **columns})
+    """The group's occurrences, of which only each passage's first may be the earliest of all.
+
+    The others are repeats for certain, so they lose their passage and are merged where they touch.
+    """
+    places = stretches.select(["document", "start"]).flatten()
+    stretches = stretches.take(
+        pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
+    )
+    seen, firsts, repeats = set(), [], []
+    for row, passage, start, stop in _occurrences(passages, stretches):
+        if passage not in seen:
+            seen.add(passage)
+            firsts.append([row, passage, start, stop])
+        elif repeats and repeats[-1][0] == row and repeats[-1][2] <= start <= repeats[-1][3]:
+            repeats[-1][3] = stop
+        else:
+            repeats.append([row, None, start, stop])
+    fields = {"row": pa.int64(), "passage": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
+    found = pa.Table.from_struct_array(pa.array(map(tuple, firsts + repeats), pa.struct(fields)))
+    return found.set_column(0, "document", stretches["document"].take(found["row"]))
 
 
 def _occurrences(passages: pa.Table, stretches: pa.Table) -> Iterator[tuple[int, int, int, int]]:
@@ -299,27 +302,27 @@ def _occurrences(passages: pa.Table, stretches: pa.Table) -> Iterator[tuple[int,
 
 def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
     """Per document, the sorted spans of those occurrences that have an earlier one."""
-    earliest = occurrences.groupBy("passage").agg(
-        F.min(F.struct("document", "start", "stop")).alias("place")
-    )
-    marked = occurrences.select("document", "start", "stop", F.lit(False).alias("earliest")).union(
-        earliest.select("place.*", F.lit(True))
-    )
-    span = F.struct("start", "stop")
-    later = F.array_except(F.collect_set(span), F.collect_set(F.when(F.col("earliest"), span)))
-    spans = marked.groupBy("document").agg(F.sort_array(later).alias("spans"))
-    return spans.where(F.size("spans") > 0)
+    place, is_open = F.struct("document", "start"), F.col("passage").isNotNull()
+    earliest = occurrences.where(is_open).groupBy("passage").agg(F.min(place).alias("earliest"))
+    settled = look_up(occurrences.where(is_open), materialize(earliest, "earliest"), "passage")
+    later = settled.where(place != F.col("earliest")).drop("earliest")
+    spans = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
+    return occurrences.where(~is_open).unionByName(later).groupBy("document").agg(spans)
 
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> Iterator[tuple]:
-    results = []
-    for text, spans in zip(as_bytes(texts), repeats.to_pylist(), strict=True):
-        words, kept, merged, done = text.split(), [], [], 0
+    words, results = split_words(texts), []
+    spaced = words.spaced.tobytes()
+    for (first, end), spans in zip(
+        pairwise(words.firsts.tolist()), repeats.to_pylist(), strict=True
+    ):
+        bounds, kept, merged, done = words.bounds[first : end + 1], [], [], 0
         for span in spans or []:
             if not merged or span["start"] > done:
-                kept += words[done : span["start"]]
+                kept.append(spaced[bounds[done] : bounds[span["start"]]])
                 merged.append(span)
             done = merged[-1]["stop"] = max(done, span["stop"])
-        kept += words[done:]
-        results.append((b" ".join(kept), len(words), len(words) - len(kept), merged))
+        kept.append(spaced[bounds[done] : bounds[-1]])
+        removed = sum(span["stop"] - span["start"] for span in merged)
+        results.append((b"".join(kept)[:-1], end - first, removed, merged))
     return zip(*results)

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from linepulse.llm.batches import as_bytes, cut_bytes
+from linepulse.llm.batches import as_bytes
 
 _SPACE = ord(" ")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def spelling(lower_case: bool = False, separators: str = "") -> bytes:
@@ -42,11 +43,26 @@ class Words(NamedTuple):
         ends = np.repeat(self.firsts[1:], np.diff(self.firsts))
         return np.flatnonzero(np.arange(len(ends)) + length <= ends)
 
+    def cut(self, texts: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
+        """Some texts' words from a start up to a stop, each word followed by one space."""
+        lows, highs = (self.bounds[self.firsts[texts] + at].tolist() for at in (starts, stops))
+        spaced = self.spaced.tobytes()
+        return [spaced[low:high] for low, high in zip(lows, highs, strict=True)]
+
+    def eight_bytes(self, skipped: int = 0) -> np.ndarray:
+        """Each word's next bytes as one number; beyond the space after it they are zero."""
+        padded = np.concatenate([self.spaced, np.zeros(skipped + 8, np.uint8)])
+        at_each_byte = np.ndarray(len(self.spaced), "<u8", padded, skipped, strides=(1,))
+        left = np.diff(self.bounds) - skipped
+        return at_each_byte[self.bounds[:-1]] & _BYTE_MASKS.take(left, mode="clip")
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = cut_bytes(self.spaced, self.bounds).dictionary_encode()
-        distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. Only the few words over two numbers long need a call each."""
+        hashes = extended(extended(self.eight_bytes(), 0), self.eight_bytes(8))
+        for word in np.flatnonzero(np.diff(self.bounds) > 16).tolist():
+            start, stop = self.bounds[word : word + 2]
+            hashes[word] = xxhash.xxh3_64_intdigest(self.spaced[start:stop])
+        return extended(extended(hashes, 0), 0)
 
 
 def split_words(texts: pa.Array, table: bytes = AS_WRITTEN) -> Words:
