@@ -1,8 +1,8 @@
 """Toxicity scores from logistic regression on hashed word n-grams and skip-grams.
 
 The model is trained by FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the
-Trenches", 2013). Each weight has a learning rate of its own, so rare words learn quickly, and the L1
-term leaves most weights at exactly zero, so the model is small enough to broadcast.
+Trenches", 2013). Each weight has a learning rate of its own, so rare words learn quickly, and the
+L1 term leaves most weights at exactly zero, so the model is small enough to broadcast.
 """
 
 import math
@@ -31,6 +31,8 @@ _PAIR_DISTANCES = (1, 2, 3)
 _RANGE_BITS = 22
 _WORD, _STEM, _PAIR = range(3)
 BUCKETS = 3 << _RANGE_BITS
+# A text without any sign of toxicity scores below a half, whatever share of the labels is toxic.
+_HIGHEST_BIAS = -0.1
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,8 @@ class Training:
     rows_per_class: int = 10_000
     """The most toxic rows, and the most clean rows, that are learnt from."""
     epochs: int = 4
+    min_updates: int = 1000
+    """A small sample gets as many more epochs as it takes to make this many updates."""
     alpha: float = 0.5
     beta: float = 1.0
     l1: float = 1.0
@@ -91,10 +95,9 @@ def train_toxicity_model(
     with temporary_tables():
         labelled = look_up(texts.drop("text"), materialize(verdicts, "labels"), "id")
         labelled = materialize(labelled.select("content", "label").distinct(), "labelled")
-        clean, toxic = (
-            labelled.where(F.col("label") == label).orderBy("content").limit(settings.rows_per_class)
-            for label in (0, 1)
-        )
+        classes = [labelled.where(F.col("label") == label) for label in (0, 1)]
+        clean, toxic = (rows.orderBy("content").limit(settings.rows_per_class) for rows in classes)
+        thinning = [max(rows.count() / settings.rows_per_class, 1) for rows in classes]
         sample = look_up(texts, materialize(clean.union(toxic), "sample"), "content")
         # The sample streams past the learner twice: to choose the features, and to gather them.
         readings = sample.select("content", "label", "text").distinct()
@@ -103,6 +106,9 @@ def train_toxicity_model(
         fitted = in_order.mapInArrow(fit, "buckets array<long>, weights array<double>, bias double")
         # Spark runs no task for an empty sample.
         [(buckets, weights, bias)] = fitted.collect() or [_fit(iter(()), settings)]
+    # The bias is moved back to the odds of all labelled rows.
+    bias += math.log(thinning[1] / thinning[0]) if any(weights) else 0
+    bias = min(bias, _HIGHEST_BIAS)
     return ToxicityModel(np.array(buckets, np.int32), np.array(weights, np.float32), bias)
 
 
@@ -122,8 +128,8 @@ def with_toxicity_scores(
         table[buckets] = weights
 
         def routine(texts: pa.Array) -> list[np.ndarray]:
-            rows, features, value = _features(texts, table)
-            return [_sigmoid(bias + value * np.bincount(rows, table[features], len(texts)))]
+            rows, features, values = _features(texts, table)
+            return [_sigmoid(bias + np.bincount(rows, values * table[features], len(texts)))]
 
         return routine
 
@@ -147,7 +153,7 @@ def ftrl_proximal(examples: Sequence[Example], size: int, settings: Training) ->
         shrunk = np.sign(z) * np.maximum(np.abs(z) - settings.l1, 0)
         return -shrunk / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
-    for _ in range(settings.epochs):
+    for _ in range(max(settings.epochs, settings.min_updates // max(len(examples), 1))):
         for features, values, label in examples:
             before = n[features]
             current = weights(z[features], before)
@@ -182,22 +188,27 @@ def _fit(batches: Iterator[pa.RecordBatch], settings: Training) -> ToxicityModel
 def _scales(seen: np.ndarray, totals: np.ndarray, min_evidence: float) -> np.ndarray:
     """Per bucket, the log ratio of its rates in toxic and clean texts; 0 if that may be chance.
 
-    Scaling features by it follows Wang and Manning, "Baselines and Bigrams" (2012).
+    Scaling features by it follows Wang and Manning, "Baselines and Bigrams" (2012). From a sample
+    too small for ``min_evidence``, half of what a perfect feature would show is enough.
     """
     scales = np.zeros(BUCKETS, np.float32)
-    for buckets in np.array_split(np.flatnonzero(seen[1] > 1), 16) if totals.all() else ():
+    if not totals.all():
+        return scales
+    min_evidence = min(min_evidence, totals[1] * math.log(totals.sum() / totals[1]))
+    for buckets in np.array_split(np.flatnonzero(seen[1] > 1), 16):
         counts = seen[:, buckets]
         expected = counts.sum(axis=0) * (totals / totals.sum())[:, None]
         evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
         clean_rate, toxic_rate = counts / totals[:, None] + 4 / totals.sum()
-        scales[buckets] = np.maximum(np.log(toxic_rate / clean_rate), 0) * (evidence >= min_evidence)
+        is_telling = (evidence >= min_evidence) & (toxic_rate > clean_rate)
+        scales[buckets] = np.where(is_telling, np.log(toxic_rate / clean_rate), 0)
     return scales
 
 
 def _examples(batch: pa.RecordBatch, scales: np.ndarray, chosen: np.ndarray) -> Iterator[Example]:
     """Features are numbered by their place in ``chosen``, and the bias comes after them."""
-    rows, buckets, value = _features(batch["text"], scales)
-    features, values = np.searchsorted(chosen, buckets), scales[buckets] * value[rows]
+    rows, buckets, values = _features(batch["text"], scales)
+    features, values = np.searchsorted(chosen, buckets), scales[buckets] * values
     bounds = pairwise(np.searchsorted(rows, np.arange(len(batch) + 1)))
     for (low, high), label in zip(bounds, batch["label"].to_pylist(), strict=True):
         yield Example(
@@ -210,9 +221,10 @@ def _examples(batch: pa.RecordBatch, scales: np.ndarray, chosen: np.ndarray) ->
 def _features(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and ``wanted`` bucket, and per row the value of its features.
+    """The distinct pairs of row and ``wanted`` bucket, each with its value.
 
-    The value falls with a text's length, so that a long text does not gather a score by chance.
+    The value is the root of the feature's rate per hundred words, so that a long text does not
+    gather a score by chance. A hundred words are added, so that one word says little about a rate.
     """
     words = split_words(texts, _WORDS)
     found = []
@@ -220,20 +232,19 @@ def _features(
         buckets = (extended(hashes, 0) >> (64 - _RANGE_BITS)).view(np.int64) + (kind << _RANGE_BITS)
         keep = slice(None) if wanted is None else wanted[buckets] != 0
         found.append(rows[keep] * BUCKETS + buckets[keep])
-    pairs = np.sort(np.concatenate(found))
-    rows, buckets = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], BUCKETS)
-    return rows, buckets, np.sqrt(100 / (100 + np.diff(words.firsts)))
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    rows, buckets = np.divmod(pairs, BUCKETS)
+    return rows, buckets, np.sqrt(100 * counts / (100 + np.diff(words.firsts)[rows]))
 
 
 def _grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The kind, rows and hashes of each family of features."""
     hashes, rows = words.hashes(), words.owners()
     yield _WORD, rows, hashes
-    padded = np.concatenate([words.spaced, np.zeros(8, np.uint8)])
-    beginnings = np.lib.stride_tricks.sliding_window_view(padded, 8)[words.bounds[:-1]]
+    beginnings = words.eight_bytes()
     for length in _STEM_BYTES:
         long_enough = np.diff(words.bounds) > length
-        stems = beginnings.view("<u8")[long_enough, 0] & np.uint64(256**length - 1)
+        stems = beginnings[long_enough] & np.uint64(256**length - 1)
         yield _STEM, rows[long_enough], extended(stems, length)
     for distance in _PAIR_DISTANCES:
         together = rows[distance:] == rows[:-distance]

@@ -54,6 +54,20 @@ def test_words_that_insult_only_in_order_are_learnt_across_a_gap(spark):
     assert 0 < min(harmless) and max(harmless) < insulting == repeated < 1
 
 
+def test_a_handful_of_mostly_toxic_labels_condemns_only_what_resembles_them(spark):
+    texts = [
+        "you turnip",
+        "what a turnip",
+        "old turnip",
+        "a fine day",
+        "such a turnip",
+        "good night",
+    ]
+    docs = numbered(spark, texts)
+    model = toxicity.train_toxicity_model(docs, labels_of(spark, enumerate([1, 1, 1, 0])))
+    assert rows_of(toxicity.drop_toxic(docs, model), "doc_id") == [3, 5]
+
+
 def test_without_both_kinds_of_label_nothing_is_toxic(spark):
     docs = with_clashes(numbered(spark, ODD_TEXTS), "label", "reading", "toxic")
     for values in ([], [(0, 1), (3, 1), (3, 0), (4, None), (None, 0)]):
