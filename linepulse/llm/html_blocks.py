@@ -34,6 +34,7 @@ _CHROME_WORDS = set(
 # A class that begins with one of these tells of a state or a topic, not of the element's role.
 _STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -63,8 +64,8 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """A page's blocks in order, with references decoded and white space made single spaces."""
     parser = _BlockParser()
-    # The parser refuses unknown marked sections, which browsers skip as comments.
-    parser.feed(html.replace("<![", "<!-["))
+    # The parser refuses unknown marked sections and endless numbers, both of which browsers take.
+    parser.feed(_ENDLESS_REFERENCE.sub("&#65533", html).replace("<![", "<!-["))
     parser.close()
     parser.end_block()
     return parser.blocks

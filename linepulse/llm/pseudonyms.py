@@ -226,7 +226,7 @@ _FORMATS = [
     *_formats(
         "email",
         _private_part,
-        r"(?P<private>[\w.%+-]{1,64})@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        r"(?u:(?P<private>[\w.%+-]{1,64})@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}",
     ),
     *_formats(
         "secret",

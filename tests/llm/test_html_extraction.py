@@ -75,7 +75,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
         ("<p><b>one<p>two</b></i></p>three<!-- <p>no -->", ["one", "two", "three"]),
         ("<title>no</title><style>p{}</style><![odd[ x ]]>1 < 2<svg><text>no</svg>!", ["1 < 2!"]),
         ("<p class=ad>buy<div>kept</div>", ["buy", "kept"]),
-        ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<div>" * 50_000 + "deep&#" + "9" * 5000, ["deep\ufffd"]),
     ],
     ids=["references", "unclosed", "unseen", "implied-end", "deep"],
 )

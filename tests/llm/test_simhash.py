@@ -74,7 +74,7 @@ def test_groups_follow_chains_of_small_edits(spark, large_tables):
     assert len(set(leaders)) < len(set(expected)) - 10
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, large_tables):
     values = [
         (None, "a"),
         (4, "A"),
