@@ -23,13 +23,14 @@ def fresh_label(job: str) -> str:
 def append_once(rows: DataFrame, table: Folder, label: str, partition: str | None = None) -> None:
     """Append a labelled batch so that a retry after a crash at any point adds each row once.
 
-    A partitioned batch is first completed in a hidden folder, whose partitions then move into the
-    table. The emptied folder stays as the record that the label is done.
+    A partitioned batch is rebalanced, so that its files follow its bytes and not its tasks. It is
+    completed in a hidden folder, whose partitions then move into the table. The emptied folder
+    stays as the record that the label is done.
     """
     if partition is None:
         (table / f"batch={label}").fill_once(lambda draft: rows.write.parquet(draft.path))
         return
-    for part in _staged_partitions(rows, table, label, partition):
+    for part in _staged_partitions(rows.hint("rebalance", partition), table, label, partition):
         part.move_to(table / part.name / f"batch={label}")
 
 
@@ -64,8 +65,6 @@ def replace_partitions(rows: DataFrame, table: Folder, partition: str) -> None:
 
 
 def _staged_partitions(rows: DataFrame, table: Folder, label: str, partition: str) -> list[Folder]:
-    """Rebalancing makes the number of files follow the batch's bytes, not its tasks."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
     staged = table / "_batches" / label
-    staged.fill_once(lambda draft: writer.parquet(draft.path))
+    staged.fill_once(lambda draft: draft.write_new(rows, partition))
     return staged.glob(f"{partition}=*")

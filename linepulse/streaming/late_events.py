@@ -13,7 +13,7 @@ from linepulse.sinks.files import append_once
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.sources.datasets import stream_table
 from linepulse.storage import Folder
-from linepulse.streaming.runtime import Progress, Started, computed_once, start_chain
+from linepulse.streaming.runtime import Progress, Started, start_chain
 
 _CLOCK = layout(edge_ingest_time=TIME)
 
@@ -43,10 +43,9 @@ def start_keeping_late(
 
     def sort_out(batch: DataFrame, label: str) -> None:
         is_late = F.coalesce(shift(counts_until, grace) <= clock.read().scalar(), F.lit(False))
-        with computed_once(batch) as rows:
-            append_once(rows.where(is_late), Folder(spark, late_to), label)
-            append_once(rows.where(~is_late), on_time, label)
-            clock.merge_once(rows, label, latest)
+        append_once(batch.where(is_late), Folder(spark, late_to), label)
+        append_once(batch.where(~is_late), on_time, label)
+        clock.merge_once(batch, label, latest)
 
     stages = [
         lambda: sorting.for_each_batch(events, "late", sort_out),

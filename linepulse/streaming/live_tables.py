@@ -67,7 +67,9 @@ def start_current_kpis(
 
     decoded = records.decode_kpi_events(open_bus(spark, source).stream([schemas.KPI_TOPIC]))
     checked = records.require_fields(decoded, ["snapshot_time", "kpi_type", "kpi_key"])
-    return progress.for_each_batch(records.without_sound_text(checked), "current-kpis", upsert)
+    return progress.for_each_batch(
+        records.without_sound_text(checked), "current-kpis", upsert, order=schemas.ARRIVAL_ORDER
+    )
 
 
 def _newest_values(snapshots: DataFrame) -> DataFrame:

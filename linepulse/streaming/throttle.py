@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from linepulse.functions.instants import DAY, shift
 from linepulse.operators.throttle import RepeatRule, judge_repeats
-from linepulse.schemas import ARRIVAL_ORDER, BOOLEAN, INT, layout, pick
+from linepulse.schemas import ARRIVAL_ORDER, INT, layout, pick
 from linepulse.storage import Folder
 
 _BUCKETS = 256
@@ -67,7 +67,7 @@ class RepeatFilter:
             rows = batch.where(self.rule.applies).select(self.rule.columns(self.order))
             extent = rows.agg(F.collect_set(self._bucket()), *self._key_ranges()).first()
             if extent[0]:
-                refused = self._verdicts(rows, label, extent).where("NOT accepted")
+                refused = self._refused(rows, label, extent)
                 yield batch.join(refused, self.order, "left_anti").select(batch.columns)
             else:
                 yield batch
@@ -79,13 +79,12 @@ class RepeatFilter:
         schema = pick(schema, *self.rule.keys, self.rule.time)
         merged, recent = self._tables()
         parts = [table.read(layout(schema, bucket=INT)) for table in merged]
-        if recent:
-            reader = self.folder.spark.read.schema(layout(schema, accepted=BOOLEAN))
-            accepted = reader.parquet(*(table.path for table in recent)).where("accepted")
+        if paths := [part.path for table in recent for part in table.glob("accepted=true")]:
+            accepted = self.folder.spark.read.schema(schema).parquet(*paths)
             parts.append(accepted.select(*schema.names, self._bucket().alias("bucket")))
         return reduce(DataFrame.unionByName, parts) if parts else None
 
-    def _verdicts(self, rows: DataFrame, label: str, extent: Row) -> DataFrame:
+    def _refused(self, rows: DataFrame, label: str, extent: Row) -> DataFrame:
         verdicts = self.folder / f"verdicts-{label}"
         if not verdicts.exists():
             self._merge_if_due(rows.schema)
@@ -95,10 +94,10 @@ class RepeatFilter:
                 queue = queue.unionByName(stored, allowMissingColumns=True)
             # Stored anchors have no place in the stream, so among themselves they sort by time.
             order = list(dict.fromkeys(["is_new", *self.order, self.rule.time]))
-            judged = judge_repeats(queue, self.rule, order)
-            verdicts.fill_once(lambda draft: draft.write_new(judged.where("is_new").drop("is_new")))
+            judged = judge_repeats(queue, self.rule, order).where("is_new").drop("is_new")
+            verdicts.fill_once(lambda draft: draft.write_new(judged, "accepted"))
             self._written.append(verdicts)
-        return verdicts.read(layout(rows.schema, accepted=BOOLEAN))
+        return (verdicts / "accepted=false").read(rows.schema)
 
     def _of_keys(self, anchors: DataFrame, rows: DataFrame, extent: Row) -> DataFrame:
         """The anchors of the rows' keys. Buckets and key ranges let the scan skip the others."""

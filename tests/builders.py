@@ -1,8 +1,11 @@
 """Small hand-made rows. All ids, names and broken texts here are made up for the tests."""
 
 import json
+import sqlite3
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +121,19 @@ def log_row(row_id: int, received_at: datetime | str | None, **fields: object) -
     return {"id": row_id, "received_at": text, "source_file": "a.sqlite", **usual, **fields}
 
 
+def insert(file: Path, rows: Iterable[dict]) -> None:
+    """Add log rows to an edge database."""
+    columns = schemas.EDGE_LOG.names[:-1]
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with closing(sqlite3.connect(file)) as database, database:
+        untyped = ", ".join(columns[1:])
+        database.execute(f"CREATE TABLE IF NOT EXISTS raw_logs (id INTEGER PRIMARY KEY, {untyped})")
+        values = [[row.get(name) for name in columns] for row in rows]
+        database.executemany(
+            f"INSERT INTO raw_logs VALUES ({', '.join('?' * len(columns))})", values
+        )
+
+
 def stored(rows: DataFrame, target: Folder) -> str:
     """Add rows to a Parquet table, and return its path."""
     rows.coalesce(1).write.mode("append").parquet(target.path)

@@ -1,7 +1,5 @@
 """Scanning and following SQLite log databases."""
 
-import sqlite3
-from contextlib import closing
 from datetime import UTC, datetime
 
 import pytest
@@ -14,20 +12,7 @@ from linepulse.sources.bus import FolderBus
 from linepulse.sources.datasets import read_edge_logs
 from linepulse.streaming.edge import start_edge_sender, start_log_collector
 from linepulse.streaming.runtime import Progress
-from tests.builders import at, log_row, rows_of
-
-COLUMNS = EDGE_LOG.names[:-1]
-
-
-def insert(file, rows):
-    file.parent.mkdir(parents=True, exist_ok=True)
-    with closing(sqlite3.connect(file)) as database, database:
-        untyped = ", ".join(COLUMNS[1:])
-        database.execute(f"CREATE TABLE IF NOT EXISTS raw_logs (id INTEGER PRIMARY KEY, {untyped})")
-        values = [[row.get(name) for name in COLUMNS] for row in rows]
-        database.executemany(
-            f"INSERT INTO raw_logs VALUES ({', '.join('?' * len(COLUMNS))})", values
-        )
+from tests.builders import at, insert, log_row, rows_of
 
 
 def test_only_databases_directly_in_the_folder_are_read_and_none_is_changed(spark, tmp_path):

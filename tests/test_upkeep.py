@@ -17,8 +17,7 @@ from linepulse.operators.edge_logs import LOG_ORIGIN
 from linepulse.operators.records import with_origin
 from linepulse.sinks.versioned import VersionedTable
 from linepulse.sinks.warehouse import open_warehouse
-from tests.builders import archive, at, event, log_row, pack, rows_of, stored, table, unit
-from tests.test_edge_databases import insert
+from tests.builders import archive, at, event, insert, log_row, pack, rows_of, stored, table, unit
 
 
 def test_a_catch_up_keeps_its_limit_and_the_order_of_time_across_stops(spark, tmp_path, folder):
