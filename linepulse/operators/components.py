@@ -7,8 +7,7 @@ chain needs a number of passes logarithmic in its length, and the number of link
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.operators.scans import overall
-from linepulse.operators.timeline import Timeline
+from linepulse.operators.joins import look_up
 from linepulse.storage import materialize
 
 
@@ -34,7 +33,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return Timeline.of(links, ["a"], ["b"]).annotate(least=overall(F.min, "b")).result()
+    least = materialize(links.groupBy("a").agg(F.min("b").alias("least")), "least")
+    return look_up(links, least, ["a"], "b")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
