@@ -79,6 +79,15 @@ def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return look_up(likely, facts, key, "left").unionByName(others, allowMissingColumns=True)
 
 
+def bounded_sample(rows: DataFrame, size: int, random: Column) -> DataFrame:
+    """At most ``size`` stored rows: those that come first by ``random``, a 64-bit hash.
+
+    All but about twice as many are ruled out first, or every task would send on ``size`` rows.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(random / 2.0**64 + 0.5 <= share).orderBy(random).limit(size)
+
+
 def with_total_before(
     rows: DataFrame,
     name: str,

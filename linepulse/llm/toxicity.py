@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepulse.llm.batches import Routine, slices, valid_text, with_text_results
-from linepulse.llm.frames import look_up, spare_name
+from linepulse.llm.frames import bounded_sample, look_up, spare_name
 from linepulse.llm.words import Words, extended, spelling, split_words
 from linepulse.storage import materialize, temporary_tables
 
@@ -96,8 +96,9 @@ def train_toxicity_model(
         labelled = look_up(texts.drop("text"), materialize(verdicts, "labels"), "id")
         labelled = materialize(labelled.select("content", "label").distinct(), "labelled")
         classes = [labelled.where(F.col("label") == label) for label in (0, 1)]
-        clean, toxic = (rows.orderBy("content").limit(settings.rows_per_class) for rows in classes)
-        thinning = [max(rows.count() / settings.rows_per_class, 1) for rows in classes]
+        most = settings.rows_per_class
+        clean, toxic = (bounded_sample(rows, most, F.col("content")) for rows in classes)
+        thinning = [max(rows.count() / most, 1) for rows in classes]
         sample = look_up(texts, materialize(clean.union(toxic), "sample"), "content")
         # The sample streams past the learner twice: to choose the features, and to gather them.
         readings = sample.select("content", "label", "text").distinct()

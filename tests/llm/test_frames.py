@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linepulse.llm.frames import attach, look_up, with_total_before
+from linepulse.llm.frames import attach, bounded_sample, look_up, with_total_before
 from tests.builders import rows_of
 
 
@@ -36,6 +36,12 @@ def test_a_hot_key_is_joined_in_several_tasks(skewed, facts, large_tables, confi
     assert len({task for key, task in rows_of(joined, "key", "task") if key == 0}) > 2
 
 
+@pytest.mark.parametrize("size", [1, 100, 5000])
+def test_a_sample_is_the_rows_that_come_first_by_their_hash(skewed, size):
+    expected = skewed.orderBy(F.xxhash64("id")).limit(size)
+    assert rows_of(bounded_sample(skewed, size, F.xxhash64("id")), "id") == rows_of(expected, "id")
+
+
 def test_running_totals_are_gapless_and_follow_the_tiers(skewed):
     weighted = skewed.withColumns({"group": F.col("id") % 2, "weight": F.col("id") % 5 + 1})
     summed = with_total_before(
