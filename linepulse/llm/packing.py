@@ -7,6 +7,9 @@ The two scores follow Panigrahy et al., "Heuristics for Vector Bin Packing" (201
 """
 
 import math
+import re
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Literal
@@ -15,15 +18,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from linepulse.llm.batches import Routine, cut_bytes, flat_bytes, with_text_results
-from linepulse.llm.tokenization import ChunkMemo, open_tokenizer, read_tokenizer
+from linepulse.llm.tokenization import ChunkMemo, added_tokens, open_tokenizer, read_tokenizer
 from linepulse.operators.groups import apply_per_group
 from linepulse.schemas import LONG, layout, pick
 from linepulse.storage import materialize
 
 _ID = np.dtype("<u4")
-_CHUNKS_PER_CALL = 256
+# The letters of the Latin blocks, on which all versions of Unicode agree.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 @dataclass(frozen=True)
@@ -147,20 +154,27 @@ def best_fit(lengths: list[int], rules: PackingRules) -> tuple[np.ndarray, np.nd
     return openers, offsets
 
 
+def _chunk_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """A byte-level tokenizer leaves a plain word whole, so that goes straight to the merges."""
+    splitter, merge, spelling = tokenizer.pre_tokenizer, tokenizer.model.tokenize, {}
+    is_byte_level = isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    has_added_words = any(map(_PLAIN_WORD.fullmatch, added_tokens(tokenizer)))
+    if is_byte_level and tokenizer.normalizer is None and not has_added_words:
+        spelling = {ord(sign): splitter.pre_tokenize_str(sign)[0][0] for sign in f" {_LETTERS}"}
+
+    def encode(chunk: str) -> bytes:
+        if spelling and _PLAIN_WORD.fullmatch(chunk):
+            ids = [token.id for token in merge(chunk.translate(spelling))]
+        else:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return encode
+
+
 def _piece_cutter(definition: str, piece_tokens: int, end_id: int) -> Routine:
     tokenizer = open_tokenizer(definition)
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        encoded = []
-        for done in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[done : done + _CHUNKS_PER_CALL]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, _ID).tobytes()
-            bounds = np.searchsorted(found.word_ids, np.arange(len(some) + 1)) * _ID.itemsize
-            encoded += [data[low:high] for low, high in pairwise(bounds.tolist())]
-        return encoded
-
-    memo = ChunkMemo(tokenizer, encode)
+    memo = ChunkMemo(tokenizer, _chunk_encoder(tokenizer))
 
     def routine(texts: pa.Array) -> list[pa.Array]:
         chunks, firsts = memo.apply(texts, pa.large_binary())

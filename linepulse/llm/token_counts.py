@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from linepulse.llm.batches import Routine, with_text_results
-from linepulse.llm.tokenization import ChunkMemo, open_tokenizer, read_tokenizer
+from linepulse.llm.tokenization import ChunkMemo, added_tokens, open_tokenizer, read_tokenizer
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -40,7 +40,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, text_column: str = "
 
 def _counter(definition: str, whole_tokens: frozenset[str]) -> Routine:
     tokenizer = open_tokenizer(definition)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added = added_tokens(tokenizer)
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
     pre_tokenize, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
 
@@ -54,7 +54,7 @@ def _counter(definition: str, whole_tokens: frozenset[str]) -> Routine:
             total += 1 if pre_token in whole_tokens else len(merge(pre_token))
         return total
 
-    memo = ChunkMemo(tokenizer, lambda chunks: [count(chunk) for chunk in chunks])
+    memo = ChunkMemo(tokenizer, count)
 
     def routine(texts: pa.Array) -> list[np.ndarray]:
         counts, firsts = memo.apply(texts, pa.int64())

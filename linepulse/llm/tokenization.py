@@ -1,12 +1,13 @@
 """Applying a BPE tokenizer file to many texts, encoding each distinct chunk of text only once.
 
-A *chunk* runs from the last white space before a word to the same place before the next word.
-Tokenizers that split at white space before they merge give a text the tokens of its chunks.
+A *chunk* runs from the last white space before a word to the same place before the next word, or
+to a comma or full stop that follows a letter. Tokenizers that split at these places before they
+merge give a text the tokens of its chunks.
 """
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ from linepulse.llm.batches import cut_bytes, flat_bytes
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MEMO_BYTES = 96 * 2**20
 _ENTRY_BYTES = 130
-_PROBE = "It's  a probe,\n\nin 2 or\tthree  \n lines of the 1980s: déjà vu! "
+_WORD_END_MARKS = ",."
+_PROBE = "It's  a probe. So,\n\nin 2 or\tthree  \n lines of the 1980s: déjà vu! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,11 +39,11 @@ def read_tokenizer(path: str) -> str:
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = open_tokenizer(definition)
-    chunks, _ = _cut_chunks(pa.array([_PROBE]), _word_openers(tokenizer))
+    chunks, _ = _Chunker(tokenizer).cut(pa.array([_PROBE]))
     texts = [_PROBE, *(chunk.decode() for chunk in chunks.to_pylist())]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [token for part in parts for token in part]:
-        raise ValueError(f"{path} does not split texts at white space")
+        raise ValueError(f"{path} does not split texts at white space and punctuation")
     return definition
 
 
@@ -53,44 +55,56 @@ def open_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def added_tokens(tokenizer: Tokenizer) -> list[str]:
+    """The strings that a tokenizer takes out of a text before anything else."""
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 class ChunkMemo:
     """One task's results per distinct chunk; it starts afresh whenever it outgrows its budget."""
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], list]):
-        self._openers = _word_openers(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[str], object]):
+        self._chunker = _Chunker(tokenizer)
         self._compute = compute
         self._known: dict[bytes, object] = {}
         self._bytes = 0
 
     def apply(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk of ``texts``, and the bounds between the texts' chunks."""
-        chunks, firsts = _cut_chunks(texts, self._openers)
+        chunks, firsts = self._chunker.cut(texts)
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._bytes > _MEMO_BYTES:
             self._known, self._bytes = {}, 0
         new = [chunk for chunk in distinct if chunk not in self._known]
-        results = self._compute([chunk.decode() for chunk in new])
-        self._known.update(zip(new, results, strict=True))
+        self._known.update((chunk, self._compute(chunk.decode())) for chunk in new)
         self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
         known = pa.array([self._known[chunk] for chunk in distinct], kind)
         return known.take(coded.indices), firsts
 
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """Which bytes surely begin neither white space nor an added token such as an end mark."""
-    openers = np.arange(256) > ord(" ")
-    added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-    openers[_WIDE_SPACE_LEADS + added] = False
-    return openers
+class _Chunker:
+    """Cuts texts into chunks, and never into or just before an added token such as an end mark."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        added = [token.encode() for token in added_tokens(tokenizer)]
+        self._spaces = _byte_set(string.whitespace.encode())
+        self._letters = _byte_set(string.ascii_letters.encode())
+        self._marks = _byte_set(_WORD_END_MARKS.encode()) & ~_byte_set(b"".join(added))
+        doubtful = [*range(ord(" ") + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added)]
+        self._word_starts = ~_byte_set(doubtful)
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        data, text_bounds = flat_bytes(texts)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[text_bounds] = True
+        at = np.flatnonzero((self._spaces | self._marks)[data[:-1]])
+        opens_word = self._spaces[data[at]] & self._word_starts[data[at + 1]] & ~is_bound[at + 1]
+        ends_word = self._marks[data[at]] & self._letters[data[at - 1]]
+        is_bound[at[opens_word | ends_word]] = True
+        bounds = np.flatnonzero(is_bound)
+        return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
 
 
-def _cut_chunks(texts: pa.Array, openers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    data, text_bounds = flat_bytes(texts)
-    blanks = np.flatnonzero(data[:-1] <= ord(" "))
-    is_space = np.isin(data[blanks], list(string.whitespace.encode()))
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[text_bounds] = True
-    is_bound[blanks[is_space & openers[data[blanks + 1]] & ~is_bound[blanks + 1]]] = True
-    bounds = np.flatnonzero(is_bound)
-    return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
