@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from linepulse.llm.frames import document_key, look_up, sift
 from linepulse.storage import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. The separators are
+# listed one by one because Java looks those up in a table, while it tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 def terms_of(text: Column) -> Column:
