@@ -7,31 +7,21 @@ The two scores follow Panigrahy et al., "Heuristics for Vector Bin Packing" (201
 """
 
 import math
-import re
-import struct
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from linepulse.llm.batches import Routine, cut_bytes, flat_bytes, with_text_results
-from linepulse.llm.tokenization import ChunkMemo, added_tokens, open_tokenizer, read_tokenizer
+from linepulse.llm.batches import Routine, cut_bytes, with_text_results
+from linepulse.llm.token_ids import TOKEN_ID, TextEncoder, merges_by_rank
+from linepulse.llm.tokenization import read_tokenizer
 from linepulse.operators.groups import apply_per_group
 from linepulse.schemas import LONG, layout, pick
 from linepulse.storage import materialize
 
-_ID = np.dtype("<u4")
-# The letters of the Latin blocks, on which all versions of Unicode agree.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
-
 
 @dataclass(frozen=True)
 class PackingRules:
@@ -76,11 +66,12 @@ def tokenize_into_pieces(
     others are full. A null or empty text is the end id alone. Every row is tokenized by itself,
     repeats and null ids included; extra columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    definition = read_tokenizer(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, merges_by_rank(definition)))
     cut = with_text_results(
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
         "text",
-        lambda: _piece_cutter(shared.value, piece_tokens, end_id),
+        lambda: _piece_cutter(TextEncoder(*shared.value), piece_tokens, end_id),
         "pieces array<struct<piece int, start long, length long, token_ids binary>>",
     )
     return cut.select(F.col("id").alias(id_column), F.inline("pieces"))
@@ -154,33 +145,10 @@ def best_fit(lengths: list[int], rules: PackingRules) -> tuple[np.ndarray, np.nd
     return openers, offsets
 
 
-def _chunk_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """A byte-level tokenizer leaves a plain word whole, so that goes straight to the merges."""
-    splitter, merge, spelling = tokenizer.pre_tokenizer, tokenizer.model.tokenize, {}
-    is_byte_level = isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
-    has_added_words = any(map(_PLAIN_WORD.fullmatch, added_tokens(tokenizer)))
-    if is_byte_level and tokenizer.normalizer is None and not has_added_words:
-        spelling = {ord(sign): splitter.pre_tokenize_str(sign)[0][0] for sign in f" {_LETTERS}"}
-
-    def encode(chunk: str) -> bytes:
-        if spelling and _PLAIN_WORD.fullmatch(chunk):
-            ids = [token.id for token in merge(chunk.translate(spelling))]
-        else:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return encode
-
-
-def _piece_cutter(definition: str, piece_tokens: int, end_id: int) -> Routine:
-    tokenizer = open_tokenizer(definition)
-    memo = ChunkMemo(tokenizer, _chunk_encoder(tokenizer))
-
+def _piece_cutter(encoder: TextEncoder, piece_tokens: int, end_id: int) -> Routine:
     def routine(texts: pa.Array) -> list[pa.Array]:
-        chunks, firsts = memo.apply(texts, pa.large_binary())
-        data, chunk_bounds = flat_bytes(chunks)
-        text_bounds = chunk_bounds[firsts] // _ID.itemsize
-        ids = np.insert(data.view(_ID), text_bounds[1:], end_id)
+        ids, text_bounds = encoder.encode(texts)
+        ids = np.insert(ids, text_bounds[1:], end_id)
         return [_cut(ids, np.diff(text_bounds) + 1, piece_tokens)]
 
     return routine
@@ -193,7 +161,7 @@ def _cut(ids: np.ndarray, totals: np.ndarray, piece_tokens: int) -> pa.Array:
     piece = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
     stop = np.repeat(totals - (counts - 1) * piece_tokens, counts) + piece * piece_tokens
     length = np.minimum(stop, piece_tokens)
-    token_ids = cut_bytes(ids.view(np.uint8), np.cumsum([0, *length]) * _ID.itemsize)
+    token_ids = cut_bytes(ids.view(np.uint8), np.cumsum([0, *length]) * TOKEN_ID.itemsize)
     pieces = pa.StructArray.from_arrays(
         [piece.astype(np.int32), stop - length, length, token_ids.cast(pa.binary())],
         ["piece", "start", "length", "token_ids"],

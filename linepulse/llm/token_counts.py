@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from linepulse.llm.batches import Routine, with_text_results
-from linepulse.llm.tokenization import ChunkMemo, added_tokens, open_tokenizer, read_tokenizer
+from linepulse.llm.tokenization import (
+    Chunker,
+    ChunkMemo,
+    added_tokens,
+    open_tokenizer,
+    read_tokenizer,
+)
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -54,10 +60,11 @@ def _counter(definition: str, whole_tokens: frozenset[str]) -> Routine:
             total += 1 if pre_token in whole_tokens else len(merge(pre_token))
         return total
 
-    memo = ChunkMemo(tokenizer, count)
+    chunker, memo = Chunker(tokenizer), ChunkMemo(count)
 
     def routine(texts: pa.Array) -> list[np.ndarray]:
-        counts, firsts = memo.apply(texts, pa.int64())
-        return [np.diff(np.concatenate([[0], np.cumsum(counts.to_numpy())])[firsts])]
+        distinct, codes, firsts = chunker.distinct(texts)
+        counts = memo.results(distinct, pa.int64()).to_numpy()[codes]
+        return [np.diff(np.append(0, np.cumsum(counts))[firsts])]
 
     return routine

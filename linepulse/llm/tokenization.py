@@ -1,8 +1,8 @@
 """Applying a BPE tokenizer file to many texts, encoding each distinct chunk of text only once.
 
 A *chunk* runs from the last white space before a word to the same place before the next word, or
-to a comma or full stop that follows a letter. Tokenizers that split at these places before they
-merge give a text the tokens of its chunks.
+to punctuation that follows a letter; a line break there is a chunk of its own. Tokenizers that
+split at these places before they merge give a text the tokens of its chunks.
 """
 
 import os
@@ -20,8 +20,8 @@ from linepulse.llm.batches import cut_bytes, flat_bytes
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _MEMO_BYTES = 96 * 2**20
 _ENTRY_BYTES = 130
-_WORD_END_MARKS = ",."
-_PROBE = "It's  a probe. So,\n\nin 2 or\tthree  \n lines of the 1980s: déjà vu! "
+_WORD_END_MARKS = string.punctuation.replace("'", "")
+_PROBE = "It's  a probe. So,\n\nin 2 (so-so) or\tthree  \n lines of the 1980s: déjà vu! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,8 +39,8 @@ def read_tokenizer(path: str) -> str:
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = open_tokenizer(definition)
-    chunks, _ = _Chunker(tokenizer).cut(pa.array([_PROBE]))
-    texts = [_PROBE, *(chunk.decode() for chunk in chunks.to_pylist())]
+    distinct, codes, _ = Chunker(tokenizer).distinct(pa.array([_PROBE]))
+    texts = [_PROBE, *distinct.take(codes).to_pylist()]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [token for part in parts for token in part]:
         raise ValueError(f"{path} does not split texts at white space and punctuation")
@@ -60,30 +60,27 @@ def added_tokens(tokenizer: Tokenizer) -> list[str]:
     return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
 
-class ChunkMemo:
+class ChunkMemo(dict):
     """One task's results per distinct chunk; it starts afresh whenever it outgrows its budget."""
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[str], object]):
-        self._chunker = _Chunker(tokenizer)
+    def __init__(self, compute: Callable[[str], object]):
         self._compute = compute
-        self._known: dict[bytes, object] = {}
         self._bytes = 0
 
-    def apply(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
-        """The result for every chunk of ``texts``, and the bounds between the texts' chunks."""
-        chunks, firsts = self._chunker.cut(texts)
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    def __missing__(self, chunk: str) -> object:
+        self._bytes += _ENTRY_BYTES + 3 * len(chunk)
+        result = self[chunk] = self._compute(chunk)
+        return result
+
+    def results(self, chunks: pa.Array, kind: pa.DataType) -> pa.Array:
+        """The result for each of the chunks."""
         if self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        self._known.update((chunk, self._compute(chunk.decode())) for chunk in new)
-        self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        known = pa.array([self._known[chunk] for chunk in distinct], kind)
-        return known.take(coded.indices), firsts
+            self.clear()
+            self._bytes = 0
+        return pa.array([self[chunk] for chunk in chunks.to_numpy(zero_copy_only=False)], kind)
 
 
-class _Chunker:
+class Chunker:
     """Cuts texts into chunks, and never into or just before an added token such as an end mark."""
 
     def __init__(self, tokenizer: Tokenizer):
@@ -94,7 +91,8 @@ class _Chunker:
         doubtful = [*range(ord(" ") + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added)]
         self._word_starts = ~_byte_set(doubtful)
 
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def distinct(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct chunks, which of them each chunk is, and the bounds between the texts."""
         data, text_bounds = flat_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[text_bounds] = True
@@ -102,8 +100,10 @@ class _Chunker:
         opens_word = self._spaces[data[at]] & self._word_starts[data[at + 1]] & ~is_bound[at + 1]
         ends_word = self._marks[data[at]] & self._letters[data[at - 1]]
         is_bound[at[opens_word | ends_word]] = True
+        is_bound[at[opens_word & (data[at] != ord(" "))] + 1] = True
         bounds = np.flatnonzero(is_bound)
-        return cut_bytes(data, bounds), np.searchsorted(bounds, text_bounds)
+        coded = cut_bytes(data, bounds).view(pa.large_string()).dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, text_bounds)
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:

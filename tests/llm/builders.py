@@ -20,6 +20,14 @@ ODD_TEXTS = [
     "It's 3.14,  isn't it?\n\n<|endoftext|> \n<|startoftext|>x    y \n",
     "x" * 5000,
 ]
+_SCRAPS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'.!<5İΣé\u0301東",
+    " ",
+    "'s",
+    "the",
+    "Qzx",
+    "<|endoftext|>",
+]
 
 
 def rows(spark: SparkSession, columns: str, values: Iterable[tuple]) -> DataFrame:
@@ -44,3 +52,9 @@ def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
 
 def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(words))
+
+
+def scraps(count: int) -> list[str]:
+    """Short texts that mix all kinds of white space, marks and letters."""
+    chance = random.Random(4)
+    return ["".join(chance.choices(_SCRAPS, k=12)) for _ in range(count)]

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,9 +12,10 @@ from tokenizers import Tokenizer
 
 from linepulse.llm import packing
 from linepulse.llm.packing import PackingRules, best_fit
-from linepulse.llm.tokenization import tokenizer_file
+from linepulse.llm.token_ids import TextEncoder, merges_by_rank
+from linepulse.llm.tokenization import read_tokenizer, tokenizer_file
 from tests.builders import rows_of
-from tests.llm.builders import ODD_TEXTS, documents, numbered, prose, rows, with_clashes
+from tests.llm.builders import ODD_TEXTS, documents, numbered, prose, rows, scraps, with_clashes
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -51,6 +53,20 @@ def test_a_usual_mix_of_lengths_is_packed_almost_perfectly():
     assert len(sequences_of(lengths, PackingRules())) < 1.005 * sum(lengths) / 2048
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
+def test_ids_equal_those_of_the_tokenizers_own_library(name):
+    chance, definition = random.Random(15), read_tokenizer(tokenizer_file(name))
+    library = Tokenizer.from_file(tokenizer_file(name))
+    texts = [*ODD_TEXTS, *scraps(3000), " ".join(map(chr, range(0x300)))]
+    texts += [library.decode(chance.choices(range(49_000), k=50)) for _ in range(500)]
+    by_rank = merges_by_rank(definition)
+    ids, bounds = TextEncoder(definition, by_rank).encode(pa.array(texts))
+    assert by_rank == (name == TOKENIZER)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        library.encode(text or "", add_special_tokens=False).ids for text in texts
+    ]
+
+
 def test_documents_come_back_whole_from_their_sequences(spark):
     texts = [*ODD_TEXTS, "a" + " a" * 62, "a" + " a" * 63, prose(random.Random(3), 30_000)]
     docs = with_clashes(numbered(spark, texts), "pieces", "length")

@@ -1,23 +1,18 @@
 """Token counts equal those of the tokenizer's own library."""
 
-import random
-
 import pytest
 from tokenizers import Tokenizer, models
 
 from linepulse.llm.token_counts import prove_whole_tokens, with_token_counts
 from linepulse.llm.tokenization import read_tokenizer, tokenizer_file
 from tests.builders import rows_of
-from tests.llm.builders import ODD_TEXTS, documents, numbered, with_clashes
-
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'.<5İΣé́東", " ", "'s", "the", "Qzx", "<|endoftext|>"]
+from tests.llm.builders import ODD_TEXTS, documents, numbered, scraps, with_clashes
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_counts_are_exact(spark, name):
-    chance = random.Random(4)
     texts = [*ODD_TEXTS, "A very long text. " * 130_000]
-    texts += ["".join(chance.choices(PARTS, k=12)) for _ in range(3000)]
+    texts += scraps(3000)
     library = Tokenizer.from_file(tokenizer_file(name))
     expected = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
     counted = with_token_counts(numbered(spark, texts), tokenizer_file(name))
