@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linepulse.functions.instants import DAY, shift
+from linepulse.functions.instants import DAY, micros, shift
 from linepulse.operators.throttle import RepeatRule, judge_repeats
 from linepulse.schemas import ARRIVAL_ORDER, INT, layout, pick
 from linepulse.storage import Folder
 
-_BUCKETS = 256
+_BUCKETS = 32
+_LATEST = "_latest"
 
 # A message that a retried producer sends again has the origin of the first.
 REDELIVERIES = RepeatRule(("topic", "origin"), hold=30 * DAY, time="msg_time")
@@ -38,7 +39,8 @@ class RepeatFilter:
         order: Non-null columns that identify a row and give its place in the stream.
         overdue_after: If given, an anchor is forgotten once only rows that far behind the stream's
             latest time could repeat it. By default anchors are kept for ever.
-        merge_every: After how many batches the anchors are merged, and forgotten.
+        merge_every: After how many batches the anchors are merged. Merging is also what forgets,
+            so it comes sooner if the stream has moved on by a quarter of an anchor's life.
     """
 
     def __init__(
@@ -52,7 +54,7 @@ class RepeatFilter:
         self.folder = folder
         self.rule = rule
         self.order = list(order)
-        self.overdue_after = overdue_after
+        self.life = None if overdue_after is None else overdue_after + rule.hold + rule.tick
         self.merge_every = merge_every
         self._written: list[Folder] = []
 
@@ -65,8 +67,8 @@ class RepeatFilter:
         batch.persist()
         try:
             rows = batch.where(self.rule.applies).select(self.rule.columns(self.order))
-            extent = rows.agg(F.collect_set(self._bucket()), *self._key_ranges()).first()
-            if extent[0]:
+            extent = self._extent(rows)
+            if extent.buckets:
                 refused = self._refused(rows, label, extent)
                 yield batch.join(refused, self.order, "left_anti").select(batch.columns)
             else:
@@ -95,26 +97,30 @@ class RepeatFilter:
             # Stored anchors have no place in the stream, so among themselves they sort by time.
             order = list(dict.fromkeys(["is_new", *self.order, self.rule.time]))
             judged = judge_repeats(queue, self.rule, order).where("is_new").drop("is_new")
-            verdicts.fill_once(lambda draft: draft.write_new(judged, "accepted"))
+
+            def write(draft: Folder) -> None:
+                draft.write_new(judged, "accepted")
+                draft.remember(_LATEST, str(extent.latest))
+
+            verdicts.fill_once(write)
             self._written.append(verdicts)
         return (verdicts / "accepted=false").read(rows.schema)
 
     def _of_keys(self, anchors: DataFrame, rows: DataFrame, extent: Row) -> DataFrame:
         """The anchors of the rows' keys. Buckets and key ranges let the scan skip the others."""
-        keys, (buckets, *ranges) = list(self.rule.keys), extent
-        within = (F.col(key).between(*ends) for key, ends in zip(keys, ranges, strict=True))
-        is_touched = F.expr(f"bucket IN ({', '.join(map(str, buckets))})")
+        keys = list(self.rule.keys)
+        within = (F.col(key).between(*extent.ranges[key]) for key in keys)
+        is_touched = F.expr(f"bucket IN ({', '.join(map(str, extent.buckets))})")
         near = anchors.where(reduce(and_, within, is_touched)).drop("bucket")
         return near.join(rows.select(keys).distinct(), keys, "left_semi")
 
     def _merge_if_due(self, schema: StructType) -> None:
         _, recent = self._tables()
-        if len(recent) < self.merge_every:
+        if len(recent) < self.merge_every and not self._has_aged(recent):
             return
         time, stored = self.rule.time, self.anchors(schema)
-        if self.overdue_after is not None:
-            reach = self.overdue_after + self.rule.hold + self.rule.tick
-            stored = stored.where(shift(time, reach) >= stored.agg(F.max(time)).scalar())
+        if self.life is not None:
+            stored = stored.where(shift(time, self.life) >= stored.agg(F.max(time)).scalar())
         latest = stored.groupBy("bucket", *self.rule.keys).agg(F.max(time).alias(time))
         latest = latest.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.rule.keys)
         merged = self.folder / f"anchors-{_label(recent[-1])}"
@@ -123,6 +129,12 @@ class RepeatFilter:
             superseded.remove()
         self._written = [merged]
 
+    def _has_aged(self, recent: list[Folder]) -> bool:
+        if self.life is None or len(recent) < 2:
+            return False
+        first, last = (int(table.recall(_LATEST)) for table in (recent[0], recent[-1]))
+        return 4 * (last - first) >= micros(self.life)
+
     def _tables(self) -> tuple[list[Folder], list[Folder]]:
         """The latest merged table, if there is one, and the verdicts since."""
         merged = self.folder.glob("anchors-*")[-1:]
@@ -134,8 +146,13 @@ class RepeatFilter:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.rule.keys), F.lit(_BUCKETS)).cast("int")
 
-    def _key_ranges(self) -> list[Column]:
-        return [F.array(F.min(key), F.max(key)) for key in self.rule.keys]
+    def _extent(self, rows: DataFrame) -> Row:
+        ranges = (F.array(F.min(key), F.max(key)).alias(key) for key in self.rule.keys)
+        return rows.agg(
+            F.collect_set(self._bucket()).alias("buckets"),
+            F.struct(*ranges).alias("ranges"),
+            F.max(F.unix_micros(self.rule.time)).alias("latest"),
+        ).first()
 
 
 def redelivery_filter(notes: Folder) -> RepeatFilter:

@@ -138,6 +138,15 @@ def test_a_stuck_counter_at_rising_times_is_judged_in_many_tasks(spark, folder,
     assert max(rows_of(verdicts.groupBy("_metadata.file_name").count(), "count")) < 30_000 / 6
 
 
+def test_time_alone_makes_a_bounded_stream_forget(spark, folder):
+    repeats = RepeatFilter(folder, RETRANSMISSIONS, ["arrival_seq"], timedelta(hours=1))
+    for day in range(3):
+        with repeats.kept(archive(spark, [event(at(days=day), f_cnt=day)], day), str(day)) as kept:
+            assert kept.count() == 1
+    assert rows_of(repeats.anchors(ARCHIVED_EVENT), "f_cnt") == [1, 2]
+    assert [table.name for table in folder.glob("*")] == ["anchors-1", "verdicts-2"]
+
+
 def test_a_stream_passes_rows_through_unchanged(spark, folder):
     events = [
         event(at(0), f_cnt=1, value_num=math.nan, event_time=datetime(9999, 12, 31, tzinfo=UTC)),
