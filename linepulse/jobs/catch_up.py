@@ -94,18 +94,15 @@ def _plan_new_rows(
 
     def write(draft: Folder) -> None:
         logs = edge_logs.with_receive_time(edge_databases.read_ranges(saved.spark, unread, times))
-        backlog = materialize(
-            edge_logs.sendable(logs, *times).select(*_PLANNED_ROW.names), "backlog"
-        )
-        backlog = backlog.withColumn("micros", F.unix_micros("received_at"))
+        due = edge_logs.sendable(logs, *times).select(*_PLANNED_ROW.names)
+        backlog = materialize(due, "backlog").withColumn("micros", F.unix_micros("received_at"))
         place = F.struct("micros", *edge_logs.LOG_ROW)
         kind = pa.struct({"micros": pa.int64(), "source_file": pa.string(), "id": pa.int64()})
         cuts = list(_cuts(backlog, limit))
         listed = saved.spark.createDataFrame(pa.table({CUTS: pa.array([cuts], pa.list_(kind))}))
         write_slices(backlog, place, listed, len(cuts) + 1, draft)
-        draft.remember(
-            "_positions", json.dumps(positions | {ids.file.name: ids.last for ids in unread})
-        )
+        reached = {ids.file.name: ids.last for ids in unread}
+        draft.remember("_positions", json.dumps(positions | reached))
 
     if unread:
         with temporary_tables():
@@ -121,10 +118,9 @@ def _cuts(backlog: DataFrame, limit: int) -> Iterator[tuple]:
     stride = max((limit + 1) // _MARKS_PER_LIMIT, 1)
     most_marks = (limit + 1) // stride - 1
     places = backlog.select("micros", *edge_logs.LOG_ROW)
-    ranked = Timeline.of(places, ["source_file"], ["micros", "id"]).annotate(
-        rank=running_sum(F.lit(1))
-    )
-    marks = ranked.result().where(F.col("rank") % stride == 0).select(places.columns)
+    files = Timeline.of(places, ["source_file"], ["micros", "id"])
+    ranked = files.annotate(rank=running_sum(F.lit(1))).result()
+    marks = ranked.where(F.col("rank") % stride == 0).select(places.columns)
     in_step: Counter[str] = Counter()
     for mark in marks.orderBy(places.columns).toLocalIterator():
         if in_step[mark.source_file] == most_marks:

@@ -25,9 +25,8 @@ def report_shifts(
     """
     entries = read_table(spark, calendar, schemas.SHIFT_ENTRY)
     unusable = entries.withColumn("reason", entry_fault()).where(F.col("reason").isNotNull())
-    VersionedTable(
-        Folder(spark, destination) / "set_aside", unusable.schema
-    ).commit(unusable, "shifts")
+    set_aside = VersionedTable(Folder(spark, destination) / "set_aside", unusable.schema)
+    set_aside.commit(unusable, "shifts")
 
     events = read_table(spark, archive, schemas.ARCHIVED_EVENT)
     rated = shift_effectiveness(events, entries, rules=rules)

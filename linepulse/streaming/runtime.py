@@ -76,9 +76,7 @@ class Progress:
             label = f"{name}-{identity}-{number:010d}"
             with temporary_tables():
                 if order and self.step_rows:
-                    _in_steps(
-                        materialize(batch, "batch"), label, handle, order, self.step_rows, notes
-                    )
+                    _in_steps(batch, label, handle, order, self.step_rows, notes)
                 else:
                     handle(batch, label)
 
@@ -104,6 +102,7 @@ def _in_steps(
     notes: Folder,
 ) -> None:
     """The cuts and the finished steps are saved, so a retry goes on with the step that failed."""
+    batch = materialize(batch, "batch")
     if batch.count() <= step_rows:
         handle(batch, label)
         return
