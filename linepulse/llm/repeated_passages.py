@@ -22,7 +22,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,7 +59,6 @@ def remove_repeats(
     texts under one id are ordered by a hash of the text. An empty table gives no rows.
     """
     key, repeats = spare_name("key"), spare_name("repeats")
-
     found = find_repeats(docs, window, id_column, text_column).toDF(key, repeats)
     rows = attach(docs.withColumn(key, document_key(id_column, text_column)), found, key)
     columns = (
@@ -153,6 +152,7 @@ def _cut_stretches(batch: pa.RecordBatch, window: int) -> list:
     inside_run = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     rows, home, start = (np.repeat(values, windows) for values in (rows, home, start))
     start = start + inside_run
+    # Only if two documents' hashes collide can a run lie beyond the text.
     exists = start + window <= np.diff(words.firsts)[rows]
     rows, home, start = rows[exists], home[exists], start[exists]
 
@@ -244,7 +244,7 @@ def _locate(passages: DataFrame, stretches: DataFrame) -> DataFrame:
     portions = stretches.groupBy(shard).agg(cut_into(portion_bytes).alias("portions"))
     grid = materialize(parts.join(portions, "shard"), "grid")
 
-    def dealt(rows: DataFrame, serial: str, one: str, every: str):
+    def dealt(rows: DataFrame, serial: str, one: str, every: str) -> GroupedData:
         placed = look_up(rows.withColumn("shard", shard), grid, "shard")
         placed = placed.withColumn(one, F.pmod(F.xxhash64(serial), F.col(f"{one}s")))
         placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
@@ -312,10 +312,8 @@ def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
 
 def _cut_out(texts: pa.Array, repeats: pa.Array) -> Iterator[tuple]:
     words, results = split_words(texts), []
-    spaced = words.spaced.tobytes()
-    for (first, end), spans in zip(
-        pairwise(words.firsts.tolist()), repeats.to_pylist(), strict=True
-    ):
+    spaced, firsts = words.spaced.tobytes(), words.firsts.tolist()
+    for (first, end), spans in zip(pairwise(firsts), repeats.to_pylist(), strict=True):
         bounds, kept, merged, done = words.bounds[first : end + 1], [], [], 0
         for span in spans or []:
             if not merged or span["start"] > done:

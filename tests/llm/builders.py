@@ -16,8 +16,8 @@ ODD_TEXTS = [
     "One",
     "One two",
     "ends in a blank line\n\n",
-    "ÉCOLE École école İstanbul ΣΑΣ 東京 🌡 a b  c\x1fd\x00e",
-    "It's 3.14,  isn't it?\n\n<|endoftext|> \n<|startoftext|>x    y \n",
+    "ÉCOLE École école İstanbul ΣΑΣ 東京 🌡 a\xa0b\u2003 c\x1fd\x00e",
+    "It's 3.14,  isn't it?\n\n<|endoftext|> \n<|startoftext|>x  \xa0 y \n",
     "x" * 5000,
 ]
 _SCRAPS = [
