@@ -1,5 +1,6 @@
 """Running Python on texts in slices of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from linepulse.functions.columns import evaluated_once
 from linepulse.llm.frames import spare_name
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 # Turns a slice of texts, and of any further inputs, into one array or list per result column.
 Routine = Callable[..., Iterable]
@@ -34,6 +35,17 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start, taken = stop, ends[stop - 1]
 
 
+def then_release_memory[T](results: Iterator[T]) -> Iterator[T]:
+    """Pass on a task's results, and then hand what it has freed back to the operating system.
+
+    Spark keeps Python workers for later tasks, so otherwise each would idle at its peak size.
+    """
+    yield from results
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_text_results(
     rows: DataFrame, text_column: str, prepare: Callable[[], Routine], columns: str, *more: Column
 ) -> DataFrame:
@@ -45,8 +57,7 @@ def with_text_results(
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
-    @F.arrow_udf(schema)
-    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         routine = None
         for batch in batches:
             routine = routine or prepare()
@@ -56,6 +67,10 @@ def with_text_results(
                 arrays = [pa.array(x, field.type) for x, field in zip(found, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    @F.arrow_udf(schema)
+    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(computed(batches))
+
     results = spare_name("results")
     rows = evaluated_once(rows, results, text_results(F.struct(valid_text(text_column), *more)))
     return rows.withColumns({name: F.col(results)[name] for name in schema.names}).drop(results)
@@ -75,7 +90,7 @@ def expand_texts(
                 arrays = [pa.array(x, field.type) for x, field in zip(found, fields, strict=True)]
                 yield pa.record_batch(arrays, schema=fields)
 
-    return rows.mapInArrow(expanded, schema)
+    return rows.mapInArrow(lambda batches: then_release_memory(expanded(batches)), schema)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linepulse.llm.batches import Routine, slices, valid_text, with_text_results
+from linepulse.llm.batches import (
+    Routine,
+    slices,
+    then_release_memory,
+    valid_text,
+    with_text_results,
+)
 from linepulse.llm.frames import bounded_sample, look_up, spare_name
 from linepulse.llm.words import Words, extended, spelling, split_words
 from linepulse.storage import materialize, temporary_tables
@@ -104,7 +110,10 @@ def train_toxicity_model(
         readings = sample.select("content", "label", "text").distinct()
         readings = readings.withColumn("reading", F.explode(F.lit([1, 2])))
         in_order = readings.repartition(1).sortWithinPartitions("reading", "content", "label")
-        fitted = in_order.mapInArrow(fit, "buckets array<long>, weights array<double>, bias double")
+        fitted = in_order.mapInArrow(
+            lambda batches: then_release_memory(fit(batches)),
+            "buckets array<long>, weights array<double>, bias double",
+        )
         # Spark runs no task for an empty sample.
         [(buckets, weights, bias)] = fitted.collect() or [_fit(iter(()), settings)]
     # The bias is moved back to the odds of all labelled rows.
@@ -165,14 +174,16 @@ def ftrl_proximal(examples: Sequence[Example], size: int, settings: Training) ->
 
 
 def _fit(batches: Iterator[pa.RecordBatch], settings: Training) -> ToxicityModel:
-    seen, totals = np.zeros((2, BUCKETS), np.int32), np.zeros(2, np.int64)
+    counter = np.min_scalar_type(settings.rows_per_class).type
+    seen, totals = np.zeros((2, BUCKETS), counter), np.zeros(2, np.int64)
     scales, examples = None, []
     for batch in batches:
-        counted, gathered = (batch.filter(batch["reading"].to_numpy() == n) for n in (1, 2))
+        second_reading = int(np.searchsorted(batch["reading"].to_numpy(), 2))
+        counted, gathered = batch[:second_reading], batch[second_reading:]
         for part in slices(counted["text"]):
             labels = counted["label"][part].to_numpy()
             rows, features, _ = _features(counted["text"][part])
-            np.add.at(seen.reshape(-1), labels[rows] * BUCKETS + features, np.int32(1))
+            np.add.at(seen.reshape(-1), labels[rows] * BUCKETS + features, counter(1))
             totals += np.bincount(labels, minlength=2)
         if len(gathered) and scales is None:
             scales = _scales(seen, totals, settings.min_evidence)
