@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linepulse.functions.columns import evaluated_once
 from linepulse.llm.batches import as_bytes, with_text_results
-from linepulse.llm.frames import look_up
+from linepulse.llm.frames import bounded_sample, look_up
 from linepulse.llm.isolation_forest import IsolationForest, fit_forest
 from linepulse.storage import materialize
 
@@ -83,8 +83,10 @@ def judge_quality(
     measured = materialize(measured, "statistics")
 
     features = _features()
-    drawn = measured.where("NOT base_failed").orderBy(F.xxhash64("id", *STATISTICS))
-    sample = np.array(drawn.limit(sample_rows).select(*features).collect(), float)
+    drawn = bounded_sample(
+        measured.where("NOT base_failed"), sample_rows, F.xxhash64("id", *STATISTICS)
+    )
+    sample = np.array(drawn.select(*features).collect(), float)
     forest = fit_forest(sample.reshape(-1, len(features)), trees, tree_rows)
     scored = evaluated_once(measured, "anomaly_score", _score(forest, features))
 
