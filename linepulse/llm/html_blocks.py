@@ -6,6 +6,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 PLAIN, CONTENT, CHROME = "plain", "content", "chrome"
+# Furniture, but for an article inside it: some sites wrap the whole page in one form.
+_OUTER_FORM = "outer form"
 
 # HTML elements that run on inside a block, that never have content, and that show no page text.
 _INLINE = set(
@@ -24,7 +26,7 @@ _SELF_ENDING = {"li", "dd", "dt", "td", "th", "tr"}
 # Elements, and words in a class, id or role, that mark the article or the furniture around it.
 _CONTENT_TAGS = {"article", "main"}
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
-_CHROME_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_CHROME_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _CHROME_WORDS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
@@ -126,9 +128,8 @@ class _BlockParser(HTMLParser):
         words, around = "".join(self._parts).split(), self._open[-1]
         if words:
             linked = min(self._link_words, len(words))
-            self.blocks.append(
-                Block(" ".join(words), len(words), linked, around.heading, around.region)
-            )
+            region = CHROME if around.region == _OUTER_FORM else around.region
+            self.blocks.append(Block(" ".join(words), len(words), linked, around.heading, region))
         self._parts, self._link_words = [], 0
 
 
@@ -144,4 +145,6 @@ def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
     # An article's own header holds its title.
     if outer == CHROME or chrome - ({"header"} if outer == CONTENT else set()):
         return CHROME
+    if tag == "form" or outer == _OUTER_FORM and tag != "article":
+        return CHROME if outer == CONTENT else _OUTER_FORM
     return CONTENT if tag in _CONTENT_TAGS or hints & _CONTENT_WORDS else outer

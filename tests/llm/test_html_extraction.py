@@ -34,6 +34,8 @@ LAYOUTS = [
     f"<body class='nav-open'><div>{MENU}</div><div>{ARTICLE}</div>"
     f"<div>{MENU}</div><div>© Daily</div>",
     f"<article>{ARTICLE}{MENU}<p hidden>{LONG}<script>let p = '<p>{LONG}'</script></article>",
+    f"<form>{MENU}<p>{LONG}</p><div><article>{ARTICLE}</article></div>"
+    f"<aside><article>{LONG}</article></aside><div class='content'>{LONG}</div></form>",
 ]
 
 
