@@ -34,7 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item; null texts stay."""
-    return decontamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
+    # Sorting postings would fill the heap while the other stages' Python workers still hold memory.
+    return decontamination.drop_contaminated(docs, benchmark, by_term=False)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

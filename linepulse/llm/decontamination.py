@@ -16,11 +16,12 @@ def contamination(
     window: int = WINDOW_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    by_term: bool = True,
 ) -> DataFrame:
-    """Index ``docs`` for this one search, and report as ``search_index`` does."""
+    """Index ``docs`` by ``build_index`` for this one search, and report as ``search_index``."""
 
     def report() -> DataFrame:
-        index = materialize(build_index(docs, id_column, text_column), "index")
+        index = materialize(build_index(docs, id_column, text_column, by_term), "index")
         return search_index(index, benchmark, window)
 
     return materialize_step(report, "contamination")
@@ -64,10 +65,11 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    by_term: bool = True,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``contamination`` finds no hit."""
     key, hit = spare_name("key"), spare_name("hit")
-    report = contamination(docs, benchmark, window, id_column, text_column)
+    report = contamination(docs, benchmark, window, id_column, text_column, by_term)
     hits = report.where("n_hit > 0").select("document", "n_hit").distinct().toDF(key, hit)
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     return attach(keyed, materialize(hits, "hits"), key).where(F.col(hit).isNull()).drop(key, hit)

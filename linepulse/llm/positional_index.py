@@ -28,12 +28,15 @@ def terms_of(text: Column) -> Column:
 
 
 def build_index(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", by_term: bool = True
 ) -> DataFrame:
     """The postings of all words of all rows. Store them, and search the stored table.
 
     ``doc`` numbers the rows, so repeated rows and null ids are indexed like any others. A row's
     first posting also holds its ``header``; a row without words has that alone.
+
+    Without ``by_term`` the postings stay in reading order. Searches give the same results, and no
+    task has to hold a segment's postings in memory to sort them.
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("doc"),
@@ -45,12 +48,13 @@ def build_index(
         "doc", "header", F.posexplode_outer("words").alias("position", "word")
     )
     is_first = F.coalesce("position", F.lit(0)) == 0
-    return words.select(
+    postings = words.select(
         _term(F.col("word")).alias("term"),
         "doc",
         "position",
         F.when(is_first, F.col("header")).alias("header"),
-    ).sortWithinPartitions(F.hash("term"))
+    )
+    return postings.sortWithinPartitions(F.hash("term")) if by_term else postings
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

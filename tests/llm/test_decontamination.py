@@ -77,6 +77,23 @@ def test_nearby_terms_are_found_in_any_order(spark):
     ]
 
 
+def test_postings_in_reading_order_stream_to_their_files(spark, capsys):
+    docs = materialize(numbered(spark, ["a b"]), "documents")
+    positional_index.build_index(docs, by_term=False).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_postings_in_reading_order_give_the_hits_of_a_scan(spark):
+    chance = random.Random(7)
+    texts = [None, *(prose(chance, 40, 5) for _ in range(20))]
+    items = [(1, "w1 w2 w3 w4")]
+    report = contamination(numbered(spark, texts), benchmark(spark, items), 3, by_term=False)
+    assert {row.document.id: row.n_hit for row in report.collect()} == {
+        doc_id: len(scanned(text, items, 3)[1]) for doc_id, text in enumerate(texts)
+    }
+
+
 def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark):
     clean = [(None, "red sky"), (1, "blue fox"), (1, "red hen"), (1, "red hen")]
     docs = with_clashes(
