@@ -21,7 +21,6 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -261,11 +260,13 @@ def _match(passages: pa.Table, stretches: pa.Table) -> pa.Table:
     """The group's occurrences, of which only each passage's first may be the earliest of all.
 
     The others are repeats for certain, so they lose their passage and are merged where they touch.
+    Repeated rows bring the same stretches, which are read once, or they would repeat each other.
     """
     places = stretches.select(["document", "start"]).flatten()
-    stretches = stretches.take(
-        pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
-    )
+    numbered = places.append_column("row", pa.array(np.arange(places.num_rows)))
+    distinct = numbered.group_by(places.column_names, use_threads=False).aggregate([("row", "min")])
+    in_order = distinct.sort_by([(name, "ascending") for name in places.column_names])
+    stretches = stretches.take(in_order["row_min"])
     seen, firsts, repeats = set(), [], []
     for row, passage, start, stop in _occurrences(passages, stretches):
         if passage not in seen:

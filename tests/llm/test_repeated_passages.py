@@ -61,5 +61,15 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     ]
 
 
+def test_repeated_rows_keep_their_text_when_they_meet_in_one_automaton(spark):
+    chance = random.Random(11)
+    # So many texts fill the shards evenly, and none is cut into portions that would part the rows.
+    texts = [prose(chance, 30) for _ in range(600)]
+    texts += [texts[0], prose(chance, 25) + f" {texts[1]}", f"{prose(chance, 300)} " * 2]
+    cleaned = remove_repeats(documents(spark, [*enumerate(texts)] * 3))
+    found = rows_of(cleaned, "doc_id", "n_words", "n_removed", "kept_text")
+    assert found == sorted(remembered(texts, 20) * 3)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(numbered(spark, [])).isEmpty()
