@@ -33,6 +33,7 @@ _CHROME_WORDS = set(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+_PAGE_HEADERS = ("banner", "header", "masthead")
 # A class that begins with one of these tells of a state or a topic, not of the element's role.
 _STATE_WORDS = {"category", "has", "is", "no", "tag", "with"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -49,6 +50,10 @@ class Block(NamedTuple):
     heading: bool
     region: str
     """What the markup around it suggests: ``CONTENT``, ``CHROME`` or ``PLAIN`` for nothing."""
+    hints: frozenset[str] = frozenset()
+    """The classes and ids around it that sound like furniture, which ``region`` leaves out."""
+    vouched: bool = False
+    """Whether it is a top heading, or its hint stands beside a name for content."""
 
 
 class _Element(NamedTuple):
@@ -61,6 +66,8 @@ class _Element(NamedTuple):
     unseen: bool = False
     is_block: bool = True
     block_tag: str = ""
+    hints: frozenset[str] = frozenset()
+    vouched: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -89,10 +96,11 @@ class _BlockParser(HTMLParser):
         elif tag == "a" or tag == around.block_tag and tag in _SELF_ENDING:
             self.handle_endtag(tag)
         around, named = self._open[-1], {name: value or "" for name, value in attrs}
-        region = _region(tag, named, around.region)
+        region, hints, vouched = _role(tag, named, around)
         is_hidden = "hidden" in named or bool(_NOT_DISPLAYED.search(named.get("style", "")))
         unseen = around.unseen or tag in _UNSEEN or is_hidden
-        is_block = is_block or region == CHROME != around.region and not unseen and tag not in _VOID
+        stands_apart = region == CHROME != around.region or hints > around.hints
+        is_block = is_block or stands_apart and not unseen and tag not in _VOID
         if is_block:
             self.end_block()
         if tag == "br":
@@ -108,6 +116,8 @@ class _BlockParser(HTMLParser):
                     unseen,
                     is_block,
                     tag if is_block else around.block_tag,
+                    hints if is_block else around.hints,
+                    vouched if is_block else around.vouched,
                 )
             )
 
@@ -129,22 +139,44 @@ class _BlockParser(HTMLParser):
         if words:
             linked = min(self._link_words, len(words))
             region = CHROME if around.region == _OUTER_FORM else around.region
-            self.blocks.append(Block(" ".join(words), len(words), linked, around.heading, region))
+            markup = around.heading, region, around.hints, around.vouched
+            self.blocks.append(Block(" ".join(words), len(words), linked, *markup))
         self._parts, self._link_words = [], 0
 
 
-def _region(tag: str, attributes: dict[str, str], outer: str) -> str:
+def _role(
+    tag: str, attributes: dict[str, str], around: _Element
+) -> tuple[str, frozenset[str], bool]:
+    """The ``region``, ``hints`` and ``vouched`` of the text in an element."""
+    outer = around.region
     if tag in ("html", "body"):
-        return outer
+        return outer, around.hints, around.vouched
     if tag == "main" or attributes.get("role") == "main":
-        return CONTENT
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    spelled = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    hints = {word for name in spelled if name and name[0] not in _STATE_WORDS for word in name}
-    chrome = hints & _CHROME_WORDS | {tag} & _CHROME_TAGS
+        return CONTENT, frozenset(), False
     # An article's own header holds its title.
-    if outer == CHROME or chrome - ({"header"} if outer == CONTENT else set()):
-        return CHROME
+    spared = {"header"} if outer == CONTENT else set()
+    roles = {word for name in _names(attributes, "role") for word in name}
+    if outer == CHROME or (roles & _CHROME_WORDS | {tag} & _CHROME_TAGS) - spared:
+        return CHROME, around.hints, False
+
+    own, is_content = set(), not _CONTENT_WORDS.isdisjoint(roles)
+    for name in _names(attributes, "class", "id"):
+        if _CHROME_WORDS.intersection(name) - spared:
+            own.add("-".join(name))
+        elif not _CONTENT_WORDS.isdisjoint(name):
+            is_content = True
+    hints, vouched = (around.hints | own, is_content) if own else (around.hints, around.vouched)
     if tag == "form" or outer == _OUTER_FORM and tag != "article":
-        return CHROME if outer == CONTENT else _OUTER_FORM
-    return CONTENT if tag in _CONTENT_TAGS or hints & _CONTENT_WORDS else outer
+        region = CHROME if outer == CONTENT else _OUTER_FORM
+    else:
+        region = CONTENT if tag in _CONTENT_TAGS or is_content else outer
+    # The top heading of a page's header names the site, not the article.
+    is_title = tag == "h1" and not any(hint.endswith(_PAGE_HEADERS) for hint in hints)
+    return region, hints, vouched or is_title
+
+
+def _names(attributes: dict[str, str], *keys: str) -> list[list[str]]:
+    """The words of each name in some attributes, but for names of a state or a topic."""
+    names = (name for key in keys for name in attributes.get(key, "").split())
+    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return [name for name in spelled if name and name[0] not in _STATE_WORDS]

@@ -3,9 +3,13 @@
 As in Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010), a block is
 judged by its own and its neighbours' word count and link density. Those cannot tell a long reader
 comment from a paragraph, so the tree also sees what the markup around the block suggests.
+
+A class or id that sounds like furniture is only a hint, since sites put such names on the article
+and its wrappers too. It is weighed against the text that the tree finds under it and elsewhere.
 """
 
 import csv
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from importlib import resources
 from itertools import groupby
@@ -29,6 +33,8 @@ FEATURES = (
     "in_content",
     "beside_content",
 )
+# Less text than this may be just a byline or a tagline, with the article still to come.
+_PARAGRAPH_WORDS = 15
 
 
 def extract_main_text(
@@ -45,8 +51,7 @@ def extract_main_text(
 
     def extract(html: str | None) -> tuple[str, int, int]:
         blocks = text_blocks(html or "")
-        judged = zip(blocks, block_features(blocks), strict=True)
-        main = [block.text for block, features in judged if predict(tree, features)]
+        main = [block.text for block in _accepted(_weigh_hints(blocks, tree), tree)]
         return "\n".join(main), len(blocks), len(main)
 
     def routine(pages: pa.Array) -> Iterator[tuple]:
@@ -61,10 +66,11 @@ def train_block_tree(
 ) -> Split | bool:
     """Fit a tree on at most ``max_blocks`` rows of a table shaped like ``labelled_blocks.csv``.
 
-    Its columns are ``page``, ``position``, the fields of a ``Block`` but its text, and ``main``.
-    Rows with a null are ignored. Without rows, the tree accepts every block.
+    Its columns are ``page``, ``position``, a ``Block``'s ``words``, ``link_words``, ``heading`` and
+    ``region``, and ``main``. Rows with a null are ignored. Without rows, every block is accepted.
     """
-    rows = labelled.select("page", "position", *Block._fields[1:], "main").dropna()
+    facts = ("words", "link_words", "heading", "region")
+    rows = labelled.select("page", "position", *facts, "main").dropna()
     rows = rows.orderBy("page", "position").limit(max_blocks).collect()
     return _fit(rows, max_depth, min_leaf)
 
@@ -95,6 +101,53 @@ def block_features(blocks: Sequence[Block]) -> list[list[float]]:
     ]
 
 
+def _accepted(blocks: Sequence[Block], tree: Split | bool) -> list[Block]:
+    judged = zip(blocks, block_features(blocks), strict=True)
+    return [block for block, features in judged if predict(tree, features)]
+
+
+def _weigh_hints(blocks: Sequence[Block], tree: Split | bool) -> list[Block]:
+    """Mark as furniture the blocks that have a hint which the article itself does not have."""
+    overruled = _article_hints(blocks, tree)
+    return [b if b.hints <= overruled else b._replace(region=CHROME) for b in blocks]
+
+
+def _article_hints(blocks: Sequence[Block], tree: Split | bool) -> frozenset[str]:
+    """The hints around the article, found by judging the blocks under each set of hints apart.
+
+    The article is the group with the most accepted words outside links and headings. Comments may
+    be longer still, so a group that nothing vouches for gives way to one beside it that is vouched
+    for, and to earlier text around it.
+    """
+    groups = defaultdict(list)
+    for block in blocks:
+        groups[block.hints].append(block)
+    places = {id(block): place for place, block in enumerate(blocks)}
+    words, starts, lone, vouched = {}, {}, set(), set()
+    for hints, group in groups.items():
+        main = _accepted(group, tree)
+        if body := [block for block in main if not block.heading]:
+            words[hints] = sum(block.words - block.link_words for block in body)
+            starts[hints] = places[id(body[0])]
+            if len(body) == 1:
+                lone.add(hints)
+            if any(block.vouched for block in main):
+                vouched.add(hints)
+
+    def gives_way(hints: frozenset[str], rival: frozenset[str]) -> bool:
+        if not rival < hints:
+            return rival in vouched and not hints < rival
+        leads = rival in vouched or starts[rival] < starts[hints]
+        if words[rival] >= _PARAGRAPH_WORDS:
+            return leads or hints in lone
+        return rival in vouched and hints in lone
+
+    for hints in sorted(words, key=words.get, reverse=True):
+        if hints in vouched or not any(gives_way(hints, rival) for rival in words):
+            return hints
+    return frozenset()
+
+
 def _fit(rows: Iterable[Mapping], max_depth: int = 7, min_leaf: int = 2) -> Split | bool:
     points, labels = [], []
     for _, page in groupby(rows, lambda row: row["page"]):

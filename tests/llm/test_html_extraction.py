@@ -48,6 +48,46 @@ def test_only_the_article_is_left_of_each_layout(spark):
     assert rows_of(found, "page_id", "text") == [(n, MAIN_TEXT) for n in range(len(LAYOUTS))]
 
 
+def test_an_article_outweighs_a_wrapper_that_is_named_like_furniture(spark):
+    wrappers = [
+        "<div class='widget Blog'>{}</div>",
+        "<div class='page header-fixed'>{}</div>",
+        "<article class='post comments-open'>{}</article>",
+        "<main><article class='post comments-open'>{}</article></main>",
+        "<div id='sidebar-layout'><div class='widget'><article>{}</article></div></div>",
+    ]
+    notice = f"<div class='cookieNotice'>{LONG}</div><div class='menu'>{MENU}</div>"
+    comments = f"<div id='comments'><h2>Replies</h2>{f'<p>Agreed. {LONG}' * 9}</div>"
+    cases = [
+        case
+        for wrap in (wrapper.format for wrapper in wrappers)
+        for case in [
+            (wrap(ARTICLE), MAIN_TEXT),
+            (notice + wrap(ARTICLE) + comments, MAIN_TEXT),
+            (wrap(notice + ARTICLE + comments), MAIN_TEXT),
+            (wrap(f"<p>{LONG}<p>{LONG}</p>{comments}"), f"{LONG}\n{LONG}"),
+            (wrap(ARTICLE) * 2, f"{MAIN_TEXT}\n{MAIN_TEXT}"),
+            (wrap(MENU), ""),
+        ]
+    ]
+    found = extract_main_text(pages(spark, enumerate(page for page, _ in cases)))
+    assert rows_of(found, "page_id", "text") == list(enumerate(text for _, text in cases))
+
+
+def test_hints_are_weighed_against_the_other_text_of_the_page(spark):
+    body, other = f"<p>{LONG}</p>" * 4, "Other words stand here. " * 6
+    layouts = [
+        f"<p>{LONG}</p><div id='comments'><div class='content'>{other * 5}</div></div>",
+        f"<article><p>{LONG}</p><div id='comments'><p>{other * 5}<p>{other}</div></article>",
+        f"<div id='header'><h1>Daily</h1><p>{other}</div><div class='widget Blog'>{body}</div>",
+        f"<article><h1>High water</h1><p>By us</p><div class='text-widget'>{body}</div></article>",
+    ]
+    whole = "\n".join([LONG] * 4)
+    found = extract_main_text(pages(spark, enumerate(layouts)))
+    expected = [LONG, LONG, whole, f"High water\nBy us\n{whole}"]
+    assert rows_of(found, "page_id", "text") == list(enumerate(expected))
+
+
 @given(st.lists(st.tuples(st.integers(1, 300), st.booleans(), st.booleans(), st.booleans())))
 def test_marked_article_text_stays_and_furniture_goes_whatever_the_neighbours(layout):
     blocks = [
