@@ -39,6 +39,8 @@ _WORD, _STEM, _PAIR = range(3)
 BUCKETS = 3 << _RANGE_BITS
 # A text without any sign of toxicity scores below a half, whatever share of the labels is toxic.
 _HIGHEST_BIAS = -0.1
+# The smallest windows are two such steps long; shorter ones would condemn clean texts by chance.
+_STEP_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -127,6 +129,9 @@ def with_toxicity_scores(
 ) -> DataFrame:
     """Add, or replace, each whole text's score from 0 (clean) to 1 (toxic).
 
+    The score is the highest among half-overlapping windows of 200 words, of 400, and so on up to
+    the whole text. Each size covers all words, so a toxic passage does not fade as the text grows.
+
     Only the text is read, so repeated rows score alike and all other columns are passed on. A null
     or empty text gets the score of the bias alone. An empty table gives no rows.
     """
@@ -138,8 +143,7 @@ def with_toxicity_scores(
         table[buckets] = weights
 
         def routine(texts: pa.Array) -> list[np.ndarray]:
-            rows, features, values = _features(texts, table)
-            return [_sigmoid(bias + np.bincount(rows, values * table[features], len(texts)))]
+            return [_sigmoid(bias + _strongest_evidence(texts, table))]
 
         return routine
 
@@ -230,38 +234,83 @@ def _examples(batch: pa.RecordBatch, scales: np.ndarray, chosen: np.ndarray) ->
         )
 
 
+def _strongest_evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Per text, the highest weighted sum of features among its windows of all sizes."""
+    words = split_words(texts, _WORDS)
+    rows, places, buckets = _occurrences(words, weights)
+    lengths = np.diff(words.firsts)
+
+    def best_window(step: int) -> np.ndarray:
+        windows = np.maximum((lengths - 1) // step, 1)
+        firsts = np.cumsum(windows) - windows
+        starts = (np.arange(windows.sum()) - np.repeat(firsts, windows)) * step
+        # A word is in the first half of one window and in the second half of the window before it.
+        steps = places // step
+        own, opens, closes = firsts[rows] + steps, steps < windows[rows], steps > 0
+        parts, features, values = _rates(
+            np.concatenate([own[opens], own[closes] - 1]),
+            np.concatenate([buckets[opens], buckets[closes]]),
+            np.minimum(np.repeat(lengths, windows) - starts, 2 * step),
+        )
+        evidence = np.bincount(parts, values * weights[features], len(starts))
+        return np.maximum.reduceat(evidence, firsts)
+
+    step, strongest = _STEP_WORDS, best_window(_STEP_WORDS)
+    while 2 * step < lengths.max(initial=0):
+        step *= 2
+        strongest = np.maximum(strongest, best_window(step))
+    return strongest
+
+
 def _features(
     texts: pa.Array, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of row and ``wanted`` bucket, each with its value.
+    """The distinct pairs of row and ``wanted`` bucket, each with its value in the whole text."""
+    words = split_words(texts, _WORDS)
+    rows, _, buckets = _occurrences(words, wanted)
+    return _rates(rows, buckets, np.diff(words.firsts))
+
+
+def _rates(
+    parts: np.ndarray, buckets: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of part (a text or a window) and bucket, each with its value.
 
     The value is the root of the feature's rate per hundred words, so that a long text does not
     gather a score by chance. A hundred words are added, so that one word says little about a rate.
     """
-    words = split_words(texts, _WORDS)
-    found = []
-    for kind, rows, hashes in _grams(words):
+    pairs, counts = np.unique(parts * BUCKETS + buckets, return_counts=True)
+    parts, buckets = np.divmod(pairs, BUCKETS)
+    return parts, buckets, np.sqrt(100 * counts / (100 + lengths[parts]))
+
+
+def _occurrences(
+    words: Words, wanted: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in that row and the bucket of every feature that is ``wanted``."""
+    owners, found = words.owners(), []
+    for kind, ends, hashes in _grams(words, owners):
         buckets = (extended(hashes, 0) >> (64 - _RANGE_BITS)).view(np.int64) + (kind << _RANGE_BITS)
         keep = slice(None) if wanted is None else wanted[buckets] != 0
-        found.append(rows[keep] * BUCKETS + buckets[keep])
-    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-    rows, buckets = np.divmod(pairs, BUCKETS)
-    return rows, buckets, np.sqrt(100 * counts / (100 + np.diff(words.firsts)[rows]))
+        found.append((ends[keep], buckets[keep].astype(np.int32)))
+    ends, buckets = map(np.concatenate, zip(*found))
+    rows = owners[ends]
+    return rows, ends - words.firsts[rows], buckets
 
 
-def _grams(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The kind, rows and hashes of each family of features."""
-    hashes, rows = words.hashes(), words.owners()
-    yield _WORD, rows, hashes
+def _grams(words: Words, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The kind, last words and hashes of each family of features."""
+    hashes, ends = words.hashes(), np.arange(len(rows), dtype=np.int32)
+    yield _WORD, ends, hashes
     beginnings = words.eight_bytes()
     for length in _STEM_BYTES:
         long_enough = np.diff(words.bounds) > length
         stems = beginnings[long_enough] & np.uint64(256**length - 1)
-        yield _STEM, rows[long_enough], extended(stems, length)
+        yield _STEM, ends[long_enough], extended(stems, length)
     for distance in _PAIR_DISTANCES:
         together = rows[distance:] == rows[:-distance]
         pairs = extended(hashes[:-distance], hashes[distance:]) + np.uint64(distance > 1)
-        yield _PAIR, rows[distance:][together], pairs[together]
+        yield _PAIR, ends[distance:][together], pairs[together]
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -54,6 +54,25 @@ def test_words_that_insult_only_in_order_are_learnt_across_a_gap(spark):
     assert 0 < min(harmless) and max(harmless) < insulting == repeated < 1
 
 
+def test_a_toxic_passage_is_found_wherever_it_stands_in_a_long_text(spark):
+    chance = random.Random(12)
+
+    def passage(is_toxic):
+        # The insult is made up for the test.
+        ending = "utter turnip" if is_toxic else "good day"
+        return " ".join(f"{prose(chance, 18)} {ending}" for _ in range(10))
+
+    docs = numbered(spark, [passage(number % 10 == 0) for number in range(600)])
+    labels = labels_of(spark, [(number, int(number % 10 == 0)) for number in range(600)])
+    model = toxicity.train_toxicity_model(docs, labels)
+    texts = [
+        f"{prose(chance, before)} {passage(is_toxic)} {prose(chance, 20_001 - before)}"
+        for before in (0, 300, 9_999, 20_001)
+        for is_toxic in (False, True)
+    ]
+    assert rows_of(toxicity.drop_toxic(numbered(spark, texts), model), "doc_id") == [0, 2, 4, 6]
+
+
 def test_a_handful_of_mostly_toxic_labels_condemns_only_what_resembles_them(spark):
     texts = [
         "you turnip",
